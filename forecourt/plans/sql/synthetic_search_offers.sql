@@ -1,0 +1,20 @@
+WITH slots AS (
+    SELECT search_id, brand, model, coalesce(min_year, 2015) AS low, coalesce(max_year, 2023) AS high,
+        unnest(generate_series(1, coalesce(listings_count, 50))) AS offer_no
+    FROM saved_searches
+    WHERE brand IS NOT NULL AND model IS NOT NULL AND low <= high
+),
+offers AS (
+    SELECT *,
+        [('0x' || md5('42:' || tag || ':' || search_id || '/' || offer_no)[:8])::BIGINT
+            FOR tag IN ['year', 'mileage', 'price', 'city', 'seller']] AS draws,
+        (low + draws[1] % (high - low + 1))::INTEGER AS year,
+        greatest(5000, (2024 - year) * 15000 + draws[2] % 15001 - 5000)::INTEGER AS mileage
+    FROM slots
+)
+SELECT search_id, offer_no, brand, model, year,
+    greatest(800000, 2500000 - (2024 - year) * 150000 - mileage + draws[3] % 200001 - 100000) AS price,
+    mileage,
+    ['Москва', 'Санкт-Петербург', 'Казань', 'Екатеринбург', 'Новосибирск'][draws[4] % 5 + 1] AS city,
+    ['Частное лицо', 'Автосалон', 'Автосалон'][draws[5] % 3 + 1] AS seller_type
+FROM offers
