@@ -33,12 +33,16 @@ def duplicate_clusters(ods: DataFrame, max_km: int = 100, max_percent: int = 5)
 
     Gives each linked listing its cluster's lowest id and size. No pairs are formed: on one price
     level, listings connect wherever successive mileages are near, which gives runs. Each mileage
-    then adds at most two edges to runs on the level below, and the runs' components are the clusters.
+    then adds at most two edges to runs on the level below, and connected runs form a cluster.
     """
     cents = to_cents(F.col("price_rub"))
     spot = ["car", "level", "mileage_km"]
     listings = ods.select(
-        "id", _car().alias("car"), price_level(cents, max_percent).alias("level"), "mileage_km", cents.alias("cents")
+        "id",
+        _car().alias("car"),
+        price_level(cents, max_percent).alias("level"),
+        "mileage_km",
+        cents.alias("cents"),
     ).where("car IS NOT NULL")
     spots = listings.groupBy(*spot).agg(
         F.expr("min(cents) AS cheapest"),
@@ -52,7 +56,11 @@ def duplicate_clusters(ods: DataFrame, max_km: int = 100, max_percent: int = 5)
     runs = spots.groupBy("run").agg(F.sum("count").alias("count"))
     runs = runs.join(components.withColumnRenamed("node", "run"), "run", "left")
     runs = runs.selectExpr("run", "count", "coalesce(root, run) AS cluster_id")
-    sizes = runs.groupBy("cluster_id").agg(F.sum("count").alias("cluster_size")).where("cluster_size > 1")
+    sizes = (
+        runs.groupBy("cluster_id")
+        .agg(F.sum("count").alias("cluster_size"))
+        .where("cluster_size > 1")
+    )
     clusters = join_lookup(runs.drop("count"), sizes, ["cluster_id"])
     clustered = join_lookup(spots.select(*spot, "run"), clusters, ["run"]).drop("run")
     return join_lookup(listings.drop("cents"), clustered, spot).drop(*spot)
@@ -90,10 +98,12 @@ def relisting_chains(observations: DataFrame, max_days: int = 14, max_km: int =
     """Trace each url that continues a withdrawn listing back to the car's first url.
 
     A url continues one that ended 1 to `max_days` days before it began, for the same car, year and
-    city, with at most `max_km` more on the clock. Of several, the latest counts, then the first url.
+    city, with at most `max_km` more on the clock. The latest wins, then the first url.
     """
     sighting = F.struct(F.col("parsing_date").alias("day"), _car().alias("car"), "mileage_km")
-    lives = observations.groupBy("url").agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
+    lives = observations.groupBy("url").agg(
+        F.min(sighting).alias("first"), F.max(sighting).alias("last")
+    )
     lives = materialize(lives)
     starts = lives.selectExpr("url", "first.*", "last.day AS last_seen").where("car IS NOT NULL")
     ends = lives.selectExpr("url", "last.*", "first.day AS first_seen").where("car IS NOT NULL")
@@ -114,14 +124,16 @@ def relisting_chains(observations: DataFrame, max_days: int = 14, max_km: int =
 
 
 def _predecessors(starts: DataFrame, ends: DataFrame, max_days: int, max_km: int) -> DataFrame:
-    """For each distinct (`car`, `day`, `mileage_km`) at which urls begin, the `parent` they continue.
+    """For each distinct (`car`, `day`, `mileage_km`) of a start, the `parent` it continues.
 
     Mileages are cut into blocks, so that a start's reach is the head of its own block and the tail
     of the one before. A block's extremes on a day tell whether that day has a match, and only the
     latest such day is searched for the url. Equal ends are reduced to their first url beforehand.
     """
     block = f"mileage_km DIV {max_km + 1}"
-    firsts = ends.groupBy("car", "day", "mileage_km").agg(F.min(F.struct("url", "first_seen")).alias("node"))
+    firsts = ends.groupBy("car", "day", "mileage_km").agg(
+        F.min(F.struct("url", "first_seen")).alias("node")
+    )
     blocks = firsts.groupBy("car", F.expr(f"{block} AS block"), F.col("day").alias("ended")).agg(
         F.expr("min(mileage_km) AS lowest"),
         F.expr("max(mileage_km) AS highest"),
@@ -134,5 +146,7 @@ def _predecessors(starts: DataFrame, ends: DataFrame, max_days: int, max_km: int
         .where(f"lowest <= mileage_km AND highest >= mileage_km - {max_km}")
     )
     in_reach = f"filter(ends, end -> mileage_km - end.mileage_km BETWEEN 0 AND {max_km})"
-    candidates = matches.selectExpr(*starts.columns, "ended", f"array_min({in_reach}).node AS parent")
+    candidates = matches.selectExpr(
+        *starts.columns, "ended", f"array_min({in_reach}).node AS parent"
+    )
     return first_per_group(candidates, starts.columns, [F.desc("ended"), "parent"]).drop("ended")

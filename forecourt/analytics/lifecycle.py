@@ -27,7 +27,7 @@ def with_previous(observations: DataFrame) -> DataFrame:
 
 
 def price_periods(observations: DataFrame) -> DataFrame:
-    """Each url's runs of equal price. A period is valid until the next begins, that day excluded."""
+    """Each url's runs of equal price. `valid_to` is the first day of the next run."""
     changes = F.count_if(F.col("price_rub") != F.col("previous_price")).over(_timeline())
     numbered = with_previous(observations).withColumn("period", changes)
     periods = numbered.groupBy("url", "period", "price_rub").agg(
@@ -95,8 +95,10 @@ def listing_survival(observations: DataFrame, quiet_days: int = 7) -> DataFrame:
     )
     cohorts = materialize(lives.groupBy("seller_type", "duration_days", "last_seen").count())
     quiet = F.datediff(cohorts.agg(F.max("last_seen")).scalar(), "last_seen")
-    durations = cohorts.withColumn("is_over", quiet >= quiet_days).groupBy("seller_type", "duration_days").agg(
-        F.expr("sum(IF(is_over, count, 0)) AS ended"), F.expr("sum(IF(is_over, 0, count)) AS censored")
+    cohorts = cohorts.withColumn("is_over", quiet >= quiet_days)
+    durations = cohorts.groupBy("seller_type", "duration_days").agg(
+        F.expr("sum(IF(is_over, count, 0)) AS ended"),
+        F.expr("sum(IF(is_over, 0, count)) AS censored"),
     )
     sellers = Window.partitionBy("seller_type")
     at_risk = F.expr("sum(ended + censored)").over(sellers.orderBy(F.desc("duration_days")))

@@ -37,8 +37,12 @@ def match_titles(listings: DataFrame, catalog: DataFrame) -> DataFrame:
     first_word = F.substring_index("words", " ", 1).alias("first_word")
     entries = catalog.withColumn("words", normalized(F.concat_ws(" ", "brand", "model")))
     best_first = F.struct(-F.char_length("words"), "model_id", "brand", "model", "words")
-    choices = entries.groupBy(first_word).agg(F.sort_array(F.collect_list(best_first)).alias("entries"))
-    titles = listings.select("id", normalized(F.col("title")).alias("words")).select("*", first_word)
+    choices = entries.groupBy(first_word).agg(
+        F.sort_array(F.collect_list(best_first)).alias("entries")
+    )
+    titles = listings.select("id", normalized(F.col("title")).alias("words")).select(
+        "*", first_word
+    )
     match = F.expr("get(filter(entries, entry -> startswith(words, entry.words)), 0) AS match")
     matched = titles.join(choices, "first_word", "left").select("id", match)
     return matched.select("id", "match.model_id", "match.brand", "match.model")

@@ -35,7 +35,9 @@ def cheapest_listings(ods: DataFrame, k: int = 10) -> DataFrame:
     Every listing cheaper than one of these is among them, so ranking only these `k` is exact.
     """
     cheapest = ods.select(*_SHOWN).orderBy("price_rub", "id").limit(k)
-    ranked = cheapest.withColumn("price_rank", F.rank().over(Window.orderBy("price_rub")).cast("long"))
+    ranked = cheapest.withColumn(
+        "price_rank", F.rank().over(Window.orderBy("price_rub")).cast("long")
+    )
     return _with_market_standing(ranked, ods).orderBy("price_rub", "id")
 
 
@@ -51,7 +53,9 @@ def price_ranking(ods: DataFrame) -> DataFrame:
         band=price_band(F.col("price_rub")),
     )
     ranks = prices.selectExpr("price_rub", "cheaper + 1 AS price_rank")
-    return _with_market_standing(join_lookup(ods.select("id", "price_rub"), ranks, ["price_rub"]), ods)
+    return _with_market_standing(
+        join_lookup(ods.select("id", "price_rub"), ranks, ["price_rub"]), ods
+    )
 
 
 def city_stats(listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -54,7 +54,9 @@ def cheapest_matches(
     )
     shelves = top_per_group(shelved.where("car IS NOT NULL"), _SHELF, cheapest, most_wanted)
     # Joining by tier as well spares short searches the depth of a shelf kept for one long search.
-    shelves = shelves.selectExpr(*shown, "place", f"struct(car, region, year, {_tier('place')} AS tier) AS shelf")
+    shelves = shelves.selectExpr(
+        *shown, "place", f"struct(car, region, year, {_tier('place')} AS tier) AS shelf"
+    )
     visits = (
         asked.select(*_TERMS)
         .distinct()
@@ -65,9 +67,13 @@ def cheapest_matches(
     candidates = visits.join(shelves, "shelf").where("place <= wanted").drop("shelf", "place")
     answers = top_per_group(candidates, _TERMS, cheapest, most_wanted, "result_rank")
     answers = answers.where("result_rank <= wanted")
-    return join_lookup(asked, answers, _TERMS).select("search_id", F.col("result_rank").cast("int"), *shown)
+    return join_lookup(asked, answers, _TERMS).select(
+        "search_id", F.col("result_rank").cast("int"), *shown
+    )
 
 
 def search_results(searches: DataFrame, ods: DataFrame, regions: DataFrame) -> DataFrame:
     """The cheapest stored listings for every saved search, as many as it asks for."""
-    return cheapest_matches(searches, ods.select("id", "price_rub", "year", "city", "title"), regions)
+    return cheapest_matches(
+        searches, ods.select("id", "price_rub", "year", "city", "title"), regions
+    )

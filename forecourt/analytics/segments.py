@@ -36,7 +36,11 @@ def cheapest_per_model(ods: DataFrame, k: int = 10) -> DataFrame:
 def segment_outliers(ods: DataFrame, threshold: float = 2) -> DataFrame:
     """Listings more than `threshold` standard deviations from the mean of their own segment."""
     segments = price_spread(ods, SEGMENT).where("stddev > 0").selectExpr(
-        *SEGMENT, "listings_count AS segment_count", "avg_price AS segment_avg_price", "mean", "stddev"
+        *SEGMENT,
+        "listings_count AS segment_count",
+        "avg_price AS segment_avg_price",
+        "mean",
+        "stddev",
     )
     listings = join_lookup(ods.select("id", *SEGMENT, "price_rub"), segments, SEGMENT)
     figures = (F.col("price_rub"), F.col("mean"), F.col("stddev"))
@@ -97,8 +101,12 @@ def region_rollup(ods: DataFrame, regions: DataFrame) -> DataFrame:
     )
     stacked = prices.join(places, "name", "left").select(levels, "price_rub", "count")
     summary = price_summary(stacked, ["level", "region", "city"], weight="count")
-    share = percentage(F.col("listings_count"), ods.agg(F.count("*")).scalar()).alias("market_share")
-    return summary.select("level", "region", "city", "listings_count", "avg_price", "median_price", share)
+    share = percentage(
+        F.col("listings_count"), ods.agg(F.count("*")).scalar()
+    ).alias("market_share")
+    return summary.select(
+        "level", "region", "city", "listings_count", "avg_price", "median_price", share
+    )
 
 
 def seller_premium(ods: DataFrame) -> DataFrame:
@@ -115,7 +123,9 @@ def seller_premium(ods: DataFrame) -> DataFrame:
     contested = offers.withColumns(
         {
             "sellers": F.count("*").over(segment),
-            "expected": (F.sum("total").over(segment).cast("double") / F.sum("count").over(segment)),
+            "expected": (
+                F.sum("total").over(segment).cast("double") / F.sum("count").over(segment)
+            ),
         }
     ).where("sellers > 1")
     sellers = contested.groupBy("seller_type").agg(
@@ -140,7 +150,9 @@ def price_histogram(ods: DataFrame, width: int = 250_000, bands: int = 40) -> Da
         F.sum("count").alias("total"),
     )
     dense = sellers.withColumn("band_from", F.expr(f"explode(sequence(0L, {last}L, {width}L))"))
-    dense = dense.withColumn("listings_count", F.zeroifnull(F.try_element_at("counts", "band_from")))
+    dense = dense.withColumn(
+        "listings_count", F.zeroifnull(F.try_element_at("counts", "band_from"))
+    )
     so_far = F.sum("listings_count").over(Window.partitionBy("seller_type").orderBy("band_from"))
     return dense.select(
         "seller_type",

@@ -56,7 +56,9 @@ def rolling_model_prices(observations: DataFrame, days: int = 7) -> DataFrame:
     Observations are counted per price, and per span of days that they stand for their url, before
     they are repeated into the windows that hold them.
     """
-    next_seen = F.lead("parsing_date").over(Window.partitionBy("url", *MODEL).orderBy("parsing_date"))
+    next_seen = F.lead("parsing_date").over(
+        Window.partitionBy("url", *MODEL).orderBy("parsing_date")
+    )
     span = F.least(F.datediff(next_seen, "parsing_date"), F.lit(days)).alias("span")
     counts = observations.select(*MODEL, "parsing_date", "price_rub", span)
     counts = materialize(counts.groupBy(*counts.columns).count())
@@ -68,7 +70,9 @@ def rolling_model_prices(observations: DataFrame, days: int = 7) -> DataFrame:
         "IF(age < span, count, 0) AS urls",
         "IF(age = 0, count, 0) AS on_the_day",
     )
-    windows = price_summary(in_windows, [*MODEL, "feed_date"], weight="count", sums=["urls", "on_the_day"])
+    windows = price_summary(
+        in_windows, [*MODEL, "feed_date"], weight="count", sums=["urls", "on_the_day"]
+    )
     change = F.col("avg_price") - F.max("avg_price").over(_week_before([*MODEL], "feed_date"))
     return windows.where("on_the_day > 0").select(
         *MODEL,
@@ -125,7 +129,9 @@ def weekly_city_ranks(weekly: DataFrame) -> DataFrame:
         "market_share", percentage(F.col("listings_count"), F.col("week_count"))
     )
     ranked = with_dearest_first_rank(shares.drop("week_count"), ["week_start"])
-    return ranked.withColumn("previous_rank", F.max("price_rank").over(_week_before(["city"], "week_start")))
+    return ranked.withColumn(
+        "previous_rank", F.max("price_rank").over(_week_before(["city"], "week_start"))
+    )
 
 
 def weekly_price_drift(weekly: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What a listing is worth: by the depreciation rule, by its nearest rivals, and against them all."""
+"""What a listing is worth: by the depreciation rule, and compared with its rivals."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from forecourt.operators.joins import join_lookup
 from forecourt.operators.ordering import top_per_group
 from forecourt.rules import DEFAULT_DEPRECIATION, Depreciation
 from forecourt.schemas import MODEL, SEGMENT
+from forecourt.sources.scratch import materialize
 
 _MILEAGE_BAND_KM = 10_000
 
@@ -78,11 +79,19 @@ def comparable_listings(ods: DataFrame, k: int = 5) -> DataFrame:
     around = Window.partitionBy(*SEGMENT).orderBy("mileage_km").rowsBetween(-k, k)
     by_distance = """sort_array(transform(around, car ->
         struct(abs(car.mileage_km - mileage_km) AS distance, car.id, car.price_rub)))"""
-    nearest = spots.withColumn("around", F.flatten(F.collect_list("cars").over(around))).selectExpr(
-        *spot, f"slice({by_distance}, 1, {k + 1}) AS nearest"
+    spots = materialize(
+        spots.withColumn("around", F.flatten(F.collect_list("cars").over(around))).selectExpr(
+            *spot, f"slice({by_distance}, 1, {k + 1}) AS nearest"
+        )
     )
+    # The candidates find themselves in their spot's row. Only crowded spots have more listings.
+    own = spots.selectExpr("nearest", "inline(nearest)").where("distance = 0").drop("distance")
+    crowded = spots.where(f"get(nearest, {k}).distance = 0")
+    rest = join_lookup(listings, crowded, spot).where(f"id > get(nearest, {k}).id").drop(*spot)
+    unnamed = listings.where("brand IS NULL OR model IS NULL").drop(*spot)
     compared = (
-        join_lookup(listings, nearest, spot, "left")
+        own.unionByName(rest)
+        .unionByName(unnamed, allowMissingColumns=True)
         .withColumn("others", F.expr(f"slice(filter(nearest, car -> car.id != id), 1, {k})"))
         .withColumn("prices", F.sort_array("others.price_rub"))
     )

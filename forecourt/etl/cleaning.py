@@ -80,7 +80,9 @@ def judge_listings(staging: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 def first_per_url(judged: DataFrame) -> DataFrame:
     """The fit row with the lowest staging `id` for each url. Rows without a url are left out."""
     fit = judged.where("reason IS NULL AND url IS NOT NULL")
-    return first_per_group(fit.select("id", "parsing_date", "url", *schemas.CAR_FIELDS), ["url"], ["id"])
+    return first_per_group(
+        fit.select("id", "parsing_date", "url", *schemas.CAR_FIELDS), ["url"], ["id"]
+    )
 
 
 def quarantine_rows(judged: DataFrame, kept: DataFrame) -> DataFrame:
@@ -88,7 +90,9 @@ def quarantine_rows(judged: DataFrame, kept: DataFrame) -> DataFrame:
     reason = F.expr("coalesce(reason, IF(url IS NULL, 'missing_url', 'duplicate_url'))")
     return (
         judged.join(kept.select("id"), "id", "left_anti")
-        .withColumns({"listing_id": F.get_json_object("raw_json", "$.listing_id"), "reason": reason})
+        .withColumns(
+            {"listing_id": F.get_json_object("raw_json", "$.listing_id"), "reason": reason}
+        )
         .select(*schemas.QUARANTINE.names)
     )
 

@@ -167,11 +167,24 @@ class DailyRun:
 
     def steps(self, feed_folder: str, offers: DataFrame | None = None) -> Steps:
         """The steps from feed to mart, in order. With `offers`, the feed is written first."""
-        first = {} if offers is None else {"extract": partial(extract, offers, feed_folder, self.run_date)}
-        return {**first, "load": partial(self.load, feed_folder), "clean": self.clean, "mart": self.build_mart}
+        first = (
+            {}
+            if offers is None
+            else {"extract": partial(extract, offers, feed_folder, self.run_date)}
+        )
+        return {
+            **first,
+            "load": partial(self.load, feed_folder),
+            "clean": self.clean,
+            "mart": self.build_mart,
+        }
 
     def run(
-        self, steps: Steps, run_id: str | None = None, stop_after: str | None = None, retries: int = 1
+        self,
+        steps: Steps,
+        run_id: str | None = None,
+        stop_after: str | None = None,
+        retries: int = 1,
     ) -> list[dict]:
         """Run the steps in order, or only up to `stop_after`, and report the layer counts.
 

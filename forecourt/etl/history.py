@@ -20,7 +20,9 @@ from forecourt.sources.tables import AppendTable, DailyTable
 
 def judge_records(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Type the feed's records, as a batch or a stream, and give the unusable ones a `reason`."""
-    dated = feed.withColumnsRenamed(RAW_NAMES).withColumn("parsing_date", parse_date(F.col("parsing_date")))
+    dated = feed.withColumnsRenamed(RAW_NAMES).withColumn(
+        "parsing_date", parse_date(F.col("parsing_date"))
+    )
     reason = (
         F.when(~has_text("url"), "missing_url")
         .when(F.col("parsing_date").isNull(), "bad_date")
@@ -56,13 +58,25 @@ class History:
         self.rules = rules
         archived = StructType([*schemas.FEED_ARCHIVE, StructField("feed_date", schemas.DATE)])
         self.records = AppendTable(spark, f"{root}/records", archived, "record_id", "feed_date")
-        self.observations = DailyTable(spark, f"{root}/observations", schemas.OBSERVATIONS, "parsing_date")
+        self.observations = DailyTable(
+            spark, f"{root}/observations", schemas.OBSERVATIONS, "parsing_date"
+        )
         self.marts = DailyTable(spark, f"{root}/marts", schemas.MART_HISTORY, "report_date")
 
     def archive(self, feed: DataFrame) -> None:
         """Store each new record under the day it describes. A repeated load adds nothing."""
         self.records.append_new(feed.withColumn("feed_date", parse_date(F.col("parsing_date"))))
 
+    def update(self, feed: DataFrame) -> None:
+        """Archive a load, then rebuild the days that it describes from all their records."""
+        self.archive(feed)
+        described = feed.select(parse_date(F.col("parsing_date"))).dropna().distinct()
+        days = [day for (day,) in described.collect()]  # The calendar bounds them.
+        if days:
+            records = self.records.read().where(F.col("feed_date").isin(days))
+            self.rebuild_observations(records, days)
+            self.rebuild_marts(records, days)
+
     def archive_summary(self) -> DataFrame:
         """Per stored day: how many records it has, and when the first and the last arrived."""
         return self.records.read().groupBy("feed_date").agg(
@@ -80,7 +94,9 @@ class History:
         listings = self._observe(feed, days).selectExpr(
             "parsing_date AS report_date", *schemas.MODEL, "price_rub", "mileage_km"
         )
-        self.marts.replace_days(price_figures(materialize(listings), ["report_date", *schemas.MODEL]), days)
+        self.marts.replace_days(
+            price_figures(materialize(listings), ["report_date", *schemas.MODEL]), days
+        )
 
     def _observe(self, feed: DataFrame, days: Sequence[date]) -> DataFrame:
         if days:

@@ -15,7 +15,9 @@ from forecourt.operators.quantiles import price_summary
 from forecourt.operators.spread import as_scalar
 from forecourt.schemas import MODEL
 
-FIGURES = ("avg_price", "median_price", "min_price", "max_price", "listings_count", "avg_mileage_km")
+FIGURES = (
+    "avg_price", "median_price", "min_price", "max_price", "listings_count", "avg_mileage_km"
+)
 
 
 def _mart_order():
@@ -31,7 +33,9 @@ def price_figures(listings: DataFrame, by: Sequence[str] = MODEL) -> DataFrame:
 
 def _as_mart(figures: DataFrame, report_date: date | None) -> DataFrame:
     numbered = with_row_id(figures, _mart_order())
-    return numbered.withColumn("report_date", date_or_today(report_date)).select(*schemas.MART.names)
+    return numbered.withColumn("report_date", date_or_today(report_date)).select(
+        *schemas.MART.names
+    )
 
 
 def price_mart(ods: DataFrame, report_date: date | None = None) -> DataFrame:

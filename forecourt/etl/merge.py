@@ -35,7 +35,7 @@ def merge_batch(
     """Update the listings whose url the batch holds, and add the unknown ones.
 
     An updated row keeps its `id` and `created_at`, and a row dated before the stored one changes
-    nothing. New ids continue from the greatest stored id. Merging a batch twice equals merging once.
+    nothing. New ids continue from the greatest stored id. A second merge of a batch has no effect.
     """
     judged = judge_listings(staging, rules)
     stored = ods.selectExpr("url", "id AS ods_id", "parsing_date AS stored_date", "created_at")
@@ -72,5 +72,7 @@ def snapshot_diff(ods: DataFrame, staging: DataFrame, rules: Rules = DEFAULT_RUL
                 WHEN old_details != new_details THEN 'edited' END AS change_type"""
     )
     change = to_money(F.col("new_price") - F.col("old_price")).alias("price_change")
-    compared = old.join(new, "url", "full").select("url", change_type, "old_price", "new_price", change)
+    compared = old.join(new, "url", "full").select(
+        "url", change_type, "old_price", "new_price", change
+    )
     return compared.where("change_type IS NOT NULL")

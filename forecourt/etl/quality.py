@@ -19,7 +19,9 @@ from forecourt.sources.csv_feed import records_of, split_documents
 def layer_counts(**layers: DataFrame) -> DataFrame:
     """Each named layer's row count and greatest id, which are equal after a sound refresh."""
     counts = [
-        rows.agg(F.lit(name).alias("layer"), F.count("*").alias("row_count"), F.max("id").alias("max_id"))
+        rows.agg(
+            F.lit(name).alias("layer"), F.count("*").alias("row_count"), F.max("id").alias("max_id")
+        )
         for name, rows in layers.items()
     ]
     return reduce(DataFrame.unionByName, counts)
@@ -117,7 +119,9 @@ def audit_files(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     The verdict is 'ok' or the first reason why an all-or-nothing load would refuse the file.
     """
     pieces = split_documents(files.withColumn("is_empty", F.col("content") == ""))
-    layout_fault = "CASE WHEN is_empty THEN 'empty' WHEN size(lacking) > 0 THEN 'missing_column' END"
+    layout_fault = (
+        "CASE WHEN is_empty THEN 'empty' WHEN size(lacking) > 0 THEN 'missing_column' END"
+    )
     # A stand-in record keeps a file without any in the result.
     padded = pieces.withColumns(
         {

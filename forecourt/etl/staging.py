@@ -26,7 +26,9 @@ class StagedFiles(NamedTuple):
     skipped: DataFrame
 
 
-def to_feed(offers: DataFrame, run_date: date | None = None, url_prefix: str = URL_PREFIX) -> DataFrame:
+def to_feed(
+    offers: DataFrame, run_date: date | None = None, url_prefix: str = URL_PREFIX
+) -> DataFrame:
     """Turn typed offers into nine-field text records. Nulls become ''; nothing is dropped."""
     text = offers.selectExpr(*[f"coalesce(string({c}), '') AS {c}" for c in schemas.OFFERS.names])
     return text.withColumns(
@@ -62,10 +64,14 @@ def stage_files(pieces: DataFrame) -> StagedFiles:
     piece is sorted, so the records themselves stay where they were read.
     """
     order = [F.substring_index("file", ".", 1).try_cast("long"), "file", "piece"]
-    counts = pieces.select("file", "piece", "has_header", "lacking", F.size("records").alias("size"))
+    counts = pieces.select(
+        "file", "piece", "has_header", "lacking", F.size("records").alias("size")
+    )
     counts = in_sorted_ranges(counts, order)
     starts = with_preceding(counts, {"earlier": "size"}, order_by=["_slot"], band=F.col("_range"))
     placed = join_lookup(pieces, starts.select("file", "piece", "earlier"), ["file", "piece"])
-    rows = as_staged(records_of(placed, "earlier")).withColumn("id", F.expr("earlier + position + 1"))
+    rows = as_staged(records_of(placed, "earlier")).withColumn(
+        "id", F.expr("earlier + position + 1")
+    )
     skipped = counts.where("has_header AND size(lacking) > 0").select("file", "lacking").distinct()
     return StagedFiles(rows.select(*schemas.STAGING.names), skipped)

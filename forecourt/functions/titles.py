@@ -11,7 +11,8 @@ def brand_of(title: Column) -> Column:
 
 def model_of(title: Column, strip_comma: bool = False) -> Column:
     """The title's second space-separated piece, or '' if it has only one."""
-    model = F.split_part(F.substring_index(title, " ", 2), F.lit(" "), F.lit(2))
+    # `split_part` gives the same, but compiles a pattern for every row.
+    model = F.substring_index(F.substring_index(F.concat(title, F.lit(" ")), " ", 2), " ", -1)
     return F.rtrim(model, F.lit(",")) if strip_comma else model
 
 

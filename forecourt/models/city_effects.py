@@ -21,7 +21,9 @@ def _beyond_segment(value: str) -> Column:
     return total - F.col("count") * F.sum(total).over(segment) / F.sum("count").over(segment)
 
 
-def city_price_effects(ods: DataFrame, tolerance: float = 5e-4, max_passes: int = 1000) -> DataFrame:
+def city_price_effects(
+    ods: DataFrame, tolerance: float = 5e-4, max_passes: int = 1000
+) -> DataFrame:
     """Per city: its listings and its `price_level`, where 1.05 means 5% dearer for the same cars.
 
     No effect is further from the exact one than the largest residual of the equations, so the
@@ -44,7 +46,9 @@ def city_price_effects(ods: DataFrame, tolerance: float = 5e-4, max_passes: int
             curvature=F.expr("sum(guess * response) - avg(guess) * sum(response)"),
         )
         if (dots["worst"] or 0) < tolerance:
-            return cities.select("place.city", "listings_count", F.exp("effect").alias("price_level"))
+            return cities.select(
+                "place.city", "listings_count", F.exp("effect").alias("price_level")
+            )
         momentum = dots["progress"] / progress if progress else 0.0
         progress = dots["progress"]
         step = progress / (dots["curvature"] - (momentum * progress / step if step else 0.0))
@@ -65,7 +69,7 @@ def _equations(cells: DataFrame) -> DataFrame:
 
 
 def _with_response(cities: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add each city's `guess` at its remaining error, and the equations' `response` to the guesses."""
+    """Add each city's `guess` at its remaining error, and its equation's `response` to them."""
     guesses = cities.selectExpr("*", "residual / weight AS guess")
     parts = cells.join(guesses, "place").withColumn("part", _beyond_segment("guess"))
     return parts.groupBy(*guesses.columns).agg(F.expr("guess + sum(part) AS response"))

@@ -28,29 +28,26 @@ def market_segments(ods: DataFrame, k: int = 8, starts: int = 3) -> DataFrame:
     points = ods.select("id", "price_rub", *[axis.alias(name) for name, axis in zip(_AXES, scales)])
     centres = _fit_centres(points, total, k, starts) if total else [[0.0] * len(_AXES)]
 
-    choices = [
-        F.struct(_distance([F.lit(value) for value in centre]).alias("distance"), F.lit(i).alias("centre"))
-        for i, centre in enumerate(centres)
-    ]
-    assigned = points.withColumn("centre", F.array_min(F.array(*choices))["centre"])
-    segments = assigned.groupBy("centre").agg(
-        F.avg("price_rub").alias("mean_price"), F.array(*[F.avg(name) for name in _AXES]).alias("mean")
+    distances = ", ".join(_distance([f"{value!r}D" for value in centre]) for centre in centres)
+    assigned = points.withColumn("distances", F.expr(f"array({distances})")).withColumn(
+        "centre", F.expr("coalesce(array_position(distances, array_min(distances)), 0)")
     )
-    # There are at most k segments.
-    numbered = segments.withColumn("segment", F.row_number().over(Window.orderBy("mean_price", "centre")))
-    distance = _distance([F.col("mean")[i] for i in range(len(_AXES))])
-    return assigned.join(F.broadcast(numbered), "centre").select("id", "segment", distance.alias("distance"))
+    segments = assigned.groupBy("centre").agg(F.array(*map(F.avg, _AXES)).alias("mean"))
+    by_price = Window.orderBy(F.col("mean")[_MEASURES.index("price_rub")], "centre")
+    numbered = F.broadcast(segments.withColumn("segment", F.row_number().over(by_price)))  # k rows.
+    distance = _distance([f"mean[{i}]" for i in range(len(_AXES))])
+    return assigned.join(numbered, "centre").selectExpr("id", "segment", f"{distance} AS distance")
 
 
-def _distance(point: list[Column]) -> Column:
-    gaps = [F.col(name) - value for name, value in zip(_AXES, point)]
-    return F.sqrt(sum(gap * gap for gap in gaps))
+def _distance(point: list[str]) -> str:
+    """SQL for a listing's distance from a point."""
+    return f"sqrt({' + '.join(f'({a} - {b}) * ({a} - {b})' for a, b in zip(_AXES, point))})"
 
 
 def _scales(ods: DataFrame) -> tuple[int, list[Column]]:
     """The number of listings, and each measure in standard deviations from its mean."""
-    spreads = [f"struct(avg(double({name})), IF(min({name}) < max({name}), stddev({name}), 0))" for name in _MEASURES]
-    total, *figures = ods.selectExpr("count(*)", *spreads).first()
+    spread = "struct(avg(double({0})), IF(min({0}) < max({0}), stddev({0}), 0))"
+    total, *figures = ods.selectExpr("count(*)", *map(spread.format, _MEASURES)).first()
     return total, [
         (F.col(name) - mean) / stddev if stddev else F.lit(0.0)
         for name, (mean, stddev) in zip(_MEASURES, figures)
@@ -62,7 +59,10 @@ def _fit_centres(points: DataFrame, total: int, k: int, starts: int) -> list[lis
         F.array(*[F.avg(name) for name in _AXES]).alias("point"), F.count("*").alias("count")
     )
     copies = F.ceil(F.col("count") * _START_ROWS / total).cast("int")
-    repeated = cells.select(F.explode(F.array_repeat("point", copies)).alias("point"), (F.col("count") / copies).alias("weight"))
+    repeated = cells.select(
+        F.explode(F.array_repeat("point", copies)).alias("point"),
+        (F.col("count") / copies).alias("weight"),
+    )
     grid = materialize(repeated).select(array_to_vector(F.col("point")).alias("features"), "weight")
 
     def fit_from(seed: int):

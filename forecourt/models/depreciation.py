@@ -14,7 +14,7 @@ MAX_COLLINEARITY = 0.999
 
 
 def fit_plane(points: DataFrame, by: Sequence[str] = (), min_rows: int = 10) -> DataFrame:
-    """Per group, the least-squares fit `value` = `base` - `per_year` * `age` - `per_km` * `mileage_km`.
+    """Per group, fit `value` = `base` - `per_year` * `age` - `per_km` * `mileage_km`.
 
     It is solved from covariances, which merge across tasks, so a group may have any size. The three
     terms are null for groups with under `min_rows` rows or without a unique fit.
@@ -29,7 +29,8 @@ def fit_plane(points: DataFrame, by: Sequence[str] = (), min_rows: int = 10) ->
         F.expr("covar_pop(age, value) AS age_value"),
         F.expr("covar_pop(mileage_km, value) AS km_value"),
     )
-    solvable = f"varied AND listings_count >= {min_rows} AND age_km * age_km <= {MAX_COLLINEARITY} * age_age * km_km"
+    separable = f"age_km * age_km <= {MAX_COLLINEARITY} * age_age * km_km"
+    solvable = f"listings_count >= {min_rows} AND varied AND {separable}"
     determinant = f"IF({solvable}, age_age * km_km - age_km * age_km, NULL)"
     slopes = moments.selectExpr(
         *by,
@@ -47,9 +48,19 @@ def depreciation_fit(ods: DataFrame, base_year: int = DEFAULT_DEPRECIATION.base_
     The error is measured in a second pass, since deriving it from the covariances loses all
     precision for a close fit.
     """
-    points = ods.selectExpr(*MODEL, f"{base_year} - year AS age", "mileage_km", "double(price_rub) AS value")
+    points = ods.selectExpr(
+        *MODEL, f"{base_year} - year AS age", "mileage_km", "double(price_rub) AS value"
+    )
     fits = fit_plane(points, MODEL).selectExpr(
-        *MODEL, "listings_count", "base AS base_price", "per_year AS loss_per_year", "per_km AS loss_per_km"
+        *MODEL,
+        "listings_count",
+        "base AS base_price",
+        "per_year AS loss_per_year",
+        "per_km AS loss_per_km",
     )
     miss = "value - (base_price - loss_per_year * age - loss_per_km * mileage_km)"
-    return join_lookup(points, fits, MODEL).groupBy(*fits.columns).agg(F.expr(f"sqrt(avg(pow({miss}, 2))) AS rmse"))
+    return (
+        join_lookup(points, fits, MODEL)
+        .groupBy(*fits.columns)
+        .agg(F.expr(f"sqrt(avg(pow({miss}, 2))) AS rmse"))
+    )

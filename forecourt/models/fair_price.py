@@ -33,7 +33,7 @@ _MIN_CALIBRATION_ROWS = 20
 
 
 def log_quantile(value: Column, fraction: float) -> Column:
-    """A quantile of a log ratio to three places, at which a group has few distinct values to hold."""
+    """A quantile of a logarithm, to three places so that any group has few distinct values."""
     return F.percentile(F.rint(value * 1000), fraction) / 1000
 
 
@@ -56,7 +56,9 @@ def _corrected(listings: DataFrame, correction: Lookup) -> DataFrame:
     corrected = correction.attach(listings, "left").withColumns(
         {
             "estimate": F.expr("estimate + coalesce(level + per_year * age, 0)"),
-            "is_known": F.expr("is_known OR level IS NOT NULL" if correction.on == ["car"] else "is_known"),
+            "is_known": F.expr(
+                "is_known OR level IS NOT NULL" if correction.on == ["car"] else "is_known"
+            ),
         }
     )
     return corrected.drop("level", "per_year")
@@ -75,7 +77,9 @@ class PriceModel:
     def fit(cls, listings: DataFrame) -> "PriceModel":
         """Learn from listings that went through `with_price_factors`."""
         real = listings.where(F.col("price_rub") >= MIN_REAL_PRICE)
-        points = materialize(real.selectExpr(*PRIOR_LISTINGS, "age", "mileage_km", "log_price AS value"))
+        points = materialize(
+            real.selectExpr(*PRIOR_LISTINGS, "age", "mileage_km", "log_price AS value")
+        )
         curve = fit_plane(points).selectExpr(
             "coalesce(base, mean.value, 0)", "coalesce(per_year, 0)", "coalesce(per_km, 0)"
         ).first()
@@ -110,14 +114,18 @@ def _as_price(log_price: Column) -> Column:
 
 def _prepared(ods: DataFrame) -> DataFrame:
     listings = with_price_factors(with_held_out(ods))
-    return listings.select("id", "held_out", "price_rub", "log_price", "age", "mileage_km", *PRIOR_LISTINGS)
+    return listings.select(
+        "id", "held_out", "price_rub", "log_price", "age", "mileage_km", *PRIOR_LISTINGS
+    )
 
 
 def fair_prices(ods: DataFrame) -> DataFrame:
     """Every listing's `fair_price`, learned from the listings that are not held out."""
     listings = _prepared(ods)
     estimated = PriceModel.fit(listings.where("NOT held_out")).with_estimate(listings)
-    return estimated.select("id", "held_out", "price_rub", _as_price(F.col("estimate")).alias("fair_price"))
+    return estimated.select(
+        "id", "held_out", "price_rub", _as_price(F.col("estimate")).alias("fair_price")
+    )
 
 
 def fair_price_ranges(ods: DataFrame, coverage: float = 0.8) -> DataFrame:
@@ -142,11 +150,19 @@ def fair_price_ranges(ods: DataFrame, coverage: float = 0.8) -> DataFrame:
     by_kind = {row["is_known"]: row for row in usable.collect()}  # Known cars, others, and all.
 
     def bound(side: str) -> Column:
-        known, unknown = (by_kind.get(kind, by_kind.get(None, {side: 0.0}))[side] for kind in (True, False))
+        known, unknown = (
+            by_kind.get(kind, by_kind.get(None, {side: 0.0}))[side] for kind in (True, False)
+        )
         return _as_price(F.col("estimate") + F.when(F.col("is_known"), known).otherwise(unknown))
 
     ranges = model.with_estimate(listings).select(
-        "id", "held_out", "price_rub", bound("low").alias("low_price"), bound("high").alias("high_price")
+        "id",
+        "held_out",
+        "price_rub",
+        bound("low").alias("low_price"),
+        bound("high").alias("high_price"),
     )
-    verdict = "CASE WHEN price_rub < low_price THEN 'below' WHEN price_rub > high_price THEN 'above' ELSE 'within' END"
+    verdict = """CASE WHEN price_rub < low_price THEN 'below'
+                      WHEN price_rub > high_price THEN 'above'
+                      ELSE 'within' END"""
     return ranges.withColumn("verdict", F.expr(verdict))

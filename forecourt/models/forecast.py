@@ -13,7 +13,9 @@ from forecourt.schemas import MODEL
 from forecourt.sources.scratch import materialize
 
 
-def forecast_model_prices(observations: DataFrame, horizon: int = 7, history_days: int = 28) -> DataFrame:
+def forecast_model_prices(
+    observations: DataFrame, horizon: int = 7, history_days: int = 28
+) -> DataFrame:
     """Forecast the last `horizon` observed days from those before, next to what really happened.
 
     Only models seen on at least `history_days` days up to the cutoff are forecast.
@@ -28,8 +30,12 @@ def forecast_model_prices(observations: DataFrame, horizon: int = 7, history_day
     calendar = Window.partitionBy(*MODEL).orderBy(F.unix_date("day"))
     series = past.withColumns(
         {
-            "level": F.avg(F.col("price").cast("double")).over(calendar.rangeBetween(1 - history_days, 0)),
-            "later": F.collect_list(F.struct("day", "price")).over(calendar.rangeBetween(1, horizon)),
+            "level": F.avg(F.col("price").cast("double")).over(
+                calendar.rangeBetween(1 - history_days, 0)
+            ),
+            "later": F.collect_list(F.struct("day", "price")).over(
+                calendar.rangeBetween(1, horizon)
+            ),
             "days_seen": F.count("*").over(Window.partitionBy(*MODEL)),
             "is_last": F.lead("day").over(calendar).isNull(),
         }
@@ -49,9 +55,7 @@ def forecast_model_prices(observations: DataFrame, horizon: int = 7, history_day
 def _pull_by_days_ahead(series: DataFrame) -> DataFrame:
     """One row per day `ahead`: the `pull`, in tenths, that had the least absolute error so far."""
     outcomes = series.selectExpr("day", "price", "level", "explode(later) AS outcome")
-    trials = [
-        F.expr(f"struct(sum(abs(outcome.price - price - {pull}D * (level - price))) AS error, {pull}D AS pull)")
-        for pull in (tenths / 10 for tenths in range(11))
-    ]
+    trial = "struct(sum(abs(outcome.price - price - {0}D * (level - price))), {0}D AS pull)"
+    trials = [F.expr(trial.format(tenths / 10)) for tenths in range(11)]
     ahead = F.datediff("outcome.day", "day").alias("ahead")
     return outcomes.groupBy(ahead).agg(F.least(*trials)["pull"].alias("pull"))

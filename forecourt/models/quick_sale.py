@@ -25,13 +25,15 @@ _PRIOR_LISTINGS = 20
 
 
 def quick_sale_probabilities(observations: DataFrame) -> DataFrame:
-    """Per url that appeared after the warm-up: whether it was `gone_quickly`, and the `probability`.
+    """Per url first seen after the warm-up: whether it was `gone_quickly`, and the `probability`.
 
     A logistic regression weighs the first price against the market as known on that day, and the
     kind of seller. The youngest urls are `held_out`: their outcomes are not learned.
     """
     debuts = _with_markup(_debuts(observations)).where("NOT warming_up")
-    training = debuts.where("NOT held_out").withColumn("label", F.col("gone_quickly").cast("double"))
+    training = debuts.where("NOT held_out").withColumn(
+        "label", F.col("gone_quickly").cast("double")
+    )
     counts, totals = materialize_and_measure(
         training.groupBy("markup", "seller", "label").count(),
         all=F.sum("count"),
@@ -42,11 +44,17 @@ def quick_sale_probabilities(observations: DataFrame) -> DataFrame:
 
     probability = F.lit(usual)
     if 0 < quick < total:
-        rate = F.expr(f"(sum(count * label) + {_PRIOR_LISTINGS * usual}) / (sum(count) + {_PRIOR_LISTINGS})")
-        sellers = counts.groupBy("seller").agg((_logit(rate) - _logit(F.lit(usual))).alias("seller_odds"))
+        rate = F.expr(
+            f"(sum(count * label) + {_PRIOR_LISTINGS * usual}) / (sum(count) + {_PRIOR_LISTINGS})"
+        )
+        sellers = counts.groupBy("seller").agg(
+            (_logit(rate) - _logit(F.lit(usual))).alias("seller_odds")
+        )
         probability = _fit(join_lookup(counts, sellers, ["seller"]))
         debuts = join_lookup(debuts, sellers, ["seller"], "left").fillna({"seller_odds": 0.0})
-    return debuts.select("url", "first_seen", "held_out", "gone_quickly", probability.alias("probability"))
+    return debuts.select(
+        "url", "first_seen", "held_out", "gone_quickly", probability.alias("probability")
+    )
 
 
 def _logit(rate: Column) -> Column:
@@ -57,7 +65,9 @@ def _fit(counts: DataFrame) -> Column:
     """Fit the regression to weighted examples, and return it as an expression."""
     features = ["markup", "seller_odds"]
     examples = counts.withColumn("features", array_to_vector(F.array(*features)))
-    model = LogisticRegression(weightCol="count", regParam=0.001, maxIter=20, tol=1e-4).fit(examples)
+    model = LogisticRegression(
+        weightCol="count", regParam=0.001, maxIter=20, tol=1e-4
+    ).fit(examples)
     odds = sum(float(weight) * F.col(name) for name, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-(odds + model.intercept)))
 
@@ -66,11 +76,21 @@ def _debuts(observations: DataFrame) -> DataFrame:
     """Each url's first observation, with its outcome and its part in the experiment."""
     life = Window.partitionBy("url")
     spans = observations.withColumns(
-        {"first_seen": F.min("parsing_date").over(life), "last_seen": F.max("parsing_date").over(life)}
+        {
+            "first_seen": F.min("parsing_date").over(life),
+            "last_seen": F.max("parsing_date").over(life),
+        }
     )
     debuts = materialize(
         with_price_factors(spans.where("parsing_date = first_seen")).selectExpr(
-            "url", "first_seen", "last_seen", "car", "seller", "age", "mileage_km", "log_price AS value"
+            "url",
+            "first_seen",
+            "last_seen",
+            "car",
+            "seller",
+            "age",
+            "mileage_km",
+            "log_price AS value",
         )
     )
     archive = as_scalar(debuts.selectExpr("min(first_seen) AS start", "max(last_seen) AS end"))
@@ -79,7 +99,9 @@ def _debuts(observations: DataFrame) -> DataFrame:
         {
             "warming_up": F.datediff("first_seen", archive["start"]) < WARM_UP_DAYS,
             "held_out": days_old < TRAINING_AGE_DAYS,
-            "gone_quickly": F.when(days_old >= LABEL_AGE_DAYS, F.datediff("last_seen", "first_seen") < QUICK_DAYS),
+            "gone_quickly": F.when(
+                days_old >= LABEL_AGE_DAYS, F.datediff("last_seen", "first_seen") < QUICK_DAYS
+            ),
         }
     )
 
@@ -98,6 +120,8 @@ def _with_markup(debuts: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("car").orderBy("first_seen")
     level = F.expr("sum(median * count)").over(so_far) / F.sum("count").over(so_far)
-    compared = join_lookup(levelled, days.select("car", "first_seen", level.alias("market")), ["car", "first_seen"])
+    compared = join_lookup(
+        levelled, days.select("car", "first_seen", level.alias("market")), ["car", "first_seen"]
+    )
     markup = f"round(greatest(-{_MAX_MARKUP}D, least({_MAX_MARKUP}D, as_new - market)), 2)"
     return compared.withColumn("markup", F.expr(markup))

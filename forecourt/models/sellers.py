@@ -5,17 +5,18 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.money import to_cents
 from forecourt.models.holdout import with_held_out
+from forecourt.operators.joins import join_lookup
 from forecourt.sources.scratch import materialize
 
 # Every trait has few values, so any number of listings shrinks to a small table of counts.
 TRAITS = {
-    "price_zeros": "int(price_rub % 1 = 0) + int(price_rub % 100 = 0)"
-    " + int(price_rub % 1000 = 0) + int(price_rub % 10000 = 0)",
-    "price_just_below": "int(price_rub % 1000 IN (900, 990, 999))",
+    "price_zeros": "int(cents % 100 = 0) + int(cents % 100000 = 0) + int(cents % 1000000 = 0)",
+    "price_just_below": "int(cents DIV 100 % 1000 IN (900, 990, 999))",
     "mileage_zeros": "int(mileage_km % 100 = 0) + int(mileage_km % 1000 = 0)",
     "model_year": "year",
-    "price_class": "int(log2(price_rub + 1))",
+    "price_class": "int(log2(cents + 100))",
     "mileage_class": "int(log2(mileage_km + 1000))",
 }
 
@@ -25,25 +26,34 @@ _MIN_LEAF_SHARE = 0.01
 
 def predict_seller_types(ods: DataFrame) -> DataFrame:
     """Every listing's `predicted_type`, learned from labelled listings that are not held out."""
-    listings = with_held_out(ods).selectExpr(
+    listings = with_held_out(ods).withColumn("cents", to_cents(F.col("price_rub")))
+    listings = listings.selectExpr(
         "id", "held_out", "seller_type", *[f"{value} AS {name}" for name, value in TRAITS.items()]
     )
-    labelled = listings.where("NOT held_out AND seller_type != ''")
-    counts = materialize(labelled.groupBy(*TRAITS, "seller_type").count())
-    labels = _possible_answers(counts)
+    label = F.expr("IF(NOT held_out AND seller_type != '', seller_type, NULL) AS seller_type")
+    counts = materialize(listings.groupBy(*TRAITS, label).count())
+    predicted = join_lookup(listings, _answers(counts), list(TRAITS))
+    return predicted.select("id", "held_out", "seller_type", "predicted_type")
+
 
+def _answers(counts: DataFrame) -> DataFrame:
+    """Fit a decision tree to the labelled counts, and ask it once for every mix of traits."""
+    mixes = counts.select(*TRAITS).distinct()
+    labels = _possible_answers(counts.where("seller_type IS NOT NULL"))
     if len(labels) < 2:
-        predicted = listings.withColumn("predicted_type", F.lit(labels[0] if labels else None).cast("string"))
-    else:
-        assembler = VectorAssembler(inputCols=list(TRAITS), outputCol="features")
-        label = F.array_position(F.lit(labels), F.col("seller_type")) - 1
-        examples = assembler.transform(counts.withColumn("label", label).where("label >= 0"))
-        tree = DecisionTreeClassifier(
-            weightCol="count", maxDepth=_TREE_DEPTH, minWeightFractionPerNode=_MIN_LEAF_SHARE, maxBins=64, seed=1
-        ).fit(examples)
-        answer = F.lit(labels)[F.col("prediction").cast("int")]
-        predicted = tree.transform(assembler.transform(listings)).withColumn("predicted_type", answer)
-    return predicted.select("id", "held_out", "seller_type", "predicted_type")
+        return mixes.withColumn(
+            "predicted_type", F.lit(labels[0] if labels else None).cast("string")
+        )
+    assembler = VectorAssembler(inputCols=list(TRAITS), outputCol="features")
+    label = F.array_position(F.lit(labels), F.col("seller_type")) - 1
+    examples = assembler.transform(counts.withColumn("label", label).where("label >= 0"))
+    tree = DecisionTreeClassifier(
+        weightCol="count", maxDepth=_TREE_DEPTH, minWeightFractionPerNode=_MIN_LEAF_SHARE, seed=1
+    ).fit(examples)
+    answer = F.lit(labels)[F.col("prediction").cast("int")]
+    return tree.transform(assembler.transform(mixes)).select(
+        *TRAITS, answer.alias("predicted_type")
+    )
 
 
 def _possible_answers(counts: DataFrame) -> list[str]:

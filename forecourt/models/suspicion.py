@@ -1,4 +1,4 @@
-"""A review queue: the listings whose price, mileage, title and history are most unusual together."""
+"""A review queue: listings by how unusual their price, mileage, title and history are."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,10 +52,17 @@ def suspicious_listings(ods: DataFrame, observations: DataFrame) -> DataFrame:
         "history": F.zeroifnull("history"),
     }
     # Listings without a url have no history, and would all meet in one task of the join.
-    with_history = listings.where("url IS NOT NULL").join(_history_evidence(observations), "url", "left")
+    with_history = listings.where("url IS NOT NULL").join(
+        _history_evidence(observations), "url", "left"
+    )
     evidence = with_history.unionByName(listings.where("url IS NULL"), allowMissingColumns=True)
     scored = evidence.select(
-        "id", "url", *[F.least(signals[name].cast("double"), F.lit(MAX_SIGNAL)).alias(f"{name}_score") for name in SIGNALS]
+        "id",
+        "url",
+        *[
+            F.least(signals[name].cast("double"), F.lit(MAX_SIGNAL)).alias(f"{name}_score")
+            for name in SIGNALS
+        ],
     )
     strongest = ", ".join(f"struct({name}_score AS score, '{name}' AS name)" for name in SIGNALS)
     combined = scored.selectExpr(
@@ -70,7 +77,10 @@ def _robust_z(listings: DataFrame, column: str) -> Column:
     value = F.col(column)
     spread = (log_quantile(value, 0.75) - log_quantile(value, 0.25)) / _NORMAL_IQR
     usual = as_scalar(
-        listings.agg(log_quantile(value, 0.5).alias("median"), F.greatest(spread, F.lit(_MIN_SPREAD)).alias("spread"))
+        listings.agg(
+            log_quantile(value, 0.5).alias("median"),
+            F.greatest(spread, F.lit(_MIN_SPREAD)).alias("spread"),
+        )
     )
     return F.abs(value - usual["median"]) / usual["spread"]
 
@@ -97,4 +107,6 @@ def _history_evidence(observations: DataFrame) -> DataFrame:
     rollback = f"log2(1 + greatest(max(shortfall), 0) / {_USUAL_ROLLBACK_KM})"
     identity = f"IF(min(year) < max(year), {_PER_IDENTITY_CHANGE}, 0)"
     changes = with_mileage_shortfall(with_previous(observations))
-    return changes.groupBy("url").agg(F.expr(f"coalesce({jump}, 0) + {rollback} + {identity} AS history"))
+    return changes.groupBy("url").agg(
+        F.expr(f"coalesce({jump}, 0) + {rollback} + {identity} AS history")
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import Lookup, join_lookup
+from forecourt.operators.joins import Lookup
 from forecourt.sources.scratch import materialize_and_measure
 
 
@@ -13,16 +13,21 @@ def resolve_roots(links: DataFrame) -> DataFrame:
     A node has at most one link, a root has none, and there are no cycles. Every pass replaces a
     node's ancestor with that ancestor's own, which doubles the distance covered.
     """
-    paths = links.selectExpr("node", "parent AS root", "1 AS steps", "true AS moved")
+    paths = links.selectExpr("node", "parent AS root", "1 AS steps", "true AS open")
     while True:
-        paths, totals = materialize_and_measure(paths, moved=F.count_if("moved"))
-        if not totals["moved"]:
-            return paths.drop("moved")
-        onward = paths.selectExpr("node AS root", "root AS next", "steps AS more", "moved AS open")
-        extended = join_lookup(paths.where("moved"), onward, ["root"], "left").selectExpr(
-            "node", "coalesce(next, root) AS root", "steps + coalesce(more, 0) AS steps", "open IS TRUE AS moved"
+        known = Lookup(paths, ["node"], open=F.count_if("open"))
+        if not known.totals["open"]:
+            return known.table.drop("open")
+        tips = known.table.where("open").selectExpr(
+            "node AS start", "root AS node", "steps AS walked"
         )
-        paths = paths.where("NOT moved").unionByName(extended)
+        extended = known.attach(tips, "left").selectExpr(
+            "start AS node",
+            "coalesce(root, node) AS root",
+            "walked + coalesce(steps, 0) AS steps",
+            "open IS TRUE AS open",
+        )
+        paths = known.table.where("NOT open").unionByName(extended)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,7 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while True:
         edges = edges.selectExpr("greatest(left, right) AS left", "least(left, right) AS right")
-        edges, totals = materialize_and_measure(edges.where("left != right").distinct(), count=F.count("*"))
+        edges, totals = materialize_and_measure(
+            edges.where("left != right").distinct(), count=F.count("*")
+        )
         if not totals["count"]:
             break
         links = edges.groupBy(F.col("left").alias("node")).agg(F.min("right").alias("parent"))

@@ -35,19 +35,22 @@ class Lookup:
     need. Null is a key like any other: leave it out of the table if it should match nothing.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str]):
+    def __init__(self, table: DataFrame, on: Sequence[str], **totals: Column):
+        """Store `table`. Any whole-table aggregates given are evaluated too, as `self.totals`."""
         self.on = list(on)
         size = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in table.schema)
-        self.table, measured = materialize_and_measure(table, size=F.expr(f"sum({size})"))
-        self.size = measured["size"] or 0
+        self.table, self.totals = materialize_and_measure(
+            table, bytes=F.expr(f"sum({size})"), **totals
+        )
+        limit = table.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT))
+        self.is_small = (self.totals["bytes"] or 0) <= int(limit)
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the table to `rows`; `how` is inner, left, left_semi or left_anti."""
         key = F.struct(*self.on)
         left = rows.withColumn("_key", key)
         right = self.table.withColumn("_key", key).drop(*self.on)
-        limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
-        if self.size <= limit:
+        if self.is_small:
             return left.join(F.broadcast(right), "_key", how).drop("_key")
         return _salted_join(left, right, how).drop("_key")
 
@@ -67,12 +70,12 @@ def _salted_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         return side.withColumn("_hash", F.xxhash64("_key")).join(hot, "_hash", "left")
 
     # The salt comes from the row's content, so a recomputed task sends each row the same way.
-    salt = F.pmod(F.xxhash64(*left.columns), splits).cast("int")
-    left = with_splits(left).withColumn("_salt", salt).drop("_hash", "_splits")
+    salt = F.when(F.col("_splits") > 1, F.pmod(F.hash(*left.columns), splits)).otherwise(0)
+    left = with_splits(left).withColumn("_salt", salt).drop("_splits")
     every_salt = F.explode(F.sequence(F.lit(0), splits - 1))
-    right = with_splits(right).withColumn("_salt", every_salt).drop("_hash", "_splits")
+    right = with_splits(right).withColumn("_salt", every_salt).drop("_splits")
     # The table measured too large to broadcast, however small its compressed files look.
-    return left.join(right.hint("merge"), ["_key", "_salt"], how).drop("_salt")
+    return left.join(right.hint("merge"), ["_hash", "_salt", "_key"], how).drop("_hash", "_salt")
 
 
 def _hot_keys(rows: DataFrame) -> DataFrame:

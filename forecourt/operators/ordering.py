@@ -83,7 +83,9 @@ def with_preceding(
 
     `order_by` must be unique within a group, and `band` must never fall along it.
     """
-    within = Window.partitionBy("_band").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    within = (
+        Window.partitionBy("_band").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    )
     folded = {
         name: fold.merge(F.col(name), fold.aggregate(value).over(within))
         for name, value in values.items()
@@ -108,7 +110,9 @@ def top_per_group(
 ) -> DataFrame:
     """The first `k` rows of each group, numbered in `name`. `order_by` must break every tie."""
     if k <= _MAP_SIDE_LIMIT:
-        placed = df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order_by)))
+        placed = df.withColumn(
+            name, F.row_number().over(Window.partitionBy(*by).orderBy(*order_by))
+        )
     else:
         ranged = in_sorted_ranges(df, [*by, *order_by])
         placed = with_rank(ranged, name, order_by=["_slot"], band=F.col("_range"), by=by)

@@ -2,7 +2,8 @@
 
 Spark's `percentile` holds all of a group's distinct values in one task's memory. Here a first pass
 counts each group's rows per price band, which shows the bands that hold the wanted positions. A
-second pass counts rows per price and orders only those bands.
+second pass counts rows per price and orders only those bands. If the list of them is small enough
+to broadcast, the rows of all other bands are not even shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,6 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import mean_money, price_band, to_money
+from forecourt.operators.joins import Lookup
+
+# Fractions count to four places, which keeps the arithmetic on positions in whole numbers.
+_PARTS = 10_000
 
 
 def price_summary(
@@ -41,28 +46,43 @@ def price_quantiles(
     The result also has `listings_count`, `avg_price`, `min_price`, `max_price` and the total of
     each column in `sums`. With `weight`, a row stands for that many listings. `df` is read twice.
     """
-    positions = [f"({fraction}BD * (figures.listings_count - 1))" for fraction in fractions.values()]
-    wanted = [_holds(f"{side}({at})") for at in positions for side in ("floor", "ceil")]
-    bands = _bands(df, by, weight, sums).where(" OR ".join(wanted)).drop("held")
-
-    prices = df.groupBy(*by, "price_rub").agg(_count(weight).alias("held"))
-    prices = prices.withColumn("band", F.struct(*by, price_band(F.col("price_rub")).alias("number")))
+    positions = {name: _position(fraction) for name, fraction in fractions.items()}
+    wanted = [_holds(row) for at in positions.values() for row in _neighbours(at)]
+    bands = Lookup(_bands(df, by, weight, sums).where(" OR ".join(wanted)).drop("held"), ["band"])
+
+    rows = df.withColumn("band", F.struct(*by, price_band(F.col("price_rub")).alias("number")))
+    held = _count(weight).alias("held")
+    if bands.is_small:
+        prices = bands.attach(rows).groupBy(*bands.table.columns, "price_rub").agg(held)
+    else:
+        prices = rows.groupBy("band", "price_rub").agg(held).join(bands.table.hint("merge"), "band")
     within = Window.partitionBy("band").orderBy("price_rub")
-    placed = prices.join(bands, "band").withColumn(
-        "cheaper", F.col("cheaper") + F.sum("held").over(within) - F.col("held")
-    )
+    placed = prices.withColumn("cheaper", F.expr("cheaper - held") + F.sum("held").over(within))
+    quantiles = [_price_at(at).alias(name) for name, at in positions.items()]
+    groups = placed.select("band.*", "*").groupBy(*by, "figures").agg(*quantiles)
+    return groups.select(*by, "figures.*", *fractions)
+
+
+def _position(fraction: float) -> str:
+    """SQL for a quantile's place among a group's sorted prices, from 0, in `_PARTS` of a row."""
+    return f"({round(fraction * _PARTS)} * (figures.listings_count - 1))"
+
+
+def _neighbours(position: str) -> tuple[str, str]:
+    """SQL for the whole rows at or just below, and at or just above, a position."""
+    return f"{position} DIV {_PARTS}", f"({position} + {_PARTS - 1}) DIV {_PARTS}"
 
-    def interpolated(at: str) -> Column:
-        low, high = (f"max(IF({_holds(f'{side}({at})')}, price_rub, NULL))" for side in ("floor", "ceil"))
-        return F.expr(f"{low} + ({high} - {low}) * CAST({at} % 1 AS DECIMAL(7,6))")
 
-    quantiles = [interpolated(at).alias(name) for name, at in zip(fractions, positions)]
-    return placed.groupBy(*by, "figures").agg(*quantiles).select(*by, "figures.*", *fractions)
+def _price_at(position: str) -> Column:
+    """The aggregate for the price at a position, interpolated between its two neighbours."""
+    low, high = (f"max(IF({_holds(row)}, price_rub, NULL))" for row in _neighbours(position))
+    part = f"CAST({position} % {_PARTS} / {_PARTS} AS DECIMAL(5,4))"
+    return F.expr(f"{low} + ({high} - {low}) * {part}")
 
 
-def _holds(position: str) -> str:
-    """SQL for whether a run of `held` rows after `cheaper` others covers a position from 0."""
-    return f"({position} BETWEEN cheaper AND cheaper + held - 1)"
+def _holds(row: str) -> str:
+    """SQL for whether a run of `held` rows after `cheaper` others includes a row."""
+    return f"(cheaper <= {row} AND {row} < cheaper + held)"
 
 
 def _count(weight: str | None) -> Column:

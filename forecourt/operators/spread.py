@@ -26,9 +26,11 @@ def price_spread(df: DataFrame, by: Sequence[str] = (), weight: str | None = Non
         F.expr(f"CAST(sum(price_rub{times}) AS DECIMAL(22,2)) AS total"),
         F.expr(f"CAST(sum(price_rub * price_rub{times}) AS DECIMAL(35,4)) AS squares"),
     )
-    # Squares are first centred on the rounded mean, in decimals, so that nothing cancels in doubles.
+    # Squares are centred on the rounded mean while still decimal, so nothing cancels in doubles.
     excess = "CAST(total - listings_count * avg_price AS DECIMAL(14,2))"
-    centred = f"double(squares - avg_price * (total + {excess})) - pow({excess}, 2) / listings_count"
+    centred = (
+        f"double(squares - avg_price * (total + {excess})) - pow({excess}, 2) / listings_count"
+    )
     return sums.withColumn(
         "avg_price", mean_money(F.col("total"), F.col("listings_count"))
     ).selectExpr(

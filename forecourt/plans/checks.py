@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.etl import mart, quality
-from forecourt.sources.inputs import read_input
+from forecourt.sources.inputs import read_for_parsing, read_input
 
 
 def staging_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +33,14 @@ def overlong_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether an all-or-nothing load would accept each delivered file, and if not, why."""
-    return quality.audit_files(read_input(spark, data_dir, "feed_files"))
+    return quality.audit_files(read_for_parsing(spark, data_dir, "feed_files"))
 
 
 def feed_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's redeliveries, faults and late arrivals for each day."""
-    return quality.feed_quality_by_day(read_input(spark, data_dir, "listing_feed"))
+    return quality.feed_quality_by_day(read_for_parsing(spark, data_dir, "listing_feed"))
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, placeholders and lengths in each raw feed field."""
-    return quality.column_profile(read_input(spark, data_dir, "listing_feed"))
+    return quality.column_profile(read_for_parsing(spark, data_dir, "listing_feed"))

@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.analytics import duplicates, lifecycle, sketches, trends
 from forecourt.etl import history as archive
-from forecourt.sources.inputs import read_input
+from forecourt.sources.inputs import read_for_parsing, read_input
 from forecourt.sources.scratch import scratch_path
 
 
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archive.daily_observations(read_input(spark, data_dir, "listing_feed"))
+    return archive.daily_observations(read_for_parsing(spark, data_dir, "listing_feed"))
 
 
 def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archive.weekly_observations(read_input(spark, data_dir, "listing_feed"))
+    return archive.weekly_observations(read_for_parsing(spark, data_dir, "listing_feed"))
 
 
-def archive_feed_by_day(spark: SparkSession, data_dir: str, second_load_from: str = "2024-05-01") -> DataFrame:
+def archive_feed_by_day(
+    spark: SparkSession, data_dir: str, second_load_from: str = "2024-05-01"
+) -> DataFrame:
     """Archive the feed in two loads by arrival, repeat the second, and count each stored day."""
     history = archive.History(spark, scratch_path(spark, "history"))
     feed = read_input(spark, data_dir, "listing_feed")
@@ -29,14 +31,14 @@ def archive_feed_by_day(spark: SparkSession, data_dir: str, second_load_from: st
 def daily_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed price history, with one observation per listing and day."""
     history = archive.History(spark, scratch_path(spark, "history"))
-    history.rebuild_observations(read_input(spark, data_dir, "listing_feed"))
+    history.rebuild_observations(read_for_parsing(spark, data_dir, "listing_feed"))
     return history.observations.read()
 
 
 def mart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the price mart of every past day."""
     history = archive.History(spark, scratch_path(spark, "history"))
-    history.rebuild_marts(read_input(spark, data_dir, "listing_feed"))
+    history.rebuild_marts(read_for_parsing(spark, data_dir, "listing_feed"))
     return history.marts.read()
 
 

@@ -13,7 +13,7 @@ from forecourt.models import (
     sellers,
     suspicion,
 )
-from forecourt.sources.inputs import read_input
+from forecourt.sources.inputs import read_for_parsing, read_input
 
 
 def depreciation_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,17 +48,17 @@ def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quick_sale_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new listing's chance of leaving the market within a week."""
-    observations = daily_observations(read_input(spark, data_dir, "listing_feed"))
+    observations = daily_observations(read_for_parsing(spark, data_dir, "listing_feed"))
     return quick_sale.quick_sale_probabilities(observations)
 
 
 def model_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's daily mean price a week ahead, tested on the archive's last week."""
-    observations = daily_observations(read_input(spark, data_dir, "listing_feed"))
+    observations = daily_observations(read_for_parsing(spark, data_dir, "listing_feed"))
     return forecast.forecast_model_prices(observations)
 
 
 def suspicious_listing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All listings in the order in which they deserve a closer look."""
-    observations = daily_observations(read_input(spark, data_dir, "listing_feed"))
+    observations = daily_observations(read_for_parsing(spark, data_dir, "listing_feed"))
     return suspicion.suspicious_listings(read_input(spark, data_dir, "ods_listings"), observations)

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.analytics import duplicates, matching, reports, searches, segments, sketches, valuation
+from forecourt.analytics import (
+    duplicates, matching, reports, searches, segments, sketches, valuation
+)
 from forecourt.sources.inputs import read_input
 
 

@@ -12,14 +12,14 @@ from forecourt.plans.workspace import RUN_DATE, new_run
 from forecourt.session import run_together
 from forecourt.sources.csv_feed import read_feed, unpack_files
 from forecourt.sources.generator import offers_for_searches
-from forecourt.sources.inputs import read_input
+from forecourt.sources.inputs import read_for_parsing, read_input
 from forecourt.sources.scratch import scratch_path
 
 
 def _delivery_folder(spark: SparkSession, data_dir: str) -> str:
     """The delivered files, laid out as a folder of CSV files."""
     folder = scratch_path(spark, "delivery")
-    unpack_files(read_input(spark, data_dir, "feed_files"), folder)
+    unpack_files(read_for_parsing(spark, data_dir, "feed_files"), folder)
     return folder
 
 
@@ -82,7 +82,7 @@ def price_mart(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) ->
 
 
 def strict_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Offer the staged batch for an all-or-nothing refresh; show the verdict and the ODS after it."""
+    """Try an all-or-nothing refresh with the staged batch; show the verdict and the ODS after."""
     run = new_run(spark, run_date)
     _store_earlier_state(run, read_input(spark, data_dir, "ods_listings"))
     verdict = run.refresh_strictly(read_input(spark, data_dir, "staging_listings"))
@@ -110,7 +110,9 @@ def ods_upsert(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) ->
     return run.merge(read_input(spark, data_dir, "staging_listings"))
 
 
-def mart_incremental_update(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def mart_incremental_update(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Update the stored mart after a merge, and show each model beside its earlier figures."""
     run = new_run(spark, run_date)
     earlier = _store_earlier_state(run, read_input(spark, data_dir, "ods_listings"))
@@ -120,5 +122,7 @@ def mart_incremental_update(spark: SparkSession, data_dir: str, run_date: date =
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed between the stored ODS and the staged batch."""
-    ods, staging = (read_input(spark, data_dir, name) for name in ("ods_listings", "staging_listings"))
+    ods, staging = (
+        read_input(spark, data_dir, name) for name in ("ods_listings", "staging_listings")
+    )
     return merge.snapshot_diff(ods, staging)

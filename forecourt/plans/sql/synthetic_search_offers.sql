@@ -1,5 +1,6 @@
 WITH slots AS (
-    SELECT search_id, brand, model, coalesce(min_year, 2015) AS low, coalesce(max_year, 2023) AS high,
+    SELECT search_id, brand, model, greatest(coalesce(min_year, 2015), 1990) AS low,
+        least(coalesce(max_year, 2023), 2024) AS high,
         unnest(generate_series(1, coalesce(listings_count, 50))) AS offer_no
     FROM saved_searches
     WHERE brand IS NOT NULL AND model IS NOT NULL AND low <= high

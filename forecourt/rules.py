@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # The most characters that each bounded ODS column holds.
 TEXT_LIMITS = {"brand": 50, "model": 50, "city": 100, "seller_type": 50}
 
-# Lower prices are tokens, such as 1 for "ask me". They are stored, but models don't learn from them.
+# Lower prices are tokens, such as 1 for "ask me". They are stored, but not learned from.
 MIN_REAL_PRICE = 1000
 
 
@@ -50,7 +50,9 @@ class Depreciation:
         self, base_price: Column, year: Column, mileage: Column, noise: Column | int = 0
     ) -> Column:
         """Roubles left of `base_price` after that age and mileage."""
-        loss = (self.base_year - year).cast("long") * self.loss_per_year + mileage * self.loss_per_km
+        loss = (
+            (self.base_year - year).cast("long") * self.loss_per_year + mileage * self.loss_per_km
+        )
         return F.greatest(base_price - loss + noise, F.lit(self.min_price))
 
 

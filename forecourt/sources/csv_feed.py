@@ -23,8 +23,10 @@ RECORDS_PER_FILE = 100_000
 # A prime, so that files with a regular number of lines per record still get cut between records.
 LINES_PER_PIECE = 8191
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+# A quote opens quoted text only at the start of a field; anywhere else it is a character.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 
 
 def write_feed(records: DataFrame, folder: str) -> str:
@@ -75,7 +77,9 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     pieces = read_pieces(spark, folder)
     problem = F.format_string("%s lacks the columns %s", "file", F.array_join("lacking", ", "))
     checked = F.when(F.col("has_header") & (F.size("lacking") > 0), F.raise_error(problem))
-    return records_of(pieces.withColumn("records", checked.otherwise(F.col("records")))).drop("position")
+    return records_of(
+        pieces.withColumn("records", checked.otherwise(F.col("records")))
+    ).drop("position")
 
 
 def read_pieces(
@@ -122,17 +126,17 @@ def records_of(pieces: DataFrame, *keep: str) -> DataFrame:
 
 
 def _records_in(text: Column) -> Column:
-    return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def _fields_in(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD))
 
 
 def _unquoted(field: str) -> str:
     """SQL for a field's value."""
     inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""IF({field} LIKE '"%"', {inner}, {field})"""
+    return f"""IF(startswith({field}, '"') AND endswith({field}, '"'), {inner}, {field})"""
 
 
 def _with_layout(pieces: DataFrame, starts_with_header: Column) -> DataFrame:
@@ -178,6 +182,8 @@ def _split_large_files(text: DataFrame) -> DataFrame:
         .agg(_records_in(content).alias("records"))
     )
     starts = pieces.where("size(records) > 0").groupBy("file")
-    starts = starts.agg(F.expr("min(piece) AS start"), F.expr("min_by(records[0], piece) AS header"))
+    starts = starts.agg(
+        F.expr("min(piece) AS start"), F.expr("min_by(records[0], piece) AS header")
+    )
     headed = join_lookup(pieces, starts, ["file"])
     return _with_layout(headed, F.col("piece") == F.col("start")).drop("start")

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, location: str) -> str:
     """Create a folder and its parents if absent, and return its full URI."""
     system, path = _resolve(spark, location)

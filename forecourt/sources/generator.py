@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.functions.draws import draw_from, draw_int
-from forecourt.rules import DEFAULT_DEPRECIATION, Depreciation
+from forecourt.rules import DEFAULT_DEPRECIATION, DEFAULT_RULES, Depreciation
 
 # What is generated when nothing else is asked for.
 DEFAULT_COUNT = 50
@@ -43,19 +43,31 @@ def offers_for_searches(
 ) -> DataFrame:
     """For each saved search, as many offers of its model and years as it wants results.
 
-    Open terms take the defaults above. A search that names no car or no possible year gets none.
+    Open terms take the defaults above, and only years that the ODS accepts are drawn. A search
+    that names no car, or no such year, gets none.
     """
-    terms = searches.fillna(
-        {"min_year": DEFAULT_YEARS[0], "max_year": DEFAULT_YEARS[1], "listings_count": DEFAULT_COUNT}
+    earliest = F.coalesce("min_year", F.lit(DEFAULT_YEARS[0]))
+    latest = F.coalesce("max_year", F.lit(DEFAULT_YEARS[1]))
+    terms = searches.fillna({"listings_count": DEFAULT_COUNT}).withColumns(
+        {
+            "min_year": F.greatest(earliest, F.lit(DEFAULT_RULES.min_year)),
+            "max_year": F.least(latest, F.lit(DEFAULT_RULES.max_year)),
+        }
     )
     terms = terms.dropna(subset=["brand", "model"])
     terms = terms.where("min_year <= max_year AND listings_count > 0")
     # A very large request is cut into blocks first, so that many tasks can share it.
-    blocks = terms.selectExpr("*", f"explode(sequence(1L, listings_count, {_OFFERS_PER_ROW})) AS first")
+    blocks = terms.selectExpr(
+        "*", f"explode(sequence(1L, listings_count, {_OFFERS_PER_ROW})) AS first"
+    )
     numbers = f"sequence(first, least(first + {_OFFERS_PER_ROW - 1}, listings_count))"
-    slots = blocks.repartition("search_id", "first").selectExpr("*", f"explode({numbers}) AS offer_no")
+    tasks = searches.sparkSession.sparkContext.defaultParallelism
+    blocks = blocks.repartition(tasks, "search_id", "first")
+    slots = blocks.selectExpr("*", f"explode({numbers}) AS offer_no")
     slots = slots.withColumn("draw_key", F.concat_ws("/", "search_id", "offer_no"))
-    return _draw_offers(slots, seed, rule).select("search_id", "offer_no", *schemas.OFFERS.names[1:])
+    return _draw_offers(slots, seed, rule).select(
+        "search_id", "offer_no", *schemas.OFFERS.names[1:]
+    )
 
 
 def _draw_offers(slots: DataFrame, seed: int, rule: Depreciation) -> DataFrame:

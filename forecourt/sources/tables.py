@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.operators.ordering import first_per_group
 from forecourt.sources import filesystem
 
 _VERSION = "version="
@@ -55,12 +56,15 @@ class _ParquetTable:
         self.schema = schema
         self.versions = Versions(spark, folder)
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema.names).to(self.schema)
+
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*paths).drop("version").to(self.schema)
+        return reader.parquet(*paths).selectExpr(*self.schema.names)
 
 
 class Table(_ParquetTable):
@@ -74,7 +78,7 @@ class Table(_ParquetTable):
     def draft(self, rows: DataFrame) -> str:
         """Write a version that readers don't see yet, and return it."""
         version = self.versions.unused()
-        rows.to(self.schema).write.parquet(version)
+        self._conformed(rows).write.parquet(version)
         return version
 
     def publish(self, version: str) -> None:
@@ -115,7 +119,7 @@ class DailyTable(_ParquetTable):
     def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
         """Replace the days found in `rows`. Any of `days` without rows becomes empty."""
         version = self.versions.unused()
-        _write_by_day(rows.to(self.schema), self.day, version)
+        _write_by_day(self._conformed(rows), self.day, version)
         for day in days:
             filesystem.make_folder(self.spark, f"{version}/{_day_folder(self.day, day)}")
         self.versions.publish(version)
@@ -141,23 +145,29 @@ class AppendTable(_ParquetTable):
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet."""
-        fresh = rows.to(self.schema)
-        if filesystem.exists(self.spark, self.folder):
-            known = self._stored_beside(rows).select(self.key, F.lit(True).alias("_known"))
-            # An anti join would be moved below the deduplication and meet every copy of a hot key.
-            fresh = fresh.dropDuplicates([self.key]).join(known, self.key, "left")
-            fresh = fresh.where("_known IS NULL").drop("_known")
-        else:
-            fresh = fresh.dropDuplicates([self.key])
+        self.append(self.unseen(self._conformed(rows)))
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """One copy of each row whose key is not stored yet."""
+        distinct = first_per_group(rows, [self.key], [self.key])
+        if not filesystem.exists(self.spark, self.folder):
+            return distinct
+        known = self._stored_beside(rows).select(self.key, F.lit(True).alias("_known"))
+        # An anti join would be moved below the deduplication and meet every copy of a hot key.
+        return distinct.join(known, self.key, "left").where("_known IS NULL").drop("_known")
+
+    def append(self, unseen: DataFrame) -> None:
+        """Add rows that derive from the result of `unseen`."""
         if self.day:
-            _write_by_day(fresh, self.day, self.folder)
+            _write_by_day(self._conformed(unseen), self.day, self.folder)
         else:
-            fresh.write.mode("append").parquet(self.folder)
+            self._conformed(unseen).write.mode("append").parquet(self.folder)
 
     def _stored_beside(self, rows: DataFrame) -> DataFrame:
         if not self.day:
             return self.read()
-        touched = {_day_folder(self.day, day) for (day,) in rows.select(self.day).distinct().collect()}
+        days = rows.select(self.day).distinct().collect()  # The calendar bounds them.
+        touched = {_day_folder(self.day, day) for (day,) in days}
         stored = filesystem.list_names(self.spark, self.folder, f"{self.day}=")
         return self._scan([f"{self.folder}/{name}" for name in stored if name in touched])
 
@@ -185,17 +195,17 @@ class MergeTable(_ParquetTable):
     def read(self) -> DataFrame:
         """One row per key."""
         live = self._live_versions()
-        return self.combine(self._scan(live)).to(self.schema) if live[1:] else self._scan(live)
+        return self._conformed(self.combine(self._scan(live))) if live[1:] else self._scan(live)
 
     def merge(self, rows: DataFrame) -> None:
         """Fold `rows` into the table. Merging the same rows again changes nothing."""
         live = self._live_versions()
         compacting = len(live) >= self.compact_after
-        rows = rows.to(self.schema)
+        rows = self._conformed(rows)
         if compacting:
             rows = rows.unionByName(self._scan(live))
         version = self.versions.unused()
-        self.combine(rows).to(self.schema).write.parquet(version)
+        self._conformed(self.combine(rows)).write.parquet(version)
         if compacting:
             filesystem.touch(self.spark, f"{version}/{_COMPACTED}")
         self.versions.publish(version)

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from forecourt.etl.history import usable_records
 from forecourt.operators.joins import Lookup
-from forecourt.operators.ordering import MAX, in_sorted_ranges, with_preceding
+from forecourt.operators.ordering import MAX, first_per_group, in_sorted_ranges, with_preceding
 from forecourt.operators.spread import is_outlier, price_spread, z_score
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.schemas import DATE, DOUBLE, LONG, MODEL, MONEY, SEGMENT, TEXT, TIMESTAMP, schema
+from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import AppendTable, MergeTable
 from forecourt.streaming.feed import FeedJob, Output
 
-LAST_PRICES = schema(url=TEXT, parsing_date=DATE, received_at=TIMESTAMP, record_id=LONG, price_rub=MONEY)
+LAST_PRICES = schema(
+    url=TEXT, parsing_date=DATE, received_at=TIMESTAMP, record_id=LONG, price_rub=MONEY
+)
 PRICE_DROPS = schema(record_id=LONG, url=TEXT, parsing_date=DATE, old_price=MONEY, new_price=MONEY)
 OUTLIERS = schema(record_id=LONG, url=TEXT, parsing_date=DATE, price_rub=MONEY, z_score=DOUBLE)
 
@@ -21,7 +24,7 @@ _QUOTE = ("parsing_date", "received_at", "record_id", "price_rub")
 
 
 def _last_prices(quotes: DataFrame) -> DataFrame:
-    return quotes.groupBy("url").agg(F.max(F.struct(*_QUOTE)).alias("last")).select("url", "last.*")
+    return first_per_group(quotes, ["url"], [F.desc(name) for name in _QUOTE])
 
 
 class PriceDropAlerts(FeedJob):
@@ -31,22 +34,26 @@ class PriceDropAlerts(FeedJob):
     records of one url need no common task, even if a placeholder url takes up much of the feed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, percent: int = 5):
+    def __init__(
+        self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, percent: int = 5
+    ):
         super().__init__(spark, folder, rules)
         self.percent = percent
         self.last_prices = MergeTable(spark, f"{folder}/last_prices", LAST_PRICES, _last_prices)
         self.alerts = AppendTable(spark, f"{folder}/alerts", PRICE_DROPS, "record_id")
 
     def outputs(self, feed: DataFrame) -> dict[str, Output]:
-        return {"alerts": Output(usable_records(feed, self.rules).select(*LAST_PRICES.names), self._store)}
+        quotes = usable_records(feed, self.rules).select(*LAST_PRICES.names)
+        return {"alerts": Output(quotes, self._store)}
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
     def _store(self, batch: DataFrame) -> None:
-        arrived = batch.distinct()
+        arrived = materialize(batch.distinct())
         known = self.last_prices.read().join(arrived.select("url").distinct(), "url", "left_semi")
-        quotes = arrived.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+        known = known.withColumn("is_new", F.lit(False))
+        quotes = known.unionByName(arrived.withColumn("is_new", F.lit(True)))
         quotes = in_sorted_ranges(quotes, ["url", "is_new", "received_at", "record_id"])
         compared = with_preceding(
             quotes.withColumn("quote", F.struct(*_QUOTE)),
@@ -57,9 +64,15 @@ class PriceDropAlerts(FeedJob):
             fold=MAX,
         )
         accepted = compared.where("quote > last").selectExpr(
-            "record_id", "url", "parsing_date", "last.price_rub AS old_price", "price_rub AS new_price"
+            "record_id",
+            "url",
+            "parsing_date",
+            "last.price_rub AS old_price",
+            "price_rub AS new_price",
+        )
+        drops = accepted.where(
+            f"new_price < old_price AND new_price * 100 <= old_price * {100 - self.percent}"
         )
-        drops = accepted.where(f"new_price < old_price AND new_price * 100 <= old_price * {100 - self.percent}")
         # Alerts go first: once the prices are stored, a repeat of the batch finds nothing new.
         self.alerts.append_new(drops)
         self.last_prices.merge(quotes)
@@ -88,7 +101,9 @@ class OutlierAlerts(FeedJob):
         self.alerts = AppendTable(spark, f"{folder}/alerts", OUTLIERS, "record_id")
 
     def outputs(self, feed: DataFrame) -> dict[str, Output]:
-        records = usable_records(feed, self.rules).select("record_id", "url", "parsing_date", "price_rub", *SEGMENT)
+        records = usable_records(feed, self.rules).select(
+            "record_id", "url", "parsing_date", "price_rub", *SEGMENT
+        )
         return {"alerts": Output(records, self._store)}
 
     def result(self) -> DataFrame:

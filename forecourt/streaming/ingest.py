@@ -13,7 +13,10 @@ from forecourt.sources.tables import AppendTable, MergeTable
 from forecourt.streaming.feed import FeedJob, Output
 
 UNUSABLE_RECORDS = schemas.schema(
-    record_id=schemas.LONG, received_at=schemas.TIMESTAMP, raw_json=schemas.TEXT, reason=schemas.TEXT
+    record_id=schemas.LONG,
+    received_at=schemas.TIMESTAMP,
+    raw_json=schemas.TEXT,
+    reason=schemas.TEXT,
 )
 
 
@@ -24,18 +27,21 @@ class StagingIngest(FeedJob):
     batch is compared only with the days it touches, and no executor holds ever-growing state.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
+        super().__init__(spark, folder, rules)
         stored = StructType([*schemas.LIVE_STAGING, StructField("received_on", schemas.DATE)])
         self.staging = AppendTable(spark, f"{folder}/staging", stored, "record_id", "received_on")
 
     def outputs(self, feed: DataFrame) -> dict[str, Output]:
-        staged = as_staged(feed).withColumn("received_on", F.col("received_at").cast("date"))
-        return {"staging": Output(staged, self.staging.append_new)}
+        dated = feed.withColumn("received_on", F.col("received_at").cast("date"))
+        return {"staging": Output(dated, self._store)}
 
     def result(self) -> DataFrame:
         return self.staging.read().drop("received_on")
 
+    def _store(self, batch: DataFrame) -> None:
+        self.staging.append(as_staged(self.staging.unseen(batch)))
+
 
 def _current_state(records: DataFrame) -> DataFrame:
     """Each url's newest record, with the earliest `first_seen` of them all."""
@@ -52,7 +58,9 @@ class CurrentListings(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, folder, rules)
-        self.listings = MergeTable(spark, f"{folder}/listings", schemas.LIVE_LISTINGS, _current_state)
+        self.listings = MergeTable(
+            spark, f"{folder}/listings", schemas.LIVE_LISTINGS, _current_state
+        )
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", UNUSABLE_RECORDS, "record_id")
 
     def outputs(self, feed: DataFrame) -> dict[str, Output]:
@@ -64,7 +72,9 @@ class CurrentListings(FeedJob):
     def _store(self, batch: DataFrame) -> None:
         judged = judge_records(batch.withColumn("raw", F.struct(*schemas.FEED_FIELDS)), self.rules)
         usable = judged.where("reason IS NULL").withColumn("first_seen", F.col("parsing_date"))
-        unusable = judged.where("reason IS NOT NULL").select("record_id", "received_at", "reason", "raw.*")
+        unusable = judged.where("reason IS NOT NULL").select(
+            "record_id", "received_at", "reason", "raw.*"
+        )
         run_together(
             batch.sparkSession,
             lambda: self.listings.merge(usable),

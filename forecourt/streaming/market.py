@@ -1,4 +1,4 @@
-"""Market views kept from the live feed: daily prices, spells on sale and each search's best offer."""
+"""Market views kept from the live feed: daily prices, spells on sale and best offers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,9 @@ DAILY_PRICES = schema(
 LATE_RECORDS = schema(
     record_id=LONG, url=TEXT, parsing_date=DATE, received_at=TIMESTAMP, title=TEXT, price_rub=MONEY
 )
-SPELLS = schema(url=TEXT, days=INT, spells=ArrayType(schema(spell_start=DATE, spell_end=DATE, days_seen=LONG)))
+SPELLS = schema(
+    url=TEXT, days=INT, spells=ArrayType(schema(spell_start=DATE, spell_end=DATE, days_seen=LONG))
+)
 BEST_OFFERS = schema(search_id=LONG, record_id=LONG, url=TEXT, parsing_date=DATE, price_rub=MONEY)
 
 
@@ -60,7 +62,13 @@ class DailyModelPrices(FeedJob):
         is_too_late = F.datediff("received_at", "parsing_date") > self.max_days_late
         figures = (
             records.where(~is_too_late)
-            .select("record_id", "parsing_date", *MODEL, "price_rub", F.current_timestamp().alias("seen_at"))
+            .select(
+                "record_id",
+                "parsing_date",
+                *MODEL,
+                "price_rub",
+                F.current_timestamp().alias("seen_at"),
+            )
             .withWatermark("seen_at", self.redelivery_horizon)
             .dropDuplicatesWithinWatermark(["record_id"])
             .groupBy(F.col("parsing_date").alias("report_date"), *MODEL)
@@ -73,7 +81,9 @@ class DailyModelPrices(FeedJob):
         )
         return {
             "figures": Output(figures, self.figures.merge),
-            "too_late": Output(records.where(is_too_late).select(*LATE_RECORDS.names), self.too_late.append_new),
+            "too_late": Output(
+                records.where(is_too_late).select(*LATE_RECORDS.names), self.too_late.append_new
+            ),
         }
 
     def result(self) -> DataFrame:
@@ -85,13 +95,15 @@ def _fullest_spells(urls: DataFrame) -> DataFrame:
 
 
 class ListingSpells(FeedJob):
-    """Keep each url's unbroken spells on the market, in which sightings lie at most `max_gap` apart.
+    """Keep each url's unbroken spells on sale: runs of sightings at most `max_gap` days apart.
 
     A record of any age may join two spells, so the state is each url's set of days, which the
     calendar bounds. A spell is closed once the feed has moved on by more than the gap.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, max_gap: int = 3):
+    def __init__(
+        self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, max_gap: int = 3
+    ):
         super().__init__(spark, folder, rules)
         self.max_gap = max_gap
         self.spells = MergeTable(spark, f"{folder}/spells", SPELLS, _fullest_spells)
@@ -123,7 +135,12 @@ class SearchBestOffers(FeedJob):
     """Keep the cheapest record ever offered for each saved search."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, searches: DataFrame, regions: DataFrame, rules: Rules = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        folder: str,
+        searches: DataFrame,
+        regions: DataFrame,
+        rules: Rules = DEFAULT_RULES,
     ):
         super().__init__(spark, folder, rules)
         self.searches = searches.withColumn("listings_count", F.lit(1))
@@ -131,11 +148,15 @@ class SearchBestOffers(FeedJob):
         self.offers = MergeTable(spark, f"{folder}/offers", BEST_OFFERS, _best_offers)
 
     def outputs(self, feed: DataFrame) -> dict[str, Output]:
-        records = usable_records(feed, self.rules).select(*BEST_OFFERS.names[1:], "title", "year", "city")
+        records = usable_records(feed, self.rules).select(
+            *BEST_OFFERS.names[1:], "title", "year", "city"
+        )
         return {"offers": Output(records, self._store)}
 
     def result(self) -> DataFrame:
         return self.offers.read()
 
     def _store(self, batch: DataFrame) -> None:
-        self.offers.merge(cheapest_matches(self.searches, batch, self.regions, "record_id", self.rules))
+        self.offers.merge(
+            cheapest_matches(self.searches, batch, self.regions, "record_id", self.rules)
+        )

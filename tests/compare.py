@@ -44,11 +44,13 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Fail unless `result` has the column names, types and rows of the SQL statement."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """Fail unless `result` has the statement's columns, types and rows; return the row count."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         types = [str(kind).lower() for kind in expected.types]
         columns = [(name, _SPARK_TYPES.get(t, t)) for name, t in zip(expected.columns, types)]
         assert result.dtypes == columns, f"{result.dtypes} != {columns}"
-        assert_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert_rows(result, rows)
+    return len(rows)
