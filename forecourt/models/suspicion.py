@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from forecourt.analytics.lifecycle import with_mileage_shortfall, with_previous
 from forecourt.models.fair_price import PRIOR_LISTINGS, PriceModel, log_quantile, with_price_factors
-from forecourt.operators.joins import join_lookup
+from forecourt.operators.joins import Lookup, join_lookup
 from forecourt.operators.ordering import with_row_id
 from forecourt.operators.spread import as_scalar
+from forecourt.rules import DEFAULT_DEPRECIATION
 from forecourt.sources.scratch import materialize
 
 SIGNALS = ("price", "mileage", "title", "history")
@@ -52,9 +53,8 @@ def suspicious_listings(ods: DataFrame, observations: DataFrame) -> DataFrame:
         "history": F.zeroifnull("history"),
     }
     # Listings without a url have no history, and would all meet in one task of the join.
-    with_history = listings.where("url IS NOT NULL").join(
-        _history_evidence(observations), "url", "left"
-    )
+    histories = _history_evidence(observations)
+    with_history = listings.where("url IS NOT NULL").join(histories, "url", "left")
     evidence = with_history.unionByName(listings.where("url IS NULL"), allowMissingColumns=True)
     scored = evidence.select(
         "id",
@@ -91,14 +91,21 @@ def _listing_evidence(ods: DataFrame) -> DataFrame:
         F.zeroifnull(F.char_length("title")).alias("title_length"),
         F.regexp_substr("title", F.lit(r"\b(19|20)\d\d\b")).cast("int").alias("title_year"),
     )
-    cars = listings.groupBy("make", "car").agg(F.count("*").alias("car_count"))
-    makes = cars.groupBy("make").agg(F.sum("car_count").alias("make_count"))
-    counted = join_lookup(join_lookup(listings, cars.drop("make"), ["car"]), makes, ["make"])
-    return PriceModel.fit(listings).with_estimate(counted).selectExpr(
+    listings = materialize(listings)
+    cars = Lookup(listings.groupBy("make", "car").agg(F.count("*").alias("car_count")), ["make", "car"])
+    makes = cars.table.groupBy("make").agg(F.sum("car_count").alias("make_count"))
+    model = PriceModel.fit(listings)
+
+    # A mistyped mileage would make a sound price look odd too, so the kinder reading counts.
+    miss = F.col("log_price") - F.col("estimate")
+    extra_km = F.col("mileage_km") - DEFAULT_DEPRECIATION.expected_mileage(F.col("year"))
+    miss_if_usual = miss - model.per_km * extra_km
+    price_miss = F.when(F.abs(miss) < F.abs(miss_if_usual), miss).otherwise(miss_if_usual)
+    return model.with_estimate(join_lookup(cars.attach(listings), makes, ["make"])).select(
         *("id", "url", "year", "title_length", "title_year", "car_count", "make_count"),
-        "log_price - estimate AS price_miss",
+        price_miss.alias("price_miss"),
         # The offsets keep nearly new cars, whose mileage says little, from looking extreme.
-        "ln((mileage_km + 15000) / (age + 1.5)) AS log_yearly_km",
+        F.expr("ln((mileage_km + 15000) / (age + 1.5)) AS log_yearly_km"),
     )
 
 
