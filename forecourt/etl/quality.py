@@ -13,7 +13,10 @@ from forecourt.functions import parsing
 from forecourt.functions.money import format_money
 from forecourt.operators.spread import as_scalar, price_spread
 from forecourt.rules import DEFAULT_RULES, TEXT_LIMITS, Rules
-from forecourt.sources.csv_feed import records_of, split_documents
+from forecourt.sources.csv_feed import records_of, split_documents, spread_records
+
+# The records of a larger file are audited by many tasks.
+LARGE_FILE_BYTES = 4 * 1024 * 1024
 
 
 def layer_counts(**layers: DataFrame) -> DataFrame:
@@ -118,20 +121,8 @@ def audit_files(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     The verdict is 'ok' or the first reason why an all-or-nothing load would refuse the file.
     """
-    pieces = split_documents(files.withColumn("is_empty", F.col("content") == ""))
-    layout_fault = (
-        "CASE WHEN is_empty THEN 'empty' WHEN size(lacking) > 0 THEN 'missing_column' END"
-    )
-    # A stand-in record keeps a file without any in the result.
-    padded = pieces.withColumns(
-        {
-            "layout_fault": F.expr(layout_fault),
-            "record_count": F.size("records").cast("long"),
-            "records": F.expr("IF(size(records) = 0, array(''), records)"),
-        }
-    )
-    file_columns = ["file_id", "layout_fault", "record_count"]
-    records = records_of(padded, *file_columns).withColumnsRenamed(RAW_NAMES)
+    file_columns = ["file_id", "layout_fault"]
+    records = _file_records(files).withColumnsRenamed(RAW_NAMES)
     day = F.col("parsing_date")
     bad_date = (day != "") & parsing.parse_date(day).isNull()
     verdict = """coalesce(layout_fault, CASE
@@ -140,10 +131,29 @@ def audit_files(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         WHEN overlong_rows > 0 THEN 'overlong'
         WHEN duplicate_urls > 0 THEN 'duplicate_url'
         ELSE 'ok' END) AS verdict"""
-    counts = _violations(parse_listings(records, rules), file_columns, bad_dates=bad_date)
+    counts = _violations(
+        parse_listings(records, rules),
+        file_columns,
+        bad_dates=bad_date,
+        record_count=F.col("position").isNotNull(),
+    )
     return counts.selectExpr("file_id", "record_count", "valid_rows AS valid_count", verdict)
 
 
+def _file_records(files: DataFrame) -> DataFrame:
+    """Each file's records with its `layout_fault`, and a row without `position` if it has none."""
+    sized = files.withColumn("bytes", F.octet_length("content"))
+    layout_fault = F.when(F.col("bytes") == 0, "empty").when(
+        F.size("lacking") > 0, "missing_column"
+    )
+    pieces = split_documents(sized).withColumn("layout_fault", layout_fault)
+    width, largest = pieces.agg(F.max("width"), F.max("bytes")).first()
+    if (largest or 0) > LARGE_FILE_BYTES:
+        is_large = F.col("bytes") > LARGE_FILE_BYTES
+        pieces = pieces.where(~is_large).unionByName(spread_records(pieces.where(is_large)))
+    return records_of(pieces, width, "file_id", "layout_fault", keep_empty=True)
+
+
 def feed_quality_by_day(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per feed day: deliveries, distinct records, the records of each quality class, late ones."""
     parsed = parse_listings(feed.withColumnsRenamed(RAW_NAMES), rules)

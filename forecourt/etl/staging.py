@@ -12,6 +12,7 @@ from forecourt.functions.parsing import parse_date
 from forecourt.operators.joins import join_lookup
 from forecourt.operators.ordering import in_sorted_ranges, with_preceding, with_row_id
 from forecourt.sources.csv_feed import records_of
+from forecourt.sources.scratch import materialize_and_measure
 
 URL_PREFIX = "https://listings.example/"
 
@@ -63,15 +64,20 @@ def stage_files(pieces: DataFrame) -> StagedFiles:
     Files named by a number come in numeric order, others by name. Only the record count of each
     piece is sorted, so the records themselves stay where they were read.
     """
+    size = F.size("records").alias("size")
+    counts, totals = materialize_and_measure(
+        pieces.select("file", "piece", "has_header", "lacking", "width", size).hint("rebalance"),
+        width=F.max("width"),
+    )
     order = [F.substring_index("file", ".", 1).try_cast("long"), "file", "piece"]
-    counts = pieces.select(
-        "file", "piece", "has_header", "lacking", F.size("records").alias("size")
+    starts = with_preceding(
+        in_sorted_ranges(counts, order),
+        {"earlier": "size"},
+        order_by=["_slot"],
+        band=F.col("_range"),
     )
-    counts = in_sorted_ranges(counts, order)
-    starts = with_preceding(counts, {"earlier": "size"}, order_by=["_slot"], band=F.col("_range"))
     placed = join_lookup(pieces, starts.select("file", "piece", "earlier"), ["file", "piece"])
-    rows = as_staged(records_of(placed, "earlier")).withColumn(
-        "id", F.expr("earlier + position + 1")
-    )
+    records = records_of(placed, totals["width"], "earlier")
+    rows = as_staged(records).withColumn("id", F.col("earlier") + F.col("position") + 1)
     skipped = counts.where("has_header AND size(lacking) > 0").select("file", "lacking").distinct()
     return StagedFiles(rows.select(*schemas.STAGING.names), skipped)

@@ -49,7 +49,7 @@ def is_not_finite(text: Column) -> Column:
 
 def to_decimal(text: Column, kind: DecimalType) -> Column:
     """Text that passed `is_decimal`, rounded half up to `kind`; null if it is too large."""
-    vanishes = F.abs(text.try_cast("double")) < _VANISHING
+    vanishes = text.contains("-") & (F.abs(text.try_cast("double")) < _VANISHING)
     return F.when(vanishes, F.lit(0).cast(kind)).otherwise(text.try_cast(kind))
 
 

@@ -1,8 +1,8 @@
 """The CSV feed: UTF-8, a header per file, quotes escaped by doubling, LF or CRLF line ends.
 
-Spark's CSV source binds all files by one header, rewrites line ends inside quotes, and cannot
-split a file that has any. So files are read as text, in pieces of whole records, and taken apart
-with built-in expressions. A small file is one piece; a large one is spread over many tasks.
+Delivered files differ in their columns and line ends, and one may be huge. Spark's CSV source
+binds a whole folder by one header and cannot split a file with line breaks inside quotes. So such
+files are read as text, in pieces of whole records, and each record goes through `from_csv`.
 """
 
 import re
@@ -13,19 +13,30 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import join_lookup
-from forecourt.schemas import FEED_FIELDS
+from forecourt.schemas import FEED, FEED_FIELDS
 from forecourt.sources import filesystem
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import Versions
 
+# A file up to this size is one piece; a larger one is spread over many tasks.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 RECORDS_PER_FILE = 100_000
 # A prime, so that files with a regular number of lines per record still get cut between records.
 LINES_PER_PIECE = 8191
 
+_WRITTEN_FILES = {"header": "true", "encoding": "UTF-8", "lineSep": "\n"}
+_WRITING = {
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# The second option would otherwise be NUL, and that character would vanish from quoted text.
+_PARSING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # A quote opens quoted text only at the start of a field; anywhere else it is a character.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
+_COLUMN_NAME = rf"((?:{_QUOTED})?+[^,]*+),"
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 
 
@@ -33,16 +44,8 @@ def write_feed(records: DataFrame, folder: str) -> str:
     """Replace the feed in `folder`, and return the subfolder that holds the new CSV files."""
     versions = Versions(records.sparkSession, folder)
     path = versions.unused()
-    records.select(*FEED_FIELDS).write.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
-        path,
-        header=True,
-        encoding="UTF-8",
-        lineSep="\n",
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    writer = records.select(*FEED_FIELDS).write
+    writer.options(**_WRITTEN_FILES, **_WRITING, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
     versions.publish(path)
     return path
 
@@ -74,12 +77,14 @@ def unpack_files(files: DataFrame, folder: str) -> None:
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The nine text fields of every record in a feed folder. A file without them is an error."""
+    if written := Versions(spark, folder).current():
+        reader = spark.read.schema(FEED).options(**_WRITTEN_FILES, **_PARSING)
+        return reader.csv(written, multiLine=True, enforceSchema=False).fillna("")
     pieces = read_pieces(spark, folder)
     problem = F.format_string("%s lacks the columns %s", "file", F.array_join("lacking", ", "))
-    checked = F.when(F.col("has_header") & (F.size("lacking") > 0), F.raise_error(problem))
-    return records_of(
-        pieces.withColumn("records", checked.otherwise(F.col("records")))
-    ).drop("position")
+    refused = F.when(F.col("has_header") & (F.size("lacking") > 0), F.raise_error(problem))
+    checked = pieces.withColumn("records", refused.otherwise(F.col("records")))
+    return records_of(checked, pieces.agg(F.max("width")).first()[0]).drop("position")
 
 
 def read_pieces(
@@ -110,50 +115,69 @@ def split_documents(documents: DataFrame) -> DataFrame:
     """Replace `content`, a whole CSV file, with its layout and its unparsed `records`.
 
     `lacking` names the feed fields that the header misses; such a file has no records. `places`
-    gives the position of each feed field, and `has_header` is false for a blank file.
+    gives the position of each feed field, all of which lie in the first `width` columns.
+    `has_header` is false for a blank file.
     """
-    split = documents.withColumn("records", _records_in(F.col("content"))).drop("content")
-    return _with_layout(split.withColumn("header", F.get("records", 0)), F.lit(True))
-
+    content = F.col("content")
+    split = documents.withColumns(
+        {"header": F.regexp_substr(content, F.lit(_RECORD)), "records": _records_in(content)}
+    )
+    return _with_layout(split.drop("content"), starts_with_header=F.lit(True))
 
-def records_of(pieces: DataFrame, *keep: str) -> DataFrame:
-    """One row per record: the `keep` columns, its `position` in the piece, and the nine fields."""
-    records = pieces.select(*keep, "places", F.posexplode("records").alias("position", "record"))
-    split = records.withColumn("fields", _fields_in(F.col("record")))
-    picked = [f"get(fields, places[{i}]) AS {name}" for i, name in enumerate(FEED_FIELDS)]
-    values = [f"coalesce({_unquoted(name)}, '') AS {name}" for name in FEED_FIELDS]
-    return split.selectExpr(*keep, "position", *picked).selectExpr(*keep, "position", *values)
 
+def spread_records(pieces: DataFrame) -> DataFrame:
+    """Cut long pieces into short ones on many tasks, for work that ignores the records' order."""
+    starts = F.sequence(F.lit(1), F.size("records") + 1, F.lit(LINES_PER_PIECE))
+    slices = F.transform(starts, lambda start: F.slice("records", start, LINES_PER_PIECE))
+    tasks = pieces.sparkSession.sparkContext.defaultParallelism
+    return pieces.withColumn("records", F.explode_outer(slices)).repartition(tasks)
 
-def _records_in(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
+def records_of(
+    pieces: DataFrame, width: int | None, *keep: str, keep_empty: bool = False
+) -> DataFrame:
+    """One row per record: the `keep` columns, its `position` in the piece, and the nine fields.
 
-def _fields_in(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD))
+    `width` is the greatest of the pieces' widths. With `keep_empty`, a piece without records gives
+    one row of empty fields.
+    """
+    # With an inner explode, Spark would split each file a second time to skip the empty ones.
+    exploded = F.posexplode_outer("records").alias("position", "record")
+    records = pieces.select(*keep, "places", exploded)
+    if not keep_empty:
+        records = records.where(F.col("record").isNotNull())
+    columns = ", ".join(f"column_{i} string" for i in range(width or 1))
+    parsed = records.withColumn("record", F.from_csv("record", columns, _PARSING))
+    fields = [
+        F.coalesce(F.get("values", F.col("places")[i]), F.lit("")).alias(name)
+        for i, name in enumerate(FEED_FIELDS)
+    ]
+    return parsed.withColumn("values", F.array("record.*")).select(*keep, "position", *fields)
 
 
-def _unquoted(field: str) -> str:
-    """SQL for a field's value."""
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""IF(startswith({field}, '"') AND endswith({field}, '"'), {inner}, {field})"""
+def _records_in(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def _with_layout(pieces: DataFrame, starts_with_header: Column) -> DataFrame:
-    """Turn each piece's `header` line into `places` and `lacking`, and keep only data records."""
-    wanted = f"array({', '.join(map(repr, FEED_FIELDS))})"
-    named = pieces.withColumn("names", _fields_in(F.coalesce("header", F.lit("")))).withColumn(
-        "names", F.expr(f"transform(names, name -> {_unquoted('name')})")
+    """Turn each piece's `header` line into its layout, and keep only the data records."""
+    header = F.concat(F.coalesce("header", F.lit("")), F.lit(","))
+    names = F.transform(
+        F.regexp_extract_all(header, F.lit(_COLUMN_NAME)),
+        lambda name: F.regexp_replace(name, '^"(.*)"$', "$1"),
     )
-    laid_out = named.withColumns(
+    wanted = F.lit(list(FEED_FIELDS))
+    places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
+    laid_out = pieces.withColumn("names", names).withColumns(
         {
             "has_header": F.col("header").isNotNull(),
-            "places": F.expr(f"transform({wanted}, name -> int(array_position(names, name)) - 1)"),
-            "lacking": F.expr(f"array_except({wanted}, names)"),
+            "places": places,
+            "width": F.array_max(places) + 1,
+            "lacking": F.array_except(wanted, "names"),
         }
     )
     first = F.when(starts_with_header, 2).otherwise(1)
-    count = F.expr("IF(size(lacking) = 0, size(records), 0)")
+    count = F.when(F.size("lacking") == 0, F.size("records")).otherwise(0)
     return laid_out.withColumn("records", F.slice("records", first, count)).drop("header", "names")
 
 

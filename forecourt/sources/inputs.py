@@ -34,4 +34,4 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     cores = spark.sparkContext.defaultParallelism
     if filesystem.size_of(spark, f"{data_dir}/{name}.parquet") >= cores * _SMALLEST_SPLIT_BYTES:
         return table
-    return table.repartition(cores, table.columns[0])
+    return table.repartition(cores)

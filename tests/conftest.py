@@ -19,7 +19,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             # Tests run many tiny jobs, so compiling quickly matters more than compiling well.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xmn600m"
+            ),
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(folder / "shared"),

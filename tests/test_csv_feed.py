@@ -10,12 +10,15 @@ import pytest
 from pyspark.errors import PySparkException
 
 from forecourt import schemas
+from forecourt.etl import quality
 from forecourt.etl.staging import stage_files
+from forecourt.plans.checks import feed_file_audit
+from forecourt.plans.sql import definition
 from forecourt.schemas import FEED_FIELDS
 from forecourt.sources import csv_feed
 from forecourt.sources.csv_feed import read_feed, read_pieces, unpack_files, write_feed
 from tests.awkward import awkward_tables
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.rows import frame
 
 HEADER = ",".join(FEED_FIELDS)
@@ -107,3 +110,18 @@ def test_large_files_are_split_between_records(spark, tmp_path, monkeypatch):
         ]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_feed_fields_are_found_behind_any_number_of_other_columns(spark, tmp_path):
+    text = io.StringIO()
+    notes = [f'note, "{i}"' for i in range(150)]
+    csv.writer(text).writerows([*notes, *record] for record in [FEED_FIELDS, *garbled_records(9)])
+    (tmp_path / "1.csv").write_bytes(text.getvalue().encode())
+    assert_rows(read_feed(spark, str(tmp_path)), garbled_records(9))
+
+
+def test_a_large_file_gets_the_same_verdict_from_many_tasks(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(quality, "LARGE_FILE_BYTES", 60)
+    monkeypatch.setattr(csv_feed, "LINES_PER_PIECE", 5)
+    verdicts = feed_file_audit(spark, awkward_dir)
+    assert_matches_sql(verdicts, definition("feed_file_audit"), awkward_dir)
