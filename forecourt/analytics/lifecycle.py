@@ -11,24 +11,24 @@ from forecourt.functions.money import to_money
 from forecourt.sources.scratch import materialize
 
 
-def _timeline() -> WindowSpec:
+def timeline() -> WindowSpec:
+    """A url's observations, day by day."""
     return Window.partitionBy("url").orderBy("parsing_date")
 
 
 def with_previous(observations: DataFrame) -> DataFrame:
     """Add the `previous_date` and `previous_price` of the url's last earlier observation."""
-    timeline = _timeline()
     return observations.withColumns(
         {
-            "previous_date": F.lag("parsing_date").over(timeline),
-            "previous_price": F.lag("price_rub").over(timeline),
+            "previous_date": F.lag("parsing_date").over(timeline()),
+            "previous_price": F.lag("price_rub").over(timeline()),
         }
     )
 
 
 def price_periods(observations: DataFrame) -> DataFrame:
     """Each url's runs of equal price. `valid_to` is the first day of the next run."""
-    changes = F.count_if(F.col("price_rub") != F.col("previous_price")).over(_timeline())
+    changes = F.count_if(F.col("price_rub") != F.col("previous_price")).over(timeline())
     numbered = with_previous(observations).withColumn("period", changes)
     periods = numbered.groupBy("url", "period", "price_rub").agg(
         F.min("parsing_date").alias("valid_from"),
@@ -65,7 +65,7 @@ def listing_lifetimes(observations: DataFrame) -> DataFrame:
 
 def with_mileage_shortfall(observations: DataFrame) -> DataFrame:
     """Add the url's greatest earlier mileage, `mileage_before`, and the `shortfall` against it."""
-    earlier = _timeline().rowsBetween(Window.unboundedPreceding, -1)
+    earlier = timeline().rowsBetween(Window.unboundedPreceding, -1)
     compared = observations.withColumn("mileage_before", F.max("mileage_km").over(earlier))
     return compared.withColumn("shortfall", F.col("mileage_before") - F.col("mileage_km"))
 

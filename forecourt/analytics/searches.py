@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.money import mean_money
 from forecourt.functions.titles import car_name, car_name_of
 from forecourt.operators.joins import join_lookup
 from forecourt.operators.ordering import top_per_group
@@ -19,6 +20,25 @@ def _tier(place: str) -> str:
     return f"length(bin(greatest({place}, 255))) - 8"
 
 
+def _terms(searches: DataFrame, rules: Rules) -> DataFrame:
+    """Each search's terms, with open years and counts filled in. A null region stays open."""
+    return searches.select(
+        "search_id",
+        car_name(F.col("brand"), F.col("model")).alias("car"),
+        "region",
+        F.greatest("min_year", F.lit(rules.min_year)).alias("min_year"),
+        F.least("max_year", F.lit(rules.max_year)).alias("max_year"),
+        F.coalesce("listings_count", F.lit(DEFAULT_RESULTS)).alias("wanted"),
+    )
+
+
+def _shelved(offers: DataFrame, regions: DataFrame) -> DataFrame:
+    """Put each offer on the shelf for anywhere, which has a null `region`, and on its region's."""
+    named = offers.withColumn("car", car_name_of(F.col("title"))).where(F.col("car").isNotNull())
+    region = F.explode(F.array_distinct(F.array(F.lit(None), "region")))
+    return named.drop("title").join(regions, "city", "left").withColumn("region", region)
+
+
 def cheapest_matches(
     searches: DataFrame,
     offers: DataFrame,
@@ -34,25 +54,12 @@ def cheapest_matches(
     Offers are sorted onto shelves by car, region and year, and a shelf keeps only as many as any
     search wants. Searches with equal terms are answered once, from the shelves of their years.
     """
-    asked = searches.select(
-        "search_id",
-        car_name(F.col("brand"), F.col("model")).alias("car"),
-        "region",
-        F.greatest("min_year", F.lit(rules.min_year)).alias("min_year"),
-        F.least("max_year", F.lit(rules.max_year)).alias("max_year"),
-        F.coalesce("listings_count", F.lit(DEFAULT_RESULTS)).alias("wanted"),
-    ).where("car IS NOT NULL AND min_year <= max_year AND wanted > 0")
+    asked = _terms(searches, rules).where("car IS NOT NULL AND min_year <= max_year AND wanted > 0")
     most_wanted = asked.agg(F.max("wanted")).first()[0] or 0
     cheapest = ["price_rub", key]
     shown = [name for name in offers.columns if name != "title"]
 
-    # Every offer lies on the shelf for anywhere, which has a null region, and on its region's.
-    shelved = offers.join(regions, "city", "left").select(
-        *shown,
-        car_name_of(F.col("title")).alias("car"),
-        F.expr("explode(array_distinct(array(NULL, region))) AS region"),
-    )
-    shelves = top_per_group(shelved.where("car IS NOT NULL"), _SHELF, cheapest, most_wanted)
+    shelves = top_per_group(_shelved(offers, regions), _SHELF, cheapest, most_wanted)
     # Joining by tier as well spares short searches the depth of a shelf kept for one long search.
     shelves = shelves.selectExpr(
         *shown, "place", f"struct(car, region, year, {_tier('place')} AS tier) AS shelf"
@@ -77,3 +84,39 @@ def search_results(searches: DataFrame, ods: DataFrame, regions: DataFrame) -> D
     return cheapest_matches(
         searches, ods.select("id", "price_rub", "year", "city", "title"), regions
     )
+
+
+def search_coverage(
+    searches: DataFrame, ods: DataFrame, regions: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """For every saved search: how many listings match, their prices, and its `shortfall`.
+
+    The shortfall is the number of wanted results that the market cannot give. Each car and region
+    is first reduced to one row of yearly totals, so a search meets one row however popular its car.
+    """
+    shelves = (
+        _shelved(ods, regions)
+        .groupBy(*_SHELF)
+        .agg(
+            F.count("*").alias("count"),
+            F.min("price_rub").alias("lowest"),
+            F.sum("price_rub").alias("total"),
+        )
+        .groupBy("car", "region")
+        .agg(F.collect_list(F.struct("year", "count", "lowest", "total")).alias("years"))
+    )
+    asked = join_lookup(_terms(searches, rules), shelves, ["car", "region"], "left")
+    in_range = F.filter(
+        "years", lambda shelf: shelf["year"].between(F.col("min_year"), F.col("max_year"))
+    )
+    found = F.zeroifnull(F.sum("count"))
+    return (
+        asked.select("search_id", "wanted", F.inline_outer(in_range))
+        .groupBy("search_id")
+        .agg(
+            found.alias("match_count"),
+            F.min("lowest").alias("min_price"),
+            mean_money(F.sum("total"), found).alias("avg_price"),
+            F.greatest(F.max("wanted") - found, F.lit(0)).alias("shortfall"),
+        )
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.analytics.reports import standing
-from forecourt.functions.money import percentage
+from forecourt.functions.money import percentage, to_money
 from forecourt.operators.joins import Lookup, join_lookup
 from forecourt.operators.ordering import top_per_group
 from forecourt.operators.quantiles import price_quantiles, price_summary
@@ -109,6 +109,31 @@ def region_rollup(ods: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
+def regional_price_gaps(ods: DataFrame, regions: DataFrame, min_listings: int = 3) -> DataFrame:
+    """Per segment: the regions with the lowest and the highest median price, and the gap between.
+
+    Only regions with at least `min_listings` of the segment count, and a segment needs two of them.
+    Regions with equal medians are ordered by their codes.
+    """
+    located = ods.dropna(subset=MODEL).join(regions, "city")
+    markets = price_summary(located, [*SEGMENT, "region"])
+    market = F.struct("median_price", "region")
+    cheapest, dearest = F.min(market), F.max(market)
+    return (
+        markets.where(F.col("listings_count") >= min_listings)
+        .groupBy(*SEGMENT)
+        .agg(
+            F.count("*").alias("regions_count"),
+            cheapest["region"].alias("cheapest_region"),
+            cheapest["median_price"].alias("cheapest_median"),
+            dearest["region"].alias("dearest_region"),
+            dearest["median_price"].alias("dearest_median"),
+            to_money(dearest["median_price"] - cheapest["median_price"]).alias("price_gap"),
+        )
+        .where(F.col("regions_count") > 1)
+    )
+
+
 def seller_premium(ods: DataFrame) -> DataFrame:
     """Each kind of seller's mean price against what the same cars cost on average.
 
@@ -143,8 +168,8 @@ def price_histogram(ods: DataFrame, width: int = 250_000, bands: int = 40) -> Da
     The outermost bands also take any price beyond them.
     """
     last = (bands - 1) * width
-    band = F.expr(f"greatest(0, least(price_rub DIV {width} * {width}, {last})) AS band_from")
-    counts = ods.groupBy("seller_type", band).count()
+    band = F.expr(f"greatest(0, least(bigint(price_rub) DIV {width} * {width}, {last}))")
+    counts = ods.groupBy("seller_type", band.alias("band_from")).count()
     sellers = counts.groupBy("seller_type").agg(
         F.map_from_entries(F.collect_list(F.struct("band_from", "count"))).alias("counts"),
         F.sum("count").alias("total"),

@@ -1,16 +1,26 @@
 """What a listing is worth: by the depreciation rule, and compared with its rivals."""
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import to_money
 from forecourt.functions.titles import car_name, car_name_of
 from forecourt.operators.joins import join_lookup
 from forecourt.operators.ordering import top_per_group
-from forecourt.rules import DEFAULT_DEPRECIATION, Depreciation
+from forecourt.operators.quantiles import price_summary
+from forecourt.rules import DEFAULT_DEPRECIATION, MIN_REAL_PRICE, Depreciation
 from forecourt.schemas import MODEL, SEGMENT
 from forecourt.sources.scratch import materialize
 
+# The usual slips in typing a price, each with the factor that undoes it.
+PRICE_TYPOS = {
+    "extra_digit": Decimal("0.1"),
+    "missing_digit": Decimal(10),
+    "in_thousands": Decimal(1000),
+}
+
 _MILEAGE_BAND_KM = 10_000
 
 
@@ -35,6 +45,36 @@ def rule_based_valuation(
     )
 
 
+def price_typos(ods: DataFrame, min_listings: int = 5, tolerance_percent: int = 35) -> DataFrame:
+    """Listings whose price looks mistyped, with the `typo` and the `suggested_price`.
+
+    A price counts as mistyped if undoing one of `PRICE_TYPOS` brings it within `tolerance_percent`
+    of its segment's median. Segments with fewer than `min_listings` say too little.
+    """
+    segments = price_summary(ods.dropna(subset=MODEL), SEGMENT).where(
+        (F.col("listings_count") >= min_listings) & (F.col("median_price") >= MIN_REAL_PRICE)
+    )
+    listings = join_lookup(
+        ods.select("id", *SEGMENT, "price_rub"), segments.select(*SEGMENT, "median_price"), SEGMENT
+    )
+    price, median = F.col("price_rub"), F.col("median_price")
+
+    def is_usual(amount: Column) -> Column:
+        return F.abs(amount - median) * 100 <= median * tolerance_percent
+
+    def repair(typo: str, amount: Column) -> Column:
+        suggestion = F.struct(F.lit(typo).alias("typo"), to_money(amount).alias("suggested_price"))
+        return F.when(is_usual(amount), suggestion)
+
+    repairs = [repair(typo, price * factor) for typo, factor in PRICE_TYPOS.items()]
+    return (
+        listings.where(~is_usual(price))
+        .withColumn("repair", F.coalesce(*repairs))
+        .where(F.col("repair").isNotNull())
+        .select(*listings.columns, "repair.*")
+    )
+
+
 def best_value_frontier(ods: DataFrame) -> DataFrame:
     """The listings that no other of their model beats on price, mileage and year together.
 

@@ -3,7 +3,7 @@
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import schemas
@@ -76,3 +76,38 @@ def snapshot_diff(ods: DataFrame, staging: DataFrame, rules: Rules = DEFAULT_RUL
         "url", change_type, "old_price", "new_price", change
     )
     return compared.where("change_type IS NOT NULL")
+
+
+def mean_price_bridge(
+    ods: DataFrame, staging: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Explain how each model's mean price moves from the stored ODS to the batch.
+
+    Listings leave, those that stay are repriced, and new ones arrive. Each effect is the change of
+    the mean in one of these steps, so the three add up to the whole change. They are null if no
+    listing stays. A url that changes its model leaves one and arrives in the other.
+    """
+    key = ["url", *schemas.MODEL]
+    stored = ods.where(F.col("url").isNotNull())
+    batch = first_per_url(judge_listings(staging, rules))
+    sides = stored.select(*key, F.col("price_rub").alias("old")).unionByName(
+        batch.select(*key, F.col("price_rub").alias("new")), allowMissingColumns=True
+    )
+    listings = sides.groupBy(*key).agg(F.min("old").alias("old"), F.min("new").alias("new"))
+
+    def mean(price: Column) -> Column:
+        return F.try_divide(F.sum(price).cast("double"), F.count(price))
+
+    old, new = F.col("old"), F.col("new")
+    stays = old.isNotNull() & new.isNotNull()
+    stayed_old, stayed_new = mean(F.when(stays, old)), mean(F.when(stays, new))
+    return listings.groupBy(*schemas.MODEL).agg(
+        F.count(old).alias("old_count"),
+        F.count_if(stays).alias("stayed_count"),
+        F.count(new).alias("new_count"),
+        mean(old).alias("old_avg_price"),
+        (stayed_old - mean(old)).alias("departures_effect"),
+        (stayed_new - stayed_old).alias("repricing_effect"),
+        (mean(new) - stayed_new).alias("arrivals_effect"),
+        mean(new).alias("new_avg_price"),
+    )

@@ -122,7 +122,7 @@ def audit_files(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     The verdict is 'ok' or the first reason why an all-or-nothing load would refuse the file.
     """
     file_columns = ["file_id", "layout_fault"]
-    records = _file_records(files).withColumnsRenamed(RAW_NAMES)
+    records = file_records(files).withColumnsRenamed(RAW_NAMES)
     day = F.col("parsing_date")
     bad_date = (day != "") & parsing.parse_date(day).isNull()
     verdict = """coalesce(layout_fault, CASE
@@ -140,7 +140,7 @@ def audit_files(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return counts.selectExpr("file_id", "record_count", "valid_rows AS valid_count", verdict)
 
 
-def _file_records(files: DataFrame) -> DataFrame:
+def file_records(files: DataFrame) -> DataFrame:
     """Each file's records with its `layout_fault`, and a row without `position` if it has none."""
     sized = files.withColumn("bytes", F.octet_length("content"))
     layout_fault = F.when(F.col("bytes") == 0, "empty").when(

@@ -1,4 +1,4 @@
-"""Run stamps: the caller's value where one is given, else the session's clock."""
+"""Run stamps, and conversions between the tables' zoneless times and instants."""
 
 from datetime import date, datetime
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from forecourt.schemas import TIMESTAMP
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def date_or_today(day: date | None) -> Column:
     """`day` as a column, or today's date."""
@@ -16,3 +18,13 @@ def date_or_today(day: date | None) -> Column:
 def time_or_now(moment: datetime | None) -> Column:
     """`moment` as a column without a time zone, or the local time."""
     return F.localtimestamp() if moment is None else F.lit(moment.isoformat()).cast(TIMESTAMP)
+
+
+def as_utc_instant(local_time: Column) -> Column:
+    """A time without a zone read as UTC, whatever the session's zone. Watermarks need instants."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", time_or_now(_EPOCH), local_time))
+
+
+def as_utc_time(instant: Column) -> Column:
+    """The inverse of `as_utc_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_or_now(_EPOCH))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.etl import mart, quality
+from forecourt.etl import mart, monitoring, quality
 from forecourt.sources.inputs import read_for_parsing, read_input
 
 
@@ -44,3 +44,23 @@ def feed_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, placeholders and lengths in each raw feed field."""
     return quality.column_profile(read_for_parsing(spark, data_dir, "listing_feed"))
+
+
+def feed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed day against the week before it, to flag missed runs, thin feeds and bad numbers."""
+    return monitoring.feed_incidents(read_for_parsing(spark, data_dir, "listing_feed"))
+
+
+def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day was corrected afterwards, to tell when a day's figures are final."""
+    return monitoring.feed_corrections(read_for_parsing(spark, data_dir, "listing_feed"))
+
+
+def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each delivered file's records are new, to find the files that were resent."""
+    return monitoring.redelivered_records(read_for_parsing(spark, data_dir, "feed_files"))
+
+
+def url_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses that the feed spells in several ways, which splits their listings' history."""
+    return monitoring.url_variants(read_input(spark, data_dir, "listing_feed"))

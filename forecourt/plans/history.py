@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.analytics import duplicates, lifecycle, sketches, trends
+from forecourt.analytics import duplicates, lifecycle, sketches, trends, turnover
 from forecourt.etl import history as archive
 from forecourt.sources.inputs import read_for_parsing, read_input
 from forecourt.sources.scratch import scratch_path
@@ -105,3 +105,18 @@ def approx_rolling_listing_counts(spark: SparkSession, data_dir: str) -> DataFra
 def frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that dominate the raw feed."""
     return sketches.frequent_titles(read_input(spark, data_dir, "listing_feed"))
+
+
+def model_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's stock against its pace of sales, to show which cars are in short supply."""
+    return turnover.model_turnover(_observations(spark, data_dir))
+
+
+def price_cut_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and how deeply each kind of seller cuts prices, to tell a buyer when waiting pays."""
+    return turnover.price_cut_timing(_observations(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each week's new listings in later weeks, to see if the market is slowing."""
+    return turnover.cohort_retention(_weekly(spark, data_dir))

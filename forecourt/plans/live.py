@@ -6,6 +6,7 @@ from forecourt.sources.inputs import read_input
 from forecourt.sources.scratch import scratch_path
 from forecourt.streaming.alerts import OutlierAlerts, PriceDropAlerts
 from forecourt.streaming.feed import replay
+from forecourt.streaming.health import FeedHealth
 from forecourt.streaming.ingest import CurrentListings, StagingIngest
 from forecourt.streaming.market import DailyModelPrices, ListingSpells, SearchBestOffers
 
@@ -53,3 +54,9 @@ def stream_search_best_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     regions = read_input(spark, data_dir, "city_regions")
     job = SearchBestOffers(spark, scratch_path(spark, "stream"), searches, regions)
     return replay(job, read_input(spark, data_dir, "listing_feed"))
+
+
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly counts of new, unusable and late records, to notice a failing collector at once."""
+    job = FeedHealth(spark, scratch_path(spark, "stream"))
+    return replay(job, read_input(spark, data_dir, "listing_feed"))

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.analytics import (
-    duplicates, matching, reports, searches, segments, sketches, valuation
+    duplicates,
+    matching,
+    reports,
+    searches,
+    segments,
+    sketches,
+    valuation,
 )
 from forecourt.sources.inputs import read_input
 
@@ -116,3 +122,20 @@ def approx_price_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's approximate market percentile."""
     return sketches.approx_price_percentiles(read_input(spark, data_dir, "ods_listings"))
+
+
+def search_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings match each saved search, to find the demand that the market leaves open."""
+    names = ("saved_searches", "ods_listings", "city_regions")
+    return searches.search_coverage(*[read_input(spark, data_dir, name) for name in names])
+
+
+def regional_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each model year is cheapest and dearest, to show when buying elsewhere pays."""
+    regions = read_input(spark, data_dir, "city_regions")
+    return segments.regional_price_gaps(read_input(spark, data_dir, "ods_listings"), regions)
+
+
+def price_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices with a digit too many or too few, each with the price that was probably meant."""
+    return valuation.price_typos(read_input(spark, data_dir, "ods_listings"))

@@ -122,7 +122,11 @@ def mart_incremental_update(
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed between the stored ODS and the staged batch."""
-    ods, staging = (
-        read_input(spark, data_dir, name) for name in ("ods_listings", "staging_listings")
-    )
-    return merge.snapshot_diff(ods, staging)
+    ods = read_input(spark, data_dir, "ods_listings")
+    return merge.snapshot_diff(ods, read_input(spark, data_dir, "staging_listings"))
+
+
+def mean_price_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each model's mean price moved since the stored ODS: departures, repricing or arrivals."""
+    ods = read_input(spark, data_dir, "ods_listings")
+    return merge.mean_price_bridge(ods, read_input(spark, data_dir, "staging_listings"))

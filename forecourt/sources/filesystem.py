@@ -1,5 +1,8 @@
 """Folder operations through Hadoop, so that they reach every location Spark itself can."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -27,15 +30,30 @@ def make_folder(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toUri().toASCIIString()
 
 
-def make_run_folder(spark: SparkSession, location: str) -> None:
-    """Create a folder that did not exist before and that goes when the application ends."""
+def _make_new_folder(spark: SparkSession, location: str):
     system, path = _resolve(spark, location)
     if system.exists(path):
         raise FileExistsError(location)
     system.mkdirs(path)
+    return system, path
+
+
+def make_run_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder that did not exist before and that goes when the application ends."""
+    system, path = _make_new_folder(spark, location)
     system.deleteOnExit(path)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, location: str) -> Iterator[str]:
+    """Create a folder that did not exist before and that goes when the block ends."""
+    system, path = _make_new_folder(spark, location)
+    try:
+        yield location
+    finally:
+        system.delete(path, True)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file if absent."""
     system, path = _resolve(spark, location)

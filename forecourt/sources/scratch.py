@@ -2,6 +2,9 @@
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -11,6 +14,7 @@ from forecourt.sources import filesystem
 
 _run_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -34,10 +38,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folders[application]}/{label}-{uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what `materialize` stores inside the block as it ends, not with the application."""
+    with filesystem.temporary_folder(spark, scratch_path(spark, "scope")) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and return the stored copy, which has no lineage and a known size."""
-    spark = df.sparkSession
-    path = scratch_path(spark, "step")
+    spark, scope = df.sparkSession, _scope.get()
+    path = f"{scope}/step-{uuid4().hex[:12]}" if scope else scratch_path(spark, "step")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

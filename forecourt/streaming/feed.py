@@ -1,5 +1,6 @@
 """The live feed as a stream, the shape of a job on it, and a replay of the archive through one."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from itertools import pairwise
@@ -10,7 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt import schemas
+from forecourt.functions.clock import as_utc_instant
 from forecourt.rules import DEFAULT_RULES, Rules
+from forecourt.sources.scratch import scratch_scope
+
+log = logging.getLogger(__name__)
 
 
 def read_feed_stream(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
@@ -63,9 +68,14 @@ class FeedJob(ABC):
                 query.stop()
 
     def _start(self, name: str, output: Output, trigger: dict) -> StreamingQuery:
+        def store(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                output.store(batch)
+            log.info("Stored batch %d of %s", batch_id, name)
+
         return (
             output.rows.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _: output.store(batch))
+            .foreachBatch(store)
             .option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
             .trigger(**trigger)
             .start()
@@ -79,7 +89,7 @@ def replay(job: FeedJob, archive: DataFrame, deliveries: int = 2) -> DataFrame:
     checkpoint for the next.
     """
     inbox = f"{job.folder}/inbox"
-    arrival = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at)")
+    arrival = F.unix_micros(as_utc_instant(F.col("received_at")))
     cuts = []
     if deliveries > 1:
         fractions = [i / deliveries for i in range(1, deliveries)]
