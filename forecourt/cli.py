@@ -5,6 +5,8 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date
+from inspect import getdoc
+from textwrap import indent
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from forecourt.sources.jdbc import DatabaseTable
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.alerts import OutlierAlerts, PriceDropAlerts
 from forecourt.streaming.feed import read_feed_stream
+from forecourt.streaming.health import FeedHealth
 from forecourt.streaming.ingest import CurrentListings, StagingIngest
 from forecourt.streaming.market import DailyModelPrices, ListingSpells, SearchBestOffers
 
@@ -31,6 +34,7 @@ STREAMS = {
     "staging": (StagingIngest, ()),
     "listings": (CurrentListings, ()),
     "daily-prices": (DailyModelPrices, ()),
+    "health": (FeedHealth, ()),
     "spells": (ListingSpells, ()),
     "price-drops": (PriceDropAlerts, ()),
     "outliers": (OutlierAlerts, ("ods_listings",)),
@@ -62,9 +66,8 @@ def _offers(spark: SparkSession, args: Arguments) -> DataFrame | None:
 def run(spark: SparkSession, args: Arguments) -> None:
     """Run the whole day: write the feed if offers are given, then load, clean and summarise it."""
     day = _daily_run(spark, args)
-    day.run(
-        {**day.steps(args.feed, _offers(spark, args)), "reports": day.build_reports}, args.run_id
-    )
+    steps = {**day.steps(args.feed, _offers(spark, args)), "reports": day.build_reports}
+    day.run(steps, args.run_id, retry_seconds=args.retry_seconds)
 
 
 def extract(spark: SparkSession, args: Arguments) -> None:
@@ -118,7 +121,7 @@ def stream(spark: SparkSession, args: Arguments) -> None:
         raise SystemExit(f"The job {args.job} needs --data, for {' and '.join(tables)}")
     inputs = [read_input(spark, args.data, name) for name in tables]
     job = job_class(spark, args.folder, *inputs, rules=_rules(args))
-    feed = read_feed_stream(spark, args.inbox)
+    feed = read_feed_stream(spark, args.inbox, args.max_files)
     if args.every:
         job.start(feed, processingTime=args.every)
         spark.streams.awaitAnyTermination()
@@ -128,13 +131,33 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a plan on a data folder, and show or store its result."""
-    result = all_plans()[args.plan](spark, args.data)
+    _deliver(all_plans()[args.plan](spark, args.data), args)
+
+
+def sql(spark: SparkSession, args: Arguments) -> None:
+    """Run a SQL statement on the warehouse's tables, and show or store its result."""
+    warehouse = Warehouse(spark, args.warehouse, args.namespace)
+    warehouse.register(*daily.TABLES)
+    earlier = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(args.namespace)
+    try:
+        _deliver(spark.sql(args.statement), args)
+    finally:
+        spark.catalog.setCurrentDatabase(earlier)
+
+
+def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
 
 
+def _plan_list() -> str:
+    entries = [f"{name}\n{indent(getdoc(plan), '    ')}" for name, plan in all_plans().items()]
+    return "plans:\n\n" + "\n\n".join(entries)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     parser = argparse.ArgumentParser(prog="forecourt", description=__doc__)
@@ -152,6 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(run, *day, _feed_option)
     _offer_options(sub, required=False)
     sub.add_argument("--run-id", help="record finished steps, and skip them on a restart")
+    sub.add_argument("--retry-seconds", type=float, default=300, help="the wait before a retry")
 
     _offer_options(command(extract, _date_option, _feed_option), required=True)
     command(load, *day, _feed_option).add_argument("--table", default="staging")
@@ -174,13 +198,21 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--folder", required=True, type=_location, help="for tables and checkpoints")
     sub.add_argument("--data", type=_location, help="a data folder with the job's other inputs")
     sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    sub.add_argument("--max-files", type=int, help="the most files to take into one batch")
 
-    sub = command(query)
-    sub.add_argument("plan", choices=all_plans(), metavar="plan", help="one of: %(choices)s")
+    sub = command(query, _result_options)
+    sub.epilog, sub.formatter_class = _plan_list(), argparse.RawDescriptionHelpFormatter
+    sub.add_argument("plan", choices=all_plans(), metavar="plan", help="one of those below")
     sub.add_argument("--data", required=True, type=_location, help="the data folder")
+
+    sub = command(sql, _warehouse_options, _result_options)
+    sub.add_argument("statement", help=f"may name the tables {', '.join(daily.TABLES)}")
+    return parser
+
+
+def _result_options(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("--output", type=_location, help="a new folder for the result, as Parquet")
     sub.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    return parser
 
 
 def _warehouse_options(sub: argparse.ArgumentParser) -> None:

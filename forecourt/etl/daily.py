@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, time
 from functools import partial
+from time import sleep
 
 from pyspark.sql import DataFrame
 
@@ -13,11 +14,11 @@ from forecourt.etl import quality
 from forecourt.etl.cleaning import clean_batch
 from forecourt.etl.mart import mart_preview, price_mart, update_mart
 from forecourt.etl.merge import merge_batch
-from forecourt.etl.staging import stage_files, to_feed
+from forecourt.etl.staging import stage_folder, to_feed
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.session import run_together
 from forecourt.sources import filesystem
-from forecourt.sources.csv_feed import read_pieces, write_feed
+from forecourt.sources.csv_feed import write_feed
 from forecourt.sources.tables import Table
 from forecourt.sources.warehouse import Warehouse
 
@@ -33,6 +34,9 @@ REPORTS = {
     "seller_comparison": reports.seller_comparison,
 }
 
+# Every table that a run may store in its warehouse.
+TABLES = ("staging", "skipped_files", "ods", "quarantine", "mart", *REPORTS)
+
 Steps = Mapping[str, Callable[[], object]]
 
 
@@ -87,7 +91,7 @@ class DailyRun:
         Files that lack a feed column are left out and listed in the table `skipped_files`.
         """
         spark = self.warehouse.spark
-        staged = stage_files(read_pieces(spark, feed_folder))
+        staged = stage_folder(spark, feed_folder)
         stored, skipped = run_together(
             spark,
             lambda: (staging or self.warehouse.staging).replace(staged.rows),
@@ -167,17 +171,15 @@ class DailyRun:
 
     def steps(self, feed_folder: str, offers: DataFrame | None = None) -> Steps:
         """The steps from feed to mart, in order. With `offers`, the feed is written first."""
-        first = (
-            {}
-            if offers is None
-            else {"extract": partial(extract, offers, feed_folder, self.run_date)}
-        )
-        return {
-            **first,
+        steps = {
+            "extract": partial(extract, offers, feed_folder, self.run_date),
             "load": partial(self.load, feed_folder),
             "clean": self.clean,
             "mart": self.build_mart,
         }
+        if offers is None:
+            del steps["extract"]
+        return steps
 
     def run(
         self,
@@ -185,11 +187,12 @@ class DailyRun:
         run_id: str | None = None,
         stop_after: str | None = None,
         retries: int = 1,
+        retry_seconds: float = 0,
     ) -> list[dict]:
         """Run the steps in order, or only up to `stop_after`, and report the layer counts.
 
-        A failed step is tried again, and its last failure ends the run. With `run_id`, finished
-        steps are recorded, and a restart under the same id goes on after them.
+        A failed step is tried again after `retry_seconds`, and its last failure ends the run. With
+        `run_id`, finished steps are recorded, and a restart under the same id goes on after them.
         """
         spark = self.warehouse.spark
         self.warehouse.create_layers()
@@ -198,7 +201,7 @@ class DailyRun:
             if run_id and filesystem.exists(spark, finished):
                 log.info("Step %s of run %s is already done", name, run_id)
             else:
-                _attempt(name, step, retries)
+                _attempt(name, step, retries, retry_seconds)
             if run_id:
                 filesystem.touch(spark, finished)
             if name == stop_after:
@@ -221,7 +224,7 @@ class DailyRun:
         return self.warehouse.ods.read()
 
 
-def _attempt(name: str, step: Callable[[], object], retries: int) -> None:
+def _attempt(name: str, step: Callable[[], object], retries: int, retry_seconds: float) -> None:
     for retries_left in range(retries, -1, -1):
         try:
             step()
@@ -230,3 +233,4 @@ def _attempt(name: str, step: Callable[[], object], retries: int) -> None:
             if not retries_left:
                 raise
             log.warning("Step %s failed and is tried again", name, exc_info=True)
+            sleep(retry_seconds)

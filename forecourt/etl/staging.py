@@ -3,16 +3,17 @@
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.functions.clock import date_or_today
 from forecourt.functions.parsing import parse_date
 from forecourt.operators.joins import join_lookup
-from forecourt.operators.ordering import in_sorted_ranges, with_preceding, with_row_id
-from forecourt.sources.csv_feed import records_of
+from forecourt.operators.ordering import Order, in_sorted_ranges, with_preceding, with_row_id
+from forecourt.sources.csv_feed import read_pieces, read_written_feed, records_of
 from forecourt.sources.scratch import materialize_and_measure
+from forecourt.sources.tables import no_rows
 
 URL_PREFIX = "https://listings.example/"
 
@@ -58,6 +59,32 @@ def to_staging(records: DataFrame) -> DataFrame:
     return with_row_id(as_staged(records), order).select(*schemas.STAGING.names)
 
 
+def _with_earlier(counts: DataFrame, order_by: Order) -> DataFrame:
+    """Add the total `size` of the `earlier` files or pieces."""
+    ranged = in_sorted_ranges(counts, order_by)
+    return with_preceding(ranged, {"earlier": "size"}, order_by=["_slot"], band=F.col("_range"))
+
+
+def stage_folder(spark: SparkSession, folder: str) -> StagedFiles:
+    """Stage a feed folder, whether `write_feed` filled it or its files were delivered."""
+    written = read_written_feed(spark, folder)
+    if written is None:
+        return stage_files(read_pieces(spark, folder))
+    return StagedFiles(_stage_written_feed(written), no_rows(spark, schemas.SKIPPED_FILES))
+
+
+def _stage_written_feed(records: DataFrame) -> DataFrame:
+    """Number the records file by file, from a first pass that only counts them."""
+    lined = records.withColumn("line", F.monotonically_increasing_id())
+    counts = lined.groupBy("file").agg(F.count("*").alias("size"), F.min("line").alias("first"))
+    starts = _with_earlier(counts, ["file"]).select("file", "size", "first", "earlier")
+    # One task reads a whole file, so its lines are consecutive. Should the second pass start them
+    # elsewhere, the remainder still gives each id of the file exactly once.
+    position = F.pmod(F.col("line") - F.col("first"), "size")
+    staged = as_staged(join_lookup(lined, starts, ["file"]))
+    return staged.withColumn("id", F.col("earlier") + position + 1).select(*schemas.STAGING.names)
+
+
 def stage_files(pieces: DataFrame) -> StagedFiles:
     """Stage the output of `read_pieces`, numbered by file and then by position in the file.
 
@@ -70,13 +97,8 @@ def stage_files(pieces: DataFrame) -> StagedFiles:
         width=F.max("width"),
     )
     order = [F.substring_index("file", ".", 1).try_cast("long"), "file", "piece"]
-    starts = with_preceding(
-        in_sorted_ranges(counts, order),
-        {"earlier": "size"},
-        order_by=["_slot"],
-        band=F.col("_range"),
-    )
-    placed = join_lookup(pieces, starts.select("file", "piece", "earlier"), ["file", "piece"])
+    starts = _with_earlier(counts, order).select("file", "piece", "earlier")
+    placed = join_lookup(pieces, starts, ["file", "piece"])
     records = records_of(placed, totals["width"], "earlier")
     rows = as_staged(records).withColumn("id", F.col("earlier") + F.col("position") + 1)
     skipped = counts.where("has_header AND size(lacking) > 0").select("file", "lacking").distinct()

@@ -70,7 +70,7 @@ def suspicious_listings(ods: DataFrame, observations: DataFrame) -> DataFrame:
         f"round(sqrt({' + '.join(f'pow({name}_score, 2)' for name in SIGNALS)}), 4) AS score",
         f"greatest({strongest}).name AS main_signal",
     )
-    return with_row_id(combined, [F.desc("score"), "id"], name="review_rank")
+    return with_row_id(materialize(combined), [F.desc("score"), "id"], name="review_rank")
 
 
 def _robust_z(listings: DataFrame, column: str) -> Column:
@@ -92,7 +92,8 @@ def _listing_evidence(ods: DataFrame) -> DataFrame:
         F.regexp_substr("title", F.lit(r"\b(19|20)\d\d\b")).cast("int").alias("title_year"),
     )
     listings = materialize(listings)
-    cars = Lookup(listings.groupBy("make", "car").agg(F.count("*").alias("car_count")), ["make", "car"])
+    name = ["make", "car"]
+    cars = Lookup(listings.groupBy(*name).agg(F.count("*").alias("car_count")), name)
     makes = cars.table.groupBy("make").agg(F.sum("car_count").alias("make_count"))
     model = PriceModel.fit(listings)
 
@@ -110,7 +111,7 @@ def _listing_evidence(ods: DataFrame) -> DataFrame:
 
 
 def _history_evidence(observations: DataFrame) -> DataFrame:
-    jump = f"max(abs(ln((price_rub + 1) / (previous_price + 1)))) / {_USUAL_JUMP}"
+    jump = f"max(abs(log1p(price_rub) - log1p(previous_price))) / {_USUAL_JUMP}"
     rollback = f"log2(1 + greatest(max(shortfall), 0) / {_USUAL_ROLLBACK_KM})"
     identity = f"IF(min(year) < max(year), {_PER_IDENTITY_CHANGE}, 0)"
     changes = with_mileage_shortfall(with_previous(observations))

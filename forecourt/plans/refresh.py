@@ -36,7 +36,8 @@ def _store_earlier_state(run: daily.DailyRun, ods: DataFrame) -> DataFrame:
 def daily_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The whole daily run, from collected offers through the CSV feed to the stored mart."""
     run = new_run(spark, run_date)
-    run.run(run.steps(scratch_path(spark, "feed"), read_input(spark, data_dir, "source_offers")))
+    offers = read_for_parsing(spark, data_dir, "source_offers")
+    run.run(run.steps(scratch_path(spark, "feed"), offers))
     return run.warehouse.mart.read()
 
 
@@ -48,7 +49,7 @@ def synthetic_search_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_feed_csv(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Write the collected offers as a CSV feed, and read it back."""
     folder = scratch_path(spark, "feed")
-    daily.extract(read_input(spark, data_dir, "source_offers"), folder, run_date)
+    daily.extract(read_for_parsing(spark, data_dir, "source_offers"), folder, run_date)
     return read_feed(spark, folder)
 
 

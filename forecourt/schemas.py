@@ -1,6 +1,7 @@
 """The schema of every table that the library reads or stores. No type is ever inferred."""
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     DecimalType,
@@ -107,6 +108,7 @@ REGIONS = schema(city=TEXT, region=TEXT)
 
 # Layers of the daily run.
 STAGING = schema(id=LONG, **_STAGED)
+SKIPPED_FILES = schema(file=TEXT, lacking=ArrayType(TEXT))
 ODS = schema(id=LONG, parsing_date=DATE, url=TEXT, **_CAR, created_at=TIMESTAMP)
 MART = schema(id=LONG, **_MODEL_FIGURES)
 QUARANTINE = schema(

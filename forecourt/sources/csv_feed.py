@@ -1,8 +1,9 @@
 """The CSV feed: UTF-8, a header per file, quotes escaped by doubling, LF or CRLF line ends.
 
-Delivered files differ in their columns and line ends, and one may be huge. Spark's CSV source
-binds a whole folder by one header and cannot split a file with line breaks inside quotes. So such
-files are read as text, in pieces of whole records, and each record goes through `from_csv`.
+A feed written here has one layout and files of bounded size, so Spark's CSV source reads it.
+Delivered files differ in their columns and line ends, and one may be huge. That source would bind
+them all by one header, and cannot split a file with line breaks inside quotes. So they are read as
+text, in pieces of whole records, and each record goes through `from_csv`.
 """
 
 import re
@@ -18,9 +19,9 @@ from forecourt.sources import filesystem
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import Versions
 
-# A file up to this size is one piece; a larger one is spread over many tasks.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-RECORDS_PER_FILE = 100_000
+RECORDS_PER_FILE = 1_000_000
+# A delivered file up to this size is one piece; a larger one is spread over many tasks.
+WHOLE_FILE_BYTES = 8 * 1024 * 1024
 # A prime, so that files with a regular number of lines per record still get cut between records.
 LINES_PER_PIECE = 8191
 
@@ -75,11 +76,20 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     files.select("file_id", "content").mapInArrow(write, "file_id long").count()
 
 
+def read_written_feed(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The records that `write_feed` last stored in a folder, each with its `file`; else None."""
+    path = Versions(spark, folder).current()
+    if path is None:
+        return None
+    reader = spark.read.schema(FEED).options(**_WRITTEN_FILES, **_PARSING)
+    records = reader.csv(path, multiLine=True, enforceSchema=False)
+    return records.withColumn("file", F.col("_metadata.file_name")).fillna("")
+
+
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The nine text fields of every record in a feed folder. A file without them is an error."""
-    if written := Versions(spark, folder).current():
-        reader = spark.read.schema(FEED).options(**_WRITTEN_FILES, **_PARSING)
-        return reader.csv(written, multiLine=True, enforceSchema=False).fillna("")
+    if (written := read_written_feed(spark, folder)) is not None:
+        return written.drop("file")
     pieces = read_pieces(spark, folder)
     problem = F.format_string("%s lacks the columns %s", "file", F.array_join("lacking", ", "))
     refused = F.when(F.col("has_header") & (F.size("lacking") > 0), F.raise_error(problem))
@@ -90,13 +100,9 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
 def read_pieces(
     spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """A feed folder as one row per `file` and `piece`, with the columns of `split_documents`.
-
-    The folder either holds CSV files itself or was filled by `write_feed`.
-    """
+    """A folder of CSV files as one row per `file` and `piece`; see `split_documents`."""
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"The feed folder {folder} does not exist")
-    folder = Versions(spark, folder).current() or folder
     files = spark.read.format("binaryFile").load(folder)
     whole = files.where(F.col("length") <= whole_file_bytes).selectExpr(
         "_metadata.file_name AS file",
@@ -189,6 +195,8 @@ def _split_large_files(text: DataFrame) -> DataFrame:
         "monotonically_increasing_id() AS line",
         "value",
     ).withColumn("run", F.expr(f"struct(block, line DIV {LINES_PER_PIECE} AS number)"))
+    # A second scan could be split differently, if executors came or went in between.
+    lines = materialize(lines)
 
     runs = lines.groupBy("file", "run").agg(
         F.expr("""sum(octet_length(value) - octet_length(replace(value, '"'))) AS quotes""")

@@ -1,5 +1,6 @@
 """Folder operations through Hadoop, so that they reach every location Spark itself can."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -62,8 +63,6 @@ def touch(spark: SparkSession, location: str) -> None:
 
 def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The sorted names in a folder that start with `prefix`; none if the folder is absent."""
-    system, path = _resolve(spark, folder)
-    if not system.exists(path):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(path))
-    return sorted(name for name in names if name.startswith(prefix))
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder}/{prefix}")
+    system, pattern = _resolve(spark, f"{literal}*")
+    return sorted(status.getPath().getName() for status in system.globStatus(pattern) or ())

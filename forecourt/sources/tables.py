@@ -21,6 +21,12 @@ _COMPACTED = "_COMPACTED"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(nulls).limit(0)
+
+
 class Versions:
     """The numbered folders under one location."""
 
@@ -61,8 +67,7 @@ class _ParquetTable:
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(nulls).limit(0)
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
         return reader.parquet(*paths).selectExpr(*self.schema.names)
 

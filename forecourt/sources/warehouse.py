@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from forecourt import schemas
 from forecourt.sources import filesystem
-from forecourt.sources.tables import Table
+from forecourt.sources.tables import Table, Versions
 
 
 def _identifier(name: str) -> str:
@@ -70,6 +70,12 @@ class Warehouse:
         for layer in (self.staging, self.ods, self.mart):
             layer.create()
 
+    def register(self, *names: str) -> None:
+        """Enter those of the named tables that are stored into a catalog that may lack them."""
+        for name in names:
+            if version := Versions(self.spark, f"{self.root}/{name}").current():
+                self.table(name, self.spark.read.parquet(version).schema).create()
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table `name` with a query's result, and return it as stored."""
         return self.table(name, rows.schema.toNullable()).replace(rows)

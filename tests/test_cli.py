@@ -8,9 +8,11 @@ import pytest
 from forecourt import schemas
 from forecourt.cli import BATCH_REFUSED, main
 from forecourt.etl.history import History
+from forecourt.plans.catalog import all_plans
 from forecourt.sources.jdbc import DatabaseTable
+from forecourt.sources.tables import Table
 from forecourt.streaming.ingest import CurrentListings
-from tests.rows import frame, record
+from tests.rows import frame, priced, record
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -27,9 +29,8 @@ def warehouse(tmp_path, namespace):
 
 def test_the_whole_run_and_its_export(spark, tmp_path, warehouse, namespace, database_url):
     feed = ["--feed", f"{tmp_path}/feed"]
-    assert (
-        main(["run", *warehouse, *feed, "--generate", "--date", "2024-06-01", "--strip-comma"]) == 0
-    )
+    options = ["--generate", "--date", "2024-06-01", "--strip-comma"]
+    assert main(["run", *warehouse, *feed, *options]) == 0
     assert spark.table(f"{namespace}.city_report").count() == 5
     assert main(["export", "mart", *warehouse, "--url", database_url, "--table", "mart"]) == 0
     [row] = DatabaseTable(database_url, "mart").read(spark).collect()
@@ -70,3 +71,18 @@ def test_feed_records_go_to_streams_and_to_history(spark, tmp_path):
 def test_any_plan_can_be_shown(awkward_dir, capsys):
     assert main(["query", "ods_profile", "--data", awkward_dir]) == 0
     assert "total_cleaned" in capsys.readouterr().out
+
+
+def test_sql_finds_tables_that_the_catalog_does_not_know(spark, tmp_path, warehouse):
+    Table(spark, f"{tmp_path}/warehouse/ods", schemas.ODS).replace(priced(spark, [5, 7]))
+    statement = "SELECT sum(price_rub) AS total FROM ods"
+    assert main(["sql", statement, *warehouse, "--output", f"{tmp_path}/result"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/result").first().total == 12
+    assert spark.catalog.currentDatabase() == "default"
+
+
+def test_the_help_describes_every_plan(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(f"\n{name}\n" in shown for name in all_plans())

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 
 from forecourt import schemas
 from forecourt.etl import quality
-from forecourt.etl.staging import stage_files
+from forecourt.etl.staging import stage_files, stage_folder
 from forecourt.plans.checks import feed_file_audit
 from forecourt.plans.sql import definition
 from forecourt.schemas import FEED_FIELDS
@@ -125,3 +125,18 @@ def test_a_large_file_gets_the_same_verdict_from_many_tasks(spark, awkward_dir,
     monkeypatch.setattr(csv_feed, "LINES_PER_PIECE", 5)
     verdicts = feed_file_audit(spark, awkward_dir)
     assert_matches_sql(verdicts, definition("feed_file_audit"), awkward_dir)
+
+
+@pytest.mark.usefixtures("either_join")
+def test_a_written_feed_gets_dense_ids_even_if_its_scans_differ(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_feed, "RECORDS_PER_FILE", 7)
+    records = garbled_records(200)
+    write_feed(frame(spark, schemas.FEED, records), str(tmp_path))
+    staged = stage_folder(spark, str(tmp_path))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        rows = sorted(staged.rows.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert [row.id for row in rows] == list(range(1, 201)) and staged.skipped.isEmpty()
+    assert sorted(tuple(json.loads(row.raw_json).values()) for row in rows) == sorted(records)
