@@ -11,10 +11,10 @@ Plan = Callable[[SparkSession, str], DataFrame]
 
 
 def all_plans() -> dict[str, Plan]:
-    """Every public function that a plan module defines."""
+    """Every public function that a plan module defines, in the order of definition."""
     return {
         name: function
         for module in (refresh, checks, market, history, live, learning)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        for name, function in vars(module).items()
+        if inspect.getmodule(function) is module and not name.startswith("_")
     }

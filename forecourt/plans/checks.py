@@ -7,60 +7,97 @@ from forecourt.sources.inputs import read_for_parsing, read_input
 
 
 def staging_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged batch's size and its least, greatest and mean raw price."""
+    """Show the staged batch's size and its least, greatest and mean raw price.
+
+    The quick check after a load: no range rule applies yet, so wrong units stand out.
+    """
     return quality.staging_price_profile(read_input(spark, data_dir, "staging_listings"))
 
 
 def ods_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ODS's size, distinct cities and seller types, and price statistics."""
+    """Show the ODS's size, distinct cities and seller types, and price statistics.
+
+    The quick check after cleaning. The mean and deviation are those behind the outlier report.
+    """
     return quality.ods_profile(read_input(spark, data_dir, "ods_listings"))
 
 
 def mart_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart's first row, with readable prices."""
+    """Show the mart's first row, with readable prices.
+
+    A run ends with this sample, so that its log shows at a glance whether the figures make sense.
+    """
     return mart.preview_from_ods(read_input(spark, data_dir, "ods_listings"))
 
 
 def duplicate_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged urls that would break the ODS's uniqueness."""
+    """Find the staged urls that would break the ODS's uniqueness.
+
+    One row per url. Its number of different prices tells harmless repeats from conflicts.
+    """
     return quality.duplicate_urls(read_input(spark, data_dir, "staging_listings"))
 
 
 def overlong_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged texts that don't fit their ODS columns."""
+    """Find the staged texts that don't fit their ODS columns.
+
+    One row per staged row and column, to explain a refusal or to judge whether a limit is too low.
+    """
     return quality.overlong_values(read_input(spark, data_dir, "staging_listings"))
 
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether an all-or-nothing load would accept each delivered file, and if not, why."""
+    """Tell whether an all-or-nothing load would accept each delivered file, and if not, why.
+
+    One row per file, so that only the faulty ones need to be sent again.
+    """
     return quality.audit_files(read_for_parsing(spark, data_dir, "feed_files"))
 
 
 def feed_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's redeliveries, faults and late arrivals for each day."""
+    """Count the feed's redeliveries, faulty numbers and late arrivals for each day.
+
+    This shows how far a day's figures can be trusted. Unreadable dates count under a null day.
+    """
     return quality.feed_quality_by_day(read_for_parsing(spark, data_dir, "listing_feed"))
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps, placeholders and lengths in each raw feed field."""
+    """Profile the gaps, distinct values and lengths of each raw feed field.
+
+    Run it before loading a new source: a field's most frequent value gives placeholders away.
+    """
     return quality.column_profile(read_for_parsing(spark, data_dir, "listing_feed"))
 
 
 def feed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed day against the week before it, to flag missed runs, thin feeds and bad numbers."""
+    """Flag the feed days that follow missed runs, are unusually thin, or have many bad numbers.
+
+    Each day is judged against the week before it, so the thresholds follow the market's size.
+    """
     return monitoring.feed_incidents(read_for_parsing(spark, data_dir, "listing_feed"))
 
 
 def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each day was corrected afterwards, to tell when a day's figures are final."""
+    """Measure how much of each day was corrected by later records.
+
+    It shows which fields the collector gets wrong at first, and when a day's figures are final.
+    """
     return monitoring.feed_corrections(read_for_parsing(spark, data_dir, "listing_feed"))
 
 
 def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each delivered file's records are new, to find the files that were resent."""
+    """Count how many of each delivered file's records are new.
+
+    This finds resent and overlapping files, even if their column order or line ends differ.
+    """
     return monitoring.redelivered_records(read_for_parsing(spark, data_dir, "feed_files"))
 
 
 def url_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that the feed spells in several ways, which splits their listings' history."""
+    """Find the addresses that the feed spells in several ways.
+
+    Tracking parameters and changed case split a listing's history. Each row gives the usual
+    spelling, to which the collector can map the others.
+    """
     return monitoring.url_variants(read_input(spark, data_dir, "listing_feed"))

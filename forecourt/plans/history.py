@@ -19,7 +19,11 @@ def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_feed_by_day(
     spark: SparkSession, data_dir: str, second_load_from: str = "2024-05-01"
 ) -> DataFrame:
-    """Archive the feed in two loads by arrival, repeat the second, and count each stored day."""
+    """Archive the feed by the day that its records describe, and count each stored day.
+
+    The daily run keeps no past, so all history starts here. The feed goes in as two loads, the
+    second twice: late records join their own day, and a repeated load adds nothing.
+    """
     history = archive.History(spark, scratch_path(spark, "history"))
     feed = read_input(spark, data_dir, "listing_feed")
     is_early = feed["received_at"] < second_load_from
@@ -29,94 +33,148 @@ def archive_feed_by_day(
 
 
 def daily_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the typed price history, with one observation per listing and day."""
+    """Store the typed price history, with one observation per listing and day.
+
+    Copies are dropped and corrections applied. The other history plans start from these rows.
+    """
     history = archive.History(spark, scratch_path(spark, "history"))
     history.rebuild_observations(read_for_parsing(spark, data_dir, "listing_feed"))
     return history.observations.read()
 
 
 def mart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the price mart of every past day."""
+    """Store the price mart of every past day.
+
+    This gives the mart a time axis. Late records count on the day they describe.
+    """
     history = archive.History(spark, scratch_path(spark, "history"))
     history.rebuild_marts(read_for_parsing(spark, data_dir, "listing_feed"))
     return history.marts.read()
 
 
 def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's prices, with the days for which each was valid."""
+    """Compress each listing's daily prices into periods of validity.
+
+    One row per price, with its change from the one before, answers what a car cost on any day.
+    """
     return lifecycle.price_periods(_observations(spark, data_dir))
 
 
 def listing_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's days on the market and price changes."""
+    """Summarise each listing's days on the market and its price changes.
+
+    Long-listed cars with several cuts are where a buyer has room to bargain.
+    """
     return lifecycle.listing_lifetimes(_observations(spark, data_dir))
 
 
 def mileage_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings whose mileage fell below what they had shown."""
+    """Find listings whose mileage fell below what they had shown.
+
+    Odometers only go up, so each row is a corrected mistake or a car to inspect.
+    """
     return lifecycle.mileage_rollbacks(_observations(spark, data_dir))
 
 
 def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long listings stay on the market, for each kind of seller."""
+    """Estimate how long listings stay on the market, for each kind of seller.
+
+    Listings still on sale are allowed for, whereas a mean of finished ones would be too short.
+    """
     return lifecycle.listing_survival(_observations(spark, data_dir))
 
 
 def relisting_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cars that were withdrawn and posted again, traced to their first listing."""
+    """Trace cars that were withdrawn and posted again back to their first listing.
+
+    Relisting makes an old offer look fresh; the chain gives its true time on the market.
+    """
     return duplicates.relisting_chains(_observations(spark, data_dir))
 
 
 def daily_market_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's stock, arrivals, returns, departures and price cuts."""
+    """Count each day's stock, arrivals, returns, departures and price cuts.
+
+    The flows add up to the change in stock, which tells growing supply from slowing sales.
+    """
     return trends.daily_market_flow(_observations(spark, data_dir))
 
 
 def rolling_model_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's seven-day mean and median price, against the week before."""
+    """Smooth each model's prices over seven days, and compare them with the week before.
+
+    A single day's mean jumps with every car that comes or goes; the window shows the trend.
+    """
     return trends.rolling_model_prices(_observations(spark, data_dir))
 
 
 def matched_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brand's price index, from the same listings on successive days."""
+    """Chain each brand's price index from the same listings on successive days.
+
+    It moves only when sellers reprice, not when other cars come on sale.
+    """
     return trends.matched_price_index(_observations(spark, data_dir))
 
 
 def entry_price_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's first price against the market median known before it appeared."""
+    """Compare each listing's first price with the market median known before it appeared.
+
+    It shows how ambitiously the seller started, judged only by what could be known at the time.
+    """
     return trends.entry_price_vs_market(_observations(spark, data_dir))
 
 
 def weekly_city_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city report for every week, with the movement of each city's rank."""
+    """Run the city report for every week, with each city's rank of the week before.
+
+    This tells cities that are always dear from those that just had an unusual week.
+    """
     return trends.weekly_city_ranks(_weekly(spark, data_dir))
 
 
 def weekly_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each brand's price distribution moved from week to week."""
+    """Measure how far each brand's price distribution moved from week to week.
+
+    A sudden large drift means a shift in the market or a fault in the feed.
+    """
     return trends.weekly_price_drift(_weekly(spark, data_dir))
 
 
 def approx_rolling_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different listings each city had per day and per thirty days."""
+    """Estimate how many different listings each city had per day and per thirty days.
+
+    Listings recur daily, so daily counts cannot be added up; sketches of them can be merged.
+    """
     return sketches.approx_listing_counts(read_input(spark, data_dir, "listing_feed"))
 
 
 def frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles that dominate the raw feed."""
+    """Find the titles that dominate the raw feed.
+
+    They show the most traded cars, and placeholder or spam titles before these reach the mart.
+    """
     return sketches.frequent_titles(read_input(spark, data_dir, "listing_feed"))
 
 
 def model_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's stock against its pace of sales, to show which cars are in short supply."""
+    """Set each model's stock against its pace of sales.
+
+    Few days of supply mark a seller's market, and many a model whose prices are likely to fall.
+    """
     return turnover.model_turnover(_observations(spark, data_dir))
 
 
 def price_cut_timing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When and how deeply each kind of seller cuts prices, to tell a buyer when waiting pays."""
+    """Show in which week on the market each kind of seller cuts prices, and how deeply.
+
+    It tells a buyer how long waiting pays, and a seller what the competition will do.
+    """
     return turnover.price_cut_timing(_observations(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each week's new listings in later weeks, to see if the market is slowing."""
+    """Follow each week's new listings: how many remain in later weeks, and at what prices.
+
+    Comparing cohorts of the same age shows whether the market is speeding up or slowing down.
+    """
     return turnover.cohort_retention(_weekly(spark, data_dir))

@@ -17,48 +17,76 @@ from forecourt.sources.inputs import read_for_parsing, read_input
 
 
 def depreciation_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's price when new and its loss per year and per kilometre."""
+    """Learn each model's price when new and its loss per year and per kilometre.
+
+    These are the fixed depreciation rule's terms, measured from the market for each model.
+    """
     return depreciation.depreciation_fit(read_input(spark, data_dir, "ods_listings"))
 
 
 def city_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How dear each city is for the same cars."""
+    """Measure how dear each city is for the same cars.
+
+    A city's mean price mostly reflects which cars are sold there; its price level does not.
+    """
     return city_effects.city_price_effects(read_input(spark, data_dir, "ods_listings"))
 
 
 def fair_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing's fair price."""
+    """Learn a fair price from the market, and estimate it for every listing.
+
+    Every fifth listing is held out of the learning, so the result also shows the model's accuracy.
+    """
     return fair_price.fair_prices(read_input(spark, data_dir, "ods_listings"))
 
 
 def fair_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The range in which four of five offers like each listing fall."""
+    """Learn the range in which four of five offers like each listing fall.
+
+    Marking a price as below, within or above that range is more honest than a single estimate.
+    """
     return fair_price.fair_price_ranges(read_input(spark, data_dir, "ods_listings"))
 
 
 def seller_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely kind of seller of every listing."""
+    """Predict the kind of seller behind every listing.
+
+    It fills the gap where the feed gives none. Every fifth listing is held out of the learning.
+    """
     return sellers.predict_seller_types(read_input(spark, data_dir, "ods_listings"))
 
 
 def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market in eight segments of similar age, mileage and price."""
+    """Divide the market into eight segments of similar age, mileage and price.
+
+    They group cars that compete for the same buyers, whatever their brand. One row per listing.
+    """
     return clustering.market_segments(read_input(spark, data_dir, "ods_listings"))
 
 
 def quick_sale_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each new listing's chance of leaving the market within a week."""
+    """Predict on a listing's first day whether it will be gone within a week.
+
+    A buyer learns which offers cannot wait. The youngest listings are held out of the learning.
+    """
     observations = daily_observations(read_for_parsing(spark, data_dir, "listing_feed"))
     return quick_sale.quick_sale_probabilities(observations)
 
 
 def model_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's daily mean price a week ahead, tested on the archive's last week."""
+    """Forecast each model's daily mean price a week ahead.
+
+    The archive's last week is hidden from the forecast and shown beside it, as a backtest.
+    """
     observations = daily_observations(read_for_parsing(spark, data_dir, "listing_feed"))
     return forecast.forecast_model_prices(observations)
 
 
 def suspicious_listing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All listings in the order in which they deserve a closer look."""
+    """Rank all listings by how much they deserve a closer look.
+
+    Price, mileage, title and history each give a score. Moderators start at rank 1, and the main
+    signal tells them where to look.
+    """
     observations = daily_observations(read_for_parsing(spark, data_dir, "listing_feed"))
     return suspicion.suspicious_listings(read_input(spark, data_dir, "ods_listings"), observations)

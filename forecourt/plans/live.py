@@ -12,44 +12,66 @@ from forecourt.streaming.market import DailyModelPrices, ListingSpells, SearchBe
 
 
 def stream_staging_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging table, with each streamed record exactly once."""
+    """Stage feed records as they arrive, each exactly once.
+
+    Redeliveries and restarts add nothing, however late they come. Returns the staging table.
+    """
     job = StagingIngest(spark, scratch_path(spark, "stream"))
     return replay(job, read_input(spark, data_dir, "listing_feed"))
 
 
 def stream_ods_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing's newest state."""
+    """Keep every listing's newest state from the live feed.
+
+    Readers see changes without waiting for the daily run. A late record never overwrites a newer
+    one, and unusable records are quarantined.
+    """
     job = CurrentListings(spark, scratch_path(spark, "stream"))
     return replay(job, read_input(spark, data_dir, "listing_feed"))
 
 
 def stream_daily_model_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily price figures per model, from records at most three days late."""
+    """Keep daily price figures per model from the live feed.
+
+    Records over three days late are set aside, so that a day's figures eventually stop changing.
+    """
     job = DailyModelPrices(spark, scratch_path(spark, "stream"))
     return replay(job, read_input(spark, data_dir, "listing_feed"))
 
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for every price that falls by five percent or more."""
+    """Raise an alert for every price that falls by five percent or more.
+
+    Buyers who watch a listing hear of a cut as soon as it is collected, and only once.
+    """
     job = PriceDropAlerts(spark, scratch_path(spark, "stream"))
     return replay(job, read_input(spark, data_dir, "listing_feed"))
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for every record priced far from the stored market for its car."""
+    """Raise an alert for every arriving record priced far from the stored market for its car.
+
+    Bargains, bait and typing errors are caught before the next daily run.
+    """
     market = read_input(spark, data_dir, "ods_listings")
     job = OutlierAlerts(spark, scratch_path(spark, "stream"), market)
     return replay(job, read_input(spark, data_dir, "listing_feed"))
 
 
 def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's unbroken spells on the market."""
+    """Follow each listing's unbroken spells on the market from the live feed.
+
+    The feed never says that a car is gone; a spell that closes is how a withdrawal shows.
+    """
     job = ListingSpells(spark, scratch_path(spark, "stream"))
     return replay(job, read_input(spark, data_dir, "listing_feed"))
 
 
 def stream_search_best_offer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lowest price ever offered for each saved search."""
+    """Keep the lowest price ever offered for each saved search from the live feed.
+
+    It is the mark against which the search's owner can judge every new offer.
+    """
     searches = read_input(spark, data_dir, "saved_searches")
     regions = read_input(spark, data_dir, "city_regions")
     job = SearchBestOffers(spark, scratch_path(spark, "stream"), searches, regions)
@@ -57,6 +79,9 @@ def stream_search_best_offer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts of new, unusable and late records, to notice a failing collector at once."""
+    """Count each hour's new, unusable and late records from the live feed.
+
+    A collector that breaks is noticed within the hour instead of in the next day's report.
+    """
     job = FeedHealth(spark, scratch_path(spark, "stream"))
     return replay(job, read_input(spark, data_dir, "listing_feed"))

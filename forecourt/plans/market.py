@@ -15,127 +15,199 @@ from forecourt.sources.inputs import read_input
 
 
 def cheapest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten cheapest listings, measured against the whole market."""
+    """List the ten cheapest listings, measured against the whole market.
+
+    Each comes with its rank, percentile and distance from the mean price.
+    """
     return reports.cheapest_listings(read_input(spark, data_dir, "ods_listings"))
 
 
 def city_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's listings, mean price and mileage, market share and price rank."""
+    """Report each city's listings, mean price and mileage, market share and price rank.
+
+    The largest markets come first. Cities count as stored; `region_rollup` merges their spellings.
+    """
     return reports.city_report(read_input(spark, data_dir, "ods_listings"))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings more than two standard deviations from the market's mean price."""
+    """List the listings more than two standard deviations from the market's mean price.
+
+    The furthest come first. These are the prices that pull the mart's means the most.
+    """
     return reports.price_outliers(read_input(spark, data_dir, "ods_listings"))
 
 
 def seller_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prices and mileage for each kind of seller."""
+    """Compare prices and mileage between kinds of seller.
+
+    It shows what owners and dealers offer, dearest first; `seller_premium` compares equal cars.
+    """
     return reports.seller_comparison(read_input(spark, data_dir, "ods_listings"))
 
 
 def price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing's exact price rank, percentile and deviation from the mean."""
+    """Give every listing its exact price rank, percentile and deviation from the mean.
+
+    With these, any listing can be shown as dearer than so much of the market.
+    """
     return reports.price_ranking(read_input(spark, data_dir, "ods_listings"))
 
 
 def cheapest_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten cheapest listings of each model, measured against that model."""
+    """List the ten cheapest listings of each model, measured against that model.
+
+    The market's cheapest are all old or token-priced; a buyer wants the cheapest of one model.
+    """
     return segments.cheapest_per_model(read_input(spark, data_dir, "ods_listings"))
 
 
 def segment_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings priced unusually for their own brand, model and year."""
+    """Find listings priced unusually for their own brand, model and year.
+
+    A luxury car at half its value looks ordinary to the market-wide report, but not to this one.
+    """
     return segments.segment_outliers(read_input(spark, data_dir, "ods_listings"))
 
 
 def sigma_clipped_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's typical price once outliers are removed again and again."""
+    """Find each model's typical price by removing outliers again and again.
+
+    Token and mistyped prices then no longer distort the mean and the extremes.
+    """
     return segments.sigma_clipped_prices(read_input(spark, data_dir, "ods_listings"))
 
 
 def price_guide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact price quantiles per brand, model and year."""
+    """Publish exact price quantiles per brand, model and year.
+
+    The guide gives a seller the usual range, and the value kept against a car one year newer.
+    """
     return segments.price_guide(read_input(spark, data_dir, "ods_listings"))
 
 
 def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price figures per city, per region and for the whole market."""
+    """Roll price figures up from cities to regions and the whole market.
+
+    Differently written city names are merged, and each level accounts for every listing.
+    """
     regions = read_input(spark, data_dir, "city_regions")
     return segments.region_rollup(read_input(spark, data_dir, "ods_listings"), regions)
 
 
 def seller_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each kind of seller asks, compared with others for the same cars."""
+    """Measure what each kind of seller asks, compared with others for the same cars.
+
+    Dealers stock newer cars, so their plain mean price overstates how much dearer they are.
+    """
     return segments.seller_premium(read_input(spark, data_dir, "ods_listings"))
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each kind of seller's listings spread over price bands."""
+    """Show how each kind of seller's listings spread over price bands.
+
+    Empty bands are included and shares are accumulated, so the result can be charted as it is.
+    """
     return segments.price_histogram(read_input(spark, data_dir, "ods_listings"))
 
 
 def best_value_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's listings that no other beats on price, mileage and year together."""
+    """Shortlist each model's listings that no other beats on price, mileage and year together.
+
+    However a buyer weighs the three, the best choice is on this list.
+    """
     return valuation.best_value_frontier(read_input(spark, data_dir, "ods_listings"))
 
 
 def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing valued by the five most similar cars on sale."""
+    """Value every listing by the five most similar cars on sale.
+
+    They share its model and year and are nearest in mileage, which makes the value easy to defend.
+    """
     return valuation.comparable_listings(read_input(spark, data_dir, "ods_listings"))
 
 
 def rule_based_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing valued by the fixed depreciation rule."""
+    """Value every listing by the fixed depreciation rule.
+
+    The rule needs only the catalog's price when new, so it also covers cars without comparables.
+    """
     catalog = read_input(spark, data_dir, "car_catalog")
     return valuation.rule_based_valuation(read_input(spark, data_dir, "ods_listings"), catalog)
 
 
 def catalog_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog entry that each listing's title names."""
+    """Find the catalog entry that each listing's title names.
+
+    Splitting at spaces gets names such as Land Rover wrong; the catalog knows where they end.
+    """
     catalog = read_input(spark, data_dir, "car_catalog")
     return matching.match_titles(read_input(spark, data_dir, "ods_listings"), catalog)
 
 
 def fuzzy_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog entry that each misspelt car name probably means."""
+    """Suggest the catalog entry that each misspelt car name means.
+
+    One row per unknown name with its number of listings, so the costliest typos are fixed first.
+    """
     catalog = read_input(spark, data_dir, "car_catalog")
     return matching.suggest_models(read_input(spark, data_dir, "ods_listings"), catalog)
 
 
 def search_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cheapest listings for every saved search."""
+    """Answer every saved search with its cheapest matching listings.
+
+    All searches are served by one pass over the ODS. One row per search and result.
+    """
     names = ("saved_searches", "ods_listings", "city_regions")
     return searches.search_results(*[read_input(spark, data_dir, name) for name in names])
 
 
 def duplicate_car_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of listings that offer one car under different urls."""
+    """Group the listings that offer one car under different urls.
+
+    Counting one listing per cluster keeps cross-posted cars from inflating the supply.
+    """
     return duplicates.duplicate_clusters(read_input(spark, data_dir, "ods_listings"))
 
 
 def approx_price_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A one-pass mart with approximate price quartiles."""
+    """Build a one-pass mart with approximate price quartiles.
+
+    For a quick look at a table so large that the exact mart's second pass is not worth it.
+    """
     return sketches.approx_price_mart(read_input(spark, data_dir, "ods_listings"))
 
 
 def approx_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing's approximate market percentile."""
+    """Give every listing an approximate market percentile.
+
+    It is good to about half a percent and, unlike the exact ranking, shuffles no listings.
+    """
     return sketches.approx_price_percentiles(read_input(spark, data_dir, "ods_listings"))
 
 
 def search_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many listings match each saved search, to find the demand that the market leaves open."""
+    """Count and price the listings that match each saved search.
+
+    The shortfall against the wanted number of results shows demand that the market leaves open.
+    """
     names = ("saved_searches", "ods_listings", "city_regions")
     return searches.search_coverage(*[read_input(spark, data_dir, name) for name in names])
 
 
 def regional_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each model year is cheapest and dearest, to show when buying elsewhere pays."""
+    """Find the regions where each model year is cheapest and dearest.
+
+    The gap between their median prices shows when it pays to buy elsewhere.
+    """
     regions = read_input(spark, data_dir, "city_regions")
     return segments.regional_price_gaps(read_input(spark, data_dir, "ods_listings"), regions)
 
 
 def price_typos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prices with a digit too many or too few, each with the price that was probably meant."""
+    """Find prices with a digit too many or too few, or given in thousands.
+
+    Each comes with the price that was probably meant, so it can be corrected instead of dropped.
+    """
     return valuation.price_typos(read_input(spark, data_dir, "ods_listings"))

@@ -34,7 +34,11 @@ def _store_earlier_state(run: daily.DailyRun, ods: DataFrame) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The whole daily run, from collected offers through the CSV feed to the stored mart."""
+    """Run the whole day, from collected offers through the CSV feed to the stored mart.
+
+    This is the job to schedule every morning. Each step replaces its table and is retried once.
+    Returns the mart, with one row per brand and model.
+    """
     run = new_run(spark, run_date)
     offers = read_for_parsing(spark, data_dir, "source_offers")
     run.run(run.steps(scratch_path(spark, "feed"), offers))
@@ -42,48 +46,80 @@ def daily_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 
 
 def synthetic_search_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plausible offers for every saved search, to try the flow where no collector runs."""
+    """Generate plausible offers for every saved search.
+
+    They follow the depreciation rule with repeatable noise, so the flow can be tried and
+    load-tested where no collector runs. One row per search and wanted result.
+    """
     return offers_for_searches(read_input(spark, data_dir, "saved_searches"))
 
 
 def export_feed_csv(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Write the collected offers as a CSV feed, and read it back."""
+    """Write the collected offers as a CSV feed, and read it back.
+
+    The feed is the hand-over between collector and warehouse, so nothing is filtered or trimmed:
+    every offer comes back as nine text fields.
+    """
     folder = scratch_path(spark, "feed")
     daily.extract(read_for_parsing(spark, data_dir, "source_offers"), folder, run_date)
     return read_feed(spark, folder)
 
 
 def load_staging(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Load the delivered CSV files into the staging table, uncleaned."""
+    """Load the delivered CSV files into the staging table, uncleaned.
+
+    Staging keeps what was sent, so that cleaning can be repeated under other rules. Each file is
+    read by its own header, and records are numbered in order of delivery.
+    """
     run = new_run(spark, run_date)
     run.load(_delivery_folder(spark, data_dir))
     return run.warehouse.staging.read()
 
 
 def clean_listings(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Clean the staged batch into the ODS table, quarantining what doesn't pass."""
+    """Clean the staged batch into the ODS table, quarantining what doesn't pass.
+
+    All reports rest on this table: its numbers are typed and believable, its titles are split into
+    brand and model, and each url occurs once.
+    """
     return new_run(spark, run_date).clean(read_input(spark, data_dir, "staging_listings"))
 
 
 def rejected_listings(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Store the staged rows that cleaning drops, each with its reason."""
+    """Store the staged rows that cleaning drops, each with its reason.
+
+    Together with the ODS they account for the whole batch. The site's listing id is recovered from
+    the raw record, so that a fault can be traced to its source.
+    """
     rejected = clean_batch(read_input(spark, data_dir, "staging_listings")).rejected
     return new_run(spark, run_date).warehouse.quarantine.replace(rejected)
 
 
 def transform_to_mart(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Rebuild the ODS, the mart and the four standing reports from the staged batch."""
+    """Rebuild the ODS, the mart and the four standing reports from the staged batch.
+
+    This is the second half of the daily run, for when staging is already loaded or the rules have
+    changed. Returns the stored mart.
+    """
     return new_run(spark, run_date).transform(read_input(spark, data_dir, "staging_listings"))
 
 
 def price_mart(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Rebuild the mart of prices per brand and model from the ODS."""
+    """Rebuild the mart of prices per brand and model from the ODS.
+
+    The mart answers what a model costs: the mean, exact median and extremes of its prices, with its
+    number of listings and their mean mileage.
+    """
     rows = mart.price_mart(read_input(spark, data_dir, "ods_listings"), run_date)
     return new_run(spark, run_date).warehouse.mart.replace(rows)
 
 
 def strict_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Try an all-or-nothing refresh with the staged batch; show the verdict and the ODS after."""
+    """Refresh the ODS and the mart only if the staged batch is flawless.
+
+    For readers who prefer yesterday's figures to doubtful ones. Returns one row: what the checks
+    found, whether the batch was published, and the size of the ODS afterwards.
+    """
     run = new_run(spark, run_date)
     _store_earlier_state(run, read_input(spark, data_dir, "ods_listings"))
     verdict = run.refresh_strictly(read_input(spark, data_dir, "staging_listings"))
@@ -96,7 +132,10 @@ def strict_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 
 
 def refresh_after_stop(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Stop a run once staging is stored, restart it, and count the rows of every layer."""
+    """Stop a run once staging is stored, restart it, and count the rows of every layer.
+
+    A recovery drill: the counts and greatest ids must equal those of an undisturbed run.
+    """
     run = new_run(spark, run_date)
     steps = run.steps(_delivery_folder(spark, data_dir))
     run.run(steps, run_id=run_date.isoformat(), stop_after="load")
@@ -105,7 +144,11 @@ def refresh_after_stop(spark: SparkSession, data_dir: str, run_date: date = RUN_
 
 
 def ods_upsert(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Merge the staged batch into the stored ODS by url."""
+    """Merge the staged batch into the stored ODS by url.
+
+    Unlike a full refresh, this keeps ids, load times and the listings that the batch lacks. Returns
+    the table after the merge.
+    """
     run = new_run(spark, run_date)
     run.warehouse.ods.replace(read_input(spark, data_dir, "ods_listings"))
     return run.merge(read_input(spark, data_dir, "staging_listings"))
@@ -114,7 +157,10 @@ def ods_upsert(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) ->
 def mart_incremental_update(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Update the stored mart after a merge, and show each model beside its earlier figures."""
+    """Update the stored mart after a merge, and show each model beside its earlier figures.
+
+    Only the models that the batch touches are recomputed, yet the mart equals a full rebuild.
+    """
     run = new_run(spark, run_date)
     earlier = _store_earlier_state(run, read_input(spark, data_dir, "ods_listings"))
     run.merge(read_input(spark, data_dir, "staging_listings"), with_mart=True)
@@ -122,12 +168,19 @@ def mart_incremental_update(
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What changed between the stored ODS and the staged batch."""
+    """List what changed between the stored ODS and the staged batch.
+
+    One row per new, removed, repriced or edited url, for consumers that want only the changes.
+    """
     ods = read_input(spark, data_dir, "ods_listings")
     return merge.snapshot_diff(ods, read_input(spark, data_dir, "staging_listings"))
 
 
 def mean_price_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each model's mean price moved since the stored ODS: departures, repricing or arrivals."""
+    """Explain why each model's mean price moved between the stored ODS and the staged batch.
+
+    The change is split into departures, repricing and arrivals, so that a different mix of cars is
+    not mistaken for sellers changing their prices.
+    """
     ods = read_input(spark, data_dir, "ods_listings")
     return merge.mean_price_bridge(ods, read_input(spark, data_dir, "staging_listings"))
