@@ -101,9 +101,8 @@ def region_rollup(ods: DataFrame, regions: DataFrame) -> DataFrame:
     )
     stacked = prices.join(places, "name", "left").select(levels, "price_rub", "count")
     summary = price_summary(stacked, ["level", "region", "city"], weight="count")
-    share = percentage(
-        F.col("listings_count"), ods.agg(F.count("*")).scalar()
-    ).alias("market_share")
+    market_size = ods.agg(F.count("*")).scalar()
+    share = percentage(F.col("listings_count"), market_size).alias("market_share")
     return summary.select(
         "level", "region", "city", "listings_count", "avg_price", "median_price", share
     )

@@ -87,12 +87,11 @@ def first_per_url(judged: DataFrame) -> DataFrame:
 
 def quarantine_rows(judged: DataFrame, kept: DataFrame) -> DataFrame:
     """The judged rows whose `id` is not in `kept`, each with its reason and source listing id."""
-    reason = F.expr("coalesce(reason, IF(url IS NULL, 'missing_url', 'duplicate_url'))")
+    url_fault = F.when(F.col("url").isNull(), "missing_url").otherwise("duplicate_url")
     return (
         judged.join(kept.select("id"), "id", "left_anti")
-        .withColumns(
-            {"listing_id": F.get_json_object("raw_json", "$.listing_id"), "reason": reason}
-        )
+        .withColumn("listing_id", F.get_json_object("raw_json", "$.listing_id"))
+        .withColumn("reason", F.coalesce("reason", url_fault))
         .select(*schemas.QUARANTINE.names)
     )
 
@@ -113,7 +112,8 @@ def clean_batch(
     if on_malformed == "error":
         problem = F.format_string("Staged row %d holds a malformed number", "id")
         fit = F.when(F.col("reason") == "malformed", F.raise_error(problem)).otherwise(fit)
-    urls = judged.where(fit).groupBy("url", F.expr("IF(url IS NULL, id, NULL)"))
+    # Rows without a url repeat nothing, so each is a group of its own.
+    urls = judged.where(fit).groupBy("url", F.when(F.col("url").isNull(), F.col("id")))
     kept = with_row_id(urls.agg(F.min("id").alias("id")).select("id"), ["id"], name="ods_id")
     listings = judged.join(kept, "id").withColumns(
         {"id": F.col("ods_id"), "created_at": time_or_now(created_at)}

@@ -16,7 +16,12 @@ from forecourt.operators.spread import as_scalar
 from forecourt.schemas import MODEL
 
 FIGURES = (
-    "avg_price", "median_price", "min_price", "max_price", "listings_count", "avg_mileage_km"
+    "avg_price",
+    "median_price",
+    "min_price",
+    "max_price",
+    "listings_count",
+    "avg_mileage_km",
 )
 
 

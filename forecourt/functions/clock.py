@@ -22,7 +22,7 @@ def time_or_now(moment: datetime | None) -> Column:
 
 def as_utc_instant(local_time: Column) -> Column:
     """A time without a zone read as UTC, whatever the session's zone. Watermarks need instants."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", time_or_now(_EPOCH), local_time))
+    return F.timestamp_seconds((local_time - time_or_now(_EPOCH)).cast("decimal(18,6)"))
 
 
 def as_utc_time(instant: Column) -> Column:

@@ -3,6 +3,10 @@ WITH counts AS (
     FROM listing_feed UNPIVOT INCLUDE NULLS (value FOR column_name IN (
         listing_id, url, title, year, price, mileage, city, seller_type, parsing_date))
     GROUP BY ALL
+),
+names AS (
+    SELECT unnest(['listing_id', 'url', 'title', 'year', 'price', 'mileage', 'city', 'seller_type',
+        'parsing_date']) AS column_name
 )
 SELECT column_name,
     coalesce(sum(n) FILTER (value IS NULL), 0)::BIGINT AS null_count,
@@ -10,5 +14,5 @@ SELECT column_name,
     count(value) AS distinct_count, max(length(value))::INTEGER AS max_length,
     first(value ORDER BY n DESC, value) FILTER (value <> '') AS top_value,
     coalesce(max(n) FILTER (value <> ''), 0) AS top_count
-FROM counts
+FROM names LEFT JOIN counts USING (column_name)
 GROUP BY column_name

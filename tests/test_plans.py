@@ -1,5 +1,6 @@
 """Every plan with an exact result returns what its plain SQL definition returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from forecourt.plans.catalog import all_plans
 from forecourt.plans.sql import definition
 from tests.compare import assert_matches_sql
+from tests.rows import write_tables
 
 PLANS = all_plans()
 DEFINED = sorted(
@@ -16,16 +18,34 @@ DEFINED = sorted(
 )
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_plan_matches_its_sql_on_awkward_rows(spark, awkward_dir, name):
-    result = PLANS[name](spark, awkward_dir)
-    assert assert_matches_sql(result, definition(name), awkward_dir) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, data_root, tmp_path_factory):
+    """Start the selected comparisons side by side, as each mostly waits for tiny Spark jobs."""
+    folders = {
+        "awkward": awkward_dir,
+        "sample": str(data_root / "sf0.001"),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+    def compare(name: str, data: str) -> int:
+        result = PLANS[name](spark, folders[data])
+        return assert_matches_sql(result, definition(name), folders[data])
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_plan_matches_its_sql_on_sample_data(spark, data_root, name):
-    folder = str(data_root / "sf0.001")
-    assert_matches_sql(PLANS[name](spark, folder), definition(name), folder)
+@pytest.mark.parametrize("data", ["awkward", "sample", "empty"])
+def test_plan_matches_its_sql(comparisons, name, data):
+    row_count = comparisons[name, data].result()
+    assert row_count > 0 or data != "awkward"
 
 
 def test_every_plan_says_what_it_does():

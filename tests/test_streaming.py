@@ -1,6 +1,6 @@
 """Streaming jobs under late records, redeliveries and crashes between storing and committing."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from forecourt import schemas
 from forecourt.streaming.alerts import OutlierAlerts, PriceDropAlerts
 from forecourt.streaming.feed import Output, read_feed_stream, replay
+from forecourt.streaming.health import FeedHealth
 from forecourt.streaming.ingest import CurrentListings, StagingIngest
 from forecourt.streaming.market import DailyModelPrices, ListingSpells, SearchBestOffers
 from tests.compare import assert_rows
@@ -115,6 +116,20 @@ def test_a_best_offer_only_improves(spark, tmp_path):
     assert_rows(job.result().select("search_id", "record_id"), [(1, 7), (2, 5)])
 
 
+def test_hourly_health_ignores_copies_and_the_session_time_zone(spark, tmp_path):
+    skipped_hour = datetime(2024, 3, 10, 2)  # Clocks in that zone jump over it.
+    first = [record(1, 1), record(2, 10, received_at=skipped_hour)]
+    late_and_unusable = record(3, 7, received_at=skipped_hour.replace(minute=59), price="")
+    job = FeedHealth(spark, str(tmp_path))
+    spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    try:
+        deliver(job, first)
+        deliver_with_crash(job, [*first, late_and_unusable])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_rows(job.result(), [(datetime(2024, 3, 1, 9), 1, 0, 0, 0), (skipped_hour, 2, 1, 1, 3)])
+
+
 def test_an_empty_archive_replays_to_an_empty_table(spark, tmp_path):
     result = replay(StagingIngest(spark, str(tmp_path)), frame(spark, schemas.FEED_ARCHIVE, []))
     assert result.columns == schemas.LIVE_STAGING.names and result.isEmpty()
