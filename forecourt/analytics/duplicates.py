@@ -9,7 +9,6 @@ from forecourt.functions.money import to_cents
 from forecourt.functions.parsing import has_text
 from forecourt.operators.graphs import connected_components, resolve_roots
 from forecourt.operators.joins import join_lookup
-from forecourt.operators.ordering import first_per_group
 from forecourt.sources.scratch import materialize
 
 _CAR = ("brand", "model", "year", "city")
@@ -126,27 +125,43 @@ def relisting_chains(observations: DataFrame, max_days: int = 14, max_km: int =
 def _predecessors(starts: DataFrame, ends: DataFrame, max_days: int, max_km: int) -> DataFrame:
     """For each distinct (`car`, `day`, `mileage_km`) of a start, the `parent` it continues.
 
-    Mileages are cut into blocks, so that a start's reach is the head of its own block and the tail
-    of the one before. A block's extremes on a day tell whether that day has a match, and only the
-    latest such day is searched for the url. Equal ends are reduced to their first url beforehand.
+    Mileages are cut into blocks and days into periods, so that a start reaches only the head of its
+    own and the tail of the one before. A block's extremes on a day tell whether that day has a
+    match, and only the latest such day is searched for the url. Equal ends are reduced to their
+    first url beforehand, so the work per start is bounded however common the car is.
     """
-    block = f"mileage_km DIV {max_km + 1}"
-    firsts = ends.groupBy("car", "day", "mileage_km").agg(
+    mileage = F.col("mileage_km")
+    block = F.floor(mileage / (max_km + 1))
+    firsts = ends.groupBy("car", F.col("day").alias("ended"), "mileage_km").agg(
         F.min(F.struct("url", "first_seen")).alias("node")
     )
-    blocks = firsts.groupBy("car", F.expr(f"{block} AS block"), F.col("day").alias("ended")).agg(
-        F.expr("min(mileage_km) AS lowest"),
-        F.expr("max(mileage_km) AS highest"),
-        F.expr("collect_list(struct(node, mileage_km)) AS ends"),
+    blocks = firsts.groupBy("car", block.alias("block"), "ended").agg(
+        F.min(mileage).alias("lowest"),
+        F.max(mileage).alias("highest"),
+        F.collect_list(F.struct("node", "mileage_km")).alias("ends"),
     )
-    matches = (
-        starts.withColumn("block", F.expr(f"explode(array({block} - 1, {block}))"))
-        .join(blocks, ["car", "block"])
-        .where(f"datediff(day, ended) BETWEEN 1 AND {max_days}")
-        .where(f"lowest <= mileage_km AND highest >= mileage_km - {max_km}")
+
+    def period(day: str) -> Column:
+        return F.floor(F.unix_date(day) / max_days)
+
+    latest_days = (
+        starts.withColumn("block", _this_and_previous(block))
+        .withColumn("period", _this_and_previous(period("day")))
+        .join(blocks.withColumn("period", period("ended")), ["car", "block", "period"])
+        .where(F.datediff("day", "ended").between(1, max_days))
+        .where(mileage.between(F.col("lowest"), F.col("highest") + max_km))
+        .groupBy(*starts.columns)
+        .agg(F.max("ended").alias("ended"))
     )
-    in_reach = f"filter(ends, end -> mileage_km - end.mileage_km BETWEEN 0 AND {max_km})"
-    candidates = matches.selectExpr(
-        *starts.columns, "ended", f"array_min({in_reach}).node AS parent"
+    in_reach = F.filter("ends", lambda end: (mileage - end["mileage_km"]).between(0, max_km))
+    return (
+        latest_days.withColumn("block", _this_and_previous(block))
+        .join(blocks, ["car", "block", "ended"])
+        .withColumn("parent", F.array_min(in_reach)["node"])
+        .groupBy(*starts.columns)
+        .agg(F.min("parent").alias("parent"))
     )
-    return first_per_group(candidates, starts.columns, [F.desc("ended"), "parent"]).drop("ended")
+
+
+def _this_and_previous(number: Column) -> Column:
+    return F.explode(F.array(number - 1, number))

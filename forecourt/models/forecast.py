@@ -12,6 +12,10 @@ from forecourt.functions.money import mean_money
 from forecourt.schemas import MODEL
 from forecourt.sources.scratch import materialize
 
+# The parts of the gap to try, and how far above the least error still counts as equally good.
+_PULLS = [tenths / 10 for tenths in range(11)]
+_ERROR_MARGIN = 0.005
+
 
 def forecast_model_prices(
     observations: DataFrame, horizon: int = 7, history_days: int = 28
@@ -53,9 +57,16 @@ def forecast_model_prices(
 
 
 def _pull_by_days_ahead(series: DataFrame) -> DataFrame:
-    """One row per day `ahead`: the `pull`, in tenths, that had the least absolute error so far."""
-    outcomes = series.selectExpr("day", "price", "level", "explode(later) AS outcome")
-    trial = "struct(sum(abs(outcome.price - price - {0}D * (level - price))), {0}D AS pull)"
-    trials = [F.expr(trial.format(tenths / 10)) for tenths in range(11)]
+    """One row per day `ahead`: the weakest `pull` whose past error is close to the least.
+
+    The error is nearly flat around its minimum, and there a weaker pull risks less in any one week.
+    """
+    outcomes = series.select(
+        F.explode("later").alias("outcome"), "day", F.col("price").cast("double"), "level"
+    )
+    move, gap = F.col("outcome.price") - F.col("price"), F.col("level") - F.col("price")
+    errors = [F.sum(F.abs(move - pull * gap)) for pull in _PULLS]
+    acceptable = F.least(*errors) * (1 + _ERROR_MARGIN)
+    pulls = [F.when(error <= acceptable, pull) for error, pull in zip(errors, _PULLS)]
     ahead = F.datediff("outcome.day", "day").alias("ahead")
-    return outcomes.groupBy(ahead).agg(F.least(*trials)["pull"].alias("pull"))
+    return outcomes.groupBy(ahead).agg(F.coalesce(*pulls).alias("pull"))

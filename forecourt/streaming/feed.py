@@ -2,10 +2,12 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +28,21 @@ def read_feed_stream(spark: SparkSession, inbox: str, max_files: int | None = No
     return reader.parquet(inbox)
 
 
+def thin_copies(records: DataFrame) -> DataFrame:
+    """Keep one copy of each `record_id` per Arrow batch, ahead of a stateful deduplication.
+
+    On a stream, Spark drops duplicates only after the shuffle. A record that is delivered over and
+    over would send all its copies to one task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["record_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return records.mapInArrow(first_copies, records.schema)
+
+
 class Output(NamedTuple):
     """A stream, and the function that stores each batch of its new or updated rows."""
 

@@ -9,7 +9,7 @@ from forecourt.operators.ordering import first_per_group
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.schemas import INT, LONG, TIMESTAMP, schema
 from forecourt.sources.tables import MergeTable
-from forecourt.streaming.feed import FeedJob, Output
+from forecourt.streaming.feed import FeedJob, Output, thin_copies
 
 HOURLY_HEALTH = schema(
     arrival_hour=TIMESTAMP, records=LONG, unusable=LONG, late=LONG, max_days_late=INT
@@ -47,7 +47,8 @@ class FeedHealth(FeedJob):
             F.datediff("received_at", "parsing_date").alias("days_late"),
         )
         hours = (
-            arrivals.withWatermark("arrived", self.max_disorder)
+            thin_copies(arrivals)
+            .withWatermark("arrived", self.max_disorder)
             .dropDuplicates(["record_id", "arrived"])
             .groupBy(F.window("arrived", "1 hour"))
             .agg(

@@ -11,7 +11,7 @@ from forecourt.operators.ordering import first_per_group
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.schemas import DATE, INT, LONG, MODEL, MONEY, TEXT, TIMESTAMP, schema
 from forecourt.sources.tables import AppendTable, MergeTable
-from forecourt.streaming.feed import FeedJob, Output
+from forecourt.streaming.feed import FeedJob, Output, thin_copies
 
 DAILY_PRICES = schema(
     report_date=DATE,
@@ -60,15 +60,10 @@ class DailyModelPrices(FeedJob):
     def outputs(self, feed: DataFrame) -> dict[str, Output]:
         records = usable_records(feed, self.rules)
         is_too_late = F.datediff("received_at", "parsing_date") > self.max_days_late
+        punctual = records.where(~is_too_late)
         figures = (
-            records.where(~is_too_late)
-            .select(
-                "record_id",
-                "parsing_date",
-                *MODEL,
-                "price_rub",
-                F.current_timestamp().alias("seen_at"),
-            )
+            thin_copies(punctual.select("record_id", "parsing_date", *MODEL, "price_rub"))
+            .withColumn("seen_at", F.current_timestamp())
             .withWatermark("seen_at", self.redelivery_horizon)
             .dropDuplicatesWithinWatermark(["record_id"])
             .groupBy(F.col("parsing_date").alias("report_date"), *MODEL)
