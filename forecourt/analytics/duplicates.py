@@ -11,7 +11,11 @@ from forecourt.operators.graphs import connected_components, resolve_roots
 from forecourt.operators.joins import join_lookup
 from forecourt.sources.scratch import materialize
 
+# A car's listings are swept in mileage bands of this width, each in a task of its own.
+MILEAGE_BAND_KM = 10_000
+
 _CAR = ("brand", "model", "year", "city")
+_LANE = ("car", "level", "band")
 
 
 def _car() -> Column:
@@ -49,9 +53,11 @@ def duplicate_clusters(ods: DataFrame, max_km: int = 100, max_percent: int = 5)
         F.expr("min(id) AS id"),
         F.expr("count(*) AS count"),
     )
-    spots = materialize(_with_runs(spots, max_km))
-    components = connected_components(_edges_between_levels(spots, max_km, max_percent))
+    banded = materialize(_with_runs(_in_bands(spots, max_km), max_km))
+    edges = _edges_between_levels(banded, max_km, max_percent)
+    components = connected_components(edges.unionByName(_edges_between_bands(banded)))
 
+    spots = banded.where(F.col("band") == F.col("home_band"))
     runs = spots.groupBy("run").agg(F.sum("count").alias("count"))
     runs = runs.join(components.withColumnRenamed("node", "run"), "run", "left")
     runs = runs.selectExpr("run", "count", "coalesce(root, run) AS cluster_id")
@@ -65,12 +71,30 @@ def duplicate_clusters(ods: DataFrame, max_km: int = 100, max_percent: int = 5)
     return join_lookup(listings.drop("cents"), clustered, spot).drop(*spot)
 
 
+def _in_bands(spots: DataFrame, max_km: int) -> DataFrame:
+    """Put each spot in its own `band` and any higher one in reach, so every link lies in a band."""
+    mileage = F.col("mileage_km")
+    reach = {
+        "home_band": F.floor(mileage / MILEAGE_BAND_KM),
+        "last_band": F.floor((mileage + max_km) / MILEAGE_BAND_KM),
+    }
+    bands = F.explode(F.sequence("home_band", "last_band"))
+    return spots.withColumns(reach).withColumn("band", bands)
+
+
 def _with_runs(spots: DataFrame, max_km: int) -> DataFrame:
-    """Name each unbroken run of mileages by its lowest id. A level has one row per mileage."""
-    along = Window.partitionBy("car", "level").orderBy("mileage_km")
+    """Name each unbroken run of mileages by its lowest id. A lane has one row per mileage."""
+    along = Window.partitionBy(*_LANE).orderBy("mileage_km")
     gaps = spots.withColumn("gap", F.col("mileage_km") - F.lag("mileage_km").over(along))
     numbered = gaps.withColumn("run", F.count_if(F.col("gap") > max_km).over(along)).drop("gap")
-    return numbered.withColumn("run", F.min("id").over(Window.partitionBy("car", "level", "run")))
+    return numbered.withColumn("run", F.min("id").over(Window.partitionBy(*_LANE, "run")))
+
+
+def _edges_between_bands(spots: DataFrame) -> DataFrame:
+    """Link the runs that one spot has in several bands."""
+    shared = spots.where(F.col("home_band") < F.col("last_band"))
+    first_run = F.min("run").over(Window.partitionBy("id"))
+    return shared.select(F.col("run").alias("left"), first_run.alias("right"))
 
 
 def _edges_between_levels(spots: DataFrame, max_km: int, max_percent: int) -> DataFrame:
@@ -81,10 +105,10 @@ def _edges_between_levels(spots: DataFrame, max_km: int, max_percent: int) -> Da
     roles = """inline(array(
         struct(level, struct(cheapest, run) AS upper, NULL AS lower),
         struct(level + 1 AS level, NULL AS upper, struct(dearest, run) AS lower)))"""
-    along = Window.partitionBy("car", "level").orderBy("mileage_km")
+    along = Window.partitionBy(*_LANE).orderBy("mileage_km")
     reach = [F.max("lower").over(along.rangeBetween(*side)) for side in ((-max_km, 0), (0, max_km))]
     return (
-        spots.selectExpr("car", "mileage_km", roles)
+        spots.selectExpr("car", "band", "mileage_km", roles)
         .select("upper", F.array(*reach).alias("reach"))
         .where("upper IS NOT NULL")
         .select("upper", F.explode("reach").alias("lower"))

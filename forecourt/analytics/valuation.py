@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.money import to_money
 from forecourt.functions.titles import car_name, car_name_of
 from forecourt.operators.joins import join_lookup
-from forecourt.operators.ordering import top_per_group
+from forecourt.operators.ordering import top_per_group, with_neighbours
 from forecourt.operators.quantiles import price_summary
 from forecourt.rules import DEFAULT_DEPRECIATION, MIN_REAL_PRICE, Depreciation
 from forecourt.schemas import MODEL, SEGMENT
@@ -21,7 +21,14 @@ PRICE_TYPOS = {
     "in_thousands": Decimal(1000),
 }
 
-_MILEAGE_BAND_KM = 10_000
+# A segment's listings are ordered in mileage bands of this width, each in a task of its own.
+MILEAGE_BAND_KM = 10_000
+
+_SPOT = (*SEGMENT, "mileage_km")
+
+
+def _mileage_band() -> Column:
+    return F.floor(F.col("mileage_km") / MILEAGE_BAND_KM)
 
 
 def rule_based_valuation(
@@ -82,8 +89,8 @@ def best_value_frontier(ods: DataFrame) -> DataFrame:
     its own year and mileage band, which leaves few, then among the survivors at least as new.
     """
     listings = ods.dropna(subset=MODEL).select("id", *SEGMENT, "price_rub", "mileage_km")
-    offers = listings.groupBy(*SEGMENT, "mileage_km").agg(F.min("price_rub").alias("price_rub"))
-    offers = _undercutting(offers, [*SEGMENT, F.expr(f"mileage_km DIV {_MILEAGE_BAND_KM}")])
+    offers = listings.groupBy(*_SPOT).agg(F.min("price_rub").alias("price_rub"))
+    offers = _undercutting(offers, [*SEGMENT, _mileage_band()])
     oldest = ods.agg(F.min("year")).scalar()
     rivals = offers.withColumn("years", F.sequence(oldest, "year"))
     rivals = rivals.withColumn("rival_for", F.explode("years")).drop("years")
@@ -103,32 +110,41 @@ def _undercutting(offers: DataFrame, by: list) -> DataFrame:
     return compared.where("to_beat IS NULL OR price_rub < to_beat").drop("to_beat")
 
 
-def comparable_listings(ods: DataFrame, k: int = 5) -> DataFrame:
-    """Value each listing by the median price of the `k` in its segment nearest in mileage.
+def _nearest_cars(listings: DataFrame, k: int) -> DataFrame:
+    """Per segment and mileage: the `k` + 1 `nearest` listings by distance and then by id.
 
-    Ties go to the lower id, so only the `k` + 1 lowest ids at a mileage can be anyone's comparable,
-    and they lie within `k` distinct mileages on either side. A segment thus shrinks to at most one
-    short row per possible mileage before it is ordered, however many listings it has.
+    Only the `k` + 1 lowest ids at a mileage can be among them, and they lie within `k` distinct
+    mileages on either side.
     """
-    spot = [*SEGMENT, "mileage_km"]
-    listings = ods.select("id", "price_rub", *spot)
-    candidates = top_per_group(listings.dropna(subset=MODEL), spot, ["id"], k + 1)
-    spots = candidates.groupBy(*spot).agg(
+    candidates = top_per_group(listings, _SPOT, ["id"], k + 1)
+    spots = candidates.groupBy(*_SPOT).agg(
         F.collect_list(F.struct("mileage_km", "id", "price_rub")).alias("cars")
     )
-    around = Window.partitionBy(*SEGMENT).orderBy("mileage_km").rowsBetween(-k, k)
-    by_distance = """sort_array(transform(around, car ->
-        struct(abs(car.mileage_km - mileage_km) AS distance, car.id, car.price_rub)))"""
-    spots = materialize(
-        spots.withColumn("around", F.flatten(F.collect_list("cars").over(around))).selectExpr(
-            *spot, f"slice({by_distance}, 1, {k + 1}) AS nearest"
-        )
+    spots = with_neighbours(
+        spots, "around", "cars", k, by=SEGMENT, order_by=["mileage_km"], band=_mileage_band()
     )
-    # The candidates find themselves in their spot's row. Only crowded spots have more listings.
+
+    def with_distance(car: Column) -> Column:
+        distance = F.abs(car["mileage_km"] - F.col("mileage_km")).alias("distance")
+        return F.struct(distance, car["id"].alias("id"), car["price_rub"].alias("price_rub"))
+
+    by_distance = F.sort_array(F.transform(F.flatten("around"), with_distance))
+    return spots.select(*_SPOT, F.slice(by_distance, 1, k + 1).alias("nearest"))
+
+
+def comparable_listings(ods: DataFrame, k: int = 5) -> DataFrame:
+    """Value each listing by the median price of the `k` others in its segment nearest in mileage.
+
+    Ties go to the lower id. Listings with equal mileage share one search, and no pairs are formed.
+    """
+    listings = ods.select("id", "price_rub", *_SPOT)
+    spots = materialize(_nearest_cars(listings.dropna(subset=MODEL), k))
+    # Most listings find themselves in their mileage's row. Only crowded mileages have more.
     own = spots.selectExpr("nearest", "inline(nearest)").where("distance = 0").drop("distance")
-    crowded = spots.where(f"get(nearest, {k}).distance = 0")
-    rest = join_lookup(listings, crowded, spot).where(f"id > get(nearest, {k}).id").drop(*spot)
-    unnamed = listings.where("brand IS NULL OR model IS NULL").drop(*spot)
+    last = F.get("nearest", k)
+    crowded = spots.where(last["distance"] == 0)
+    rest = join_lookup(listings, crowded, _SPOT).where(F.col("id") > last["id"]).drop(*_SPOT)
+    unnamed = listings.where("brand IS NULL OR model IS NULL").drop(*_SPOT)
     compared = (
         own.unionByName(rest)
         .unionByName(unnamed, allowMissingColumns=True)

@@ -1,4 +1,4 @@
-"""Row numbers, ranks and running totals that never sort a whole group in one task.
+"""Row numbers, ranks, running totals and neighbours that never sort a whole group in one task.
 
 The order is cut into bands. Each band is sorted on its own, and what the earlier bands add up to
 is carried over from a summary with one row per band.
@@ -105,6 +105,38 @@ def with_rank(
     return carried.withColumn(name, F.zeroifnull(name) + within).drop("_band")
 
 
+def with_neighbours(
+    df: DataFrame,
+    name: str,
+    value: str,
+    k: int,
+    *,
+    order_by: Order,
+    band: Column,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Under `name`, list the `value` of each row and of the `k` on either side of it in its group.
+
+    `order_by` must be unique within a group, and `band` must never fall along it. A row deep inside
+    its band finds its neighbours there. The few rows near the ends of bands meet in a further lane.
+    """
+    in_band = Window.partitionBy(*by, "_band").orderBy(*order_by)
+    whole_band = in_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = df.withColumn("_band", band).withColumns(
+        {"_place": F.row_number().over(in_band), "_size": F.count("*").over(whole_band)}
+    )
+    depth = F.least("_place", F.col("_size") + 1 - F.col("_place"))
+    lanes = F.array(F.when(F.col("_size") > 2 * k, False), F.when(depth <= 2 * k, True))
+    lane = Window.partitionBy(*by, F.when(~F.col("_at_ends"), F.col("_band"))).orderBy(*order_by)
+    return (
+        placed.withColumn("_at_ends", F.explode(lanes))
+        .where(F.col("_at_ends").isNotNull())
+        .withColumn(name, F.collect_list(value).over(lane.rowsBetween(-k, k)))
+        .where(F.col("_at_ends") == (depth <= k))
+        .select(*df.columns, name)
+    )
+
+
 def top_per_group(
     df: DataFrame, by: Sequence[str], order_by: Order, k: int, name: str = "place"
 ) -> DataFrame:

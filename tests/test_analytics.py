@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.analytics import duplicates, reports, searches, segments
+from forecourt.analytics import duplicates, reports, searches, segments, valuation
 from forecourt.etl.history import daily_observations
-from tests.compare import assert_rows
+from forecourt.plans import market
+from forecourt.plans.sql import definition
+from tests.compare import assert_matches_sql, assert_rows
 from tests.rows import frame, listing, priced, record
 
 
@@ -36,7 +38,9 @@ def test_a_tie_at_tenth_place_is_cut_by_id(spark):
 
 def test_cities_are_ranked_by_their_rounded_mean(spark):
     rows = [
-        listing(1, "10.01", city="a"), listing(2, "10.00", city="b"), listing(3, "10.01", city="b")
+        listing(1, "10.01", city="a"),
+        listing(2, "10.00", city="b"),
+        listing(3, "10.01", city="b"),
     ]
     report = reports.city_report(frame(spark, schemas.ODS, [*rows, listing(4, 1, city="c")]))
     assert_rows(report.select("city", "price_rank"), [("a", 1), ("b", 1), ("c", 3)])
@@ -67,6 +71,16 @@ def test_a_cluster_follows_links_of_exactly_the_allowed_size(spark):
     assert_rows(clusters, [(i, 5, 5) for i in range(5, 10)])
 
 
+@pytest.mark.parametrize("band_km", [70, 1000])
+@pytest.mark.parametrize(
+    "plan", [market.duplicate_car_clusters, market.comparable_listings, market.best_value_frontier]
+)
+def test_mileage_bands_do_not_change_results(spark, awkward_dir, monkeypatch, plan, band_km):
+    monkeypatch.setattr(duplicates, "MILEAGE_BAND_KM", band_km)
+    monkeypatch.setattr(valuation, "MILEAGE_BAND_KM", band_km)
+    assert_matches_sql(plan(spark, awkward_dir), definition(plan.__name__), awkward_dir)
+
+
 def test_a_car_relisted_daily_is_traced_to_its_first_url(spark):
     rows = [record(day, day, url=f"u{day}", mileage=str(day * 100)) for day in range(1, 21)]
     chains = duplicates.relisting_chains(

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.graphs import connected_components, resolve_roots
 from forecourt.operators.joins import BROADCAST_LIMIT, Lookup, join_lookup
-from forecourt.operators.ordering import MAX, top_per_group, with_preceding, with_rank, with_row_id
+from forecourt.operators.ordering import (
+    MAX,
+    top_per_group,
+    with_neighbours,
+    with_preceding,
+    with_rank,
+    with_row_id,
+)
 from forecourt.operators.quantiles import price_quantiles, price_summary
 from forecourt.operators.spread import price_spread
 from tests.compare import assert_rows
@@ -88,6 +95,16 @@ def test_ties_share_a_rank_and_leave_a_gap(rows):
     assert_rows(ranked.select("id", "rank"), expected)
 
 
+def test_neighbours_cross_full_and_sparse_bands(rows):
+    order = {"by": ["key"], "order_by": ["id"], "band": F.floor(F.col("id") / 120)}
+    expected = [
+        (row[0], [other[0] for other in group[max(i - 3, 0) : i + 4]])
+        for group in by_key().values()
+        for i, row in enumerate(group)
+    ]
+    assert_rows(with_neighbours(rows, "ids", "id", 3, **order).select("id", "ids"), expected)
+
+
 @pytest.mark.parametrize("k", [0, 3, 1100])
 def test_top_rows_of_each_group(rows, k):
     groups = by_key(order=lambda row: (row[2], row[0]))
