@@ -1,5 +1,8 @@
 """Resolve free-text titles to the entries of the car catalog."""
 
+from collections.abc import Sequence
+from itertools import product
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,25 +63,14 @@ def suggest_models(listings: DataFrame, catalog: DataFrame, max_edits: int = 2)
     )
     names = names.where("car_name != ''")
 
-    parts = f"explode(sequence(0, {max_edits})) AS part"
-    start = f"size * part DIV {max_edits + 1}"
-    width = f"size * (part + 1) DIV {max_edits + 1} - {start}"
-    index = entries.selectExpr("*", "char_length(name) AS size", parts).withColumn(
-        "text", F.expr(f"substr(name, {start} + 1, {width})")
-    )
-    # Edits before the part shift it; the others make up the rest of the difference in length.
-    steps = range(-max_edits, max_edits + 1)
+    index = _with_parts(entries, "name", max_edits, moves=[(0, 0)])
+    # Edits before a part shift it; the others make up the rest of the difference in length.
     moves = [
-        f"struct({growth} AS growth, {shift} AS shift)"
-        for growth in steps
-        for shift in steps
+        (growth, shift)
+        for growth, shift in product(range(-max_edits, max_edits + 1), repeat=2)
         if abs(shift) + abs(growth - shift) <= max_edits
     ]
-    probes = (
-        names.selectExpr("*", f"inline(array({', '.join(moves)}))")
-        .selectExpr("*", "char_length(car_name) - growth AS size", parts)
-        .withColumn("text", F.expr(f"substr(car_name, {start} + shift + 1, {width})"))
-    )
+    probes = _with_parts(names, "car_name", max_edits, moves)
     measured = probes.join(index, ["size", "part", "text"], "left").withColumn(
         "edit_distance", F.levenshtein("car_name", "name", max_edits)
     )
@@ -88,3 +80,21 @@ def suggest_models(listings: DataFrame, catalog: DataFrame, max_edits: int = 2)
     return nearest.where("nearest IS NULL OR nearest.edit_distance > 0").select(
         "car_name", "listings_count", "nearest.model_id", "nearest.edit_distance"
     )
+
+
+def _with_parts(
+    names: DataFrame, column: str, max_edits: int, moves: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """One row per move and `part`: the `text` where that part of a name of `size` would now lie.
+
+    A move says by how many characters the name has grown, and by how many the part has shifted.
+    """
+    growth, shift = F.col("move")[0], F.col("move")[1]
+    start, stop = (F.floor(F.col("size") * (F.col("part") + i) / (max_edits + 1)) for i in (0, 1))
+    return (
+        names.withColumn("move", F.explode(F.lit([list(move) for move in moves])))
+        .withColumn("size", F.char_length(column) - growth)
+        .withColumn("part", F.explode(F.lit(list(range(max_edits + 1)))))
+        .withColumn("text", F.substr(column, start + shift + 1, stop - start))
+        .drop("move")
+    )

@@ -172,14 +172,13 @@ class DailyRun:
     def steps(self, feed_folder: str, offers: DataFrame | None = None) -> Steps:
         """The steps from feed to mart, in order. With `offers`, the feed is written first."""
         steps = {
-            "extract": partial(extract, offers, feed_folder, self.run_date),
             "load": partial(self.load, feed_folder),
             "clean": self.clean,
             "mart": self.build_mart,
         }
         if offers is None:
-            del steps["extract"]
-        return steps
+            return steps
+        return {"extract": partial(extract, offers, feed_folder, self.run_date), **steps}
 
     def run(
         self,

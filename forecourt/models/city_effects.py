@@ -76,15 +76,16 @@ def _with_response(cities: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _advanced(cities: DataFrame, centre: float, momentum: float, step: float) -> DataFrame:
-    """Move the effects one step. The guesses are centred, so the effects always sum to zero."""
-    direction = f"(guess - {centre!r}D + {momentum!r}D * direction)"
-    change = f"(response - {centre!r}D + {momentum!r}D * change)"
-    return cities.selectExpr(
-        "place",
-        "listings_count",
-        "weight",
-        f"residual - {step!r}D * {change} AS residual",
-        f"effect + {step!r}D * {direction} AS effect",
-        f"{direction} AS direction",
-        f"{change} AS change",
-    )
+    """Move the effects one step in a new `direction`, and the residuals by the resulting `change`.
+
+    The guesses are centred, so the effects always sum to zero.
+    """
+    direction = F.col("guess") - centre + momentum * F.col("direction")
+    change = F.col("response") - centre + momentum * F.col("change")
+    moved = {
+        "effect": F.col("effect") + step * direction,
+        "residual": F.col("residual") - step * change,
+        "direction": direction,
+        "change": change,
+    }
+    return cities.withColumns(moved).drop("guess", "response")

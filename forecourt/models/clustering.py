@@ -1,5 +1,7 @@
 """Market segments: groups of listings with similar age, mileage and price."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -28,26 +30,33 @@ def market_segments(ods: DataFrame, k: int = 8, starts: int = 3) -> DataFrame:
     points = ods.select("id", "price_rub", *[axis.alias(name) for name, axis in zip(_AXES, scales)])
     centres = _fit_centres(points, total, k, starts) if total else [[0.0] * len(_AXES)]
 
-    distances = ", ".join(_distance([f"{value!r}D" for value in centre]) for centre in centres)
-    assigned = points.withColumn("distances", F.expr(f"array({distances})")).withColumn(
-        "centre", F.expr("coalesce(array_position(distances, array_min(distances)), 0)")
-    )
+    choices = [
+        F.struct(_distance(centre).alias("distance"), F.lit(number).alias("centre"))
+        for number, centre in enumerate(centres)
+    ]
+    # A key that cannot be null spares the join below from computing it a second time to check.
+    assigned = points.withColumn("centre", F.zeroifnull(F.array_min(F.array(*choices))["centre"]))
     segments = assigned.groupBy("centre").agg(F.array(*map(F.avg, _AXES)).alias("mean"))
     by_price = Window.orderBy(F.col("mean")[_MEASURES.index("price_rub")], "centre")
     numbered = F.broadcast(segments.withColumn("segment", F.row_number().over(by_price)))  # k rows.
-    distance = _distance([f"mean[{i}]" for i in range(len(_AXES))])
-    return assigned.join(numbered, "centre").selectExpr("id", "segment", f"{distance} AS distance")
+    distance = _distance([F.col("mean")[i] for i in range(len(_AXES))])
+    return assigned.join(numbered, "centre").select("id", "segment", distance.alias("distance"))
 
 
-def _distance(point: list[str]) -> str:
-    """SQL for a listing's distance from a point."""
-    return f"sqrt({' + '.join(f'({a} - {b}) * ({a} - {b})' for a, b in zip(_AXES, point))})"
+def _distance(point: Sequence[Column | float]) -> Column:
+    """A listing's distance from a point."""
+    offsets = [F.col(axis) - value for axis, value in zip(_AXES, point)]
+    return F.sqrt(sum(offset * offset for offset in offsets))
 
 
 def _scales(ods: DataFrame) -> tuple[int, list[Column]]:
     """The number of listings, and each measure in standard deviations from its mean."""
-    spread = "struct(avg(double({0})), IF(min({0}) < max({0}), stddev({0}), 0))"
-    total, *figures = ods.selectExpr("count(*)", *map(spread.format, _MEASURES)).first()
+
+    def spread(name: str) -> Column:
+        value = F.col(name).cast("double")
+        return F.struct(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev(value)))
+
+    total, *figures = ods.agg(F.count("*"), *map(spread, _MEASURES)).first()
     return total, [
         (F.col(name) - mean) / stddev if stddev else F.lit(0.0)
         for name, (mean, stddev) in zip(_MEASURES, figures)

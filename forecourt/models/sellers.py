@@ -45,15 +45,15 @@ def _answers(counts: DataFrame) -> DataFrame:
             "predicted_type", F.lit(labels[0] if labels else None).cast("string")
         )
     assembler = VectorAssembler(inputCols=list(TRAITS), outputCol="features")
-    label = F.array_position(F.lit(labels), F.col("seller_type")) - 1
-    examples = assembler.transform(counts.withColumn("label", label).where("label >= 0"))
+    # Class 0 stands for all rarer labels. Should it win a leaf, the most frequent label answers.
+    label = F.array_position(F.lit(labels), F.col("seller_type"))
+    answer = F.lit([labels[0], *labels])[F.col("prediction").cast("int")]
+    examples = assembler.transform(counts.withColumn("label", label).dropna(subset="label"))
     tree = DecisionTreeClassifier(
         weightCol="count", maxDepth=_TREE_DEPTH, minWeightFractionPerNode=_MIN_LEAF_SHARE, seed=1
     ).fit(examples)
-    answer = F.lit(labels)[F.col("prediction").cast("int")]
-    return tree.transform(assembler.transform(mixes)).select(
-        *TRAITS, answer.alias("predicted_type")
-    )
+    predictions = tree.transform(assembler.transform(mixes))
+    return predictions.select(*TRAITS, answer.alias("predicted_type"))
 
 
 def _possible_answers(counts: DataFrame) -> list[str]:

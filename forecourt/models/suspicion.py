@@ -45,11 +45,11 @@ def suspicious_listings(ods: DataFrame, observations: DataFrame) -> DataFrame:
     move. The score is the length of the four as a vector; rank 1 is reviewed first.
     """
     listings = materialize(_listing_evidence(ods))
-    title = " + ".join(f"IF({fault}, {worth}, 0)" for fault, worth in _TITLE_FAULTS.items())
+    title = sum(F.when(F.expr(fault), worth).otherwise(0) for fault, worth in _TITLE_FAULTS.items())
     signals = {
         "price": _robust_z(listings, "price_miss"),
         "mileage": _robust_z(listings, "log_yearly_km"),
-        "title": F.expr(title),
+        "title": title,
         "history": F.zeroifnull("history"),
     }
     # Listings without a url have no history, and would all meet in one task of the join.
@@ -64,16 +64,17 @@ def suspicious_listings(ods: DataFrame, observations: DataFrame) -> DataFrame:
             for name in SIGNALS
         ],
     )
-    strongest = ", ".join(f"struct({name}_score AS score, '{name}' AS name)" for name in SIGNALS)
-    combined = scored.selectExpr(
-        "*",
-        f"round(sqrt({' + '.join(f'pow({name}_score, 2)' for name in SIGNALS)}), 4) AS score",
-        f"greatest({strongest}).name AS main_signal",
+    scores = {name: F.col(f"{name}_score") for name in SIGNALS}
+    strongest = F.greatest(
+        *[F.struct(scores[name].alias("score"), F.lit(name).alias("name")) for name in SIGNALS]
     )
+    length = F.sqrt(sum(score * score for score in scores.values()))
+    combined = scored.withColumns({"score": F.round(length, 4), "main_signal": strongest["name"]})
     return with_row_id(materialize(combined), [F.desc("score"), "id"], name="review_rank")
 
 
 def _robust_z(listings: DataFrame, column: str) -> Column:
+    """A value's distance from the market's median, in deviations estimated from the quartiles."""
     value = F.col(column)
     spread = (log_quantile(value, 0.75) - log_quantile(value, 0.25)) / _NORMAL_IQR
     usual = as_scalar(
@@ -86,6 +87,7 @@ def _robust_z(listings: DataFrame, column: str) -> Column:
 
 
 def _listing_evidence(ods: DataFrame) -> DataFrame:
+    """What the price, mileage and title signals are measured from."""
     listings = with_price_factors(ods).select(
         *("id", "url", "year", "age", "price_rub", "log_price", "mileage_km", *PRIOR_LISTINGS),
         F.zeroifnull(F.char_length("title")).alias("title_length"),
@@ -111,10 +113,9 @@ def _listing_evidence(ods: DataFrame) -> DataFrame:
 
 
 def _history_evidence(observations: DataFrame) -> DataFrame:
-    jump = f"max(abs(log1p(price_rub) - log1p(previous_price))) / {_USUAL_JUMP}"
-    rollback = f"log2(1 + greatest(max(shortfall), 0) / {_USUAL_ROLLBACK_KM})"
-    identity = f"IF(min(year) < max(year), {_PER_IDENTITY_CHANGE}, 0)"
+    """Per url, the `history` signal: its worst price jump and rollback, and any change of year."""
+    jump = F.max(F.abs(F.log1p("price_rub") - F.log1p("previous_price"))) / _USUAL_JUMP
+    rollback = F.log2(1 + F.greatest(F.max("shortfall"), F.lit(0)) / _USUAL_ROLLBACK_KM)
+    identity = F.when(F.min("year") < F.max("year"), _PER_IDENTITY_CHANGE).otherwise(0)
     changes = with_mileage_shortfall(with_previous(observations))
-    return changes.groupBy("url").agg(
-        F.expr(f"coalesce({jump}, 0) + {rollback} + {identity} AS history")
-    )
+    return changes.groupBy("url").agg((F.zeroifnull(jump) + rollback + identity).alias("history"))

@@ -13,11 +13,16 @@ def resolve_roots(links: DataFrame) -> DataFrame:
     A node has at most one link, a root has none, and there are no cycles. Every pass replaces a
     node's ancestor with that ancestor's own, which doubles the distance covered.
     """
+    return _paths_to_roots(links).table.drop("open")
+
+
+def _paths_to_roots(links: DataFrame) -> Lookup:
+    """A path is `open` until its end is known to be a root."""
     paths = links.selectExpr("node", "parent AS root", "1 AS steps", "true AS open")
     while True:
         known = Lookup(paths, ["node"], open=F.count_if("open"))
         if not known.totals["open"]:
-            return known.table.drop("open")
+            return known
         tips = known.table.where("open").selectExpr(
             "node AS start", "root AS node", "steps AS walked"
         )
@@ -46,11 +51,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not totals["count"]:
             break
         links = edges.groupBy(F.col("left").alias("node")).agg(F.min("right").alias("parent"))
-        roots = Lookup(resolve_roots(links).drop("steps"), ["node"])
-        merges.append(roots.table.withColumnRenamed("root", "parent"))
+        roots = _paths_to_roots(links)
+        merges.append(roots.table.selectExpr("node", "root AS parent"))
         for end in ("left", "right"):
             edges = roots.attach(edges.withColumnRenamed(end, "node"), "left")
-            edges = edges.withColumn(end, F.coalesce("root", "node")).drop("root", "node")
+            edges = edges.withColumn(end, F.coalesce("root", "node")).select("left", "right")
     links = edges.selectExpr("left AS node", "right AS parent")
     for merged in merges:
         links = links.unionByName(merged)

@@ -7,6 +7,8 @@ to broadcast, the rows of all other bands are not even shuffled.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,7 +50,7 @@ def price_quantiles(
     """
     positions = {name: _position(fraction) for name, fraction in fractions.items()}
     wanted = [_holds(row) for at in positions.values() for row in _neighbours(at)]
-    bands = Lookup(_bands(df, by, weight, sums).where(" OR ".join(wanted)).drop("held"), ["band"])
+    bands = Lookup(_bands(df, by, weight, sums).where(reduce(or_, wanted)).drop("held"), ["band"])
 
     rows = df.withColumn("band", F.struct(*by, price_band(F.col("price_rub")).alias("number")))
     held = _count(weight).alias("held")
@@ -56,33 +58,32 @@ def price_quantiles(
         prices = bands.attach(rows).groupBy(*bands.table.columns, "price_rub").agg(held)
     else:
         prices = rows.groupBy("band", "price_rub").agg(held).join(bands.table.hint("merge"), "band")
-    within = Window.partitionBy("band").orderBy("price_rub")
-    placed = prices.withColumn("cheaper", F.expr("cheaper - held") + F.sum("held").over(within))
+    so_far = F.sum("held").over(Window.partitionBy("band").orderBy("price_rub"))
+    placed = prices.withColumn("cheaper", F.col("cheaper") + so_far - F.col("held"))
     quantiles = [_price_at(at).alias(name) for name, at in positions.items()]
     groups = placed.select("band.*", "*").groupBy(*by, "figures").agg(*quantiles)
     return groups.select(*by, "figures.*", *fractions)
 
 
-def _position(fraction: float) -> str:
-    """SQL for a quantile's place among a group's sorted prices, from 0, in `_PARTS` of a row."""
-    return f"({round(fraction * _PARTS)} * (figures.listings_count - 1))"
+def _position(fraction: float) -> Column:
+    """A quantile's place among its group's sorted prices, from 0, in `_PARTS` of a row."""
+    return (F.col("figures.listings_count") - 1) * round(fraction * _PARTS)
 
 
-def _neighbours(position: str) -> tuple[str, str]:
-    """SQL for the whole rows at or just below, and at or just above, a position."""
-    return f"{position} DIV {_PARTS}", f"({position} + {_PARTS - 1}) DIV {_PARTS}"
+def _neighbours(position: Column) -> list[Column]:
+    """The whole rows at or just below, and at or just above, a position."""
+    return [F.call_function("div", at, F.lit(_PARTS)) for at in (position, position + (_PARTS - 1))]
 
 
-def _price_at(position: str) -> Column:
+def _price_at(position: Column) -> Column:
     """The aggregate for the price at a position, interpolated between its two neighbours."""
-    low, high = (f"max(IF({_holds(row)}, price_rub, NULL))" for row in _neighbours(position))
-    part = f"CAST({position} % {_PARTS} / {_PARTS} AS DECIMAL(5,4))"
-    return F.expr(f"{low} + ({high} - {low}) * {part}")
+    low, high = (F.max(F.when(_holds(row), F.col("price_rub"))) for row in _neighbours(position))
+    return low + (high - low) * (position % _PARTS / _PARTS).cast("decimal(5,4)")
 
 
-def _holds(row: str) -> str:
-    """SQL for whether a run of `held` rows after `cheaper` others includes a row."""
-    return f"(cheaper <= {row} AND {row} < cheaper + held)"
+def _holds(row: Column) -> Column:
+    """Whether a run of `held` rows after `cheaper` others includes a row."""
+    return (row - F.col("cheaper")).between(0, F.col("held") - 1)
 
 
 def _count(weight: str | None) -> Column:

@@ -187,6 +187,23 @@ def _with_layout(pieces: DataFrame, starts_with_header: Column) -> DataFrame:
     return laid_out.withColumn("records", F.slice("records", first, count)).drop("header", "names")
 
 
+def _continued_runs(lines: DataFrame) -> DataFrame:
+    """The runs of lines that start inside quotes, each with the earlier `piece` that it continues.
+
+    A run starts inside quotes if the runs before it in its file hold an odd number of them.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    in_file = Window.partitionBy("file").orderBy("run")
+    return (
+        lines.groupBy("file", "run")
+        .agg(F.sum(quotes).alias("quotes"))
+        .withColumn("inside", (F.sum("quotes").over(in_file) - F.col("quotes")) % 2 == 1)
+        .withColumn("piece", F.max(F.when(~F.col("inside"), F.col("run"))).over(in_file))
+        .where("inside")
+        .select("file", "run", "piece")
+    )
+
+
 def _split_large_files(text: DataFrame) -> DataFrame:
     """Cut files into runs of lines, and join a run that starts inside quotes to the one before."""
     lines = text.selectExpr(
@@ -198,18 +215,10 @@ def _split_large_files(text: DataFrame) -> DataFrame:
     # A second scan could be split differently, if executors came or went in between.
     lines = materialize(lines)
 
-    runs = lines.groupBy("file", "run").agg(
-        F.expr("""sum(octet_length(value) - octet_length(replace(value, '"'))) AS quotes""")
-    )
-    in_file = Window.partitionBy("file").orderBy("run")
-    runs = runs.withColumn("inside", (F.sum("quotes").over(in_file) - F.col("quotes")) % 2 == 1)
-    runs = runs.withColumn("piece", F.max(F.expr("IF(inside, NULL, run)")).over(in_file))
-    continued = runs.where("inside").select("file", "run", "piece")
-
     ordered = F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"]
     content = F.concat(F.array_join(ordered, "\n"), F.lit("\n"))
     pieces = materialize(
-        join_lookup(lines, continued, ["file", "run"], "left")
+        join_lookup(lines, _continued_runs(lines), ["file", "run"], "left")
         .groupBy("file", F.coalesce("piece", "run").alias("piece"))
         .agg(_records_in(content).alias("records"))
     )

@@ -17,6 +17,7 @@ HOURLY_HEALTH = schema(
 
 
 def _fullest_hours(hours: DataFrame) -> DataFrame:
+    """An hour only gains records, so its newest counts are those of the most."""
     return first_per_group(hours, ["arrival_hour"], [F.desc("records")])
 
 

@@ -1,6 +1,6 @@
 """Market views kept from the live feed: daily prices, spells on sale and best offers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -32,6 +32,7 @@ BEST_OFFERS = schema(search_id=LONG, record_id=LONG, url=TEXT, parsing_date=DATE
 
 
 def _fullest_figures(figures: DataFrame) -> DataFrame:
+    """A group only gains records, so its newest figures are those of the most."""
     return first_per_group(figures, ["report_date", *MODEL], [F.desc("record_count")])
 
 
@@ -86,9 +87,31 @@ class DailyModelPrices(FeedJob):
 
 
 def _fullest_spells(urls: DataFrame) -> DataFrame:
+    """A url only gains days, so its newest spells are those of the most."""
     return first_per_group(urls, ["url"], [F.desc("days")])
 
 
+def _spells_of(urls: DataFrame, max_gap: int) -> DataFrame:
+    """Cut each url's sorted `seen` days wherever two lie more than `max_gap` apart."""
+    seen, cuts = F.col("seen"), F.col("cuts")
+
+    def is_cut(index: Column) -> Column:
+        gap = F.datediff(F.get(seen, index), F.get(seen, index - 1))
+        return gap.isNull() | (gap > max_gap)
+
+    def spell(stop: Column, number: Column) -> Column:
+        start = cuts[number]
+        return F.struct(
+            seen[start].alias("spell_start"),
+            seen[stop - 1].alias("spell_end"),
+            (stop - start).cast("long").alias("days_seen"),
+        )
+
+    with_cuts = urls.withColumn("cuts", F.filter(F.sequence(F.lit(0), F.size(seen)), is_cut))
+    spells = F.transform(F.slice(cuts, 2, F.size(cuts)), spell)
+    return with_cuts.select("url", F.size(seen).alias("days"), spells.alias("spells"))
+
+
 class ListingSpells(FeedJob):
     """Keep each url's unbroken spells on sale: runs of sightings at most `max_gap` days apart.
 
@@ -104,17 +127,9 @@ class ListingSpells(FeedJob):
         self.spells = MergeTable(spark, f"{folder}/spells", SPELLS, _fullest_spells)
 
     def outputs(self, feed: DataFrame) -> dict[str, Output]:
-        seen = usable_records(feed, self.rules).groupBy("url").agg(
-            F.sort_array(F.collect_set("parsing_date")).alias("seen")
-        )
-        breaks = f"""filter(sequence(0, size(seen)), i ->
-            datediff(get(seen, i), get(seen, i - 1)) <= {self.max_gap} IS NOT TRUE) AS breaks"""
-        spells = """transform(slice(breaks, 2, size(breaks)), (next, i) -> struct(
-            seen[breaks[i]] AS spell_start,
-            seen[next - 1] AS spell_end,
-            bigint(next - breaks[i]) AS days_seen)) AS spells"""
-        urls = seen.selectExpr("*", breaks).selectExpr("url", "size(seen) AS days", spells)
-        return {"spells": Output(urls, self.spells.merge)}
+        days = F.sort_array(F.collect_set("parsing_date"))
+        urls = usable_records(feed, self.rules).groupBy("url").agg(days.alias("seen"))
+        return {"spells": Output(_spells_of(urls, self.max_gap), self.spells.merge)}
 
     def result(self) -> DataFrame:
         spells = self.spells.read().select("url", F.inline("spells"))
