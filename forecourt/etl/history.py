@@ -75,7 +75,7 @@ class History:
         if days:
             records = self.records.read().where(F.col("feed_date").isin(days))
             self.rebuild_observations(records, days)
-            self.rebuild_marts(records, days)
+            self.rebuild_marts(self.observations.read(), days)
 
     def archive_summary(self) -> DataFrame:
         """Per stored day: how many records it has, and when the first and the last arrived."""
@@ -87,18 +87,16 @@ class History:
 
     def rebuild_observations(self, feed: DataFrame, days: Sequence[date] = ()) -> None:
         """Rewrite the price history of the given days, or of every day in `feed`."""
-        self.observations.replace_days(self._observe(feed, days), days)
-
-    def rebuild_marts(self, feed: DataFrame, days: Sequence[date] = ()) -> None:
-        """Rewrite the mart of the given days, or of every day in `feed`. Other days stay."""
-        listings = self._observe(feed, days).selectExpr(
-            "parsing_date AS report_date", *schemas.MODEL, "price_rub", "mileage_km"
-        )
-        self.marts.replace_days(
-            price_figures(materialize(listings), ["report_date", *schemas.MODEL]), days
-        )
-
-    def _observe(self, feed: DataFrame, days: Sequence[date]) -> DataFrame:
         if days:
             feed = feed.where(F.col("parsing_date").isin([day.isoformat() for day in days]))
-        return daily_observations(feed, self.rules)
+        self.observations.replace_days(daily_observations(feed, self.rules), days)
+
+    def rebuild_marts(self, observations: DataFrame, days: Sequence[date] = ()) -> None:
+        """Rewrite the mart of the given days, or of every observed day. Other days stay."""
+        if days:
+            observations = observations.where(F.col("parsing_date").isin(*days))
+        prices = observations.select(
+            F.col("parsing_date").alias("report_date"), *schemas.MODEL, "price_rub", "mileage_km"
+        )
+        figures = price_figures(materialize(prices), ["report_date", *schemas.MODEL])
+        self.marts.replace_days(figures, days)

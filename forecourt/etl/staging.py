@@ -89,7 +89,7 @@ def stage_files(pieces: DataFrame) -> StagedFiles:
     """Stage the output of `read_pieces`, numbered by file and then by position in the file.
 
     Files named by a number come in numeric order, others by name. Only the record count of each
-    piece is sorted, so the records themselves stay where they were read.
+    piece is sorted, never the records themselves.
     """
     size = F.size("records").alias("size")
     counts, totals = materialize_and_measure(
@@ -99,7 +99,8 @@ def stage_files(pieces: DataFrame) -> StagedFiles:
     order = [F.substring_index("file", ".", 1).try_cast("long"), "file", "piece"]
     starts = _with_earlier(counts, order).select("file", "piece", "earlier")
     placed = join_lookup(pieces, starts, ["file", "piece"])
-    records = records_of(placed, totals["width"], "earlier")
+    # Deliveries are mostly tiny files beside a few big ones; staging should have even files.
+    records = records_of(placed.hint("rebalance"), totals["width"], "earlier")
     rows = as_staged(records).withColumn("id", F.col("earlier") + F.col("position") + 1)
     skipped = counts.where("has_header AND size(lacking) > 0").select("file", "lacking").distinct()
     return StagedFiles(rows.select(*schemas.STAGING.names), skipped)

@@ -48,7 +48,7 @@ def mart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     This gives the mart a time axis. Late records count on the day they describe.
     """
     history = archive.History(spark, scratch_path(spark, "history"))
-    history.rebuild_marts(read_for_parsing(spark, data_dir, "listing_feed"))
+    history.rebuild_marts(_observations(spark, data_dir))
     return history.marts.read()
 
 

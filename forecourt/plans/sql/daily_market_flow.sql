@@ -6,7 +6,8 @@ days AS (
     GROUP BY parsing_date
 ),
 sightings AS (
-    SELECT *, lag(parsing_date) OVER life AS seen_before, lead(parsing_date) OVER life AS seen_after,
+    SELECT *, lag(parsing_date) OVER life AS seen_before,
+        lead(parsing_date) OVER life AS seen_after,
         lag(price_rub) OVER life AS price_before
     FROM observations JOIN days USING (parsing_date)
     WINDOW life AS (PARTITION BY url ORDER BY parsing_date)

@@ -18,5 +18,6 @@ fits AS (
 SELECT fits.brand, fits.model, listings_count, base_price, loss_per_year, loss_per_km,
     sqrt(avg((price - base_price + loss_per_year * age + loss_per_km * km) ** 2)) AS rmse
 FROM fits
-JOIN cars ON cars.brand IS NOT DISTINCT FROM fits.brand AND cars.model IS NOT DISTINCT FROM fits.model
+JOIN cars ON cars.brand IS NOT DISTINCT FROM fits.brand
+    AND cars.model IS NOT DISTINCT FROM fits.model
 GROUP BY ALL

@@ -1,4 +1,4 @@
--- DuckDB measures edits in bytes, so each pair is first respelt with one ASCII letter per character.
+-- DuckDB measures edits in bytes, so each pair is respelt with one ASCII letter per character.
 WITH entries AS (SELECT model_id, lower(brand || ' ' || model) AS name FROM car_catalog),
 unknown AS (
     SELECT trim(lower(split_part(title, ',', 1)), ' ') AS car_name, count(*) AS listings_count
@@ -9,7 +9,8 @@ unknown AS (
 pairs AS (
     SELECT car_name, model_id, string_split(car_name || name, '') AS letters,
         levenshtein(
-            array_to_string([chr(list_position(letters, c)) FOR c IN string_split(car_name, '')], ''),
+            array_to_string([chr(list_position(letters, c))
+                FOR c IN string_split(car_name, '')], ''),
             array_to_string([chr(list_position(letters, c)) FOR c IN string_split(name, '')], '')
         )::INTEGER AS edit_distance
     FROM unknown JOIN entries ON abs(length(car_name) - length(name)) <= 2

@@ -8,7 +8,8 @@ lives AS (
 ),
 steps AS (
     SELECT seller_type, duration_days,
-        sum(count(*)) OVER (PARTITION BY seller_type ORDER BY duration_days DESC)::BIGINT AS at_risk,
+        sum(count(*)) OVER (PARTITION BY seller_type ORDER BY duration_days DESC)::BIGINT
+            AS at_risk,
         count(*) FILTER (is_over) AS ended, count(*) FILTER (NOT is_over) AS censored
     FROM lives
     GROUP BY seller_type, duration_days

@@ -4,7 +4,8 @@ WITH places AS (
     ORDER BY city
 ),
 levels AS (
-    SELECT CASE grouping(region, places.city) WHEN 0 THEN 'city' WHEN 1 THEN 'region' ELSE 'total' END
+    SELECT CASE grouping(region, places.city)
+            WHEN 0 THEN 'city' WHEN 1 THEN 'region' ELSE 'total' END
             AS level,
         region, places.city, count(*) AS listings_count, ${avg_price} AS avg_price,
         ${median_price} AS median_price, (SELECT count(*) FROM ods_listings) AS total

@@ -10,4 +10,5 @@ windows AS (
 SELECT windows.*, (windows.avg_price - earlier.avg_price)::DECIMAL(12, 2) AS week_change
 FROM windows
 LEFT JOIN windows earlier ON earlier.brand IS NOT DISTINCT FROM windows.brand
-    AND earlier.model IS NOT DISTINCT FROM windows.model AND earlier.feed_date = windows.feed_date - 7
+    AND earlier.model IS NOT DISTINCT FROM windows.model
+    AND earlier.feed_date = windows.feed_date - 7

@@ -1,5 +1,6 @@
 WITH RECURSIVE passes AS (
-    SELECT brand, model, count(*) AS listings_count, list(price_rub) AS prices, 0 AS pass, 0 AS rounds
+    SELECT brand, model, count(*) AS listings_count, list(price_rub) AS prices,
+        0 AS pass, 0 AS rounds
     FROM ods_listings
     GROUP BY brand, model
     UNION ALL

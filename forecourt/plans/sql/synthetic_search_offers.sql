@@ -14,8 +14,10 @@ offers AS (
     FROM slots
 )
 SELECT search_id, offer_no, brand, model, year,
-    greatest(800000, 2500000 - (2024 - year) * 150000 - mileage + draws[3] % 200001 - 100000) AS price,
+    greatest(800000, 2500000 - (2024 - year) * 150000 - mileage + draws[3] % 200001 - 100000)
+        AS price,
     mileage,
-    ['Москва', 'Санкт-Петербург', 'Казань', 'Екатеринбург', 'Новосибирск'][draws[4] % 5 + 1] AS city,
+    ['Москва', 'Санкт-Петербург', 'Казань', 'Екатеринбург', 'Новосибирск'][draws[4] % 5 + 1]
+        AS city,
     ['Частное лицо', 'Автосалон', 'Автосалон'][draws[5] % 3 + 1] AS seller_type
 FROM offers

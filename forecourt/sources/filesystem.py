@@ -39,10 +39,11 @@ def _make_new_folder(spark: SparkSession, location: str):
     return system, path
 
 
-def make_run_folder(spark: SparkSession, location: str) -> None:
-    """Create a folder that did not exist before and that goes when the application ends."""
+def make_run_folder(spark: SparkSession, location: str) -> str:
+    """Create a new folder that goes when the application ends, and return its full path."""
     system, path = _make_new_folder(spark, location)
     system.deleteOnExit(path)
+    return system.makeQualified(path).toString()
 
 
 @contextmanager

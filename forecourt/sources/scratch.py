@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from forecourt.sources import filesystem
 
-_run_folders: dict[str, str] = {}
+_run_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -29,13 +29,13 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path inside this application's own folder under `spark.checkpoint.dir`."""
-    application = spark.sparkContext.applicationId
+    shared = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
     with _lock:
-        if application not in _run_folders:
-            folder = f"{_shared_folder(spark)}/forecourt-{uuid4().hex}"
-            filesystem.make_run_folder(spark, folder)
-            _run_folders[application] = folder
-    return f"{_run_folders[application]}/{label}-{uuid4().hex[:12]}"
+        if key not in _run_folders:
+            folder = f"{shared}/forecourt-{uuid4().hex}"
+            _run_folders[key] = filesystem.make_run_folder(spark, folder)
+    return f"{_run_folders[key]}/{label}-{uuid4().hex[:12]}"
 
 
 @contextmanager

@@ -10,10 +10,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from forecourt.operators.ordering import first_per_group
 from forecourt.sources import filesystem
+from forecourt.sources.scratch import materialize
 
 _VERSION = "version="
 _PUBLISHED = "_PUBLISHED"
@@ -177,6 +178,25 @@ class AppendTable(_ParquetTable):
         return self._scan([f"{self.folder}/{name}" for name in stored if name in touched])
 
 
+class RecordLog(AppendTable):
+    """The few feed records that a job picks from each batch, such as alerts, each stored once.
+
+    They are filed by the week of `dated_by`, so a batch is never compared with the whole history.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, dated_by: str):
+        filed = StructType([*schema, StructField("week", DateType())])
+        super().__init__(spark, folder, filed, "record_id", "week")
+        self.dated_by = dated_by
+
+    def read(self) -> DataFrame:
+        return super().read().drop("week")
+
+    def append_new(self, rows: DataFrame) -> None:
+        filed = self._conformed(rows.withColumn("week", F.trunc(self.dated_by, "week")))
+        super().append_new(materialize(filed))
+
+
 class MergeTable(_ParquetTable):
     """A keyed table in which a merge costs as much as its batch, not as much as the table.
 

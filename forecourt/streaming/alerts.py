@@ -10,7 +10,7 @@ from forecourt.operators.spread import is_outlier, price_spread, z_score
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.schemas import DATE, DOUBLE, LONG, MODEL, MONEY, SEGMENT, TEXT, TIMESTAMP, schema
 from forecourt.sources.scratch import materialize
-from forecourt.sources.tables import AppendTable, MergeTable
+from forecourt.sources.tables import MergeTable, RecordLog
 from forecourt.streaming.feed import FeedJob, Output
 
 LAST_PRICES = schema(
@@ -40,7 +40,7 @@ class PriceDropAlerts(FeedJob):
         super().__init__(spark, folder, rules)
         self.percent = percent
         self.last_prices = MergeTable(spark, f"{folder}/last_prices", LAST_PRICES, _last_prices)
-        self.alerts = AppendTable(spark, f"{folder}/alerts", PRICE_DROPS, "record_id")
+        self.alerts = RecordLog(spark, f"{folder}/alerts", PRICE_DROPS, "parsing_date")
 
     def outputs(self, feed: DataFrame) -> dict[str, Output]:
         quotes = usable_records(feed, self.rules).select(*LAST_PRICES.names)
@@ -98,7 +98,7 @@ class OutlierAlerts(FeedJob):
         segments = price_spread(market.dropna(subset=MODEL), SEGMENT)
         telling = segments.where(f"listings_count >= {min_listings} AND stddev > 0")
         self.segments = Lookup(telling.select(*SEGMENT, "mean", "stddev"), SEGMENT)
-        self.alerts = AppendTable(spark, f"{folder}/alerts", OUTLIERS, "record_id")
+        self.alerts = RecordLog(spark, f"{folder}/alerts", OUTLIERS, "parsing_date")
 
     def outputs(self, feed: DataFrame) -> dict[str, Output]:
         records = usable_records(feed, self.rules).select(

@@ -9,7 +9,7 @@ from forecourt.etl.history import judge_records
 from forecourt.etl.staging import as_staged, raw_json
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.session import run_together
-from forecourt.sources.tables import AppendTable, MergeTable
+from forecourt.sources.tables import AppendTable, MergeTable, RecordLog
 from forecourt.streaming.feed import FeedJob, Output
 
 UNUSABLE_RECORDS = schemas.schema(
@@ -61,7 +61,7 @@ class CurrentListings(FeedJob):
         self.listings = MergeTable(
             spark, f"{folder}/listings", schemas.LIVE_LISTINGS, _current_state
         )
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", UNUSABLE_RECORDS, "record_id")
+        self.quarantine = RecordLog(spark, f"{folder}/quarantine", UNUSABLE_RECORDS, "received_at")
 
     def outputs(self, feed: DataFrame) -> dict[str, Output]:
         return {"listings": Output(feed, self._store)}

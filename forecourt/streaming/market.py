@@ -10,7 +10,7 @@ from forecourt.functions.money import mean_money
 from forecourt.operators.ordering import first_per_group
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.schemas import DATE, INT, LONG, MODEL, MONEY, TEXT, TIMESTAMP, schema
-from forecourt.sources.tables import AppendTable, MergeTable
+from forecourt.sources.tables import MergeTable, RecordLog
 from forecourt.streaming.feed import FeedJob, Output, thin_copies
 
 DAILY_PRICES = schema(
@@ -56,7 +56,7 @@ class DailyModelPrices(FeedJob):
         self.max_days_late = max_days_late
         self.redelivery_horizon = redelivery_horizon
         self.figures = MergeTable(spark, f"{folder}/figures", DAILY_PRICES, _fullest_figures)
-        self.too_late = AppendTable(spark, f"{folder}/too_late", LATE_RECORDS, "record_id")
+        self.too_late = RecordLog(spark, f"{folder}/too_late", LATE_RECORDS, "received_at")
 
     def outputs(self, feed: DataFrame) -> dict[str, Output]:
         records = usable_records(feed, self.rules)
