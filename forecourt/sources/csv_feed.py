@@ -37,7 +37,7 @@ _PARSING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # A quote opens quoted text only at the start of a field; anywhere else it is a character.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_COLUMN_NAME = rf"((?:{_QUOTED})?+[^,]*+),"
+_FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 
 
@@ -152,26 +152,41 @@ def records_of(
     records = pieces.select(*keep, "places", exploded)
     if not keep_empty:
         records = records.where(F.col("record").isNotNull())
-    columns = ", ".join(f"column_{i} string" for i in range(width or 1))
-    parsed = records.withColumn("record", F.from_csv("record", columns, _PARSING))
     fields = [
         F.coalesce(F.get("values", F.col("places")[i]), F.lit("")).alias(name)
         for i, name in enumerate(FEED_FIELDS)
     ]
-    return parsed.withColumn("values", F.array("record.*")).select(*keep, "position", *fields)
+    return _with_values(records, width or 1).select(*keep, "position", *fields)
+
+
+def _with_values(records: DataFrame, width: int) -> DataFrame:
+    """Add the `values` of at least the first `width` fields of each `record`."""
+    record = F.col("record")
+    # `from_csv` takes these for a byte order mark and a line end, which spoils the next record too.
+    is_special = record.startswith("\ufeff") | record.contains("\uffff")
+    columns = ", ".join(f"column_{i} string" for i in range(width))
+    parsed = F.from_csv(F.when(~is_special, record), columns, _PARSING)
+    values = F.when(is_special, _values_in(record)).otherwise(F.array("parsed.*"))
+    return records.withColumn("parsed", parsed).withColumn("values", values)
 
 
 def _records_in(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def _values_in(record: Column) -> Column:
+    """A record's fields, whatever their number, at several times the cost of `from_csv`."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD)), unquoted)
+
+
 def _with_layout(pieces: DataFrame, starts_with_header: Column) -> DataFrame:
     """Turn each piece's `header` line into its layout, and keep only the data records."""
-    header = F.concat(F.coalesce("header", F.lit("")), F.lit(","))
-    names = F.transform(
-        F.regexp_extract_all(header, F.lit(_COLUMN_NAME)),
-        lambda name: F.regexp_replace(name, '^"(.*)"$', "$1"),
-    )
+    names = _values_in(F.coalesce("header", F.lit("")))
     wanted = F.lit(list(FEED_FIELDS))
     places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
     laid_out = pieces.withColumn("names", names).withColumns(

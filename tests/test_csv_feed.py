@@ -23,6 +23,7 @@ from tests.rows import frame
 
 HEADER = ",".join(FEED_FIELDS)
 FRAGMENTS = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "\0", "#", "я", "\N{AUTOMOBILE}"]
+FRAGMENTS += ["\ufeff", "\uffff"]
 
 
 def garbled_records(count: int) -> list[tuple[str, ...]]:
@@ -112,6 +113,14 @@ def test_large_files_are_split_between_records(spark, tmp_path, monkeypatch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_any_text_survives_in_a_delivered_file(spark, tmp_path, quoting):
+    text, records = io.StringIO(), garbled_records(3000)
+    csv.writer(text, quoting=quoting).writerows([FEED_FIELDS, *records])
+    (tmp_path / "1.csv").write_bytes(text.getvalue().encode())
+    assert_rows(read_feed(spark, str(tmp_path)), records)
+
+
 def test_feed_fields_are_found_behind_any_number_of_other_columns(spark, tmp_path):
     text = io.StringIO()
     notes = [f'note, "{i}"' for i in range(150)]
