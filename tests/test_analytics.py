@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from forecourt import schemas
 from forecourt.analytics import duplicates, reports, searches, segments, valuation
 from forecourt.etl.history import daily_observations
+from forecourt.etl.merge import mean_price_bridge
 from forecourt.plans import market
 from forecourt.plans.sql import definition
 from tests.compare import assert_matches_sql, assert_rows
-from tests.rows import frame, listing, priced, record
+from tests.rows import frame, listing, priced, record, staged
 
 
 @pytest.mark.parametrize("prices", [["123456.78"], ["123456.78"] * 7])
@@ -97,3 +98,18 @@ def test_a_search_gets_any_number_of_results(spark):
     found = searches.search_results(frame(spark, schemas.SEARCHES, asked), ods, regions)
     expected = [(i, n, 1501 - n) for i in wanted for n in range(1, min(wanted[i], 1500) + 1)]
     assert_rows(found.select("search_id", "result_rank", "id"), expected)
+
+
+def test_only_prices_that_a_typo_explains_get_a_suggestion(spark):
+    ods = priced(spark, [8_500_000, 79_000, 810, 1, 2_400_000, *[800_000] * 6])
+    typos = valuation.price_typos(ods).select("id", "typo", "suggested_price")
+    assert_rows(
+        typos,
+        [(1, "extra_digit", 850_000), (2, "missing_digit", 790_000), (3, "in_thousands", 810_000)],
+    )
+
+
+def test_a_mean_can_rise_although_the_only_repriced_car_got_cheaper(spark):
+    batch = frame(spark, schemas.STAGING, [staged(2, price_raw="280"), staged(3, price_raw="400")])
+    bridge = mean_price_bridge(priced(spark, [100, 300]), batch).drop(*schemas.MODEL)
+    assert_rows(bridge, [(2, 1, 2, 200.0, 100.0, -20.0, 60.0, 340.0)])

@@ -201,6 +201,7 @@ def test_planted_faults_lead_the_review_queue(spark):
         price = fields.pop("price", int(2_000_000 * 0.92**age) + i * 37 % 23 * 5000)
         return listing(i, price, **{**usual, **fields})
 
+    # The faults are made up for the test.
     rows = [ordinary(i) for i in range(10, 300)] + [
         ordinary(1, price=1),
         ordinary(2, mileage_km=990_000),

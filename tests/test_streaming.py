@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from forecourt import schemas
 from forecourt.streaming.alerts import OutlierAlerts, PriceDropAlerts
-from forecourt.streaming.feed import Output, read_feed_stream, replay
+from forecourt.streaming.feed import Output, read_feed_stream, replay, thin_copies
 from forecourt.streaming.health import FeedHealth
 from forecourt.streaming.ingest import CurrentListings, StagingIngest
 from forecourt.streaming.market import DailyModelPrices, ListingSpells, SearchBestOffers
@@ -133,3 +133,9 @@ def test_hourly_health_ignores_copies_and_the_session_time_zone(spark, tmp_path)
 def test_an_empty_archive_replays_to_an_empty_table(spark, tmp_path):
     result = replay(StagingIngest(spark, str(tmp_path)), frame(spark, schemas.FEED_ARCHIVE, []))
     assert result.columns == schemas.LIVE_STAGING.names and result.isEmpty()
+
+
+def test_thinning_keeps_every_record_but_few_of_its_copies(spark):
+    records = spark.range(90_000, numPartitions=3).selectExpr("greatest(id, 29999) AS record_id")
+    thinned = thin_copies(records)
+    assert thinned.distinct().count() == 60_001 and thinned.count() <= 60_010
