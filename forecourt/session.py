@@ -1,13 +1,21 @@
 """Session set-up for the command line. The rest of the library works with any session."""
 
+import io
+import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from forecourt.sources import filesystem
+from forecourt.sources.scratch import scratch_path
+
+_shipped_to: set[str] = set()
+
 START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -40,6 +48,23 @@ def build_session(
     return spark
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, also where it is not installed."""
+    context = spark.sparkContext
+    package = Path(__file__).parent
+    # A package that was itself imported from an archive has been shipped by spark-submit.
+    if context.applicationId in _shipped_to or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    location = f"{scratch_path(spark, 'library')}.zip"
+    filesystem.write_file(spark, location, content.getvalue())
+    context.addPyFile(location)
+    _shipped_to.add(context.applicationId)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's tail doesn't idle the cluster."""
     inheriting = [inheritable_thread_target(spark)(action) for action in actions]

@@ -1,11 +1,16 @@
-"""Folder operations through Hadoop, so that they reach every location Spark itself can."""
+"""Folder operations through Hadoop, so that they reach every location Spark itself can.
+
+Nothing is ever removed unless this process created it.
+"""
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_own: set[str] = set()
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -31,17 +36,28 @@ def make_folder(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toUri().toASCIIString()
 
 
-def _make_new_folder(spark: SparkSession, location: str):
-    system, path = _resolve(spark, location)
-    if system.exists(path):
+def reserve(spark: SparkSession, location: str) -> str:
+    """Claim an unused location that this process is about to write, and return it."""
+    if exists(spark, location):
         raise FileExistsError(location)
-    system.mkdirs(path)
-    return system, path
+    _own.add(location)
+    return location
+
+
+def remove_own(spark: SparkSession, location: str) -> bool:
+    """Remove a reserved location, or an entry of one. Anything else stays, and gives False."""
+    if location not in _own and location.rpartition("/")[0] not in _own:
+        return False
+    system, path = _resolve(spark, location)
+    system.delete(path, True)
+    _own.discard(location)
+    return True
 
 
 def make_run_folder(spark: SparkSession, location: str) -> str:
     """Create a new folder that goes when the application ends, and return its full path."""
-    system, path = _make_new_folder(spark, location)
+    system, path = _resolve(spark, reserve(spark, location))
+    system.mkdirs(path)
     system.deleteOnExit(path)
     return system.makeQualified(path).toString()
 
@@ -49,11 +65,18 @@ def make_run_folder(spark: SparkSession, location: str) -> str:
 @contextmanager
 def temporary_folder(spark: SparkSession, location: str) -> Iterator[str]:
     """Create a folder that did not exist before and that goes when the block ends."""
-    system, path = _make_new_folder(spark, location)
+    make_folder(spark, reserve(spark, location))
     try:
         yield location
     finally:
-        system.delete(path, True)
+        remove_own(spark, location)
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    system, path = _resolve(spark, location)
+    with closing(system.create(path, False)) as stream:
+        stream.write(bytearray(content))
 
 
 def touch(spark: SparkSession, location: str) -> None:

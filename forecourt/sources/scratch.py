@@ -7,12 +7,14 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from forecourt.sources import filesystem
 
 _run_folders: dict[tuple[str, str], str] = {}
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -53,8 +55,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and return the stored copy, which has no lineage and a known size."""
     spark, scope = df.sparkSession, _scope.get()
     path = f"{scope}/step-{uuid4().hex[:12]}" if scope else scratch_path(spark, "step")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    df.write.parquet(filesystem.reserve(spark, path))
+    stored = spark.read.schema(df.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the space of results of `materialize` that nothing will read again."""
+    for df in stored:
+        filesystem.remove_own(df.sparkSession, _stored_at.pop(df))
 
 
 def materialize_and_measure(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
