@@ -1,23 +1,19 @@
 """Packing documents into training sequences, without cutting any document that fits one."""
 
-from array import array
-from collections.abc import Callable
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from forecourt.llm.corpus import store, whole_text
 from forecourt.llm.packing_plan import Run, plan_packing
-from forecourt.llm.tasks import Memo, expand
+from forecourt.llm.tasks import expand
+from forecourt.llm.word_encoder import ID_BYTES, encoder
 from forecourt.operators.ordering import with_row_id
 from forecourt.sources.scratch import release
 
-_ID_BYTES = 4
-
 
 def cut_into_pieces(
     docs: DataFrame, tokenizer: str, sequence_length: int = 2048, end_id: int = 0
@@ -95,26 +91,8 @@ def _histogram(pieces: DataFrame, sequence_length: int) -> np.ndarray:
 
 
 def _pieces(text: bytes, tokenizer: str, size: int, end_id: int) -> tuple[np.ndarray, ...]:
-    ids = _encoder(tokenizer)(text) + end_id.to_bytes(_ID_BYTES, "little")
-    total, step = len(ids) // _ID_BYTES, size * _ID_BYTES
+    ids = encoder(tokenizer)(text) + end_id.to_bytes(ID_BYTES, "little")
+    total, step = len(ids) // ID_BYTES, size * ID_BYTES
     starts = np.arange(0, total, size)
     parts = np.array([ids[at : at + step] for at in range(0, len(ids), step)], object)
     return starts // size, starts, np.minimum(total - starts, size), parts
-
-
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 to packed ids."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(text: bytes) -> bytes:
-        return array("I", tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
-
-    # A vocabulary that marks word ends and drops white space encodes every word on its own.
-    marks_word_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
-    if not marks_word_ends or encode(b" \t\n\v\f\r"):
-        return encode
-    words = Memo(encode, 160 << 20, lambda word: 120 + 3 * len(word))
-    return lambda text: b"".join(map(words.__getitem__, text.split()))

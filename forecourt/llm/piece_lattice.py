@@ -5,14 +5,13 @@ from collections.abc import Iterator, Mapping, Sequence
 from itertools import count, pairwise
 
 import numpy as np
-import pyarrow as pa
 
 # A lone surrogate, which no text and no piece holds. It stands before each word.
 _WORD_START = "\udfff"
 _UNREACHED = -(1 << 60)
 
 # The low bits of a candidate's score tell which of its node's edges it came by.
-_EDGE_BITS = 10
+_MAX_EDGES = 1024
 
 
 class SuffixTrie:
@@ -45,7 +44,7 @@ class SuffixTrie:
         self.child = np.array(slots + [0] * (len(alphabet) + 1), np.int32)
 
     def matches(self, text: str, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pieces ending at each of `ends`, grouped by end: group bounds, ids, and positions before."""
+        """The pieces that end at `ends`: the bounds of each end's group, ids, and start nodes."""
         symbols = self.symbol[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]
         found, sizes = [], np.zeros(len(ends), np.int32)
         which, node, at = np.arange(len(ends)), np.zeros(len(ends), np.int32), ends
@@ -99,9 +98,7 @@ class Lattice:
             sources, gains = self.sources[edges], self.scores.take(self.pieces[edges])
             reached = self.best.take(sources) + gains
             nth = np.arange(len(reached)) - starts.repeat(bounds[1:] - bounds[:-1])
-            winners = starts + np.maximum.reduceat(reached << _EDGE_BITS | nth, starts) % (
-                1 << _EDGE_BITS
-            )
+            winners = starts + np.maximum.reduceat(reached * _MAX_EDGES + nth, starts) % _MAX_EDGES
             here = nodes[low:high]
             self.best[here], self.last_edge[here] = reached.take(winners), winners + bounds[0]
             reached[winners] = second.take(sources.take(winners)) + gains.take(winners)
@@ -109,16 +106,15 @@ class Lattice:
         self.word_scores = self.best[self.word_ends]
         self.margins = self.word_scores - second[self.word_ends]
 
-    def best_paths(self) -> pa.ListArray:
-        """The piece ids of each word's best segmentation."""
+    def best_paths(self) -> tuple[np.ndarray, np.ndarray]:
+        """The piece ids of all words' best segmentations, and where those of each word end."""
         on_path = np.zeros(len(self.depth), bool)
         at = self.word_ends
         while len(at):
             on_path[at] = True
             at = self.sources[self.last_edge[at]]
             at = at[self.depth[at] > 0]
-        offsets = np.append(0, np.cumsum(on_path)[self.word_ends])
-        return pa.ListArray.from_arrays(offsets, self.pieces[self.last_edge[on_path]])
+        return self.pieces[self.last_edge[on_path]], np.cumsum(on_path)[self.word_ends]
 
     def search(self, words: Sequence[int]) -> Iterator[tuple[int, list[list[int]]]]:
         """All segmentations of a row of words, best first: the loss of score, and ids per word.
@@ -128,10 +124,10 @@ class Lattice:
         equal losses the newest goes first, which finishes one path before it starts another.
         """
         newest_first = count(0, -1)
-        queue = [(0, 0, len(words), 0, None)]
+        queue = [(0, 0, len(words), None, None)]
         while queue:
             loss, _, word, node, trail = heapq.heappop(queue)
-            if not self.depth[node]:
+            if node is None or not self.depth[node]:
                 if not word:
                     yield loss, _unwind(trail, len(words))
                     continue

@@ -1,11 +1,14 @@
 """The n best SentencePiece segmentations of whole texts, and the way back from ids to text.
 
 No piece crosses the start of a word, so a text's lattice is a chain of word lattices, and the
-forward pass is shared by all occurrences of a word in a batch. The n best paths leave the best one
-only in the n - 1 words whose runner-up loses least, so the backward search visits only those.
+forward pass is shared by all occurrences of a word. The n best paths leave the best one only in
+the n - 1 words whose runner-up loses least, so the backward search visits only those.
 """
 
 import re
+from array import array
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, count, islice
 
@@ -27,6 +30,9 @@ _BYTE_SYMBOLS = 0xD800
 _UNKNOWN_SYMBOL = chr(_BYTE_SYMBOLS + 256)
 _UNKNOWN_PENALTY = 10.0
 
+# A worker forgets the words that it has met once they add up to this many pieces.
+_LEXICON_PIECES = 3_000_000
+
 
 def with_segmentations(docs: DataFrame, model: str, n_best: int = 3) -> DataFrame:
     """Add `segmentations`: the `score` and `ids` of the text's `n_best` best, the best first.
@@ -74,6 +80,35 @@ def _ordinary_ids(processor: SentencePieceProcessor) -> list[int]:
     return [number for number in range(len(processor)) if not any(kind(number) for kind in kinds)]
 
 
+class _Lexicon:
+    """The numbered words met so far, with what the forward pass found for each."""
+
+    def __init__(self, trie: SuffixTrie, scores: np.ndarray):
+        self.trie, self.piece_scores = trie, scores
+        self.numbers: dict[str, int] = defaultdict(count().__next__)
+        self.words: list[str] = []
+        self.ids, self.offsets = array("i"), array("i", [0])
+        self.scores, self.margins = array("q"), array("q")
+
+    def number(self, texts: Iterator[list[str]]) -> list[np.ndarray]:
+        """The numbers of each text's words. New words go through the forward pass together."""
+        rows = [np.fromiter(map(self.numbers.__getitem__, words), np.int64) for words in texts]
+        new = list(islice(reversed(self.numbers), len(self.numbers) - len(self.words)))[::-1]
+        lattice = Lattice(new, self.trie, self.piece_scores)
+        ids, ends = lattice.best_paths()
+        self.words += new
+        self.offsets.extend((ends + len(self.ids)).tolist())
+        self.ids.extend(ids.tolist())
+        self.scores.extend(lattice.word_scores.tolist())
+        self.margins.extend(lattice.margins.tolist())
+        return rows
+
+    def columns(self) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+        """By number: each word's best ids, their score, and what its runner-up loses."""
+        paths = pa.ListArray.from_arrays(np.asarray(self.offsets), np.asarray(self.ids))
+        return paths, np.asarray(self.scores), np.asarray(self.margins)
+
+
 class _Codec:
     def __init__(self, path: str):
         self.processor = processor = SentencePieceProcessor(model_file=path)
@@ -96,15 +131,22 @@ class _Codec:
         ids |= {chr(_BYTE_SYMBOLS + byte): number for byte, number in byte_ids.items()}
         self.trie = SuffixTrie(ids | {_UNKNOWN_SYMBOL: processor.unk_id()})
         self.scores = np.rint(piece_scores(processor) / SCORE_STEP).astype(np.int64)
+        self.lexicon = _Lexicon(self.trie, self.scores)
 
     def encode(self, texts: list[str], n_best: int) -> list[list[tuple[float, np.ndarray]]]:
         """Each text's best segmentations, as (score, ids)."""
-        split = [self._words(text) for text in texts]
-        numbers = dict(zip(dict.fromkeys(chain.from_iterable(split)), count()))
-        rows = [np.fromiter(map(numbers.get, words), np.int64, len(words)) for words in split]
-        lattice = Lattice(list(numbers), self.trie, self.scores)
-        best_paths = lattice.best_paths()
-        return [_best_of(lattice, words, best_paths.take(words), n_best) for words in rows]
+        if len(self.lexicon.ids) > _LEXICON_PIECES:
+            self.lexicon = _Lexicon(self.trie, self.scores)
+        rows = self.lexicon.number(map(self._words, texts))
+        paths, scores, margins = self.lexicon.columns()
+        places = [np.sort(np.argsort(margins[row], kind="stable")[: n_best - 1]) for row in rows]
+        uncertain = [self.lexicon.words[n] for row, at in zip(rows, places) for n in row[at]]
+        lattice, numbers = Lattice(uncertain, self.trie, self.scores), count()
+        found = []
+        for row, at in zip(rows, places):
+            choices = islice(lattice.search(list(islice(numbers, len(at)))), n_best)
+            found.append(list(_spliced(paths.take(row), scores[row].sum(), at, choices)))
+        return found
 
     def decode(self, lists: pa.ListArray) -> list[str]:
         """The text of each list of ids."""
@@ -125,20 +167,16 @@ class _Codec:
         return "".join(chr(_BYTE_SYMBOLS + byte) for byte in match[0].encode())
 
 
-def _best_of(
-    lattice: Lattice, words: np.ndarray, best_path: pa.ListArray, n_best: int
-) -> list[tuple[float, np.ndarray]]:
-    """Search the text's least certain words, and splice each result into its best path."""
-    uncertain = np.sort(np.argsort(lattice.margins[words], kind="stable")[: n_best - 1])
-    ids, offsets = best_path.values.to_numpy(), best_path.offsets.to_numpy()
-    starts, ends = [0, *offsets[uncertain + 1]], [*offsets[uncertain], len(ids)]
+def _spliced(
+    best: pa.ListArray, score: int, places: np.ndarray, choices: Iterator[tuple[int, list]]
+) -> Iterator[tuple[float, np.ndarray]]:
+    """A text's best path with each of the search's choices for the words at `places`."""
+    ids, offsets = best.values.to_numpy(), best.offsets.to_numpy()
+    starts, ends = [0, *offsets[places + 1]], [*offsets[places], len(ids)]
     settled = [ids[start:end] for start, end in zip(starts, ends)]
-    best_score = lattice.word_scores[words].sum()
-    found = []
-    for loss, choices in islice(lattice.search(words[uncertain].tolist()), n_best):
-        parts = [settled[0], *chain.from_iterable(zip(choices, settled[1:]))]
-        found.append(((best_score - loss) * SCORE_STEP, np.concatenate(parts, dtype=np.int32)))
-    return found
+    for loss, chosen in choices:
+        parts = [settled[0], *chain.from_iterable(zip(chosen, settled[1:]))]
+        yield (score - loss) * SCORE_STEP, np.concatenate(parts, dtype=np.int32)
 
 
 @lru_cache(maxsize=1)

@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, StructType
 from forecourt.session import ship_library
 
 # Arrow batches are worked on in slices of about this many bytes of text, or items of lists.
-_SLICE_SIZE = 2 * 1024 * 1024
+_SLICE_SIZE = 512 * 1024
 
 
 class Memo(dict):
