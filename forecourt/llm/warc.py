@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from forecourt.llm.corpus import store, whole_text
 from forecourt.llm.warc_records import Gap, Record, format_record, labelled_sha1, salvage
+from forecourt.operators.joins import join_lookup
 from forecourt.session import ship_library
 from forecourt.sources import filesystem
 
@@ -59,9 +60,9 @@ def write_warc(
     rows = pages.select(
         F.struct("page_id", whole_text("url").alias("url")).alias("page"),
         payload.alias("payload"),
-        F.unhex(F.sha2(payload, 256)).alias("content"),
+        F.sha2(payload, 256).alias("content"),
     )
-    originals = store(
+    originals = (
         rows.where(F.octet_length("payload") >= min_revisit_bytes)
         .groupBy("content")
         .agg(F.min("page").alias("original"), F.count("*").alias("copies"))
@@ -75,7 +76,7 @@ def write_warc(
             written = _write_archive(target, name, chain([first], records))
             yield pa.record_batch({"file": [f"{target}/{name}"], "records": [written]})
 
-    marked = rows.join(originals, "content", "left").select("page", "payload", "original")
+    marked = join_lookup(rows, originals, ["content"], "left").select("page", "payload", "original")
     manifest = store(marked.mapInArrow(write, "file string, records long"))
     filesystem.touch(spark, f"{folder}/_SUCCESS")
     return manifest
