@@ -59,7 +59,8 @@ def make_run_folder(spark: SparkSession, location: str) -> str:
     system, path = _resolve(spark, reserve(spark, location))
     system.mkdirs(path)
     system.deleteOnExit(path)
-    return system.makeQualified(path).toString()
+    _own.add(qualified := system.makeQualified(path).toString())
+    return qualified
 
 
 @contextmanager
@@ -72,6 +73,14 @@ def temporary_folder(spark: SparkSession, location: str) -> Iterator[str]:
         remove_own(spark, location)
 
 
+def hide(spark: SparkSession, location: str) -> None:
+    """Put a dot before a name, so that readers of its folder pass over it. Nothing is lost."""
+    folder, _, name = location.rpartition("/")
+    system, path = _resolve(spark, location)
+    if not system.rename(path, _resolve(spark, f"{folder}/.{name}")[1]):
+        raise OSError(f"Could not hide {location}")
+
+
 def write_file(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file, which must not exist yet."""
     system, path = _resolve(spark, location)

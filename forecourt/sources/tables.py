@@ -1,14 +1,16 @@
 """Parquet tables that a failed or repeated job cannot damage.
 
 Spark's overwrite mode deletes before it writes, so a failure leaves nothing. Here a write goes to
-a new `version=N` folder, and counts only once a marker file publishes it. Nothing is deleted:
-earlier versions stay for running readers and for rollback until their owner expires them.
+a new `version=N` folder, and counts only once a marker file publishes it. What it supersedes is freed
+after that, except for `keep` earlier versions that serve running readers and rollback. A process
+frees only versions that it wrote itself; `Versions.superseded` names the others for their owner.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from datetime import date
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -19,6 +21,7 @@ from forecourt.sources.scratch import materialize
 _VERSION = "version="
 _PUBLISHED = "_PUBLISHED"
 _COMPACTED = "_COMPACTED"
+_FOLDS_FROM = "_FOLDS_FROM_"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -39,7 +42,7 @@ class Versions:
         """The path for the next write. Folders of failed writes are passed over."""
         names = filesystem.list_names(self.spark, self.folder, _VERSION)
         last = int(names[-1].removeprefix(_VERSION)) if names else 0
-        return f"{self.folder}/{_VERSION}{last + 1:08d}"
+        return filesystem.reserve(self.spark, f"{self.folder}/{_VERSION}{last + 1:08d}")
 
     def publish(self, path: str) -> None:
         """Make a fully written folder visible to readers."""
@@ -55,6 +58,16 @@ class Versions:
         """The newest visible folder, if any."""
         return next(self.published(), None)
 
+    def superseded(self, keep: int) -> list[str]:
+        """The folders, failed writes included, that precede the current one and `keep` before it."""
+        wanted = list(islice(self.published(), keep + 1))
+        names = filesystem.list_names(self.spark, self.folder, _VERSION) if wanted[keep:] else []
+        return [path for name in names if (path := f"{self.folder}/{name}") < wanted[-1]]
+
+    def expire(self, keep: int) -> list[str]:
+        """Free the superseded folders that this process wrote, and return the others."""
+        return [old for old in self.superseded(keep) if not filesystem.remove_own(self.spark, old)]
+
 
 class _ParquetTable:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
@@ -74,7 +87,13 @@ class _ParquetTable:
 
 
 class Table(_ParquetTable):
-    """A table that is replaced as a whole."""
+    """A table that is replaced as a whole, and holds on to `keep` earlier versions."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keep: int = 1):
+        super().__init__(spark, folder, schema)
+        if keep < 0:
+            raise ValueError("The number of versions to keep cannot be negative")
+        self.keep = keep
 
     def read(self, version: str | None = None) -> DataFrame:
         """The current rows, or those of a given version. An unwritten table is empty."""
@@ -88,8 +107,9 @@ class Table(_ParquetTable):
         return version
 
     def publish(self, version: str) -> None:
-        """Switch readers to a drafted version."""
-        self.versions.publish(version)
+        """Switch readers to a drafted version, and only then free what it supersedes."""
+        self._switch_to(version)
+        self.versions.expire(self.keep)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace all rows, which may derive from the table itself, and return them as stored."""
@@ -97,6 +117,14 @@ class Table(_ParquetTable):
         self.publish(version)
         return self.read(version)
 
+    def _switch_to(self, version: str) -> None:
+        self.versions.publish(version)
+
+
+def days_in(rows: DataFrame, column: Column | str) -> list[date | None]:
+    """The different values of a date column, which the calendar bounds."""
+    return [day for (day,) in rows.select(column).distinct().collect()]
+
 
 def _day_folder(column: str, day: date | None) -> str:
     return f"{column}={day or _NULL_DAY}"
@@ -116,19 +144,35 @@ class DailyTable(_ParquetTable):
 
     def read(self) -> DataFrame:
         """Each day as it was last written."""
-        newest: dict[str, str] = {}
-        for version in self.versions.published():
-            for name in filesystem.list_names(self.spark, version, f"{self.day}="):
-                newest.setdefault(name, f"{version}/{name}")
-        return self._scan(list(newest.values()))
+        return self._scan([copies[0] for copies in self._copies().values()])
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
-        """Replace the days found in `rows`. Any of `days` without rows becomes empty."""
+    def replace_days(self, rows: DataFrame, days: Iterable[date] = (), keep: int = 1) -> None:
+        """Replace the days found in `rows`, and free all but `keep` of their earlier copies.
+
+        Any of `days` without rows becomes empty.
+        """
         version = self.versions.unused()
         _write_by_day(self._conformed(rows), self.day, version)
         for day in days:
             filesystem.make_folder(self.spark, f"{version}/{_day_folder(self.day, day)}")
         self.versions.publish(version)
+        for newest, *earlier in self._copies().values():
+            for folder in earlier[keep:] if newest.startswith(version) else ():
+                self._free_day(folder)
+
+    def _copies(self) -> dict[str, list[str]]:
+        """The published folders of each day, newest first."""
+        copies: dict[str, list[str]] = {}
+        for version in self.versions.published():
+            for name in filesystem.list_names(self.spark, version, f"{self.day}="):
+                copies.setdefault(name, []).append(f"{version}/{name}")
+        return copies
+
+    def _free_day(self, folder: str) -> None:
+        version = folder.rpartition("/")[0]
+        filesystem.remove_own(self.spark, folder)
+        if not filesystem.list_names(self.spark, version, f"{self.day}="):
+            filesystem.remove_own(self.spark, version)
 
 
 class AppendTable(_ParquetTable):
@@ -158,7 +202,7 @@ class AppendTable(_ParquetTable):
         distinct = first_per_group(rows, [self.key], [self.key])
         if not filesystem.exists(self.spark, self.folder):
             return distinct
-        known = self._stored_beside(rows).select(self.key, F.lit(True).alias("_known"))
+        known = self.read_beside(rows).select(self.key, F.lit(True).alias("_known"))
         # An anti join would be moved below the deduplication and meet every copy of a hot key.
         return distinct.join(known, self.key, "left").where("_known IS NULL").drop("_known")
 
@@ -169,11 +213,11 @@ class AppendTable(_ParquetTable):
         else:
             self._conformed(unseen).write.mode("append").parquet(self.folder)
 
-    def _stored_beside(self, rows: DataFrame) -> DataFrame:
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the days that `rows` touch."""
         if not self.day:
             return self.read()
-        days = rows.select(self.day).distinct().collect()  # The calendar bounds them.
-        touched = {_day_folder(self.day, day) for (day,) in days}
+        touched = {_day_folder(self.day, day) for day in days_in(rows, self.day)}
         stored = filesystem.list_names(self.spark, self.folder, f"{self.day}=")
         return self._scan([f"{self.folder}/{name}" for name in stored if name in touched])
 
@@ -198,11 +242,13 @@ class RecordLog(AppendTable):
 
 
 class MergeTable(_ParquetTable):
-    """A keyed table in which a merge costs as much as its batch, not as much as the table.
+    """A table keyed by its first column, in which a merge costs about as much as its batch.
 
     `combine` reduces rows to one per key, and must not care about their order or repeats. A merge
-    stores only its own combined rows, and reading combines them with the earlier ones. After
-    `compact_after` versions the next merge rewrites the table, so that reads stay short.
+    stores only its own combined rows, and reading combines them with the earlier ones. At
+    `compact_after` versions, the next merge folds in the newest. It takes an older one along only
+    once these have grown to half its size, so a row is rewritten a logarithmic number of times.
+    A folded version is split into `buckets` by key, so that `look_up` can pass over most of it.
     """
 
     def __init__(
@@ -212,33 +258,76 @@ class MergeTable(_ParquetTable):
         schema: StructType,
         combine: Callable[[DataFrame], DataFrame],
         compact_after: int = 16,
+        buckets: int = 1,
     ):
         super().__init__(spark, folder, schema)
         self.combine = combine
         self.compact_after = compact_after
+        self.key = schema.names[0]
+        self.buckets = buckets
+        # The count is part of the folder names, so a table can be reopened with another.
+        self.bucket = f"bucket_of_{buckets}"
 
     def read(self) -> DataFrame:
         """One row per key."""
         live = self._live_versions()
         return self._conformed(self.combine(self._scan(live))) if live[1:] else self._scan(live)
 
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """The stored row of each key in `rows`, read from the buckets that can hold them."""
+        keys = rows.select(self.key).distinct()
+        wanted = {f"{self.bucket}={n}" for (n,) in rows.select(self._bucket()).distinct().collect()}
+        paths = []
+        for version in self._live_versions():
+            if stored := filesystem.list_names(self.spark, version, f"{self.bucket}="):
+                paths += [f"{version}/{name}" for name in stored if name in wanted]
+            else:
+                paths.append(version)
+        return self._conformed(self.combine(self._scan(paths).join(keys, self.key, "left_semi")))
+
     def merge(self, rows: DataFrame) -> None:
         """Fold `rows` into the table. Merging the same rows again changes nothing."""
         live = self._live_versions()
-        compacting = len(live) >= self.compact_after
-        rows = self._conformed(rows)
-        if compacting:
-            rows = rows.unionByName(self._scan(live))
+        folded = self._worth_folding(live) if len(live) >= self.compact_after else []
+        rows = self._conformed(self.combine(self._conformed(rows).unionByName(self._scan(folded))))
         version = self.versions.unused()
-        self._conformed(self.combine(rows)).write.parquet(version)
-        if compacting:
-            filesystem.touch(self.spark, f"{version}/{_COMPACTED}")
+        if not folded:
+            rows.write.parquet(version)
+            self.versions.publish(version)
+            return
+        bucketed = rows.withColumn(self.bucket, self._bucket()).hint("rebalance", self.bucket)
+        bucketed.write.partitionBy(self.bucket).parquet(version)
+        oldest = folded[-1].rpartition(_VERSION)[2]
+        marker = _COMPACTED if folded == live else _FOLDS_FROM + oldest
+        filesystem.touch(self.spark, f"{version}/{marker}")
         self.versions.publish(version)
+        # What was folded just now stays for running readers, until the next time.
+        for earlier in set(self.versions.published()) - {version, *live}:
+            filesystem.remove_own(self.spark, earlier)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets))
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*paths) if paths else no_rows(self.spark, self.schema)
+
+    def _worth_folding(self, live: list[str]) -> list[str]:
+        sizes = [filesystem.size_of(self.spark, version) for version in live]
+        count = (len(live) + 1) // 2
+        while count < len(live) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        return live[:count]
 
     def _live_versions(self) -> list[str]:
-        live = []
+        """The published versions that no newer one has folded in, newest first."""
+        live, folded_from = [], None
         for version in self.versions.published():
+            if folded_from and version.rpartition(_VERSION)[2] >= folded_from:
+                continue
             live.append(version)
             if filesystem.exists(self.spark, f"{version}/{_COMPACTED}"):
                 break
+            for marker in filesystem.list_names(self.spark, version, _FOLDS_FROM):
+                folded_from = marker.removeprefix(_FOLDS_FROM)
         return live

@@ -23,8 +23,8 @@ def _literal(text: str) -> str:
 class CatalogTable(Table):
     """A table whose catalog entry follows its published version."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, name: str):
-        super().__init__(spark, folder, schema)
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, name: str, keep: int):
+        super().__init__(spark, folder, schema, keep)
         self.name = name
 
     def create(self) -> None:
@@ -39,8 +39,8 @@ class CatalogTable(Table):
             f"USING parquet LOCATION {_literal(location)}"
         )
 
-    def publish(self, version: str) -> None:
-        super().publish(version)
+    def _switch_to(self, version: str) -> None:
+        super()._switch_to(version)
         if self.spark.catalog.tableExists(self.name):
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(version)}")
         else:
@@ -48,10 +48,14 @@ class CatalogTable(Table):
 
 
 class Warehouse:
-    """A catalog namespace with its tables under one folder, given as an absolute path or URI."""
+    """A catalog namespace with its tables under one folder, given as an absolute path or URI.
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str):
+    Each table holds on to `keep_versions` earlier versions beside its current one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, namespace: str, keep_versions: int = 1):
         self.spark = spark
+        self.keep_versions = keep_versions
         self.root = root.rstrip("/")
         self.namespace = _identifier(namespace)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {_literal(self.root)}")
@@ -63,7 +67,8 @@ class Warehouse:
     def table(self, name: str, schema: StructType) -> CatalogTable:
         """A table of this warehouse. It enters the catalog when created or first written."""
         qualified = f"{self.namespace}.{_identifier(name)}"
-        return CatalogTable(self.spark, f"{self.root}/{name}", schema, qualified)
+        folder = f"{self.root}/{name}"
+        return CatalogTable(self.spark, folder, schema, qualified, self.keep_versions)
 
     def create_layers(self) -> None:
         """Create the staging, ODS and mart tables if absent."""
@@ -79,3 +84,8 @@ class Warehouse:
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table `name` with a query's result, and return it as stored."""
         return self.table(name, rows.schema.toNullable()).replace(rows)
+
+    def superseded(self, *names: str) -> list[str]:
+        """The version folders of the named tables that are no longer needed, but still there."""
+        tables = [Versions(self.spark, f"{self.root}/{name}") for name in names]
+        return [folder for table in tables for folder in table.superseded(self.keep_versions)]
