@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.money import to_cents
 from forecourt.functions.parsing import has_text
-from forecourt.operators.graphs import connected_components, resolve_roots
+from forecourt.operators.graphs import component_roots, resolve_roots
 from forecourt.operators.joins import join_lookup
 from forecourt.sources.scratch import materialize
 
@@ -55,19 +55,14 @@ def duplicate_clusters(ods: DataFrame, max_km: int = 100, max_percent: int = 5)
     )
     banded = materialize(_with_runs(_in_bands(spots, max_km), max_km))
     edges = _edges_between_levels(banded, max_km, max_percent)
-    components = connected_components(edges.unionByName(_edges_between_bands(banded)))
-
-    spots = banded.where(F.col("band") == F.col("home_band"))
-    runs = spots.groupBy("run").agg(F.sum("count").alias("count"))
-    runs = runs.join(components.withColumnRenamed("node", "run"), "run", "left")
-    runs = runs.selectExpr("run", "count", "coalesce(root, run) AS cluster_id")
-    sizes = (
-        runs.groupBy("cluster_id")
-        .agg(F.sum("count").alias("cluster_size"))
-        .where("cluster_size > 1")
+    components = component_roots(edges.unionByName(_edges_between_bands(banded)))
+
+    spots = banded.where("band = home_band").withColumnRenamed("run", "node")
+    spots = components.attach(spots, "left").withColumn("cluster_id", F.coalesce("root", "node"))
+    sizes = spots.groupBy("cluster_id").agg(F.sum("count").alias("cluster_size"))
+    clustered = join_lookup(
+        spots.select(*spot, "cluster_id"), sizes.where("cluster_size > 1"), ["cluster_id"]
     )
-    clusters = join_lookup(runs.drop("count"), sizes, ["cluster_id"])
-    clustered = join_lookup(spots.select(*spot, "run"), clusters, ["run"]).drop("run")
     return join_lookup(listings.drop("cents"), clustered, spot).drop(*spot)
 
 

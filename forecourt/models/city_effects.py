@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.rules import MIN_REAL_PRICE
 from forecourt.schemas import SEGMENT
-from forecourt.sources.scratch import materialize, materialize_and_measure
+from forecourt.sources.scratch import materialize, materialize_and_measure, release
 
 
 def _beyond_segment(value: str) -> Column:
@@ -37,6 +37,7 @@ def city_price_effects(
     )
     cities = _equations(cells)
     progress = step = None
+    finished: list[DataFrame] = []
     for _ in range(max_passes):
         cities, dots = materialize_and_measure(
             _with_response(cities, cells),
@@ -45,6 +46,8 @@ def city_price_effects(
             progress=F.expr("sum(residual * guess)"),
             curvature=F.expr("sum(guess * response) - avg(guess) * sum(response)"),
         )
+        release(*finished)
+        finished = [cities]
         if (dots["worst"] or 0) < tolerance:
             return cities.select(
                 "place.city", "listings_count", F.exp("effect").alias("price_level")

@@ -74,12 +74,14 @@ class PriceModel:
     corrections: tuple[Lookup, ...] = ()
 
     @classmethod
-    def fit(cls, listings: DataFrame) -> "PriceModel":
-        """Learn from listings that went through `with_price_factors`."""
+    def fit(cls, listings: DataFrame, stored: bool = False) -> "PriceModel":
+        """Learn from listings that went through `with_price_factors`.
+
+        They are read several times, from a copy unless they are `stored` already.
+        """
         real = listings.where(F.col("price_rub") >= MIN_REAL_PRICE)
-        points = materialize(
-            real.selectExpr(*PRIOR_LISTINGS, "age", "mileage_km", "log_price AS value")
-        )
+        points = real.selectExpr(*PRIOR_LISTINGS, "age", "mileage_km", "log_price AS value")
+        points = points if stored else materialize(points)
         curve = fit_plane(points).selectExpr(
             "coalesce(base, mean.value, 0)", "coalesce(per_year, 0)", "coalesce(per_km, 0)"
         ).first()

@@ -70,7 +70,7 @@ def suspicious_listings(ods: DataFrame, observations: DataFrame) -> DataFrame:
     )
     length = F.sqrt(sum(score * score for score in scores.values()))
     combined = scored.withColumns({"score": F.round(length, 4), "main_signal": strongest["name"]})
-    return with_row_id(materialize(combined), [F.desc("score"), "id"], name="review_rank")
+    return with_row_id(combined, [F.desc("score"), "id"], name="review_rank")
 
 
 def _robust_z(listings: DataFrame, column: str) -> Column:
@@ -97,7 +97,7 @@ def _listing_evidence(ods: DataFrame) -> DataFrame:
     name = ["make", "car"]
     cars = Lookup(listings.groupBy(*name).agg(F.count("*").alias("car_count")), name)
     makes = cars.table.groupBy("make").agg(F.sum("car_count").alias("make_count"))
-    model = PriceModel.fit(listings)
+    model = PriceModel.fit(listings, stored=True)
 
     # A mistyped mileage would make a sound price look odd too, so the kinder reading counts.
     miss = F.col("log_price") - F.col("estimate")

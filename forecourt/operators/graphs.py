@@ -1,10 +1,15 @@
 """Chains and connected groups of any length, in a logarithmic number of stored steps."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import Lookup
-from forecourt.sources.scratch import materialize_and_measure
+from forecourt.sources.scratch import materialize_and_measure, release
+
+# A broadcast table is followed this many times in one pass, since that needs no shuffle.
+_BROADCAST_HOPS = 4
 
 
 def resolve_roots(links: DataFrame) -> DataFrame:
@@ -19,20 +24,22 @@ def resolve_roots(links: DataFrame) -> DataFrame:
 def _paths_to_roots(links: DataFrame) -> Lookup:
     """A path is `open` until its end is known to be a root."""
     paths = links.selectExpr("node", "parent AS root", "1 AS steps", "true AS open")
-    while True:
+    known = Lookup(paths, ["node"], open=F.count_if("open"))
+    while known.totals["open"]:
+        paths = known.table.where("open")
+        for _ in range(_BROADCAST_HOPS if known.is_small else 1):
+            tips = paths.selectExpr("node AS start", "root AS node", "steps AS walked")
+            paths = known.attach(tips, "left").selectExpr(
+                "start AS node",
+                "coalesce(root, node) AS root",
+                "walked + coalesce(steps, 0) AS steps",
+                "open IS TRUE AS open",
+            )
+        earlier = known.table
+        paths = earlier.where("NOT open").unionByName(paths)
         known = Lookup(paths, ["node"], open=F.count_if("open"))
-        if not known.totals["open"]:
-            return known
-        tips = known.table.where("open").selectExpr(
-            "node AS start", "root AS node", "steps AS walked"
-        )
-        extended = known.attach(tips, "left").selectExpr(
-            "start AS node",
-            "coalesce(root, node) AS root",
-            "walked + coalesce(steps, 0) AS steps",
-            "open IS TRUE AS open",
-        )
-        paths = known.table.where("NOT open").unionByName(extended)
+        release(earlier)
+    return known
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,21 +49,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the edges between trees go through the same until none is left. The nodes that still have edges
     halve at least every second pass.
     """
-    merges = []
+    return component_roots(edges).table.select("node", "root")
+
+
+def component_roots(edges: DataFrame) -> Lookup:
+    """The result of `connected_components` as a stored lookup by `node`."""
+    merges: list[Lookup] = []
+    finished: list[DataFrame] = []
     while True:
         edges = edges.selectExpr("greatest(left, right) AS left", "least(left, right) AS right")
         edges, totals = materialize_and_measure(
             edges.where("left != right").distinct(), count=F.count("*")
         )
-        if not totals["count"]:
+        release(*finished)
+        finished = [edges]
+        if merges and not totals["count"]:
             break
         links = edges.groupBy(F.col("left").alias("node")).agg(F.min("right").alias("parent"))
-        roots = _paths_to_roots(links)
-        merges.append(roots.table.selectExpr("node", "root AS parent"))
+        merges.append(_paths_to_roots(links))
         for end in ("left", "right"):
-            edges = roots.attach(edges.withColumnRenamed(end, "node"), "left")
+            edges = merges[-1].attach(edges.withColumnRenamed(end, "node"), "left")
             edges = edges.withColumn(end, F.coalesce("root", "node")).select("left", "right")
-    links = edges.selectExpr("left AS node", "right AS parent")
-    for merged in merges:
-        links = links.unionByName(merged)
-    return resolve_roots(links).drop("steps")
+    release(*finished)
+    if len(merges) == 1:
+        return merges[0]
+    links = reduce(DataFrame.union, [merged.table for merged in merges])
+    roots = _paths_to_roots(links.selectExpr("node", "root AS parent"))
+    release(*[merged.table for merged in merges])
+    return roots
