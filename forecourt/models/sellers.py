@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.money import to_cents
 from forecourt.models.holdout import with_held_out
 from forecourt.operators.joins import join_lookup
+from forecourt.operators.ordering import first_per_group, with_row_id
 from forecourt.sources.scratch import materialize
 
 # Every trait has few values, so any number of listings shrinks to a small table of counts.
@@ -22,6 +23,7 @@ TRAITS = {
 
 _TREE_DEPTH = 5
 _MIN_LEAF_SHARE = 0.01
+_SPLIT_CLASSES = 64
 
 
 def predict_seller_types(ods: DataFrame) -> DataFrame:
@@ -37,27 +39,29 @@ def predict_seller_types(ods: DataFrame) -> DataFrame:
 
 
 def _answers(counts: DataFrame) -> DataFrame:
-    """Fit a decision tree to the labelled counts, and ask it once for every mix of traits."""
+    """Divide the mixes of traits by a decision tree; a leaf answers with its most frequent label.
+
+    Any label can win a leaf, however many there are. Only to choose its splits does the tree see
+    them dealt in turn, most frequent first, onto a fixed number of classes.
+    """
     mixes = counts.select(*TRAITS).distinct()
-    labels = _possible_answers(counts.where("seller_type IS NOT NULL"))
-    if len(labels) < 2:
-        return mixes.withColumn(
-            "predicted_type", F.lit(labels[0] if labels else None).cast("string")
-        )
+    labelled = counts.where("seller_type IS NOT NULL")
+    if labelled.isEmpty():
+        return mixes.withColumn("predicted_type", F.lit(None).cast("string"))
+    total, most_frequent = F.sum("count").alias("total"), [F.desc("total"), "seller_type"]
+    ranks = with_row_id(labelled.groupBy("seller_type").agg(total), most_frequent, "rank")
+    classes = ranks.select("seller_type", (F.col("rank") % _SPLIT_CLASSES).alias("label"))
+
     assembler = VectorAssembler(inputCols=list(TRAITS), outputCol="features")
-    # Class 0 stands for all rarer labels. Should it win a leaf, the most frequent label answers.
-    label = F.array_position(F.lit(labels), F.col("seller_type"))
-    answer = F.lit([labels[0], *labels])[F.col("prediction").cast("int")]
-    examples = assembler.transform(counts.withColumn("label", label).dropna(subset="label"))
+    examples = assembler.transform(join_lookup(labelled, classes, ["seller_type"]))
     tree = DecisionTreeClassifier(
-        weightCol="count", maxDepth=_TREE_DEPTH, minWeightFractionPerNode=_MIN_LEAF_SHARE, seed=1
+        weightCol="count",
+        leafCol="leaf",
+        maxDepth=_TREE_DEPTH,
+        minWeightFractionPerNode=_MIN_LEAF_SHARE,
+        seed=1,
     ).fit(examples)
-    predictions = tree.transform(assembler.transform(mixes))
-    return predictions.select(*TRAITS, answer.alias("predicted_type"))
-
-
-def _possible_answers(counts: DataFrame) -> list[str]:
-    """The most frequent labels, as many as the tree has leaves to give answers with."""
-    totals = counts.groupBy("seller_type").agg(F.sum("count").alias("total"))
-    frequent = totals.orderBy(F.desc("total"), "seller_type").take(2**_TREE_DEPTH)
-    return [row["seller_type"] for row in frequent]
+    votes = tree.transform(examples).groupBy("leaf", "seller_type").agg(total)
+    winners = first_per_group(votes, ["leaf"], most_frequent)
+    answered = tree.transform(assembler.transform(mixes)).join(winners, "leaf")
+    return answered.select(*TRAITS, F.col("seller_type").alias("predicted_type"))

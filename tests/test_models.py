@@ -82,6 +82,13 @@ def test_seller_types_beat_the_most_frequent_answer_without_peeking(ods):
     assert blind.predicted_type.equals(result.predicted_type)
 
 
+def test_a_label_behind_forty_more_frequent_ones_can_still_be_predicted(spark):
+    common = [listing(i, seller_type=f"dealer {i // 5 % 40}") for i in range(1, 2001)]
+    rare = [listing(i, year=1995, seller_type="collector") for i in range(3001, 3031)]
+    result = table(predict_seller_types(frame(spark, schemas.ODS, common + rare)))
+    assert set(result.predicted_type.loc[3001:]) == {"collector"}
+
+
 @pytest.mark.parametrize("rows", ["awkward", "one", "held out only", "none"])
 def test_listing_models_answer_for_every_row(spark, awkward_dir, rows):
     small = {"one": [listing(1, title=None, city=None)], "held out only": [listing(5)], "none": []}
@@ -190,6 +197,18 @@ def test_forecasts_are_no_worse_than_the_last_mean_and_ignore_the_future(observa
     np.testing.assert_allclose(blind.forecast_price, result.forecast_price, rtol=1e-9)
 
 
+@pytest.mark.parametrize("days_dropped", [10, 20, 30])
+def test_forecasts_stay_within_a_tenth_of_the_last_mean_at_other_cutoffs(observations, days_dropped):
+    end = observations.agg(F.max("parsing_date")).first()[0] - timedelta(days_dropped)
+    model, day = ["brand", "model"], F.col("parsing_date")
+    result = table(forecast_model_prices(observations.where(day <= end)), [*model, "forecast_date"])
+    means = observations.where(day <= end - timedelta(7)).groupBy(*model, day).avg("price_rub")
+    last = table(means.dropna(), [*model, "parsing_date"]).iloc[:, 0].groupby(model).last()
+    compared = result.join(last.rename("last_mean")).dropna()
+    errors = compared.sub(compared.actual_price, axis=0).abs().sum()
+    assert errors.forecast_price <= 1.1 * errors.last_mean
+
+
 def test_planted_faults_lead_the_review_queue(spark):
     def ordinary(i: int, **fields) -> dict:
         age = i % 8
