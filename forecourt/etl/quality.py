@@ -15,9 +15,6 @@ from forecourt.operators.spread import as_scalar, price_spread
 from forecourt.rules import DEFAULT_RULES, TEXT_LIMITS, Rules
 from forecourt.sources.csv_feed import records_of, split_documents, spread_records
 
-# The records of a larger file are audited by many tasks.
-LARGE_FILE_BYTES = 4 * 1024 * 1024
-
 
 def layer_counts(**layers: DataFrame) -> DataFrame:
     """Each named layer's row count and greatest id, which are equal after a sound refresh."""
@@ -147,11 +144,7 @@ def file_records(files: DataFrame) -> DataFrame:
         F.size("lacking") > 0, "missing_column"
     )
     pieces = split_documents(sized).withColumn("layout_fault", layout_fault)
-    width, largest = pieces.agg(F.max("width"), F.max("bytes")).first()
-    if (largest or 0) > LARGE_FILE_BYTES:
-        is_large = F.col("bytes") > LARGE_FILE_BYTES
-        pieces = pieces.where(~is_large).unionByName(spread_records(pieces.where(is_large)))
-    return records_of(pieces, width, "file_id", "layout_fault", keep_empty=True)
+    return records_of(spread_records(pieces), "file_id", "layout_fault", keep_empty=True)
 
 
 def feed_quality_by_day(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

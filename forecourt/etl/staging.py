@@ -10,9 +10,8 @@ from forecourt import schemas
 from forecourt.functions.clock import date_or_today
 from forecourt.functions.parsing import parse_date
 from forecourt.operators.joins import join_lookup
-from forecourt.operators.ordering import Order, in_sorted_ranges, with_preceding, with_row_id
+from forecourt.operators.ordering import Order, in_sorted_ranges, with_preceding
 from forecourt.sources.csv_feed import read_pieces, read_written_feed, records_of
-from forecourt.sources.scratch import materialize_and_measure
 from forecourt.sources.tables import no_rows
 
 URL_PREFIX = "https://listings.example/"
@@ -53,12 +52,6 @@ def as_staged(records: DataFrame) -> DataFrame:
     return records.withColumns(staged).withColumnsRenamed(RAW_NAMES)
 
 
-def to_staging(records: DataFrame) -> DataFrame:
-    """Stage records that have no order of their own, numbered by their listing id."""
-    order = [F.col("listing_id").try_cast("long").asc_nulls_last(), "raw_json"]
-    return with_row_id(as_staged(records), order).select(*schemas.STAGING.names)
-
-
 def _with_earlier(counts: DataFrame, order_by: Order) -> DataFrame:
     """Add the total `size` of the `earlier` files or pieces."""
     ranged = in_sorted_ranges(counts, order_by)
@@ -91,16 +84,10 @@ def stage_files(pieces: DataFrame) -> StagedFiles:
     Files named by a number come in numeric order, others by name. Only the record count of each
     piece is sorted, never the records themselves.
     """
-    size = F.size("records").alias("size")
-    counts, totals = materialize_and_measure(
-        pieces.select("file", "piece", "has_header", "lacking", "width", size).hint("rebalance"),
-        width=F.max("width"),
-    )
     order = [F.substring_index("file", ".", 1).try_cast("long"), "file", "piece"]
-    starts = _with_earlier(counts, order).select("file", "piece", "earlier")
-    placed = join_lookup(pieces, starts, ["file", "piece"])
-    # Deliveries are mostly tiny files beside a few big ones; staging should have even files.
-    records = records_of(placed.hint("rebalance"), totals["width"], "earlier")
-    rows = as_staged(records).withColumn("id", F.col("earlier") + F.col("position") + 1)
-    skipped = counts.where("has_header AND size(lacking) > 0").select("file", "lacking").distinct()
+    starts = _with_earlier(pieces.select("file", "piece", "size"), order)
+    placed = join_lookup(pieces, starts.select("file", "piece", "earlier"), ["file", "piece"])
+    records = as_staged(records_of(placed, "earlier"))
+    rows = records.withColumn("id", F.col("earlier") + F.col("position") + 1)
+    skipped = pieces.where("size(lacking) > 0").select("file", "lacking").distinct()
     return StagedFiles(rows.select(*schemas.STAGING.names), skipped)

@@ -2,52 +2,66 @@
 
 A feed written here has one layout and files of bounded size, so Spark's CSV source reads it.
 Delivered files differ in their columns and line ends, and one may be huge. That source would bind
-them all by one header, and cannot split a file with line breaks inside quotes. So they are read as
-text, in pieces of whole records, and each record goes through `from_csv`.
+them all by one header, and cannot split a file with line breaks inside quotes. So files of any size
+are read as runs of lines, which are cut into records and stored once. The few records that span
+two runs are then put together, and each record goes through `from_csv`.
 """
 
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import join_lookup
+from forecourt.operators.joins import Lookup, join_lookup
 from forecourt.schemas import FEED, FEED_FIELDS
 from forecourt.sources import filesystem
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import materialize_and_measure
 from forecourt.sources.tables import Versions
 
 RECORDS_PER_FILE = 1_000_000
-# A delivered file up to this size is one piece; a larger one is spread over many tasks.
-WHOLE_FILE_BYTES = 8 * 1024 * 1024
 # A prime, so that files with a regular number of lines per record still get cut between records.
 LINES_PER_PIECE = 8191
 
-_WRITTEN_FILES = {"header": "true", "encoding": "UTF-8", "lineSep": "\n"}
-_WRITING = {
+FILE_OPTIONS = {"header": "true", "encoding": "UTF-8", "lineSep": "\n"}
+WRITING_OPTIONS = {
     "escape": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 # The second option would otherwise be NUL, and that character would vanish from quoted text.
-_PARSING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+PARSING_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-# A quote opens quoted text only at the start of a field; anywhere else it is a character.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+# `from_csv` needs a fixed number of columns. Feed fields further right are found by pattern.
+_PARSED_COLUMNS = 12
+
+# The grammar. A quote opens quoted text only at the start of a field; elsewhere it is a character.
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_OPENING = r'(?<![^,\n])"'
+_FIELD = rf'(?:"({_QUOTED_TEXT})"?+)?+([^,]*+)(?:,|\z)'
+_RECORD = rf'(?:[^"\n]++|{_OPENING}{_QUOTED_TEXT}"?+|")*+'
+_LINE = rf"(?!\z){_RECORD}\n?+"
+_ENDS_IN_QUOTES = rf'\A(?:[^"]++|{_OPENING}{_QUOTED_TEXT}"|(?<=[^,\n])")*+"'
+_STRAY_QUOTE = rf'\A(?:[^"]++|(?<![^,])"{_QUOTED_TEXT}"(?![^,]))*+"'
 
 
 def write_feed(records: DataFrame, folder: str) -> str:
-    """Replace the feed in `folder`, and return the subfolder that holds the new CSV files."""
+    """Replace the feed in `folder`, and return the subfolder that holds the new CSV files.
+
+    Once the new feed is complete, any reader of the folder sees only that. Earlier feeds that this
+    process wrote are freed, and those of other processes are hidden as `.version=N`.
+    """
     versions = Versions(records.sparkSession, folder)
     path = versions.unused()
     writer = records.select(*FEED_FIELDS).write
-    writer.options(**_WRITTEN_FILES, **_WRITING, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
+    writer.options(**FILE_OPTIONS, **WRITING_OPTIONS, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
     versions.publish(path)
+    for earlier in versions.expire(keep=0):
+        filesystem.hide(records.sparkSession, earlier)
     return path
 
 
@@ -77,11 +91,17 @@ def unpack_files(files: DataFrame, folder: str) -> None:
 
 
 def read_written_feed(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The records that `write_feed` last stored in a folder, each with its `file`; else None."""
+    """The records that `write_feed` last stored in a folder, each with its `file`; else None.
+
+    Delivered files beside them are an error, since it is unclear which are the day's feed.
+    """
     path = Versions(spark, folder).current()
     if path is None:
         return None
-    reader = spark.read.schema(FEED).options(**_WRITTEN_FILES, **_PARSING)
+    for name in filesystem.list_names(spark, folder, ""):
+        if not name.startswith(("version=", "_", ".")):
+            raise ValueError(f"{folder} holds both a written feed and delivered files: {name}")
+    reader = spark.read.schema(FEED).options(**FILE_OPTIONS, **PARSING_OPTIONS)
     records = reader.csv(path, multiLine=True, enforceSchema=False)
     return records.withColumn("file", F.col("_metadata.file_name")).fillna("")
 
@@ -94,58 +114,46 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     problem = F.format_string("%s lacks the columns %s", "file", F.array_join("lacking", ", "))
     refused = F.when(F.col("has_header") & (F.size("lacking") > 0), F.raise_error(problem))
     checked = pieces.withColumn("records", refused.otherwise(F.col("records")))
-    return records_of(checked, pieces.agg(F.max("width")).first()[0]).drop("position")
+    return records_of(checked).drop("position")
 
 
-def read_pieces(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """A folder of CSV files as one row per `file` and `piece`; see `split_documents`."""
+def read_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of CSV files as one row per `file` and `piece`; see `split_documents`.
+
+    A piece holds at most `LINES_PER_PIECE` records, however large its file is.
+    """
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"The feed folder {folder} does not exist")
-    files = spark.read.format("binaryFile").load(folder)
-    whole = files.where(F.col("length") <= whole_file_bytes).selectExpr(
-        "_metadata.file_name AS file",
-        "named_struct('block', 0L, 'number', 0L) AS piece",
-        "string(content) AS content",
-    )
-    pieces = split_documents(whole)
-    if (files.agg(F.max("length")).first()[0] or 0) > whole_file_bytes:
-        lines = spark.read.text(folder, lineSep="\n")
-        large = lines.where(F.col("_metadata.file_size") > whole_file_bytes)
-        pieces = pieces.unionByName(_split_large_files(large))
-    return pieces
+    runs, totals = materialize_and_measure(_read_runs(spark, folder), open=F.count_if("open"))
+    pieces = _mend_runs(runs) if totals["open"] else _as_pieces(runs)
+    starts = pieces.where("size > 0").groupBy("file")
+    starts = starts.agg(F.min("piece").alias("start"), F.min_by("first", "piece").alias("header"))
+    headed = join_lookup(pieces, _with_layout(starts), ["file"])
+    return _without_header(headed, F.col("piece") == F.col("start")).drop("start")
 
 
 def split_documents(documents: DataFrame) -> DataFrame:
-    """Replace `content`, a whole CSV file, with its layout and its unparsed `records`.
+    """Replace `content`, a whole CSV file, with its layout and its `size` unparsed `records`.
 
     `lacking` names the feed fields that the header misses; such a file has no records. `places`
-    gives the position of each feed field, all of which lie in the first `width` columns.
-    `has_header` is false for a blank file.
+    gives the position of each feed field. `has_header` is false for a blank file.
     """
-    content = F.col("content")
-    split = documents.withColumns(
-        {"header": F.regexp_substr(content, F.lit(_RECORD)), "records": _records_in(content)}
-    )
-    return _with_layout(split.drop("content"), starts_with_header=F.lit(True))
+    split = _with_summary(documents.withColumn("lines", _lines_in(F.col("content"))))
+    headed = _with_layout(split.drop("content").withColumn("header", F.col("first")))
+    return _without_header(headed, starts_with_header=F.lit(True))
 
 
 def spread_records(pieces: DataFrame) -> DataFrame:
     """Cut long pieces into short ones on many tasks, for work that ignores the records' order."""
     starts = F.sequence(F.lit(1), F.size("records") + 1, F.lit(LINES_PER_PIECE))
     slices = F.transform(starts, lambda start: F.slice("records", start, LINES_PER_PIECE))
-    tasks = pieces.sparkSession.sparkContext.defaultParallelism
-    return pieces.withColumn("records", F.explode_outer(slices)).repartition(tasks)
+    return pieces.drop("size").withColumn("records", F.explode_outer(slices)).hint("rebalance")
 
 
-def records_of(
-    pieces: DataFrame, width: int | None, *keep: str, keep_empty: bool = False
-) -> DataFrame:
+def records_of(pieces: DataFrame, *keep: str, keep_empty: bool = False) -> DataFrame:
     """One row per record: the `keep` columns, its `position` in the piece, and the nine fields.
 
-    `width` is the greatest of the pieces' widths. With `keep_empty`, a piece without records gives
-    one row of empty fields.
+    With `keep_empty`, a piece without records gives one row of empty fields.
     """
     # With an inner explode, Spark would split each file a second time to skip the empty ones.
     exploded = F.posexplode_outer("records").alias("position", "record")
@@ -156,90 +164,142 @@ def records_of(
         F.coalesce(F.get("values", F.col("places")[i]), F.lit("")).alias(name)
         for i, name in enumerate(FEED_FIELDS)
     ]
-    return _with_values(records, width or 1).select(*keep, "position", *fields)
+    return _with_values(records).select(*keep, "position", *fields)
 
 
-def _with_values(records: DataFrame, width: int) -> DataFrame:
-    """Add the `values` of at least the first `width` fields of each `record`."""
+def _with_values(records: DataFrame) -> DataFrame:
+    """Add the `values` of each `record`, at least as far as its `places` reach."""
     record = F.col("record")
-    # `from_csv` takes these for a byte order mark and a line end, which spoils the next record too.
-    is_special = record.startswith("\ufeff") | record.contains("\uffff")
-    columns = ", ".join(f"column_{i} string" for i in range(width))
-    parsed = F.from_csv(F.when(~is_special, record), columns, _PARSING)
-    values = F.when(is_special, _values_in(record)).otherwise(F.array("parsed.*"))
-    return records.withColumn("parsed", parsed).withColumn("values", values)
-
-
-def _records_in(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    # `from_csv` takes the first two for a byte order mark and a line end, and mangles stray quotes.
+    is_special = record.startswith("\ufeff") | record.contains("\uffff") | record.rlike(_STRAY_QUOTE)
+    by_pattern = F.col("by_pattern")
+    columns = ", ".join(f"column_{i} string" for i in range(_PARSED_COLUMNS))
+    return (
+        records.withColumn("by_pattern", is_special | (F.array_max("places") >= _PARSED_COLUMNS))
+        .withColumn("parsed", F.from_csv(F.when(~by_pattern, record), columns, PARSING_OPTIONS))
+        .withColumn("values", F.when(by_pattern, _values_in(record)).otherwise(F.array("parsed.*")))
+    )
 
 
 def _values_in(record: Column) -> Column:
     """A record's fields, whatever their number, at several times the cost of `from_csv`."""
+    quoted, bare = (F.regexp_extract_all(record, F.lit(_FIELD), group) for group in (1, 2))
+    return F.zip_with(quoted, bare, lambda q, b: F.concat(F.replace(q, F.lit('""'), F.lit('"')), b))
+
 
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+def _lines_in(text: Column) -> Column:
+    """A text that starts outside quotes, cut after each line end outside quotes."""
+    return F.regexp_extract_all(text, F.lit(_LINE), 0)
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD)), unquoted)
 
+def _records() -> Column:
+    """The `lines` without their ends, and without the blank ones."""
+    return F.expr(r"array_remove(transform(lines, line -> trim(TRAILING '\r\n' FROM line)), '')")
 
-def _with_layout(pieces: DataFrame, starts_with_header: Column) -> DataFrame:
-    """Turn each piece's `header` line into its layout, and keep only the data records."""
-    names = _values_in(F.coalesce("header", F.lit("")))
+
+def _with_summary(pieces: DataFrame) -> DataFrame:
+    """Add the number of records in `lines` as `size`, and the `first` of them."""
+    summary = {"size": F.size("records"), "first": F.get("records", 0)}
+    return pieces.withColumn("records", _records()).withColumns(summary).drop("records")
+
+
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Turn each `header` line into `has_header`, `places` and `lacking`."""
     wanted = F.lit(list(FEED_FIELDS))
-    places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
-    laid_out = pieces.withColumn("names", names).withColumns(
-        {
-            "has_header": F.col("header").isNotNull(),
-            "places": places,
-            "width": F.array_max(places) + 1,
-            "lacking": F.array_except(wanted, "names"),
-        }
-    )
-    first = F.when(starts_with_header, 2).otherwise(1)
-    count = F.when(F.size("lacking") == 0, F.size("records")).otherwise(0)
-    return laid_out.withColumn("records", F.slice("records", first, count)).drop("header", "names")
+    layout = {
+        "has_header": F.col("header").isNotNull(),
+        "places": F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1),
+        "lacking": F.array_except(wanted, "names"),
+    }
+    named = files.withColumn("names", _values_in(F.coalesce("header", F.lit(""))))
+    return named.withColumns(layout).drop("header", "names")
 
 
-def _continued_runs(lines: DataFrame) -> DataFrame:
-    """The runs of lines that start inside quotes, each with the earlier `piece` that it continues.
+def _without_header(pieces: DataFrame, starts_with_header: Column) -> DataFrame:
+    """Turn `lines` into the data `records`, and correct `size` to match."""
+    skipped = starts_with_header.cast("int")
+    size = F.when(F.size("lacking") == 0, F.col("size") - skipped).otherwise(0)
+    records = F.slice(_records(), skipped + 1, size)
+    return pieces.withColumns({"size": size, "records": records}).drop("lines", "first")
 
-    A run starts inside quotes if the runs before it in its file hold an odd number of them.
+
+def _read_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `file` in `run`s of lines, cut up as if each run started outside quotes.
+
+    `open` tells whether it then ends inside quotes. Had it started inside, `stays_open` tells the
+    same, and `unbroken` that no record would end in it.
     """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    in_file = Window.partitionBy("file").orderBy("run")
-    return (
-        lines.groupBy("file", "run")
-        .agg(F.sum(quotes).alias("quotes"))
-        .withColumn("inside", (F.sum("quotes").over(in_file) - F.col("quotes")) % 2 == 1)
-        .withColumn("piece", F.max(F.when(~F.col("inside"), F.col("run"))).over(in_file))
-        .where("inside")
-        .select("file", "run", "piece")
-    )
+    run_lines = LINES_PER_PIECE
 
+    def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Neighbouring lines are joined where they are read, which a grouping would shuffle for."""
+        for batch in batches:
+            files, blocks = batch["file"].dictionary_encode().indices, batch["block"]
+            keys = np.array([files, blocks, np.arange(len(batch)) // run_lines])
+            starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
+            lines = pa.ListArray.from_arrays(np.append(starts, len(batch)), batch["text"])
+            yield batch.take(starts).set_column(3, "text", pc.binary_join(lines, b""))
 
-def _split_large_files(text: DataFrame) -> DataFrame:
-    """Cut files into runs of lines, and join a run that starts inside quotes to the one before."""
-    lines = text.selectExpr(
+    lines = spark.read.text(folder, lineSep="\n").selectExpr(
         "_metadata.file_name AS file",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS line",
-        "value",
-    ).withColumn("run", F.expr(f"struct(block, line DIV {LINES_PER_PIECE} AS number)"))
-    # A second scan could be split differently, if executors came or went in between.
-    lines = materialize(lines)
-
-    ordered = F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"]
-    content = F.concat(F.array_join(ordered, "\n"), F.lit("\n"))
-    pieces = materialize(
-        join_lookup(lines, _continued_runs(lines), ["file", "run"], "left")
-        .groupBy("file", F.coalesce("piece", "run").alias("piece"))
-        .agg(_records_in(content).alias("records"))
+        r"binary(concat(value, '\n')) AS text",
+    )
+    text = F.col("text").cast("string")
+    runs = lines.mapInArrow(join_runs, lines.schema).select(
+        "file",
+        F.struct("block", "line").alias("run"),
+        _lines_in(text).alias("lines"),
+        F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES).alias("stays_open"),
+        F.concat(F.lit('"'), text).rlike(rf"\A{_RECORD}\z").alias("unbroken"),
     )
-    starts = pieces.where("size(records) > 0").groupBy("file")
-    starts = starts.agg(
-        F.expr("min(piece) AS start"), F.expr("min_by(records[0], piece) AS header")
+    return _with_summary(runs.withColumn("open", F.element_at("lines", -1).rlike(_ENDS_IN_QUOTES)))
+
+
+def _as_pieces(runs: DataFrame, part: int = 0) -> DataFrame:
+    piece = F.struct("run", F.lit(part).alias("part")).alias("piece")
+    return runs.select("file", piece, "lines", "size", "first")
+
+
+def _cut_runs(runs: DataFrame) -> DataFrame:
+    """The runs that start or end inside quotes, with the `origin` of the record that they continue.
+
+    A run keeps the state that it starts in, flips it, or ends in one state whatever the start. So
+    its end state follows from the last run of the third kind and the number of flips since.
+    """
+    in_file = Window.partitionBy("file").orderBy("run")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    flips_before = F.col("flips") - F.col("open").cast("int")
+    settled = F.max(F.when(F.col("open") == F.col("stays_open"), flips_before)).over(in_file)
+    return (
+        runs.select("file", "run", "open", "stays_open", "unbroken")
+        .withColumn("flips", F.count_if("open").over(in_file))
+        .withColumn("ends_inside", (F.col("flips") - F.zeroifnull(settled)) % 2 == 1)
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
+        .withColumn("origin", F.max(F.expr("IF(starts_inside AND unbroken, NULL, run)")).over(earlier))
+        .where("starts_inside OR ends_inside")
+        .select("file", "run", "starts_inside", "ends_inside", "origin")
+    )
+
+
+def _mend_runs(runs: DataFrame) -> DataFrame:
+    """Pieces of whole records. A record that spans runs becomes a piece after the first of them."""
+    states = Lookup(_cut_runs(runs), ["file", "run"])
+    head, tail, count = F.col("starts_inside"), F.col("ends_inside"), F.size("lines")
+    # A quote in front puts the grammar inside quotes.
+    again = _lines_in(F.concat(F.lit('"'), F.array_join("lines", "")))
+    cut = states.attach(runs).withColumn("lines", F.when(head, again).otherwise(F.col("lines")))
+
+    inner = F.greatest(count - head.cast("int") - tail.cast("int"), F.lit(0))
+    trimmed = cut.withColumn("lines", F.slice("lines", head.cast("int") + 1, inner))
+    heads = cut.where(head).selectExpr("file", "origin", "run", "substr(lines[0], 2) AS text")
+    tails = cut.where(tail & (~head | (count > 1)))
+    tails = tails.selectExpr("file", "run AS origin", "run", "element_at(lines, -1) AS text")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("run", "text")))["text"], "")
+    seams = heads.union(tails).groupBy("file", "origin").agg(F.array(joined).alias("lines"))
+    return (
+        _as_pieces(states.attach(runs, "left_anti"))
+        .union(_as_pieces(_with_summary(trimmed)))
+        .union(_as_pieces(_with_summary(seams.withColumnRenamed("origin", "run")), part=1))
     )
-    headed = join_lookup(pieces, starts, ["file"])
-    return _with_layout(headed, F.col("piece") == F.col("start")).drop("start")

@@ -10,12 +10,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from forecourt import schemas
-from forecourt.etl import quality
 from forecourt.etl.staging import stage_files, stage_folder
 from forecourt.plans.checks import feed_file_audit
 from forecourt.plans.sql import definition
 from forecourt.schemas import FEED_FIELDS
-from forecourt.sources import csv_feed
+from forecourt.sources import csv_feed, filesystem
 from forecourt.sources.csv_feed import read_feed, read_pieces, unpack_files, write_feed
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_rows
@@ -35,7 +34,8 @@ def garbled_records(count: int) -> list[tuple[str, ...]]:
 
 
 def read_with_python(content: str) -> list[dict]:
-    reader = csv.DictReader(io.StringIO(content, newline=""), restval="")
+    # Blank lines count for nothing, but this reader would take a first one for the header.
+    reader = csv.DictReader(io.StringIO(content.lstrip("\n"), newline=""), restval="")
     if not set(FEED_FIELDS) <= set(reader.fieldnames or ()):
         return []
     return [{name: row[name] for name in FEED_FIELDS} for row in reader]
@@ -68,6 +68,47 @@ def test_a_new_feed_replaces_the_earlier_one_even_if_it_is_empty(spark, tmp_path
         assert_rows(read_feed(spark, str(tmp_path)), records)
 
 
+@pytest.mark.parametrize("same_process", [True, False])
+def test_a_plain_reader_sees_only_the_last_complete_feed(spark, tmp_path, monkeypatch, same_process):
+    def feed(count: int):
+        return frame(spark, schemas.FEED, [tuple("123456789")] * count)
+
+    write_feed(feed(5), str(tmp_path))
+    with pytest.raises(PySparkException, match="lost"):
+        failing = feed(1).selectExpr("* EXCEPT (url)", "string(raise_error('lost')) AS url")
+        write_feed(failing, str(tmp_path))
+    assert spark.read.csv(str(tmp_path), header=True).count() == 5
+    if not same_process:
+        monkeypatch.setattr(filesystem, "_own", set())
+    write_feed(feed(3), str(tmp_path))
+    assert spark.read.csv(str(tmp_path), header=True).count() == 3
+    assert len({file.parent for file in tmp_path.rglob("*.csv")}) == (1 if same_process else 2)
+
+
+def test_delivered_files_beside_a_written_feed_are_refused(spark, tmp_path):
+    write_feed(frame(spark, schemas.FEED, garbled_records(2)), str(tmp_path))
+    (tmp_path / "9.csv").write_text(HEADER)
+    with pytest.raises(ValueError, match="9.csv"):
+        stage_folder(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("lines_per_piece", [1, 3, 8191])
+def test_stray_quotes_give_the_same_records_however_a_file_is_cut(
+    spark, tmp_path, monkeypatch, lines_per_piece
+):
+    make, parts = random.Random(4), ['"', '"', ',"', '",', ",", "\n", "\r\n", 'R16" wheels', "a"]
+    starts = [HEADER, "\n" * 5 + HEADER, f'"long\n\n\n\nname",{HEADER}']
+    contents = [
+        f"{make.choice(starts)}\n{''.join(make.choices(parts, k=size * 25))}end" for size in range(40)
+    ]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    monkeypatch.setattr(csv_feed, "LINES_PER_PIECE", lines_per_piece)
+    pieces = read_pieces(spark, str(tmp_path))
+    assert pieces.where(f"size(records) > {lines_per_piece}").isEmpty()
+    assert staged_records(pieces) == [row for text in contents for row in read_with_python(text)]
+
+
 def test_a_missing_folder_or_column_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_feed(spark, f"{tmp_path}/absent")
@@ -104,7 +145,7 @@ def test_large_files_are_split_between_records(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_feed, "LINES_PER_PIECE", 7)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
-        pieces = read_pieces(spark, str(tmp_path), whole_file_bytes=1000)
+        pieces = read_pieces(spark, str(tmp_path))
         assert pieces.count() > 50
         assert staged_records(pieces) == [
             row for text in contents for row in read_with_python(text)
@@ -130,7 +171,6 @@ def test_feed_fields_are_found_behind_any_number_of_other_columns(spark, tmp_pat
 
 
 def test_a_large_file_gets_the_same_verdict_from_many_tasks(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(quality, "LARGE_FILE_BYTES", 60)
     monkeypatch.setattr(csv_feed, "LINES_PER_PIECE", 5)
     verdicts = feed_file_audit(spark, awkward_dir)
     assert_matches_sql(verdicts, definition("feed_file_audit"), awkward_dir)

@@ -1,5 +1,6 @@
 """Seventeen hand-made records through the whole flow, against figures worked out by hand."""
 
+import csv
 from decimal import Decimal as D
 
 import pytest
@@ -9,10 +10,10 @@ from forecourt.analytics import reports
 from forecourt.etl import quality
 from forecourt.etl.cleaning import clean_batch
 from forecourt.etl.mart import mart_preview, price_mart
-from forecourt.etl.staging import to_staging
+from forecourt.etl.staging import stage_folder
 from forecourt.sources.scratch import materialize
 from tests.compare import assert_rows
-from tests.rows import LOAD_TIME, RUN_DATE, frame
+from tests.rows import LOAD_TIME, RUN_DATE
 
 DEALER, OWNER = "Автосалон", "Частное лицо"
 
@@ -39,9 +40,13 @@ RECORDS = [
 
 
 @pytest.fixture(scope="module")
-def staging(spark):
+def staging(spark, tmp_path_factory):
     rows = [(str(i), f"u{i}", *fields, "2024-06-01") for i, fields in enumerate(RECORDS, 1)]
-    return to_staging(frame(spark, schemas.FEED, reversed(rows)))
+    folder = tmp_path_factory.mktemp("delivery")
+    for name, records in {"9.csv": rows[:8], "10.csv": rows[8:]}.items():
+        with open(folder / name, "w", encoding="utf-8", newline="") as file:
+            csv.writer(file).writerows([schemas.FEED_FIELDS, *records])
+    return materialize(stage_folder(spark, str(folder)).rows)
 
 
 @pytest.fixture(scope="module")
