@@ -21,10 +21,5 @@ def time_or_now(moment: datetime | None) -> Column:
 
 
 def as_utc_instant(local_time: Column) -> Column:
-    """A time without a zone read as UTC, whatever the session's zone. Watermarks need instants."""
+    """A time without a zone read as UTC, whatever the session's zone."""
     return F.timestamp_seconds((local_time - time_or_now(_EPOCH)).cast("decimal(18,6)"))
-
-
-def as_utc_time(instant: Column) -> Column:
-    """The inverse of `as_utc_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_or_now(_EPOCH))

@@ -24,14 +24,7 @@ START_SETTINGS = {
 }
 
 # These apply only where neither spark-submit nor the caller says otherwise.
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Streaming state grows with the number of listings, so it belongs on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+DEFAULT_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 
 
 def build_session(

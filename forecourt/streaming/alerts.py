@@ -32,14 +32,22 @@ class PriceDropAlerts(FeedJob):
 
     The price to compare with is the newest that arrived before, which is a running maximum. So the
     records of one url need no common task, even if a placeholder url takes up much of the feed.
+    Last prices are stored in `buckets` by url, of which a batch reads only those of its own urls.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, percent: int = 5
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: Rules = DEFAULT_RULES,
+        percent: int = 5,
+        buckets: int = 1024,
     ):
         super().__init__(spark, folder, rules)
         self.percent = percent
-        self.last_prices = MergeTable(spark, f"{folder}/last_prices", LAST_PRICES, _last_prices)
+        self.last_prices = MergeTable(
+            spark, f"{folder}/last_prices", LAST_PRICES, _last_prices, buckets=buckets
+        )
         self.alerts = RecordLog(spark, f"{folder}/alerts", PRICE_DROPS, "parsing_date")
 
     def outputs(self, feed: DataFrame) -> dict[str, Output]:
@@ -51,8 +59,7 @@ class PriceDropAlerts(FeedJob):
 
     def _store(self, batch: DataFrame) -> None:
         arrived = materialize(batch.distinct())
-        known = self.last_prices.read().join(arrived.select("url").distinct(), "url", "left_semi")
-        known = known.withColumn("is_new", F.lit(False))
+        known = self.last_prices.look_up(arrived).withColumn("is_new", F.lit(False))
         quotes = known.unionByName(arrived.withColumn("is_new", F.lit(True)))
         quotes = in_sorted_ranges(quotes, ["url", "is_new", "received_at", "record_id"])
         compared = with_preceding(

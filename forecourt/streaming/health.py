@@ -4,63 +4,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.etl.history import judge_records
-from forecourt.functions.clock import as_utc_instant, as_utc_time
-from forecourt.operators.ordering import first_per_group
 from forecourt.rules import DEFAULT_RULES, Rules
-from forecourt.schemas import INT, LONG, TIMESTAMP, schema
-from forecourt.sources.tables import MergeTable
-from forecourt.streaming.feed import FeedJob, Output, thin_copies
+from forecourt.schemas import DATE, INT, LONG, TEXT, TIMESTAMP, schema
+from forecourt.sources.scratch import materialize
+from forecourt.sources.tables import AppendTable, DailyTable
+from forecourt.streaming.feed import FeedJob, Output
 
+ARRIVALS = schema(record_id=LONG, hour=INT, reason=TEXT, days_late=INT, received_on=DATE)
 HOURLY_HEALTH = schema(
-    arrival_hour=TIMESTAMP, records=LONG, unusable=LONG, late=LONG, max_days_late=INT
+    arrival_hour=TIMESTAMP,
+    records=LONG,
+    unusable=LONG,
+    late=LONG,
+    max_days_late=INT,
+    received_on=DATE,
 )
 
 
-def _fullest_hours(hours: DataFrame) -> DataFrame:
-    """An hour only gains records, so its newest counts are those of the most."""
-    return first_per_group(hours, ["arrival_hour"], [F.desc("records")])
-
-
 class FeedHealth(FeedJob):
     """Count each hour's new records, the unusable ones, and those about an earlier day.
 
-    Records must be streamed within `max_disorder` of their order of arrival. Older hours are then
-    final and leave the state. A copy bears the arrival time of its original, so it is dropped
-    either as a duplicate or, later, by the watermark.
+    Every record counts once, however long it or its copies are delayed: ids are stored under their
+    day of arrival, and a batch has the hours of the days that it touches counted again.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        rules: Rules = DEFAULT_RULES,
-        max_disorder: str = "1 day",
-    ):
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, folder, rules)
-        self.max_disorder = max_disorder
-        self.hours = MergeTable(spark, f"{folder}/hours", HOURLY_HEALTH, _fullest_hours)
+        self.seen = AppendTable(spark, f"{folder}/arrivals", ARRIVALS, "record_id", "received_on")
+        self.hours = DailyTable(spark, f"{folder}/hours", HOURLY_HEALTH, "received_on")
 
     def outputs(self, feed: DataFrame) -> dict[str, Output]:
         arrivals = judge_records(feed, self.rules).select(
             "record_id",
+            F.hour("received_at").alias("hour"),
             "reason",
-            as_utc_instant(F.col("received_at")).alias("arrived"),
             F.datediff("received_at", "parsing_date").alias("days_late"),
+            F.col("received_at").cast("date").alias("received_on"),
         )
-        hours = (
-            thin_copies(arrivals)
-            .withWatermark("arrived", self.max_disorder)
-            .dropDuplicates(["record_id", "arrived"])
-            .groupBy(F.window("arrived", "1 hour"))
-            .agg(
-                F.count("*").alias("records"),
-                F.count("reason").alias("unusable"),
-                F.count_if(F.col("days_late") > 0).alias("late"),
-                F.max("days_late").alias("max_days_late"),
-            )
-            .withColumn("arrival_hour", as_utc_time(F.col("window.start")))
-        )
-        return {"hours": Output(hours, self.hours.merge)}
+        return {"hours": Output(arrivals, self._store)}
 
     def result(self) -> DataFrame:
-        return self.hours.read()
+        return self.hours.read().drop("received_on")
+
+    def _store(self, batch: DataFrame) -> None:
+        arrived = materialize(batch)
+        self.seen.append_new(arrived)
+        hours = self.seen.read_beside(arrived).groupBy("received_on", "hour")
+        hours = hours.agg(
+            F.count("*").alias("records"),
+            F.count("reason").alias("unusable"),
+            F.count_if(F.col("days_late") > 0).alias("late"),
+            F.max("days_late").alias("max_days_late"),
+        )
+        start = F.timestamp_add("HOUR", "hour", F.col("received_on").cast(TIMESTAMP))
+        self.hours.replace_days(hours.withColumn("arrival_hour", start))

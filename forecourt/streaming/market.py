@@ -10,8 +10,10 @@ from forecourt.functions.money import mean_money
 from forecourt.operators.ordering import first_per_group
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.schemas import DATE, INT, LONG, MODEL, MONEY, TEXT, TIMESTAMP, schema
-from forecourt.sources.tables import MergeTable, RecordLog
-from forecourt.streaming.feed import FeedJob, Output, thin_copies
+from forecourt.session import run_together
+from forecourt.sources.scratch import materialize
+from forecourt.sources.tables import AppendTable, DailyTable, MergeTable, RecordLog
+from forecourt.streaming.feed import FeedJob, Output
 
 DAILY_PRICES = schema(
     report_date=DATE,
@@ -25,70 +27,60 @@ DAILY_PRICES = schema(
 LATE_RECORDS = schema(
     record_id=LONG, url=TEXT, parsing_date=DATE, received_at=TIMESTAMP, title=TEXT, price_rub=MONEY
 )
+PUNCTUAL_RECORDS = schema(record_id=LONG, brand=TEXT, model=TEXT, price_rub=MONEY, parsing_date=DATE)
 SPELLS = schema(
-    url=TEXT, days=INT, spells=ArrayType(schema(spell_start=DATE, spell_end=DATE, days_seen=LONG))
+    url=TEXT,
+    seen=ArrayType(DATE),
+    spells=ArrayType(schema(spell_start=DATE, spell_end=DATE, days_seen=LONG)),
 )
 BEST_OFFERS = schema(search_id=LONG, record_id=LONG, url=TEXT, parsing_date=DATE, price_rub=MONEY)
 
 
-def _fullest_figures(figures: DataFrame) -> DataFrame:
-    """A group only gains records, so its newest figures are those of the most."""
-    return first_per_group(figures, ["report_date", *MODEL], [F.desc("record_count")])
-
-
 class DailyModelPrices(FeedJob):
     """Keep each day's price figures per model. Records over `max_days_late` are set aside.
 
-    Lateness follows from a record's own two dates. An event-time watermark would also drop punctual
-    records that a slow delivery reordered, so the watermark here runs on the time of processing: it
-    only lets the job forget a record id after `redelivery_horizon`.
+    Lateness follows from a record's own two dates, so no watermark drops a punctual record that was
+    delivered slowly. Punctual records are stored once per id under their day, so a copy of any age
+    adds nothing, and a batch has the figures of the days that it touches built again.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        rules: Rules = DEFAULT_RULES,
-        max_days_late: int = 3,
-        redelivery_horizon: str = "45 days",
+        self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, max_days_late: int = 3
     ):
         super().__init__(spark, folder, rules)
         self.max_days_late = max_days_late
-        self.redelivery_horizon = redelivery_horizon
-        self.figures = MergeTable(spark, f"{folder}/figures", DAILY_PRICES, _fullest_figures)
+        self.punctual = AppendTable(
+            spark, f"{folder}/punctual", PUNCTUAL_RECORDS, "record_id", "parsing_date"
+        )
+        self.figures = DailyTable(spark, f"{folder}/figures", DAILY_PRICES, "report_date")
         self.too_late = RecordLog(spark, f"{folder}/too_late", LATE_RECORDS, "received_at")
 
     def outputs(self, feed: DataFrame) -> dict[str, Output]:
-        records = usable_records(feed, self.rules)
-        is_too_late = F.datediff("received_at", "parsing_date") > self.max_days_late
-        punctual = records.where(~is_too_late)
-        figures = (
-            thin_copies(punctual.select("record_id", "parsing_date", *MODEL, "price_rub"))
-            .withColumn("seen_at", F.current_timestamp())
-            .withWatermark("seen_at", self.redelivery_horizon)
-            .dropDuplicatesWithinWatermark(["record_id"])
-            .groupBy(F.col("parsing_date").alias("report_date"), *MODEL)
-            .agg(
-                F.count("*").alias("record_count"),
-                mean_money(F.sum("price_rub"), F.count("*")).alias("avg_price"),
-                F.min("price_rub").alias("min_price"),
-                F.max("price_rub").alias("max_price"),
-            )
-        )
-        return {
-            "figures": Output(figures, self.figures.merge),
-            "too_late": Output(
-                records.where(is_too_late).select(*LATE_RECORDS.names), self.too_late.append_new
-            ),
-        }
+        records = usable_records(feed, self.rules).select(*LATE_RECORDS.names, *MODEL)
+        return {"figures": Output(records, self._store)}
 
     def result(self) -> DataFrame:
         return self.figures.read()
 
+    def _store(self, batch: DataFrame) -> None:
+        records = materialize(batch)
+        is_too_late = F.datediff("received_at", "parsing_date") > self.max_days_late
+        run_together(
+            batch.sparkSession,
+            lambda: self._update_figures(records.where(~is_too_late)),
+            lambda: self.too_late.append_new(records.where(is_too_late)),
+        )
 
-def _fullest_spells(urls: DataFrame) -> DataFrame:
-    """A url only gains days, so its newest spells are those of the most."""
-    return first_per_group(urls, ["url"], [F.desc("days")])
+    def _update_figures(self, records: DataFrame) -> None:
+        self.punctual.append_new(records)
+        days = self.punctual.read_beside(records).withColumnRenamed("parsing_date", "report_date")
+        figures = days.groupBy("report_date", *MODEL).agg(
+            F.count("*").alias("record_count"),
+            mean_money(F.sum("price_rub"), F.count("*")).alias("avg_price"),
+            F.min("price_rub").alias("min_price"),
+            F.max("price_rub").alias("max_price"),
+        )
+        self.figures.replace_days(figures)
 
 
 def _spells_of(urls: DataFrame, max_gap: int) -> DataFrame:
@@ -109,14 +101,14 @@ def _spells_of(urls: DataFrame, max_gap: int) -> DataFrame:
 
     with_cuts = urls.withColumn("cuts", F.filter(F.sequence(F.lit(0), F.size(seen)), is_cut))
     spells = F.transform(F.slice(cuts, 2, F.size(cuts)), spell)
-    return with_cuts.select("url", F.size(seen).alias("days"), spells.alias("spells"))
+    return with_cuts.select("url", "seen", spells.alias("spells"))
 
 
 class ListingSpells(FeedJob):
     """Keep each url's unbroken spells on sale: runs of sightings at most `max_gap` days apart.
 
-    A record of any age may join two spells, so the state is each url's set of days, which the
-    calendar bounds. A spell is closed once the feed has moved on by more than the gap.
+    A record of any age may join two spells, so the table keeps each url's days beside them, and
+    executors hold no state. A spell is closed once the feed has moved on by more than the gap.
     """
 
     def __init__(
@@ -124,18 +116,23 @@ class ListingSpells(FeedJob):
     ):
         super().__init__(spark, folder, rules)
         self.max_gap = max_gap
-        self.spells = MergeTable(spark, f"{folder}/spells", SPELLS, _fullest_spells)
+        self.spells = MergeTable(spark, f"{folder}/spells", SPELLS, self._combine)
 
     def outputs(self, feed: DataFrame) -> dict[str, Output]:
-        days = F.sort_array(F.collect_set("parsing_date"))
-        urls = usable_records(feed, self.rules).groupBy("url").agg(days.alias("seen"))
-        return {"spells": Output(_spells_of(urls, self.max_gap), self.spells.merge)}
+        sightings = usable_records(feed, self.rules).select(
+            "url", F.array("parsing_date").alias("seen"), F.lit(None).alias("spells")
+        )
+        return {"spells": Output(sightings, self.spells.merge)}
 
     def result(self) -> DataFrame:
         spells = self.spells.read().select("url", F.inline("spells"))
         quiet_days = F.datediff(spells.agg(F.max("spell_end")).scalar(), "spell_end")
         return spells.withColumn("closed", quiet_days > self.max_gap)
 
+    def _combine(self, urls: DataFrame) -> DataFrame:
+        days = urls.select("url", F.explode("seen").alias("day")).groupBy("url")
+        return _spells_of(days.agg(F.sort_array(F.collect_set("day")).alias("seen")), self.max_gap)
+
 
 def _best_offers(offers: DataFrame) -> DataFrame:
     return first_per_group(offers, ["search_id"], ["price_rub", "record_id"])

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from forecourt import schemas
 from forecourt.streaming.alerts import OutlierAlerts, PriceDropAlerts
-from forecourt.streaming.feed import Output, read_feed_stream, replay, thin_copies
+from forecourt.streaming.feed import Output, read_feed_stream, replay
 from forecourt.streaming.health import FeedHealth
 from forecourt.streaming.ingest import CurrentListings, StagingIngest
 from forecourt.streaming.market import DailyModelPrices, ListingSpells, SearchBestOffers
@@ -135,7 +135,19 @@ def test_an_empty_archive_replays_to_an_empty_table(spark, tmp_path):
     assert result.columns == schemas.LIVE_STAGING.names and result.isEmpty()
 
 
-def test_thinning_keeps_every_record_but_few_of_its_copies(spark):
-    records = spark.range(90_000, numPartitions=3).selectExpr("greatest(id, 29999) AS record_id")
-    thinned = thin_copies(records)
-    assert thinned.distinct().count() == 60_001 and thinned.count() <= 60_010
+def test_health_counts_a_first_delivery_of_any_age_and_no_copy(spark, tmp_path):
+    job, years_later = FeedHealth(spark, str(tmp_path)), datetime(2030, 1, 1)
+    deliver(job, [record(1, 1), record(2, received_at=years_later)])
+    deliver(job, [record(1, 1), record(3, 1), record(4, 5)])
+    hours = [(datetime(2024, 3, 1, 9), 2), (datetime(2024, 3, 5, 9), 1), (years_later, 1)]
+    assert_rows(job.result().select("arrival_hour", "records"), hours)
+
+
+def test_daily_prices_count_a_copy_of_any_age_once(spark, tmp_path):
+    job = DailyModelPrices(spark, str(tmp_path))
+    years_later = record(2, parsing_date="2030-01-01", received_at=datetime(2030, 1, 1))
+    for delivery in ([record(1)], [years_later], [record(1)] * 1000):
+        deliver(job, delivery)
+    figures = job.result().select("report_date", "record_count")
+    assert_rows(figures, [(march(1), 1), (date(2030, 1, 1), 1)])
+    assert not list(tmp_path.glob("checkpoints/*/state"))
