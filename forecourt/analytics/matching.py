@@ -16,39 +16,43 @@ _MAY_BE_DECOMPOSED = r"[^\x00-\x{02FF}\x{0400}-\x{0482}]"
 
 
 def _composed(text: Column) -> Column:
-    """Unicode NFC. Spark has no function for it, so only doubtful texts pass through Python."""
+    """Unicode NFC, for which Spark has no function."""
 
     @F.pandas_udf("string")
     def compose(texts: pd.Series) -> pd.Series:
         return texts.astype("string").str.normalize("NFC")
 
-    return F.coalesce(compose(F.when(text.rlike(_MAY_BE_DECOMPOSED), text)), text)
+    return compose(text)
 
 
-def normalized(text: Column) -> Column:
-    """Composed lower-case words, each followed by one space in place of any separators."""
-    words = F.trim(F.regexp_replace(F.lower(_composed(text)), _SEPARATORS, " "))
-    return F.concat(words, F.lit(" "))
+def _plain_words(text: Column) -> Column:
+    """Lower-case words, each followed by one space in place of any separators."""
+    return F.concat(F.trim(F.regexp_replace(F.lower(text), _SEPARATORS, " ")), F.lit(" "))
 
 
-def match_titles(listings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For each listing `id`, the catalog entry with the longest name that its title begins with.
+def match_titles(listings: DataFrame, catalog: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
+    """Each listing's `keep` columns, and the catalog entry with the longest name that begins its title.
 
     This finds the names of several words that splitting at spaces gets wrong. Entries are grouped
-    by first word, so that a listing meets one catalog row and needs no shuffle.
+    by first word, so that a listing meets one catalog row and needs no shuffle. Only titles that
+    may be decomposed pass through Python.
     """
     first_word = F.substring_index("words", " ", 1).alias("first_word")
-    entries = catalog.withColumn("words", normalized(F.concat_ws(" ", "brand", "model")))
+    name = _composed(F.concat_ws(" ", "brand", "model"))
     best_first = F.struct(-F.char_length("words"), "model_id", "brand", "model", "words")
-    choices = entries.groupBy(first_word).agg(
-        F.sort_array(F.collect_list(best_first)).alias("entries")
-    )
-    titles = listings.select("id", normalized(F.col("title")).alias("words")).select(
-        "*", first_word
+    choices = (
+        catalog.withColumn("words", _plain_words(name))
+        .groupBy(first_word)
+        .agg(F.sort_array(F.collect_list(best_first)).alias("entries"))
     )
+    title = F.col("title")
+    is_doubtful = title.rlike(_MAY_BE_DECOMPOSED).eqNullSafe(True)
+    plain = listings.where(~is_doubtful).select(*keep, _plain_words(title).alias("words"))
+    doubtful = listings.where(is_doubtful).select(*keep, _plain_words(_composed(title)))
+    titles = plain.union(doubtful).select("*", first_word)
     match = F.expr("get(filter(entries, entry -> startswith(words, entry.words)), 0) AS match")
-    matched = titles.join(choices, "first_word", "left").select("id", match)
-    return matched.select("id", "match.model_id", "match.brand", "match.model")
+    matched = titles.join(choices, "first_word", "left").select(*keep, match)
+    return matched.select(*keep, "match.model_id", "match.brand", "match.model")
 
 
 def suggest_models(listings: DataFrame, catalog: DataFrame, max_edits: int = 2) -> DataFrame:

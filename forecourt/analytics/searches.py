@@ -1,12 +1,14 @@
 """Answer all saved searches at once, without pairing every search with every offer of its car."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import mean_money
 from forecourt.functions.titles import car_name, car_name_of
 from forecourt.operators.joins import join_lookup
-from forecourt.operators.ordering import top_per_group
+from forecourt.operators.ordering import MAP_SIDE_LIMIT, top_per_group
 from forecourt.rules import DEFAULT_RULES, Rules
 
 DEFAULT_RESULTS = 50
@@ -51,32 +53,41 @@ def cheapest_matches(
     An offer matches by the car name in its `title`, its `year` and the region of its `city`; open
     terms don't restrict. Ties go to the lower `key`.
 
-    Offers are sorted onto shelves by car, region and year, and a shelf keeps only as many as any
-    search wants. Searches with equal terms are answered once, from the shelves of their years.
+    Offers are sorted onto shelves by car, region and year. Only shelves that a search visits are
+    kept, each as deep as its own searches need. Searches with equal terms are answered once. The
+    rare search that wants very many results is answered apart, and costs the others nothing.
     """
     asked = _terms(searches, rules).where("car IS NOT NULL AND min_year <= max_year AND wanted > 0")
-    most_wanted = asked.agg(F.max("wanted")).first()[0] or 0
-    cheapest = ["price_rub", key]
     shown = [name for name in offers.columns if name != "title"]
+    answer = partial(_answer, offers=_shelved(offers, regions), shown=shown, key=key)
+    wanted, is_long = F.col("wanted"), F.col("wanted") > MAP_SIDE_LIMIT
+    short, long = asked.agg(F.max(F.when(~is_long, wanted)), F.max(F.when(is_long, wanted))).first()
+    answers = answer(asked.where(~is_long), short or 0)
+    if long:
+        answers = answers.unionByName(answer(asked.where(is_long), long))
+    return join_lookup(asked, answers, _TERMS).select(
+        "search_id", F.col("result_rank").cast("int"), *shown
+    )
+
 
-    shelves = top_per_group(_shelved(offers, regions), _SHELF, cheapest, most_wanted)
+def _answer(
+    asked: DataFrame, most_wanted: int, offers: DataFrame, shown: list[str], key: str
+) -> DataFrame:
+    """The cheapest shelved offers for each distinct set of terms, with their `result_rank`."""
+    cheapest = ["price_rub", key]
+    visits = asked.select(*_TERMS).distinct()
+    visits = visits.selectExpr("*", "explode(sequence(min_year, max_year)) AS year")
+    depths = visits.groupBy(*_SHELF).agg(F.max("wanted").alias("depth"))
+    shelves = top_per_group(join_lookup(offers, depths, _SHELF), _SHELF, cheapest, most_wanted)
     # Joining by tier as well spares short searches the depth of a shelf kept for one long search.
-    shelves = shelves.selectExpr(
+    shelves = shelves.where("place <= depth").selectExpr(
         *shown, "place", f"struct(car, region, year, {_tier('place')} AS tier) AS shelf"
     )
-    visits = (
-        asked.select(*_TERMS)
-        .distinct()
-        .selectExpr("*", "explode(sequence(min_year, max_year)) AS year")
-        .selectExpr("*", f"explode(sequence(0, {_tier('wanted')})) AS tier")
-        .selectExpr(*_TERMS, "struct(car, region, year, tier) AS shelf")
-    )
-    candidates = visits.join(shelves, "shelf").where("place <= wanted").drop("shelf", "place")
+    visits = visits.selectExpr("*", f"explode(sequence(0, {_tier('wanted')})) AS tier")
+    visits = visits.selectExpr(*_TERMS, "struct(car, region, year, tier) AS shelf")
+    candidates = join_lookup(visits, shelves, ["shelf"]).where("place <= wanted")
     answers = top_per_group(candidates, _TERMS, cheapest, most_wanted, "result_rank")
-    answers = answers.where("result_rank <= wanted")
-    return join_lookup(asked, answers, _TERMS).select(
-        "search_id", F.col("result_rank").cast("int"), *shown
-    )
+    return answers.where("result_rank <= wanted").drop("shelf", "place")
 
 
 def search_results(searches: DataFrame, ods: DataFrame, regions: DataFrame) -> DataFrame:

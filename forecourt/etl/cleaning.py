@@ -85,15 +85,29 @@ def first_per_url(judged: DataFrame) -> DataFrame:
     )
 
 
+def first_ids(fit: DataFrame) -> DataFrame:
+    """The lowest `id` of each `url`. Rows without a url repeat nothing, so all their ids stay."""
+    urls = fit.groupBy("url", F.when(F.col("url").isNull(), F.col("id")))
+    return urls.agg(F.min("id").alias("id")).select("url", "id")
+
+
 def quarantine_rows(judged: DataFrame, kept: DataFrame) -> DataFrame:
-    """The judged rows whose `id` is not in `kept`, each with its reason and source listing id."""
+    """The judged rows whose `id` is not in `kept`, each with its reason and source listing id.
+
+    Faulty rows go straight through. Only the fit ones are compared with `kept`, and they do so in
+    the quarantine's few columns, without their raw record.
+    """
+    rows = judged.withColumn("listing_id", F.get_json_object("raw_json", "$.listing_id"))
+    rows = rows.select(*schemas.QUARANTINE.names)
     url_fault = F.when(F.col("url").isNull(), "missing_url").otherwise("duplicate_url")
-    return (
-        judged.join(kept.select("id"), "id", "left_anti")
-        .withColumn("listing_id", F.get_json_object("raw_json", "$.listing_id"))
-        .withColumn("reason", F.coalesce("reason", url_fault))
-        .select(*schemas.QUARANTINE.names)
-    )
+    passed_over = rows.where("reason IS NULL").join(kept.select("id"), "id", "left_anti")
+    return rows.where("reason IS NOT NULL").unionByName(passed_over.withColumn("reason", url_fault))
+
+
+def rejected_rows(staging: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The quarantine of `clean_batch`, without numbering the rows that are kept."""
+    judged = judge_listings(staging, rules)
+    return quarantine_rows(judged, first_ids(judged.where("reason IS NULL")))
 
 
 def clean_batch(
@@ -112,9 +126,7 @@ def clean_batch(
     if on_malformed == "error":
         problem = F.format_string("Staged row %d holds a malformed number", "id")
         fit = F.when(F.col("reason") == "malformed", F.raise_error(problem)).otherwise(fit)
-    # Rows without a url repeat nothing, so each is a group of its own.
-    urls = judged.where(fit).groupBy("url", F.when(F.col("url").isNull(), F.col("id")))
-    kept = with_row_id(urls.agg(F.min("id").alias("id")).select("id"), ["id"], name="ods_id")
+    kept = with_row_id(first_ids(judged.where(fit)).select("id"), ["id"], name="ods_id")
     listings = judged.join(kept, "id").withColumns(
         {"id": F.col("ods_id"), "created_at": time_or_now(created_at)}
     )

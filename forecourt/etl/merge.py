@@ -36,23 +36,33 @@ def merge_batch(
 
     An updated row keeps its `id` and `created_at`, and a row dated before the stored one changes
     nothing. New ids continue from the greatest stored id. A second merge of a batch has no effect.
+
+    The ODS is shuffled once, in an outer join by url that rows without a url pass around.
     """
-    judged = judge_listings(staging, rules)
-    stored = ods.selectExpr("url", "id AS ods_id", "parsing_date AS stored_date", "created_at")
-    batch = materialize(first_per_url(judged).join(stored, "url", "left"))
 
-    is_stale = F.expr("(parsing_date < stored_date) IS TRUE")
-    updates = batch.where(F.col("ods_id").isNotNull() & ~is_stale).withColumn("id", F.col("ods_id"))
-    next_id = (ods.agg(F.max("id")).first()[0] or 0) + 1
-    inserts = with_row_id(batch.where("ods_id IS NULL"), ["id"], start=next_id)
-    changes = updates.unionByName(inserts.withColumn("created_at", time_or_now(created_at)))
-    changes = changes.select(*schemas.ODS.names)
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("url", F.struct(*rows.drop("url").columns).alias(name))
 
-    replaced = ods.join(updates.select("id"), "id", "left_semi")
+    judged = judge_listings(staging, rules)
+    known = side(ods.where("url IS NOT NULL"), "old")
+    pairs = materialize(known.join(side(first_per_url(judged), "new"), "url", "full"))
+
+    is_stale = F.expr("(new.parsing_date < old.parsing_date) IS TRUE")
+    is_update = F.col("new").isNotNull() & ~is_stale
+    stored = pairs.where("old IS NOT NULL")
+    replaced = stored.where(is_update)
+    updates = replaced.select("url", "old", "new.*").withColumns(
+        {"id": F.col("old.id"), "created_at": F.col("old.created_at")}
+    )
+    next_id = (ods.agg(F.max("id")).first()[0] or 0) + 1
+    inserts = with_row_id(pairs.where("old IS NULL").select("url", "new.*"), ["id"], start=next_id)
+    inserts = inserts.withColumn("created_at", time_or_now(created_at))
+    changes = updates.drop("old").unionByName(inserts)
+    unchanged = ods.where("url IS NULL").unionByName(stored.where(~is_update).select("url", "old.*"))
     return MergedBatch(
-        listings=ods.join(updates.select("id"), "id", "left_anti").unionByName(changes),
-        rejected=quarantine_rows(judged, batch),
-        touched=replaced.unionByName(changes).select(*schemas.MODEL),
+        listings=unchanged.unionByName(changes),
+        rejected=quarantine_rows(judged, pairs.where("new IS NOT NULL").select("new.id")),
+        touched=replaced.select("old.brand", "old.model").union(changes.select(*schemas.MODEL)),
     )
 
 

@@ -19,7 +19,7 @@ Order = Sequence[Column | str]
 _SLOT_BITS = 33
 
 # Up to this rank, Spark applies a per-group limit before the shuffle as well as after it.
-_MAP_SIDE_LIMIT = 1000
+MAP_SIDE_LIMIT = 1000
 
 
 class Fold(NamedTuple):
@@ -141,7 +141,7 @@ def top_per_group(
     df: DataFrame, by: Sequence[str], order_by: Order, k: int, name: str = "place"
 ) -> DataFrame:
     """The first `k` rows of each group, numbered in `name`. `order_by` must break every tie."""
-    if k <= _MAP_SIDE_LIMIT:
+    if k <= MAP_SIDE_LIMIT:
         placed = df.withColumn(
             name, F.row_number().over(Window.partitionBy(*by).orderBy(*order_by))
         )

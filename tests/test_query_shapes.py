@@ -3,10 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from forecourt.analytics import reports, sketches, valuation
+from forecourt import schemas
+from forecourt.analytics import matching, reports, searches, sketches, valuation
+from forecourt.etl.cleaning import clean_batch
 from forecourt.etl.history import daily_observations, usable_records
+from forecourt.etl.merge import merge_batch
+from forecourt.operators import ordering
 from forecourt.sources.inputs import read_input
+from tests.rows import frame, listing
 
 
 @pytest.fixture
@@ -57,3 +63,50 @@ def test_valuing_listings_by_the_catalog_does_not_shuffle_them(spark, plan_of, o
         valuation.rule_based_valuation(ods, read_input(spark, awkward_dir, "car_catalog"))
     )
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.fixture
+def shuffles_of(plan_of, monkeypatch, no_broadcast):
+    """The columns of every shuffle in the given results, and in the steps stored on the way."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    exchange = r"\) Exchange\nInput \[\d+\]: (.*)"
+    return lambda results: re.findall(exchange, "".join([*plans, *map(plan_of, results)]))
+
+
+def test_cleaning_shuffles_whole_rows_once_and_no_raw_record(spark, awkward_dir, shuffles_of):
+    shuffles = shuffles_of(clean_batch(read_input(spark, awkward_dir, "staging_listings")))
+    assert sum("title" in columns for columns in shuffles) == 1
+    assert not any("raw_json" in columns for columns in shuffles)
+
+
+def test_a_merge_shuffles_the_ods_once_and_no_raw_record(spark, ods, awkward_dir, shuffles_of):
+    shuffles = shuffles_of(merge_batch(ods, read_input(spark, awkward_dir, "staging_listings")))
+    assert sum(bool(re.search(r"\b(old|created_at)#", columns)) for columns in shuffles) == 1
+    assert not any("raw_json" in columns for columns in shuffles)
+
+
+def test_one_huge_search_sorts_only_its_own_shelves(spark, monkeypatch):
+    cars = [listing(i, i, title="Kia Rio, 2020" if i <= 3 else "Lada Niva, 2020") for i in range(1, 99)]
+    terms = [(1, "Kia", "Rio", None, None, None, 10**9), (2, "Lada", "Niva", None, None, None, 2)]
+    sorted_rows, sort = [], ordering.in_sorted_ranges
+
+    def count_and_sort(rows, order):
+        sorted_rows.append(rows.count())
+        return sort(rows, order)
+
+    monkeypatch.setattr(ordering, "in_sorted_ranges", count_and_sort)
+    asked, regions = frame(spark, schemas.SEARCHES, terms), frame(spark, schemas.REGIONS, [])
+    results = searches.search_results(asked, frame(spark, schemas.ODS, cars), regions)
+    assert dict(results.select("id", "search_id").collect()) == {1: 1, 2: 1, 3: 1, 4: 2, 5: 2}
+    assert set(sorted_rows) == {3}
+
+
+def test_ordinary_titles_are_matched_without_python(spark, plan_of, ods, awkward_dir):
+    plan = plan_of(matching.match_titles(ods, read_input(spark, awkward_dir, "car_catalog")))
+    assert re.search(r"Union.*\n(.*Project.*\n)+.*Filter.*\n.*Scan parquet", plan)
