@@ -8,81 +8,113 @@ from forecourt.functions.money import percentage
 from forecourt.schemas import MODEL
 from forecourt.sources.scratch import materialize
 
+# A listing first seen within this many days of the archive's start may be older than the archive.
+WARM_UP_DAYS = 7
+
 
 def model_turnover(observations: DataFrame, quiet_days: int = 7, sales_days: int = 28) -> DataFrame:
     """Per brand and model: the stock, the recent sales, and for how many days the stock would last.
 
     A listing belongs to the model of its last observation, and counts as sold once it has been
-    absent for `quiet_days`. The pace of sales comes from the last `sales_days` for which that is
-    known. A model without such sales has no `days_of_supply`.
+    absent for `quiet_days`. So all is measured on the last day whose outcome is known, that many
+    days before the archive ends: the stock is what had appeared by then and was seen again later,
+    and the sales are those of the `sales_days` up to it. Without sales there is no `days_of_supply`.
     """
     lives = observations.groupBy("url").agg(
         F.max_by(F.struct(*MODEL), "parsing_date").alias("car"),
+        F.min("parsing_date").alias("first_seen"),
         F.max("parsing_date").alias("last_seen"),
-        (F.datediff(F.max("parsing_date"), F.min("parsing_date")) + 1).alias("days"),
-    )
-    departures = materialize(
-        lives.select("car.*", "last_seen", "days")
-        .groupBy(*MODEL, "last_seen")
-        .agg(F.count("*").alias("listings"), F.sum("days").alias("days"))
     )
-    absence = F.datediff(departures.agg(F.max("last_seen")).scalar(), "last_seen")
-    recent = departures.where(absence < quiet_days + sales_days)
-    sold, listings = F.col("is_sold"), F.col("listings")
+    spans = materialize(lives.groupBy("car.brand", "car.model", "first_seen", "last_seen").count())
+    dated = spans.withColumn("day", F.date_sub(spans.agg(F.max("last_seen")).scalar(), quiet_days))
+    sold, listings = F.col("last_seen") <= F.col("day"), F.col("count")
     on_sale = F.sum(F.when(~sold, listings).otherwise(0))
     sales = F.sum(F.when(sold, listings).otherwise(0))
+    days_listed = listings * (F.datediff("last_seen", "first_seen") + 1)
     return (
-        recent.withColumn("is_sold", absence >= quiet_days)
+        dated.where((F.col("first_seen") <= F.col("day")) & (F.datediff("day", "last_seen") < sales_days))
         .groupBy(*MODEL)
         .agg(
             on_sale.alias("on_sale_count"),
             sales.alias("sold_count"),
-            F.try_divide(F.sum(F.when(sold, F.col("days"))), sales).alias("avg_days_to_sell"),
+            F.try_divide(F.sum(F.when(sold, days_listed)), sales).alias("avg_days_to_sell"),
             F.try_divide(on_sale * sales_days, sales).alias("days_of_supply"),
         )
     )
 
 
-def price_cut_timing(observations: DataFrame) -> DataFrame:
+def _with_known_start(totals: DataFrame, warm_up_days: int) -> DataFrame:
+    """Add `known_start` to totals per `first_seen` day: whether those listings were really new."""
+    totals = materialize(totals)
+    archive_start = totals.agg(F.min("first_seen")).scalar()
+    return totals.withColumn("known_start", F.datediff("first_seen", archive_start) >= warm_up_days)
+
+
+def price_cut_timing(observations: DataFrame, warm_up_days: int = WARM_UP_DAYS) -> DataFrame:
     """Per kind of seller and week on the market, from 1: how often and how deeply prices are cut.
 
-    `cut_share` is the percentage of observations, first ones aside, that are cheaper than the one
-    before. `cut_depth` is what those cuts took off, as a percentage of the prices before them.
+    The week is null for listings of unknown start, those first seen within `warm_up_days` of the
+    archive's beginning. `cut_share` is the percentage of observations, first ones aside, that are
+    cheaper than the one before. `cut_depth` is what those cuts took off, as a percentage of the
+    prices before them.
     """
-    days_listed = F.datediff("parsing_date", F.min("parsing_date").over(timeline()))
-    followed = (
-        with_previous(observations)
-        .withColumn("week_on_market", F.floor(days_listed / 7).cast("int") + 1)
-        .where(F.col("previous_date").isNotNull())
+    followed = with_previous(observations).withColumn(
+        "first_seen", F.min("parsing_date").over(timeline())
     )
+    week = F.floor(F.datediff("parsing_date", "first_seen") / 7).cast("int") + 1
     price, previous = F.col("price_rub"), F.col("previous_price")
-    is_cut = price < previous
-    taken_off = F.sum(F.when(is_cut, previous - price)).cast("double")
-    return followed.groupBy("seller_type", "week_on_market").agg(
-        F.count("*").alias("observations"),
-        F.count_if(is_cut).alias("cut_count"),
-        percentage(F.count_if(is_cut), F.count("*")).alias("cut_share"),
-        (100 * taken_off / F.sum(F.when(is_cut, previous))).alias("cut_depth"),
+    totals = followed.groupBy("seller_type", "first_seen", week.alias("week")).agg(
+        F.count(previous).alias("followed"),
+        F.count_if(price < previous).alias("cuts"),
+        F.sum(F.when(price < previous, previous - price)).alias("taken_off"),
+        F.sum(F.when(price < previous, previous)).alias("before_cuts"),
+    )
+    return (
+        _with_known_start(totals, warm_up_days)
+        .where("followed > 0")
+        .groupBy("seller_type", F.when(F.col("known_start"), F.col("week")).alias("week_on_market"))
+        .agg(
+            F.sum("followed").alias("observations"),
+            F.sum("cuts").alias("cut_count"),
+            percentage(F.sum("cuts"), F.sum("followed")).alias("cut_share"),
+            (100 * F.sum("taken_off").cast("double") / F.sum("before_cuts")).alias("cut_depth"),
+        )
     )
 
 
-def cohort_retention(weekly: DataFrame) -> DataFrame:
-    """Follow each week's new listings through `weekly_observations`.
+def cohort_retention(observations: DataFrame, warm_up_days: int = WARM_UP_DAYS) -> DataFrame:
+    """Follow each week's new listings, by their last observation in every week.
 
     Per `cohort_week` and number of `weeks_later`: how many are still seen, their share of the
     cohort, and what they ask now as a ratio of what the same listings asked in their first week.
+    Listings first seen within `warm_up_days` of the archive's beginning are of unknown start. They
+    form a cohort of their own, whose week is null.
     """
-    life = Window.partitionBy("url").orderBy("week_start")
-    followed = weekly.withColumns(
-        {
-            "cohort_week": F.first("week_start").over(life),
-            "first_price": F.first("price_rub").over(life),
-        }
+    week = F.trunc("parsing_date", "week")
+    weekly = observations.select(
+        "url",
+        "parsing_date",
+        "price_rub",
+        F.min("parsing_date").over(timeline()).alias("first_seen"),
+        (~F.lead(week).over(timeline()).eqNullSafe(week)).alias("ends_week"),
+    ).where("ends_week")
+    first_week = F.trunc("first_seen", "week")
+    totals = (
+        weekly.withColumn("first_price", F.first("price_rub").over(timeline()))
+        .groupBy("first_seen", (F.datediff(week, first_week) / 7).cast("int").alias("weeks_later"))
+        .agg(
+            F.count("*").alias("count"),
+            F.sum("price_rub").alias("prices"),
+            F.sum("first_price").alias("first_prices"),
+        )
     )
-    weeks_later = (F.datediff("week_start", "cohort_week") / 7).cast("int")
-    cohorts = followed.groupBy("cohort_week", weeks_later.alias("weeks_later")).agg(
-        F.count("*").alias("listings_count"),
-        F.try_divide(F.sum("price_rub").cast("double"), F.sum("first_price")).alias("price_ratio"),
+    cohorts = (
+        _with_known_start(totals, warm_up_days)
+        .groupBy(F.when(F.col("known_start"), first_week).alias("cohort_week"), "weeks_later")
+        .agg(
+            F.sum("count").alias("listings_count"),
+            F.try_divide(F.sum("prices").cast("double"), F.sum("first_prices")).alias("price_ratio"),
+        )
     )
     cohort_size = F.max("listings_count").over(Window.partitionBy("cohort_week"))
     return cohorts.withColumn("retained_share", percentage(F.col("listings_count"), cohort_size))

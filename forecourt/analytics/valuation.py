@@ -57,6 +57,9 @@ def price_typos(ods: DataFrame, min_listings: int = 5, tolerance_percent: int =
 
     A price counts as mistyped if undoing one of `PRICE_TYPOS` brings it within `tolerance_percent`
     of its segment's median. Segments with fewer than `min_listings` say too little.
+
+    A token price such as 111111 is no typo, even where ten times as much would fit. It shows by
+    recurring whatever the car: it makes no sense in several segments, and more often than it does.
     """
     segments = price_summary(ods.dropna(subset=MODEL), SEGMENT).where(
         (F.col("listings_count") >= min_listings) & (F.col("median_price") >= MIN_REAL_PRICE)
@@ -74,12 +77,19 @@ def price_typos(ods: DataFrame, min_listings: int = 5, tolerance_percent: int =
         return F.when(is_usual(amount), suggestion)
 
     repairs = [repair(typo, price * factor) for typo, factor in PRICE_TYPOS.items()]
-    return (
-        listings.where(~is_usual(price))
-        .withColumn("repair", F.coalesce(*repairs))
-        .where(F.col("repair").isNotNull())
-        .select(*listings.columns, "repair.*")
+    judged = listings.withColumn("repair", F.when(~is_usual(price), F.coalesce(*repairs)))
+    tokens = (
+        judged.groupBy("price_rub", *SEGMENT)
+        .agg(
+            F.count_if(is_usual(price)).alias("usual"),
+            F.count_if(~is_usual(price) & F.col("repair").isNull()).alias("senseless"),
+        )
+        .groupBy("price_rub")
+        .agg(F.expr("count_if(senseless > 0) > 1 AND sum(senseless) > sum(usual) AS is_token"))
+        .where("is_token")
     )
+    typos = join_lookup(judged.where("repair IS NOT NULL"), tokens, ["price_rub"], "left_anti")
+    return typos.select(*listings.columns, "repair.*")
 
 
 def best_value_frontier(ods: DataFrame) -> DataFrame:

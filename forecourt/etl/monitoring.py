@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.etl.history import usable_records
+from forecourt.etl.history import judge_records
 from forecourt.etl.quality import feed_quality_by_day, file_records
 from forecourt.functions.money import mean_money, percentage
 from forecourt.functions.parsing import has_text
@@ -51,13 +51,15 @@ def feed_incidents(
 def feed_corrections(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per feed day: how many observations a later record corrected, in what, and how late.
 
-    The last usable record of a url and day is compared with the first. `settled_after_days` tells
-    for how long that day's published figures could still change.
+    The last usable record of a listing and day is compared with the first. A listing is a url with
+    its `listing_id`, since different cars share a placeholder url. `settled_after_days` tells for
+    how long that day's published figures could still change.
     """
     version = F.struct("received_at", "record_id", "price_rub", "mileage_km", "title")
     observations = (
-        usable_records(feed, rules)
-        .groupBy("url", F.col("parsing_date").alias("feed_date"))
+        judge_records(feed, rules)
+        .where("reason IS NULL")
+        .groupBy("url", "listing_id", F.col("parsing_date").alias("feed_date"))
         .agg(F.min(version).alias("original"), F.max(version).alias("final"))
     )
 

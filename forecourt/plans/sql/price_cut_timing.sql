@@ -1,7 +1,9 @@
 WITH ${observations},
 followed AS (
     SELECT seller_type, price_rub, lag(price_rub) OVER life AS previous,
-        ((parsing_date - min(parsing_date) OVER life) // 7 + 1)::INTEGER AS week_on_market
+        CASE WHEN min(parsing_date) OVER life - min(parsing_date) OVER () >= 7
+            THEN ((parsing_date - min(parsing_date) OVER life) // 7 + 1)::INTEGER
+        END AS week_on_market
     FROM observations
     WINDOW life AS (PARTITION BY url ORDER BY parsing_date)
 )

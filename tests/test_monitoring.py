@@ -41,6 +41,12 @@ def test_a_copy_is_no_correction(spark):
     assert_rows(corrections, [(date(2024, 3, 1), 2, 1, 1, 0, 1, Decimal(100), 3)])
 
 
+def test_different_cars_under_a_placeholder_url_correct_nothing(spark):
+    cars = [record(1, url="-"), record(2, url="-", listing_id="2", price="5", title="Kia Rio")]
+    corrections = monitoring.feed_corrections(frame(spark, schemas.FEED_ARCHIVE, cars))
+    assert_rows(corrections, [(date(2024, 3, 1), 2, 0, 0, 0, 0, None, 0)])
+
+
 def test_a_resent_file_is_found_in_another_layout(spark):
     header, old, new = schemas.FEED_FIELDS, tuple("123456789"), tuple("abcdefghi")
     files = [

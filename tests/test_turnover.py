@@ -1,4 +1,4 @@
-"""Sales, price cuts and cohorts of three listings, against figures worked out by hand."""
+"""Sales, price cuts and cohorts of a few listings, against figures worked out by hand."""
 
 from datetime import date
 from decimal import Decimal
@@ -7,7 +7,7 @@ import pytest
 
 from forecourt import schemas
 from forecourt.analytics import turnover
-from forecourt.etl.history import daily_observations, weekly_observations
+from forecourt.etl.history import daily_observations
 from tests.compare import assert_rows
 from tests.rows import frame, record
 
@@ -18,29 +18,36 @@ PRICES = {
     "unsold": {5: 300, 12: 300, 18: 240},
 }
 
+# Those listings by weeks since their first: how many remain, their price ratio and their share.
+COHORT = [(0, 3, 1.0, Decimal(100)), (1, 2, 0.9, Decimal("66.67")), (2, 1, 0.8, Decimal("33.33"))]
 
-@pytest.fixture
-def feed(spark):
-    sightings = [(url, day, price) for url in PRICES for day, price in PRICES[url].items()]
+
+def observe(spark, **more):
+    prices = PRICES | more
+    sightings = [(url, day, price) for url in prices for day, price in prices[url].items()]
     rows = [record(i, day, url=url, price=str(p)) for i, (url, day, p) in enumerate(sightings)]
-    return frame(spark, schemas.FEED_ARCHIVE, rows)
+    return daily_observations(frame(spark, schemas.FEED_ARCHIVE, rows))
 
 
-def test_one_car_at_two_sales_in_four_weeks_lasts_two_weeks(feed):
-    models = turnover.model_turnover(daily_observations(feed))
+@pytest.mark.parametrize("more", [{}, {"came and went in the last week": {13: 100, 14: 100}}])
+def test_one_car_at_two_sales_in_four_weeks_lasts_two_weeks(spark, more):
+    models = turnover.model_turnover(observe(spark, **more))
     assert_rows(models, [("Lada", "Niva,", 1, 2, 5.0, 14.0)])
 
 
-def test_cuts_count_in_the_listings_own_week(feed):
-    weeks = turnover.price_cut_timing(daily_observations(feed)).drop("seller_type")
+def test_cuts_count_in_the_listings_own_week(spark):
+    weeks = turnover.price_cut_timing(observe(spark), warm_up_days=0).drop("seller_type")
     assert_rows(weeks, [(1, 1, 0, Decimal(0), None), (2, 3, 2, Decimal("66.67"), 22.0)])
 
 
-def test_a_cohort_is_priced_against_its_remaining_listings(feed):
-    weeks = [
-        (0, 3, 1.0, Decimal(100)),
-        (1, 2, 0.9, Decimal("66.67")),
-        (2, 1, 0.8, Decimal("33.33")),
-    ]
-    cohorts = turnover.cohort_retention(weekly_observations(feed))
-    assert_rows(cohorts, [(date(2024, 3, 4), *week) for week in weeks])
+def test_a_cohort_is_priced_against_its_remaining_listings(spark):
+    cohorts = turnover.cohort_retention(observe(spark), warm_up_days=0)
+    assert_rows(cohorts, [(date(2024, 3, 4), *week) for week in COHORT])
+
+
+def test_stock_that_may_be_older_than_the_archive_has_no_known_age(spark):
+    observations = observe(spark, really_new={11: 500, 12: 400})
+    weeks = turnover.price_cut_timing(observations).drop("seller_type")
+    assert_rows(weeks, [(1, 1, 1, Decimal(100), 20.0), (None, 4, 2, Decimal(50), 22.0)])
+    new = (date(2024, 3, 11), 0, 1, 1.0, Decimal(100))
+    assert_rows(turnover.cohort_retention(observations), [new, *[(None, *week) for week in COHORT]])
