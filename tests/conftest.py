@@ -5,6 +5,7 @@ from uuid import uuid4
 import pytest
 
 from forecourt.operators.joins import BROADCAST_LIMIT
+from forecourt.plans.catalog import all_plans
 from forecourt.session import build_session
 from tests.awkward import awkward_tables
 from tests.rows import write_tables
@@ -35,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data sets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -73,3 +76,9 @@ def database_url(spark, tmp_path) -> str:
     """A new in-memory database, which needs no server."""
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
     return f"jdbc:derby:memory:{uuid4().hex};create=true"
+
+
+@pytest.fixture
+def plan(spark, tmp_path):
+    """Run a plan by name on a data folder that holds just the given rows."""
+    return lambda name, **tables: all_plans()[name](spark, write_tables(tmp_path, **tables))
