@@ -12,11 +12,15 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schemas
-from forecourt.etl import daily
+from forecourt.etl import curation, daily
+from forecourt.etl.export import export_layers
 from forecourt.etl.history import History
 from forecourt.plans.catalog import all_plans
+from forecourt.plans.workspace import HISTORY_FOLDER
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.session import build_session
+from forecourt.sources import filesystem
+from forecourt.sources.definitions import LAYERS
 from forecourt.sources.generator import DEFAULT_COUNT, generate_offers
 from forecourt.sources.inputs import read_input
 from forecourt.sources.jdbc import DatabaseTable
@@ -53,8 +57,19 @@ def _rules(args: Arguments) -> Rules:
     return Rules(max_year=args.max_year, strip_comma=args.strip_comma)
 
 
+def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.namespace, args.keep_versions)
+
+
 def _daily_run(spark: SparkSession, args: Arguments) -> daily.DailyRun:
-    return daily.DailyRun(Warehouse(spark, args.warehouse, args.namespace), args.date, _rules(args))
+    return daily.DailyRun(_warehouse(spark, args), args.date, _rules(args))
+
+
+def _stored_layer(spark: SparkSession, args: Arguments, name: str) -> DataFrame:
+    layer = getattr(_warehouse(spark, args), name)
+    if layer.versions.current() is None:
+        raise FileNotFoundError(f"{layer.folder} holds no table")
+    return layer.read()
 
 
 def _offers(spark: SparkSession, args: Arguments) -> DataFrame | None:
@@ -98,14 +113,36 @@ def merge(spark: SparkSession, args: Arguments) -> None:
     _daily_run(spark, args).merge(with_mart=True)
 
 
+def replay(spark: SparkSession, args: Arguments) -> None:
+    """Repair the quarantined rows of the staged batch, and move those that pass into the ODS."""
+    _daily_run(spark, args).replay().groupBy("outcome").count().show()
+
+
+def curate(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the curated market from the ODS: catalog models, each car once, no outliers."""
+    catalog = spark.read.schema(schemas.CATALOG).parquet(args.catalog)
+    curation.curate(_warehouse(spark, args), _stored_layer(spark, args, "ods"), catalog)
+
+
+def superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the version folders of earlier runs that can be deleted. Nothing is deleted here."""
+    feeds = filesystem.list_names(spark, args.feed, ".version=") if args.feed else []
+    tables = _warehouse(spark, args).superseded(*daily.TABLES, *curation.TABLES)
+    for folder in [*tables, *(f"{args.feed}/{name}" for name in feeds)]:
+        print(folder)
+
+
+def dump(spark: SparkSession, args: Arguments) -> None:
+    """Write all three layers as CSV files, table definitions and a manifest, for a bulk load."""
+    export_layers(args.folder, **{name: _stored_layer(spark, args, name) for name in LAYERS})
+
+
 def export(spark: SparkSession, args: Arguments) -> None:
     """Replace a database table with a layer. Credentials come from JDBC_USER and JDBC_PASSWORD."""
     names = {"user": "JDBC_USER", "password": "JDBC_PASSWORD"}
     properties = {key: os.environ[name] for key, name in names.items() if name in os.environ}
-    layer = getattr(Warehouse(spark, args.warehouse, args.namespace), args.layer)
-    if layer.versions.current() is None:
-        raise FileNotFoundError(f"{layer.folder} holds no table to export")
-    DatabaseTable(args.url, args.table, properties).replace(layer.read())
+    rows = _stored_layer(spark, args, args.layer)
+    DatabaseTable(args.url, args.table, properties).replace(rows, LAYERS[args.layer])
 
 
 def history(spark: SparkSession, args: Arguments) -> None:
@@ -114,6 +151,11 @@ def history(spark: SparkSession, args: Arguments) -> None:
     History(spark, args.folder, _rules(args)).update(records)
 
 
+def retain(spark: SparkSession, args: Arguments) -> None:
+    """Fold the history's old days into monthly summaries per listing."""
+    History(spark, args.folder).fold_old_days(args.date, args.keep_days)
+
+
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the feed records that arrive in a folder."""
     job_class, tables = STREAMS[args.job]
@@ -131,13 +173,16 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a plan on a data folder, and show or store its result."""
-    _deliver(all_plans()[args.plan](spark, args.data), args)
+    spark.conf.set(HISTORY_FOLDER, args.history or "")
+    try:
+        _deliver(all_plans()[args.plan](spark, args.data), args)
+    finally:
+        spark.conf.unset(HISTORY_FOLDER)
 
 
 def sql(spark: SparkSession, args: Arguments) -> None:
     """Run a SQL statement on the warehouse's tables, and show or store its result."""
-    warehouse = Warehouse(spark, args.warehouse, args.namespace)
-    warehouse.register(*daily.TABLES)
+    _warehouse(spark, args).register(*daily.TABLES, *curation.TABLES)
     earlier = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(args.namespace)
     try:
@@ -182,9 +227,16 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(transform, *day)
     sub.add_argument("--strict", action="store_true", help="refuse a batch with any flaw")
     command(merge, *day)
-
+    command(replay, *day)
+    sub = command(curate, _warehouse_options)
+    sub.add_argument("--catalog", required=True, type=_location, help="the car catalog, as Parquet")
+    sub = command(superseded, _warehouse_options)
+    sub.add_argument("--feed", type=_location, help="a feed folder to look at as well")
+
+    sub = command(dump, _warehouse_options)
+    sub.add_argument("--folder", required=True, type=_location, help="where the export is kept")
     sub = command(export, _warehouse_options)
-    sub.add_argument("layer", choices=("staging", "ods", "mart"))
+    sub.add_argument("layer", choices=LAYERS)
     sub.add_argument("--url", required=True, help="the database's JDBC URL")
     sub.add_argument("--table", required=True)
 
@@ -192,6 +244,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--records", required=True, type=_location, help="Parquet feed records")
     sub.add_argument("--folder", required=True, type=_location, help="where the history is kept")
 
+    sub = command(retain, _date_option)
+    sub.add_argument("--folder", required=True, type=_location, help="where the history is kept")
+    sub.add_argument("--keep-days", type=int, default=30, help="how many days stay as they are")
+
     sub = command(stream, _rule_options)
     sub.add_argument("job", choices=STREAMS)
     sub.add_argument("--inbox", required=True, type=_location, help="where Parquet files arrive")
@@ -204,6 +260,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.epilog, sub.formatter_class = _plan_list(), argparse.RawDescriptionHelpFormatter
     sub.add_argument("plan", choices=all_plans(), metavar="plan", help="one of those below")
     sub.add_argument("--data", required=True, type=_location, help="the data folder")
+    sub.add_argument("--history", type=_location, help="a stored history to take daily prices from")
 
     sub = command(sql, _warehouse_options, _result_options)
     sub.add_argument("statement", help=f"may name the tables {', '.join(daily.TABLES)}")
@@ -218,6 +275,7 @@ def _result_options(sub: argparse.ArgumentParser) -> None:
 def _warehouse_options(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("--warehouse", required=True, type=_location, help="the tables' folder")
     sub.add_argument("--namespace", default="forecourt", help="their database in the catalog")
+    sub.add_argument("--keep-versions", type=int, default=1, help="earlier versions to hold on to")
 
 
 def _date_option(sub: argparse.ArgumentParser) -> None:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, time
 from functools import partial
 from time import sleep
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -14,11 +15,13 @@ from forecourt.etl import quality
 from forecourt.etl.cleaning import clean_batch
 from forecourt.etl.mart import mart_preview, price_mart, update_mart
 from forecourt.etl.merge import merge_batch
+from forecourt.etl.repair import replay_quarantine
 from forecourt.etl.staging import stage_folder, to_feed
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.session import run_together
 from forecourt.sources import filesystem
 from forecourt.sources.csv_feed import write_feed
+from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.tables import Table
 from forecourt.sources.warehouse import Warehouse
 
@@ -57,6 +60,14 @@ class BatchVerdict:
         return {name: getattr(self, name) for name in findings if getattr(self, name)}
 
 
+class ClosingChecks(NamedTuple):
+    """What a run reports from the stored tables as it ends. An empty mart has no sample."""
+
+    layers: list[dict]
+    ods_profile: dict
+    mart_sample: dict | None
+
+
 def extract(offers: DataFrame, feed_folder: str, run_date: date) -> str:
     """Write the offers as the day's CSV feed in place of the last one, and return its path."""
     path = write_feed(to_feed(offers, run_date), feed_folder)
@@ -162,6 +173,33 @@ class DailyRun:
         ods.publish(new_ods)
         return ods.read()
 
+    def replay(self, staging: DataFrame | None = None) -> DataFrame:
+        """Move the quarantined rows that can be repaired into the ODS, and tell how each fared.
+
+        `staging` is the batch that the quarantine came from. A second replay changes nothing.
+        """
+        stored = self.warehouse.ods.read(), self.warehouse.quarantine.read()
+        replayed = replay_quarantine(*stored, self._staged(staging), self.rules, self.created_at)
+        ods, quarantine = self.warehouse.ods, self.warehouse.quarantine
+        new_ods, new_quarantine = run_together(
+            self.warehouse.spark,
+            lambda: ods.draft(replayed.listings),
+            lambda: quarantine.draft(replayed.rejected),
+        )
+        ods.publish(new_ods)
+        quarantine.publish(new_quarantine)
+        return replayed.outcomes
+
+    def closing_checks(self) -> ClosingChecks:
+        """Log and return the layer counts, the ODS profile and the mart's first row."""
+        layers, profile, sample = run_together(
+            self.warehouse.spark,
+            lambda: _report("Layers", self.layer_counts()),
+            lambda: _report("ODS", quality.ods_profile(self.warehouse.ods.read())),
+            lambda: _report("Mart sample", mart_preview(self.warehouse.mart.read())),
+        )
+        return ClosingChecks(layers, profile[0], sample[0] if sample else None)
+
     def layer_counts(self) -> DataFrame:
         """The row count and greatest id of each stored layer."""
         layers = self.warehouse
@@ -187,8 +225,8 @@ class DailyRun:
         stop_after: str | None = None,
         retries: int = 1,
         retry_seconds: float = 0,
-    ) -> list[dict]:
-        """Run the steps in order, or only up to `stop_after`, and report the layer counts.
+    ) -> ClosingChecks:
+        """Run the steps in order, or only up to `stop_after`, and end with the closing checks.
 
         A failed step is tried again after `retry_seconds`, and its last failure ends the run. With
         `run_id`, finished steps are recorded, and a restart under the same id goes on after them.
@@ -200,12 +238,13 @@ class DailyRun:
             if run_id and filesystem.exists(spark, finished):
                 log.info("Step %s of run %s is already done", name, run_id)
             else:
-                _attempt(name, step, retries, retry_seconds)
+                with scratch_scope(spark):
+                    _attempt(name, step, retries, retry_seconds)
             if run_id:
                 filesystem.touch(spark, finished)
             if name == stop_after:
                 break
-        return _report("Layers", self.layer_counts())
+        return self.closing_checks()
 
     def _staged(self, staging: DataFrame | None) -> DataFrame:
         return self.warehouse.staging.read() if staging is None else staging

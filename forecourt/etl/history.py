@@ -1,13 +1,14 @@
 """The feed archive: its storage by day, the price history in it, and the mart for past days."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from forecourt import schemas
+from forecourt.etl import retention
 from forecourt.etl.cleaning import parse_listings
 from forecourt.etl.mart import price_figures
 from forecourt.etl.staging import RAW_NAMES
@@ -15,7 +16,7 @@ from forecourt.functions.parsing import has_text, parse_date
 from forecourt.operators.ordering import first_per_group
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.sources.scratch import materialize
-from forecourt.sources.tables import AppendTable, DailyTable
+from forecourt.sources.tables import AppendTable, DailyTable, days_in, no_rows
 
 
 def judge_records(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -62,6 +63,7 @@ class History:
             spark, f"{root}/observations", schemas.OBSERVATIONS, "parsing_date"
         )
         self.marts = DailyTable(spark, f"{root}/marts", schemas.MART_HISTORY, "report_date")
+        self.months = DailyTable(spark, f"{root}/months", retention.SUMMARIES, "period_start")
 
     def archive(self, feed: DataFrame) -> None:
         """Store each new record under the day it describes. A repeated load adds nothing."""
@@ -70,8 +72,7 @@ class History:
     def update(self, feed: DataFrame) -> None:
         """Archive a load, then rebuild the days that it describes from all their records."""
         self.archive(feed)
-        described = feed.select(parse_date(F.col("parsing_date"))).dropna().distinct()
-        days = [day for (day,) in described.collect()]  # The calendar bounds them.
+        days = [day for day in days_in(feed, parse_date(F.col("parsing_date"))) if day]
         if days:
             records = self.records.read().where(F.col("feed_date").isin(days))
             self.rebuild_observations(records, days)
@@ -100,3 +101,21 @@ class History:
         )
         figures = price_figures(materialize(prices), ["report_date", *schemas.MODEL])
         self.marts.replace_days(figures, days)
+
+    def fold_old_days(self, run_date: date, keep_days: int = 30) -> None:
+        """Fold the observations dated over `keep_days` before `run_date` into monthly summaries.
+
+        Their days are freed only once the summaries are stored. A summary knows which days it
+        holds, so a run that stopped in between can simply be repeated.
+        """
+        cutoff = run_date - timedelta(keep_days)
+        expired = self.observations.read().where(F.col("parsing_date") < cutoff)
+        if days := days_in(expired, "parsing_date"):
+            months = list({day.replace(day=1) for day in days})
+            stored = self.months.read().where(F.col("period_start").isin(months))
+            self.months.replace_days(retention.fold_into_months(stored, expired), keep=0)
+            self.observations.replace_days(no_rows(expired.sparkSession, expired.schema), days, keep=0)
+
+    def price_history(self) -> DataFrame:
+        """The stored summaries and the remaining observations, as periods of one shape."""
+        return retention.as_periods(self.months.read(), self.observations.read())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.etl import mart, monitoring, quality
-from forecourt.sources.inputs import read_for_parsing, read_input
+from forecourt.sources.inputs import read_input
 
 
 def staging_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per file, so that only the faulty ones need to be sent again.
     """
-    return quality.audit_files(read_for_parsing(spark, data_dir, "feed_files"))
+    return quality.audit_files(read_input(spark, data_dir, "feed_files"))
 
 
 def feed_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def feed_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This shows how far a day's figures can be trusted. Unreadable dates count under a null day.
     """
-    return quality.feed_quality_by_day(read_for_parsing(spark, data_dir, "listing_feed"))
+    return quality.feed_quality_by_day(read_input(spark, data_dir, "listing_feed"))
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Run it before loading a new source: a field's most frequent value gives placeholders away.
     """
-    return quality.column_profile(read_for_parsing(spark, data_dir, "listing_feed"))
+    return quality.column_profile(read_input(spark, data_dir, "listing_feed"))
 
 
 def feed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def feed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each day is judged against the week before it, so the thresholds follow the market's size.
     """
-    return monitoring.feed_incidents(read_for_parsing(spark, data_dir, "listing_feed"))
+    return monitoring.feed_incidents(read_input(spark, data_dir, "listing_feed"))
 
 
 def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows which fields the collector gets wrong at first, and when a day's figures are final.
     """
-    return monitoring.feed_corrections(read_for_parsing(spark, data_dir, "listing_feed"))
+    return monitoring.feed_corrections(read_input(spark, data_dir, "listing_feed"))
 
 
 def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This finds resent and overlapping files, even if their column order or line ends differ.
     """
-    return monitoring.redelivered_records(read_for_parsing(spark, data_dir, "feed_files"))
+    return monitoring.redelivered_records(read_input(spark, data_dir, "feed_files"))
 
 
 def url_variants(spark: SparkSession, data_dir: str) -> DataFrame:

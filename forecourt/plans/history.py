@@ -1,19 +1,19 @@
 """Plans over the feed archive: its storage, the lives of listings and the market's trends."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.analytics import duplicates, lifecycle, sketches, trends, turnover
 from forecourt.etl import history as archive
-from forecourt.sources.inputs import read_for_parsing, read_input
+from forecourt.plans.workspace import RUN_DATE, observations_of
+from forecourt.sources.inputs import read_input
 from forecourt.sources.scratch import scratch_path
 
 
-def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archive.daily_observations(read_for_parsing(spark, data_dir, "listing_feed"))
-
-
 def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archive.weekly_observations(read_for_parsing(spark, data_dir, "listing_feed"))
+    return archive.weekly_observations(read_input(spark, data_dir, "listing_feed"))
 
 
 def archive_feed_by_day(
@@ -38,17 +38,35 @@ def daily_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     Copies are dropped and corrections applied. The other history plans start from these rows.
     """
     history = archive.History(spark, scratch_path(spark, "history"))
-    history.rebuild_observations(read_for_parsing(spark, data_dir, "listing_feed"))
+    history.rebuild_observations(read_input(spark, data_dir, "listing_feed"))
     return history.observations.read()
 
 
+def history_retention(
+    spark: SparkSession,
+    data_dir: str,
+    run_dates: Sequence[date] = (date(2024, 5, 15), RUN_DATE, RUN_DATE),
+    keep_days: int = 30,
+) -> DataFrame:
+    """Fold the price history's days older than thirty into monthly summaries per listing.
+
+    This keeps the stored history small. Retention runs as of each of `run_dates`, so one month is
+    folded in two parts and one run is repeated. Returns the summaries and the remaining days.
+    """
+    history = archive.History(spark, scratch_path(spark, "history"))
+    history.rebuild_observations(read_input(spark, data_dir, "listing_feed"))
+    for run_date in run_dates:
+        history.fold_old_days(run_date, keep_days)
+    return history.price_history()
+
+
 def mart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the price mart of every past day.
 
     This gives the mart a time axis. Late records count on the day they describe.
     """
     history = archive.History(spark, scratch_path(spark, "history"))
-    history.rebuild_marts(_observations(spark, data_dir))
+    history.rebuild_marts(observations_of(spark, data_dir))
     return history.marts.read()
 
 
@@ -57,7 +75,7 @@ def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per price, with its change from the one before, answers what a car cost on any day.
     """
-    return lifecycle.price_periods(_observations(spark, data_dir))
+    return lifecycle.price_periods(observations_of(spark, data_dir))
 
 
 def listing_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +83,7 @@ def listing_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Long-listed cars with several cuts are where a buyer has room to bargain.
     """
-    return lifecycle.listing_lifetimes(_observations(spark, data_dir))
+    return lifecycle.listing_lifetimes(observations_of(spark, data_dir))
 
 
 def mileage_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +91,7 @@ def mileage_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Odometers only go up, so each row is a corrected mistake or a car to inspect.
     """
-    return lifecycle.mileage_rollbacks(_observations(spark, data_dir))
+    return lifecycle.mileage_rollbacks(observations_of(spark, data_dir))
 
 
 def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +99,7 @@ def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Listings still on sale are allowed for, whereas a mean of finished ones would be too short.
     """
-    return lifecycle.listing_survival(_observations(spark, data_dir))
+    return lifecycle.listing_survival(observations_of(spark, data_dir))
 
 
 def relisting_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +107,7 @@ def relisting_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Relisting makes an old offer look fresh; the chain gives its true time on the market.
     """
-    return duplicates.relisting_chains(_observations(spark, data_dir))
+    return duplicates.relisting_chains(observations_of(spark, data_dir))
 
 
 def daily_market_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +115,7 @@ def daily_market_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The flows add up to the change in stock, which tells growing supply from slowing sales.
     """
-    return trends.daily_market_flow(_observations(spark, data_dir))
+    return trends.daily_market_flow(observations_of(spark, data_dir))
 
 
 def rolling_model_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +123,7 @@ def rolling_model_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A single day's mean jumps with every car that comes or goes; the window shows the trend.
     """
-    return trends.rolling_model_prices(_observations(spark, data_dir))
+    return trends.rolling_model_prices(observations_of(spark, data_dir))
 
 
 def matched_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +131,7 @@ def matched_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It moves only when sellers reprice, not when other cars come on sale.
     """
-    return trends.matched_price_index(_observations(spark, data_dir))
+    return trends.matched_price_index(observations_of(spark, data_dir))
 
 
 def entry_price_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +139,7 @@ def entry_price_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows how ambitiously the seller started, judged only by what could be known at the time.
     """
-    return trends.entry_price_vs_market(_observations(spark, data_dir))
+    return trends.entry_price_vs_market(observations_of(spark, data_dir))
 
 
 def weekly_city_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +179,7 @@ def model_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Few days of supply mark a seller's market, and many a model whose prices are likely to fall.
     """
-    return turnover.model_turnover(_observations(spark, data_dir))
+    return turnover.model_turnover(observations_of(spark, data_dir))
 
 
 def price_cut_timing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +187,7 @@ def price_cut_timing(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It tells a buyer how long waiting pays, and a seller what the competition will do.
     """
-    return turnover.price_cut_timing(_observations(spark, data_dir))
+    return turnover.price_cut_timing(observations_of(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,4 +195,4 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Comparing cohorts of the same age shows whether the market is speeding up or slowing down.
     """
-    return turnover.cohort_retention(_weekly(spark, data_dir))
+    return turnover.cohort_retention(observations_of(spark, data_dir))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.etl.history import daily_observations
 from forecourt.models import (
     city_effects,
     clustering,
@@ -13,7 +12,8 @@ from forecourt.models import (
     sellers,
     suspicion,
 )
-from forecourt.sources.inputs import read_for_parsing, read_input
+from forecourt.plans.workspace import observations_of
+from forecourt.sources.inputs import read_input
 
 
 def depreciation_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def quick_sale_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A buyer learns which offers cannot wait. The youngest listings are held out of the learning.
     """
-    observations = daily_observations(read_for_parsing(spark, data_dir, "listing_feed"))
+    observations = observations_of(spark, data_dir)
     return quick_sale.quick_sale_probabilities(observations)
 
 
@@ -78,7 +78,7 @@ def model_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The archive's last week is hidden from the forecast and shown beside it, as a backtest.
     """
-    observations = daily_observations(read_for_parsing(spark, data_dir, "listing_feed"))
+    observations = observations_of(spark, data_dir)
     return forecast.forecast_model_prices(observations)
 
 
@@ -88,5 +88,5 @@ def suspicious_listing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     Price, mileage, title and history each give a score. Moderators start at rank 1, and the main
     signal tells them where to look.
     """
-    observations = daily_observations(read_for_parsing(spark, data_dir, "listing_feed"))
+    observations = observations_of(spark, data_dir)
     return suspicion.suspicious_listings(read_input(spark, data_dir, "ods_listings"), observations)

@@ -7,19 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.etl import daily, mart, merge
-from forecourt.etl.cleaning import clean_batch
+from forecourt.etl.cleaning import rejected_rows
+from forecourt.etl.curation import curate
+from forecourt.etl.export import export_layers
+from forecourt.etl.footprint import RUN_REPORT, run_report
 from forecourt.plans.workspace import RUN_DATE, new_run
 from forecourt.session import run_together
 from forecourt.sources.csv_feed import read_feed, unpack_files
-from forecourt.sources.generator import offers_for_searches
-from forecourt.sources.inputs import read_for_parsing, read_input
+from forecourt.sources.inputs import read_input
 from forecourt.sources.scratch import scratch_path
 
 
 def _delivery_folder(spark: SparkSession, data_dir: str) -> str:
     """The delivered files, laid out as a folder of CSV files."""
     folder = scratch_path(spark, "delivery")
-    unpack_files(read_for_parsing(spark, data_dir, "feed_files"), folder)
+    unpack_files(read_input(spark, data_dir, "feed_files"), folder)
     return folder
 
 
@@ -40,18 +42,26 @@ def daily_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     Returns the mart, with one row per brand and model.
     """
     run = new_run(spark, run_date)
-    offers = read_for_parsing(spark, data_dir, "source_offers")
+    offers = read_input(spark, data_dir, "source_offers")
     run.run(run.steps(scratch_path(spark, "feed"), offers))
     return run.warehouse.mart.read()
 
 
-def synthetic_search_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generate plausible offers for every saved search.
+def consecutive_runs(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Run the day three times on one warehouse, and measure what each run leaves behind.
 
-    They follow the depreciation rule with repeatable noise, so the flow can be tried and
-    load-tested where no collector runs. One row per search and wanted result.
+    An operating drill: the first run loads the delivered files and the others the collected offers,
+    and no earlier version is kept. One row per run gives its closing checks, and the rows in all
+    files that remain of the four tables and of the feed, which must be just the current ones.
     """
-    return offers_for_searches(read_input(spark, data_dir, "saved_searches"))
+    run, feed = new_run(spark, run_date, keep_versions=0), scratch_path(spark, "feed")
+    delivered = run.steps(_delivery_folder(spark, data_dir))
+    collected = run.steps(feed, read_input(spark, data_dir, "source_offers"))
+    reports = [
+        (number, *run_report(run, run.run(steps), feed))
+        for number, steps in enumerate([delivered, collected, collected], 1)
+    ]
+    return spark.createDataFrame(reports, f"run_number int, {RUN_REPORT}")
 
 
 def export_feed_csv(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -61,7 +71,7 @@ def export_feed_csv(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     every offer comes back as nine text fields.
     """
     folder = scratch_path(spark, "feed")
-    daily.extract(read_for_parsing(spark, data_dir, "source_offers"), folder, run_date)
+    daily.extract(read_input(spark, data_dir, "source_offers"), folder, run_date)
     return read_feed(spark, folder)
 
 
@@ -91,10 +101,24 @@ def rejected_listings(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     Together with the ODS they account for the whole batch. The site's listing id is recovered from
     the raw record, so that a fault can be traced to its source.
     """
-    rejected = clean_batch(read_input(spark, data_dir, "staging_listings")).rejected
+    rejected = rejected_rows(read_input(spark, data_dir, "staging_listings"))
     return new_run(spark, run_date).warehouse.quarantine.replace(rejected)
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Repair quarantined rows whose numbers are only written differently, and move them to the ODS.
+
+    Units, grouping spaces and decimal commas would otherwise cost the market sound listings. Returns
+    the outcome for each row that was quarantined as malformed. The replay is made twice, as after a
+    restart, and the second changes nothing.
+    """
+    run, staging = new_run(spark, run_date), read_input(spark, data_dir, "staging_listings")
+    run.clean(staging)
+    outcomes = run.replay(staging)
+    run.replay(staging)
+    return outcomes
+
+
 def transform_to_mart(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Rebuild the ODS, the mart and the four standing reports from the staged batch.
 
@@ -184,3 +208,24 @@ def mean_price_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ods = read_input(spark, data_dir, "ods_listings")
     return merge.mean_price_bridge(ods, read_input(spark, data_dir, "staging_listings"))
+
+
+def curate_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the ODS into a curated market: catalog models, each car once, and no price outliers.
+
+    These are the figures to publish. Every listing that is left out is stored with its reason.
+    Returns one row per catalog model, and one for the listings that match none.
+    """
+    ods, catalog = (read_input(spark, data_dir, name) for name in ("ods_listings", "car_catalog"))
+    return curate(new_run(spark, RUN_DATE).warehouse, ods, catalog)
+
+
+def export_warehouse(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Export staging, ODS and mart as CSV files and table definitions for a relational database.
+
+    Returns the manifest: each column's constraints, and the counts and control total that the files
+    give when read back, against which the loaded database can be checked.
+    """
+    run, staging = new_run(spark, run_date), read_input(spark, data_dir, "staging_listings")
+    layers = {"staging": staging, "ods": run.clean(staging), "mart": run.build_mart()}
+    return export_layers(scratch_path(spark, "export"), **layers)

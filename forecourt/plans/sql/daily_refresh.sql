@@ -1,8 +1,3 @@
-WITH ${offer_feed},
-raw AS (
-    SELECT row_number() OVER () AS id, parsing_date::DATE AS parsing_date, url, title,
-        price AS price_raw, year AS year_raw, mileage AS mileage_raw, city, seller_type
-    FROM feed
-),
+WITH ${offer_records},
 ${cleaned}
 ${mart}

@@ -1,3 +1,4 @@
+-- The catalog entry that the title of each listing names.
 WITH texts AS (
     SELECT id, NULL AS model_id, title AS text FROM ods_listings
     UNION ALL

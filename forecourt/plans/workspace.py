@@ -1,19 +1,32 @@
-"""What the plans share: the default run date and a place for their tables."""
+"""What the plans share: the default run date, a place for their tables, and the price history."""
 
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.etl.daily import DailyRun
+from forecourt.etl.history import History, daily_observations
+from forecourt.sources.inputs import read_input
 from forecourt.sources.scratch import scratch_path
 from forecourt.sources.warehouse import Warehouse
 
 # The day that a data folder's offers and staged batch describe, unless the caller says otherwise.
 RUN_DATE = date(2024, 6, 1)
 
+# The session setting that names a stored history, which spares plans the parsing of the raw feed.
+HISTORY_FOLDER = "spark.forecourt.historyFolder"
 
-def new_run(spark: SparkSession, run_date: date) -> DailyRun:
+
+def new_run(spark: SparkSession, run_date: date, keep_versions: int = 1) -> DailyRun:
     """A daily run on an empty warehouse of its own, in the cluster's shared folder."""
     namespace = f"forecourt_{uuid4().hex[:12]}"
-    return DailyRun(Warehouse(spark, scratch_path(spark, "warehouse"), namespace), run_date)
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), namespace, keep_versions)
+    return DailyRun(warehouse, run_date)
+
+
+def observations_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price history: as stored under the setting `HISTORY_FOLDER`, else parsed from the feed."""
+    if folder := spark.conf.get(HISTORY_FOLDER, None):
+        return History(spark, folder).observations.read()
+    return daily_observations(read_input(spark, data_dir, "listing_feed"))

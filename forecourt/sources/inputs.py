@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schemas
-from forecourt.sources import filesystem
 
 INPUT_SCHEMAS = {
     "source_offers": schemas.OFFERS,
@@ -16,22 +15,7 @@ INPUT_SCHEMAS = {
     "city_regions": schemas.REGIONS,
 }
 
-# Spark gives a task at least this many bytes of a file.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of raw text, and deal it out to all cores if it is too small to split itself.
-
-    Such text costs far more to parse than to move. A larger table is read as it lies.
-    """
-    table = read_input(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if filesystem.size_of(spark, f"{data_dir}/{name}.parquet") >= cores * _SMALLEST_SPLIT_BYTES:
-        return table
-    return table.repartition(cores)

@@ -37,6 +37,35 @@ def test_the_whole_run_and_its_export(spark, tmp_path, warehouse, namespace, dat
     assert (row.report_date, row.model, row.listings_count) == (date(2024, 6, 1), "Camry", 50)
 
 
+def test_replay_curation_and_dump_follow_a_run(spark, tmp_path, warehouse, namespace):
+    assert main(["run", *warehouse, "--feed", f"{tmp_path}/feed", "--generate"]) == 0
+    frame(spark, schemas.CATALOG, [(7, "Toyota", "Camry", None)]).write.parquet(f"{tmp_path}/cars")
+    assert main(["replay", *warehouse]) == 0
+    assert main(["curate", *warehouse, "--catalog", f"{tmp_path}/cars"]) == 0
+    assert spark.table(f"{namespace}.curated_summary").first()[:4] == (7, "Toyota", "Camry", 50)
+    assert main(["dump", *warehouse, "--folder", f"{tmp_path}/dump"]) == 0
+    assert {file.name for file in tmp_path.glob("dump/*/*.sql")} == {"staging.sql", "ods.sql", "mart.sql"}
+
+
+def test_versions_of_earlier_runs_are_listed_but_not_deleted(tmp_path, warehouse, capsys):
+    versions = [tmp_path / f"warehouse/ods/version=0000000{number}" for number in (1, 2, 3)]
+    for folder in [*versions, tmp_path / "feed/.version=00000001"]:
+        folder.mkdir(parents=True)
+        (folder / "_PUBLISHED").touch()
+    assert main(["superseded", *warehouse, "--feed", f"{tmp_path}/feed"]) == 0
+    assert capsys.readouterr().out.split() == [str(versions[0]), f"{tmp_path}/feed/.version=00000001"]
+    assert versions[0].exists()
+
+
+def test_plans_can_read_a_stored_history_after_retention(spark, tmp_path):
+    records = frame(spark, schemas.FEED_ARCHIVE, [record(1, 1), record(2, 20)])
+    History(spark, f"{tmp_path}/history").rebuild_observations(records)
+    assert main(["retain", "--folder", f"{tmp_path}/history", "--date", "2024-04-10"]) == 0
+    options = ["--data", "absent", "--history", f"{tmp_path}/history", "--output", f"{tmp_path}/out"]
+    assert main(["query", "listing_lifetimes", *options]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out").first().first_seen == date(2024, 3, 20)
+
+
 def test_single_steps(spark, tmp_path, warehouse, namespace):
     feed = ["--feed", f"{tmp_path}/feed"]
     assert main(["extract", *feed, "--generate", "7"]) == 0

@@ -26,9 +26,9 @@ def fail(*_):
     raise OSError("storage lost")
 
 
-def counts(report: list[dict]) -> list[int]:
-    assert all(layer["row_count"] == (layer["max_id"] or 0) for layer in report)
-    return [layer["row_count"] for layer in report]
+def counts(report: daily.ClosingChecks) -> list[int]:
+    assert all(layer["row_count"] == (layer["max_id"] or 0) for layer in report.layers)
+    return [layer["row_count"] for layer in report.layers]
 
 
 @pytest.fixture
@@ -151,3 +151,40 @@ def test_generated_offers_follow_the_rule_and_repeat_for_a_seed(spark):
         assert -5000 <= offer.mileage - age * 15_000 <= 10_000
         noise = offer.price - (2_500_000 - age * 150_000 - offer.mileage)
         assert abs(noise) <= 100_000 or offer.price == 800_000
+
+
+def test_a_run_ends_by_logging_the_ods_profile_and_the_mart_sample(spark, run, tmp_path, caplog):
+    with caplog.at_level("INFO", "forecourt"):
+        checks = run.run(run.steps(f"{tmp_path}/feed", generate_offers(spark, 50)))
+    assert checks.ods_profile["unique_cities"] == len(CITIES)
+    assert (checks.mart_sample["model"], checks.mart_sample["listings_count"]) == ("Camry,", 50)
+    assert {line.split(":")[0] for line in caplog.messages[-3:]} == {"Layers", "ODS", "Mart sample"}
+
+
+def test_a_replay_recovers_differently_written_numbers_once(spark, run):
+    rows = [
+        staged(1, price_raw="1\xa0250 000,5 ₽", year_raw="2019.0 г.", mileage_raw="45 000 км"),
+        staged(2, price_raw="900₽", url="u1"),
+        staged(3, price_raw="900₽", url="u9"),
+        staged(4, price_raw="1,250"),
+        staged(5, mileage_raw="км"),
+        staged(6, year_raw="1985г."),
+        staged(7, mileage_raw="7.0", url=None),
+        staged(8, price_raw=""),
+        staged(9),
+    ]
+    staging = frame(spark, schemas.STAGING, rows)
+    run.clean(staging)
+    failures = ["duplicate_url", "duplicate_url", "malformed", "missing", "year_range"]
+    assert_rows(
+        run.replay(staging),
+        [
+            (1, "recovered", 2, 2019, Decimal("1250000.50"), 45_000),
+            (7, "recovered", 3, 2020, Decimal(1_000_000), 7),
+            *[(i, outcome, None, None, None, None) for i, outcome in enumerate(failures, 2)],
+        ],
+    )
+    assert run.replay(staging).count() == len(failures)
+    assert_rows(run.warehouse.ods.read().select("id", "url"), [(1, "u9"), (2, "u1"), (3, None)])
+    left = [(row["id"], row["price_raw"]) for row in rows if row["id"] not in (1, 7, 9)]
+    assert_rows(run.warehouse.quarantine.read().select("id", "price_raw"), left)
