@@ -47,10 +47,12 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Of each group of `find_near_copies`, exactly one row with the smallest id, unchanged."""
-    later = _grouped(docs, shingle_words, max_distance).where("doc != first").select("doc")
+    later = _grouped(docs, shingle_words, max_distance).where("doc != first")
     rows = docs.select(document_key(), F.struct("*").alias("original"))
-    keepers = rows.join(later.distinct(), "doc", "left_anti")
-    return first_per_group(keepers, ["doc"], ["doc"]).select("original.*")
+    distinct = first_per_group(rows, ["doc"], ["doc"])
+    # An anti join would be moved below the deduplication, and meet every repeat of a row.
+    marked = distinct.join(later.select("doc", "root").distinct(), "doc", "left")
+    return marked.where("root IS NULL").select("original.*")
 
 
 def hamming_links(
