@@ -46,7 +46,8 @@ def staging(spark, tmp_path_factory):
     for name, records in {"9.csv": rows[:8], "10.csv": rows[8:]}.items():
         with open(folder / name, "w", encoding="utf-8", newline="") as file:
             csv.writer(file).writerows([schemas.FEED_FIELDS, *records])
-    return materialize(stage_folder(spark, str(folder)).rows)
+    # CSV has no null, so the unknown city is put back.
+    return materialize(stage_folder(spark, str(folder)).rows.replace("", None, "city"))
 
 
 @pytest.fixture(scope="module")
