@@ -24,6 +24,11 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The words of a text joined by one space, without the cost of splitting it into them."""
+    return F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))", " "))
+
+
 def document_key() -> Column:
     """`doc`, which orders and joins documents even where ids are null or repeated."""
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("doc")
@@ -49,6 +54,11 @@ def store(df: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def join_findings(rows: DataFrame, findings: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join one row of findings per key. Those are hashed, so the many or wide `rows` need no sort."""
+    return rows.join(findings.hint("shuffle_hash"), key, how)
+
+
 def repeated_values(df: DataFrame, column: str) -> DataFrame:
     """The stored values that occur more than once in a column."""
     return store(df.groupBy(column).count().where("count > 1").select(column))

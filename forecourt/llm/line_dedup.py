@@ -11,7 +11,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.corpus import document_key, let, repeated_values, store, whole_text, words_of
+from forecourt.llm.corpus import (
+    document_key,
+    join_findings,
+    let,
+    repeated_values,
+    single_spaced,
+    store,
+    whole_text,
+)
 from forecourt.sources.scratch import release
 
 
@@ -29,7 +37,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int =
     """
     if not 0 <= max_edits < min_words:
         raise ValueError("max_edits must be at least 0 and less than min_words")
-    corpus = docs.select(document_key(), F.split(whole_text(), "\n").alias("lines"))
+    corpus = docs.select(document_key(), whole_text().alias("text"))
     occurrences = store(_describe_lines(corpus, max_edits, min_words))
     distinct = store(
         occurrences.groupBy("digest").agg(
@@ -53,7 +61,8 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int =
     gone = F.coalesce("gone", F.array().cast("array<int>"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), gone)
     remaining = F.transform(staying, lambda number: F.get("lines", number))
-    return corpus.join(removals, "doc", "left").select(
+    marked = join_findings(corpus, removals, "doc", "left")
+    return marked.withColumn("lines", F.split("text", "\n")).select(
         "doc.doc_id",
         F.array_join(remaining, "\n").alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
@@ -83,32 +92,39 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
 
 def _describe_lines(corpus: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     """Each line with a word as hashes only, so that no text has to be shuffled with it."""
-    lines = corpus.select("doc", F.posexplode(F.transform("lines", words_of)))
-    words = F.col("col")
-    return lines.where(F.size(words) > 0).select(
+    lines = (
+        corpus.select("doc", F.posexplode(F.transform(F.split("text", "\n"), single_spaced)))
+        .where("col != ''")
+        .withColumn("size", F.expr("octet_length(col) - octet_length(replace(col, ' ')) + 1"))
+    )
+    line, size = F.col("col"), F.col("size")
+    return lines.select(
         F.struct("doc", F.col("pos").alias("number")).alias("place"),
-        F.struct(F.xxhash64(words).alias("high"), F.hash(words).alias("low")).alias("digest"),
-        F.when(F.size(words) >= min_words, _segments(words, max_edits, min_words)).alias("segments"),
+        F.struct(F.xxhash64(line).alias("high"), F.hash(line).alias("low")).alias("digest"),
+        F.when(size >= min_words, _segments(line, size, max_edits, min_words)).alias("segments"),
     )
 
 
-def _segments(words: Column, max_edits: int, min_words: int) -> Column:
+def _segments(line: Column, size: Column, max_edits: int, min_words: int) -> Column:
     """Hashes of which any two lines within the bound share one.
 
     Of `max_edits + 1` disjoint segments, one escapes all edits. The first and the last are tied to
     the ends of the line; those between can move by a word per edit. The shorter line of a pair sets
     the width, so every length that a partner can have is allowed for.
     """
-    size = F.size(words)
+
+    def end_words(text: Column, count: Column) -> Column:
+        return F.call_function("substring_index", text, F.lit(" "), count)
+
     hashes = []
     for shorter_by in range(max_edits + 1):
         width = (F.greatest(size - shorter_by, F.lit(min_words)) / (max_edits + 1)).cast("int")
-        starts = [(0, F.lit(1)), (max_edits, size - width + 1)] + [
-            (segment, F.greatest(width * segment + 1 + shift, F.lit(1)))
-            for segment in range(1, max_edits)
+        segments = [(0, end_words(line, width)), (max_edits, end_words(line, -width))] + [
+            (number, end_words(end_words(line, width * (number + 1) + shift), -width))
+            for number in range(1, max_edits)
             for shift in range(-max_edits, max_edits + 1)
         ]
-        hashes += [F.xxhash64(F.lit(segment), F.slice(words, at, width)) for segment, at in starts]
+        hashes += [F.xxhash64(F.lit(number), words) for number, words in segments]
     return F.array_distinct(F.array(*hashes))
 
 
@@ -125,12 +141,13 @@ def _suspect_lines(corpus: DataFrame, distinct: DataFrame) -> DataFrame:
     )
     wanted = numbered.groupBy("doc").agg(F.collect_list(F.struct("number", "line")).alias("wanted"))
     suspects = store(
-        corpus.join(wanted, "doc")
+        join_findings(corpus, wanted, "doc")
+        .withColumn("lines", F.split("text", "\n"))
         .select("doc", "lines", F.inline("wanted"))
         .select(
             "line",
             F.struct("doc", "number").alias("place"),
-            words_of(F.get("lines", F.col("number"))).alias("words"),
+            F.split(single_spaced(F.get("lines", F.col("number"))), " ").alias("words"),
         )
     )
     release(shared, numbered)
