@@ -30,8 +30,10 @@ def _plain_words(text: Column) -> Column:
     return F.concat(F.trim(F.regexp_replace(F.lower(text), _SEPARATORS, " ")), F.lit(" "))
 
 
-def match_titles(listings: DataFrame, catalog: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
-    """Each listing's `keep` columns, and the catalog entry with the longest name that begins its title.
+def match_titles(
+    listings: DataFrame, catalog: DataFrame, keep: Sequence[str] = ("id",)
+) -> DataFrame:
+    """Each listing's `keep` columns, and the longest-named catalog entry that begins its title.
 
     This finds the names of several words that splitting at spaces gets wrong. Entries are grouped
     by first word, so that a listing meets one catalog row and needs no shuffle. Only titles that

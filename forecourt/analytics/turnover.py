@@ -18,7 +18,7 @@ def model_turnover(observations: DataFrame, quiet_days: int = 7, sales_days: int
     A listing belongs to the model of its last observation, and counts as sold once it has been
     absent for `quiet_days`. So all is measured on the last day whose outcome is known, that many
     days before the archive ends: the stock is what had appeared by then and was seen again later,
-    and the sales are those of the `sales_days` up to it. Without sales there is no `days_of_supply`.
+    and the sales are those of the `sales_days` up to it. Without sales, `days_of_supply` is null.
     """
     lives = observations.groupBy("url").agg(
         F.max_by(F.struct(*MODEL), "parsing_date").alias("car"),
@@ -32,7 +32,8 @@ def model_turnover(observations: DataFrame, quiet_days: int = 7, sales_days: int
     sales = F.sum(F.when(sold, listings).otherwise(0))
     days_listed = listings * (F.datediff("last_seen", "first_seen") + 1)
     return (
-        dated.where((F.col("first_seen") <= F.col("day")) & (F.datediff("day", "last_seen") < sales_days))
+        dated.where("first_seen <= day")
+        .where(F.datediff("day", "last_seen") < sales_days)
         .groupBy(*MODEL)
         .agg(
             on_sale.alias("on_sale_count"),
@@ -113,7 +114,7 @@ def cohort_retention(observations: DataFrame, warm_up_days: int = WARM_UP_DAYS)
         .groupBy(F.when(F.col("known_start"), first_week).alias("cohort_week"), "weeks_later")
         .agg(
             F.sum("count").alias("listings_count"),
-            F.try_divide(F.sum("prices").cast("double"), F.sum("first_prices")).alias("price_ratio"),
+            F.expr("try_divide(double(sum(prices)), sum(first_prices)) AS price_ratio"),
         )
     )
     cohort_size = F.max("listings_count").over(Window.partitionBy("cohort_week"))

@@ -37,8 +37,8 @@ def export_layers(folder: str, **layers: DataFrame) -> DataFrame:
     run_together(spark, *[partial(LAYERS[name].check, rows) for name, rows in layers.items()])
     versions = Versions(spark, folder)
     path = versions.unused()
-    written = run_together(spark, *[partial(_write_table, path, *layer) for layer in layers.items()])
-    manifest = reduce(DataFrame.union, map(_describe_columns, layers, written))
+    writes = [partial(_write_table, path, name, rows) for name, rows in layers.items()]
+    manifest = reduce(DataFrame.union, map(_describe_columns, layers, run_together(spark, *writes)))
     manifest.hint("rebalance").write.parquet(f"{path}/manifest")
     versions.publish(path)
     versions.expire(keep=0)
@@ -48,7 +48,8 @@ def export_layers(folder: str, **layers: DataFrame) -> DataFrame:
 def _write_table(path: str, name: str, rows: DataFrame) -> DataFrame:
     """Write a table's definition and files, and return the rows as the files give them."""
     spark, table = rows.sparkSession, LAYERS[name]
-    filesystem.write_file(spark, f"{path}/{name}.sql", f"{table.create_statement(name)};\n".encode())
+    statement = f"{table.create_statement(name)};\n"
+    filesystem.write_file(spark, f"{path}/{name}.sql", statement.encode())
     writer = rows.select(*table.schema.names).write.options(**_FORMAT, **WRITING_OPTIONS)
     writer.options(emptyValue='""', maxRecordsPerFile=RECORDS_PER_FILE).csv(f"{path}/{name}")
     # The parser hands over `nullValue` for an empty field, so it must be a text that cannot occur.
@@ -57,7 +58,7 @@ def _write_table(path: str, name: str, rows: DataFrame) -> DataFrame:
 
 
 def _describe_columns(name: str, rows: DataFrame) -> DataFrame:
-    """Per column: its constraints, its counts, and the sum of its numbers or of its texts' lengths."""
+    """Per column: its constraints, its counts, and the sum of its numbers or text lengths."""
     table = LAYERS[name]
 
     def amount(column: StructField) -> Column:

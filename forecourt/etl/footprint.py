@@ -1,4 +1,4 @@
-"""What a run leaves in storage, measured on the files rather than on the tables' current versions."""
+"""What a run leaves in storage, measured on the files rather than on current versions."""
 
 from pyspark.sql import DataFrameReader, SparkSession
 
@@ -25,14 +25,14 @@ def run_report(run: DailyRun, checks: ClosingChecks, feed_folder: str) -> tuple:
     and `feed_rows` all CSV files that a reader of the feed folder meets.
     """
     layers, spark = run.warehouse, run.warehouse.spark
-    tables = [table.folder for table in (layers.staging, layers.quarantine, layers.ods, layers.mart)]
+    tables = (layers.staging, layers.quarantine, layers.ods, layers.mart)
     parquet = spark.read.format("parquet").schema("id long")
     csv = spark.read.format("csv").schema(schemas.FEED)
     csv = csv.options(**FILE_OPTIONS, **PARSING_OPTIONS, multiLine=True)
     quarantined, stored, fed = run_together(
         spark,
         layers.quarantine.read().count,
-        lambda: _rows_under(spark, parquet, tables),
+        lambda: _rows_under(spark, parquet, [table.folder for table in tables]),
         lambda: _rows_under(spark, csv, [feed_folder]),
     )
     staged, cleaned, models = (layer["row_count"] for layer in checks.layers)

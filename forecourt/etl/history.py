@@ -16,7 +16,7 @@ from forecourt.functions.parsing import has_text, parse_date
 from forecourt.operators.ordering import first_per_group
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.sources.scratch import materialize
-from forecourt.sources.tables import AppendTable, DailyTable, days_in, no_rows
+from forecourt.sources.tables import AppendTable, DailyTable, days_in
 
 
 def judge_records(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -114,7 +114,7 @@ class History:
             months = list({day.replace(day=1) for day in days})
             stored = self.months.read().where(F.col("period_start").isin(months))
             self.months.replace_days(retention.fold_into_months(stored, expired), keep=0)
-            self.observations.replace_days(no_rows(expired.sparkSession, expired.schema), days, keep=0)
+            self.observations.replace_days(expired.limit(0), days, keep=0)
 
     def price_history(self) -> DataFrame:
         """The stored summaries and the remaining observations, as periods of one shape."""

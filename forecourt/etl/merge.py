@@ -58,9 +58,9 @@ def merge_batch(
     inserts = with_row_id(pairs.where("old IS NULL").select("url", "new.*"), ["id"], start=next_id)
     inserts = inserts.withColumn("created_at", time_or_now(created_at))
     changes = updates.drop("old").unionByName(inserts)
-    unchanged = ods.where("url IS NULL").unionByName(stored.where(~is_update).select("url", "old.*"))
+    unchanged = stored.where(~is_update).select("url", "old.*")
     return MergedBatch(
-        listings=unchanged.unionByName(changes),
+        listings=ods.where("url IS NULL").unionByName(unchanged).unionByName(changes),
         rejected=quarantine_rows(judged, pairs.where("new IS NOT NULL").select("new.id")),
         touched=replaced.select("old.brand", "old.model").union(changes.select(*schemas.MODEL)),
     )

@@ -108,9 +108,9 @@ def rejected_listings(spark: SparkSession, data_dir: str, run_date: date = RUN_D
 def replay_quarantine(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Repair quarantined rows whose numbers are only written differently, and move them to the ODS.
 
-    Units, grouping spaces and decimal commas would otherwise cost the market sound listings. Returns
-    the outcome for each row that was quarantined as malformed. The replay is made twice, as after a
-    restart, and the second changes nothing.
+    Units, grouping spaces and decimal commas would otherwise cost the market sound listings.
+    Returns the outcome for each row that was quarantined as malformed. The replay is made twice, as
+    after a restart, and the second changes nothing.
     """
     run, staging = new_run(spark, run_date), read_input(spark, data_dir, "staging_listings")
     run.clean(staging)

@@ -14,7 +14,8 @@ spaceless AS (
 second_pass AS (
     WITH raw AS (
         SELECT * REPLACE (
-            regexp_replace(regexp_replace(price_raw, '₽$', ''), ',([0-9]{1,2})$', '.\1') AS price_raw,
+            regexp_replace(regexp_replace(price_raw, '₽$', ''), ',([0-9]{1,2})$', '.\1')
+                AS price_raw,
             regexp_replace(year_raw, '(\.0)?(г\.)?$', '') AS year_raw,
             regexp_replace(mileage_raw, '(\.0)?(км)?$', '') AS mileage_raw)
         FROM spaceless

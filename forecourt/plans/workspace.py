@@ -26,7 +26,7 @@ def new_run(spark: SparkSession, run_date: date, keep_versions: int = 1) -> Dail
 
 
 def observations_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price history: as stored under the setting `HISTORY_FOLDER`, else parsed from the feed."""
+    """The price history: as stored where `HISTORY_FOLDER` says, else parsed from the feed."""
     if folder := spark.conf.get(HISTORY_FOLDER, None):
         return History(spark, folder).observations.read()
     return daily_observations(read_input(spark, data_dir, "listing_feed"))

@@ -170,8 +170,9 @@ def records_of(pieces: DataFrame, *keep: str, keep_empty: bool = False) -> DataF
 def _with_values(records: DataFrame) -> DataFrame:
     """Add the `values` of each `record`, at least as far as its `places` reach."""
     record = F.col("record")
-    # `from_csv` takes the first two for a byte order mark and a line end, and mangles stray quotes.
-    is_special = record.startswith("\ufeff") | record.contains("\uffff") | record.rlike(_STRAY_QUOTE)
+    # `from_csv` takes these for a byte order mark and a line end, and it mangles stray quotes.
+    is_special = record.startswith("\ufeff") | record.contains("\uffff")
+    is_special |= record.contains('"') & record.rlike(_STRAY_QUOTE)
     by_pattern = F.col("by_pattern")
     columns = ", ".join(f"column_{i} string" for i in range(_PARSED_COLUMNS))
     return (
@@ -272,12 +273,13 @@ def _cut_runs(runs: DataFrame) -> DataFrame:
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     flips_before = F.col("flips") - F.col("open").cast("int")
     settled = F.max(F.when(F.col("open") == F.col("stays_open"), flips_before)).over(in_file)
+    with_record_start = F.expr("IF(starts_inside AND unbroken, NULL, run)")
     return (
         runs.select("file", "run", "open", "stays_open", "unbroken")
         .withColumn("flips", F.count_if("open").over(in_file))
         .withColumn("ends_inside", (F.col("flips") - F.zeroifnull(settled)) % 2 == 1)
         .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
-        .withColumn("origin", F.max(F.expr("IF(starts_inside AND unbroken, NULL, run)")).over(earlier))
+        .withColumn("origin", F.max(with_record_start).over(earlier))
         .where("starts_inside OR ends_inside")
         .select("file", "run", "starts_inside", "ends_inside", "origin")
     )

@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from forecourt.sources import filesystem
 
+# For writes whose readers learn in another way that they are complete.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _run_folders: dict[tuple[str, str], str] = {}
 _stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _lock = threading.Lock()
@@ -55,7 +58,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and return the stored copy, which has no lineage and a known size."""
     spark, scope = df.sparkSession, _scope.get()
     path = f"{scope}/step-{uuid4().hex[:12]}" if scope else scratch_path(spark, "step")
-    df.write.parquet(path)
+    df.write.options(**NO_SUCCESS_FILE).parquet(path)
     stored = spark.read.schema(df.schema).parquet(path)
     _stored_at[stored] = path
     return stored

@@ -1,9 +1,9 @@
 """Parquet tables that a failed or repeated job cannot damage.
 
 Spark's overwrite mode deletes before it writes, so a failure leaves nothing. Here a write goes to
-a new `version=N` folder, and counts only once a marker file publishes it. What it supersedes is freed
-after that, except for `keep` earlier versions that serve running readers and rollback. A process
-frees only versions that it wrote itself; `Versions.superseded` names the others for their owner.
+a new `version=N` folder, and counts only once a marker file publishes it. What it supersedes is
+freed after that, except for `keep` earlier versions that serve running readers and rollback. A
+process frees only versions that it wrote; `Versions.superseded` names the others for their owner.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from forecourt.operators.ordering import first_per_group
 from forecourt.sources import filesystem
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import NO_SUCCESS_FILE, materialize
 
 _VERSION = "version="
 _PUBLISHED = "_PUBLISHED"
@@ -59,7 +59,7 @@ class Versions:
         return next(self.published(), None)
 
     def superseded(self, keep: int) -> list[str]:
-        """The folders, failed writes included, that precede the current one and `keep` before it."""
+        """The folders, failed writes too, that precede the current one and `keep` before it."""
         wanted = list(islice(self.published(), keep + 1))
         names = filesystem.list_names(self.spark, self.folder, _VERSION) if wanted[keep:] else []
         return [path for name in names if (path := f"{self.folder}/{name}") < wanted[-1]]
@@ -103,7 +103,7 @@ class Table(_ParquetTable):
     def draft(self, rows: DataFrame) -> str:
         """Write a version that readers don't see yet, and return it."""
         version = self.versions.unused()
-        self._conformed(rows).write.parquet(version)
+        self._conformed(rows).write.options(**NO_SUCCESS_FILE).parquet(version)
         return version
 
     def publish(self, version: str) -> None:

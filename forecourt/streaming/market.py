@@ -9,7 +9,7 @@ from forecourt.etl.history import usable_records
 from forecourt.functions.money import mean_money
 from forecourt.operators.ordering import first_per_group
 from forecourt.rules import DEFAULT_RULES, Rules
-from forecourt.schemas import DATE, INT, LONG, MODEL, MONEY, TEXT, TIMESTAMP, schema
+from forecourt.schemas import DATE, LONG, MODEL, MONEY, TEXT, TIMESTAMP, schema
 from forecourt.session import run_together
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import AppendTable, DailyTable, MergeTable, RecordLog
@@ -27,7 +27,9 @@ DAILY_PRICES = schema(
 LATE_RECORDS = schema(
     record_id=LONG, url=TEXT, parsing_date=DATE, received_at=TIMESTAMP, title=TEXT, price_rub=MONEY
 )
-PUNCTUAL_RECORDS = schema(record_id=LONG, brand=TEXT, model=TEXT, price_rub=MONEY, parsing_date=DATE)
+PUNCTUAL_RECORDS = schema(
+    record_id=LONG, brand=TEXT, model=TEXT, price_rub=MONEY, parsing_date=DATE
+)
 SPELLS = schema(
     url=TEXT,
     seen=ArrayType(DATE),

@@ -44,16 +44,17 @@ def test_replay_curation_and_dump_follow_a_run(spark, tmp_path, warehouse, names
     assert main(["curate", *warehouse, "--catalog", f"{tmp_path}/cars"]) == 0
     assert spark.table(f"{namespace}.curated_summary").first()[:4] == (7, "Toyota", "Camry", 50)
     assert main(["dump", *warehouse, "--folder", f"{tmp_path}/dump"]) == 0
-    assert {file.name for file in tmp_path.glob("dump/*/*.sql")} == {"staging.sql", "ods.sql", "mart.sql"}
+    assert {file.stem for file in tmp_path.glob("dump/*/*.sql")} == {"staging", "ods", "mart"}
 
 
 def test_versions_of_earlier_runs_are_listed_but_not_deleted(tmp_path, warehouse, capsys):
     versions = [tmp_path / f"warehouse/ods/version=0000000{number}" for number in (1, 2, 3)]
-    for folder in [*versions, tmp_path / "feed/.version=00000001"]:
+    hidden_feed = tmp_path / "feed/.version=00000001"
+    for folder in [*versions, hidden_feed]:
         folder.mkdir(parents=True)
         (folder / "_PUBLISHED").touch()
     assert main(["superseded", *warehouse, "--feed", f"{tmp_path}/feed"]) == 0
-    assert capsys.readouterr().out.split() == [str(versions[0]), f"{tmp_path}/feed/.version=00000001"]
+    assert capsys.readouterr().out.split() == [str(versions[0]), str(hidden_feed)]
     assert versions[0].exists()
 
 
@@ -61,8 +62,8 @@ def test_plans_can_read_a_stored_history_after_retention(spark, tmp_path):
     records = frame(spark, schemas.FEED_ARCHIVE, [record(1, 1), record(2, 20)])
     History(spark, f"{tmp_path}/history").rebuild_observations(records)
     assert main(["retain", "--folder", f"{tmp_path}/history", "--date", "2024-04-10"]) == 0
-    options = ["--data", "absent", "--history", f"{tmp_path}/history", "--output", f"{tmp_path}/out"]
-    assert main(["query", "listing_lifetimes", *options]) == 0
+    options = ["--history", f"{tmp_path}/history", "--output", f"{tmp_path}/out"]
+    assert main(["query", "listing_lifetimes", "--data", "absent", *options]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").first().first_seen == date(2024, 3, 20)
 
 

@@ -69,7 +69,7 @@ def test_a_new_feed_replaces_the_earlier_one_even_if_it_is_empty(spark, tmp_path
 
 
 @pytest.mark.parametrize("same_process", [True, False])
-def test_a_plain_reader_sees_only_the_last_complete_feed(spark, tmp_path, monkeypatch, same_process):
+def test_any_reader_sees_only_the_last_complete_feed(spark, tmp_path, monkeypatch, same_process):
     def feed(count: int):
         return frame(spark, schemas.FEED, [tuple("123456789")] * count)
 
@@ -99,7 +99,8 @@ def test_stray_quotes_give_the_same_records_however_a_file_is_cut(
     make, parts = random.Random(4), ['"', '"', ',"', '",', ",", "\n", "\r\n", 'R16" wheels', "a"]
     starts = [HEADER, "\n" * 5 + HEADER, f'"long\n\n\n\nname",{HEADER}']
     contents = [
-        f"{make.choice(starts)}\n{''.join(make.choices(parts, k=size * 25))}end" for size in range(40)
+        f"{make.choice(starts)}\n{''.join(make.choices(parts, k=size * 25))}end"
+        for size in range(40)
     ]
     for number, content in enumerate(contents):
         (tmp_path / f"{number}.csv").write_bytes(content.encode())

@@ -198,7 +198,7 @@ def test_forecasts_are_no_worse_than_the_last_mean_and_ignore_the_future(observa
 
 
 @pytest.mark.parametrize("days_dropped", [10, 20, 30])
-def test_forecasts_stay_within_a_tenth_of_the_last_mean_at_other_cutoffs(observations, days_dropped):
+def test_forecasts_keep_up_with_the_last_mean_at_other_cutoffs(observations, days_dropped):
     end = observations.agg(F.max("parsing_date")).first()[0] - timedelta(days_dropped)
     model, day = ["brand", "model"], F.col("parsing_date")
     result = table(forecast_model_prices(observations.where(day <= end)), [*model, "forecast_date"])

@@ -92,7 +92,7 @@ def test_a_merge_shuffles_the_ods_once_and_no_raw_record(spark, ods, awkward_dir
 
 
 def test_one_huge_search_sorts_only_its_own_shelves(spark, monkeypatch):
-    cars = [listing(i, i, title="Kia Rio, 2020" if i <= 3 else "Lada Niva, 2020") for i in range(1, 99)]
+    cars = [listing(i, i, title="Kia Rio" if i <= 3 else "Lada Niva") for i in range(1, 99)]
     terms = [(1, "Kia", "Rio", None, None, None, 10**9), (2, "Lada", "Niva", None, None, None, 2)]
     sorted_rows, sort = [], ordering.in_sorted_ranges
 

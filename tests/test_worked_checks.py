@@ -64,7 +64,8 @@ def test_each_record_of_a_day_falls_in_one_quality_class(plan):
 def test_the_column_profile_compares_values_exactly(plan):
     cities = [None, "", "", "", "b", "b", "a", "a", "Уфа "]
     feed = [record(i, city=city, title=None) for i, city in enumerate(cities)]
-    profile = plan("feed_column_profile", listing_feed=feed).where("column_name IN ('city', 'title')")
+    profile = plan("feed_column_profile", listing_feed=feed)
+    profile = profile.where("column_name IN ('city', 'title')")
     assert_rows(profile, [("city", 1, 3, 4, 4, "a", 2), ("title", 9, 0, 0, None, None, 0)])
 
 

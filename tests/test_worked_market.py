@@ -5,7 +5,7 @@ from decimal import Decimal
 from tests.compare import assert_rows
 from tests.rows import listing
 
-CATALOG = [(1, "Lada", "Niva", 2_000_000), (2, "Lada", "Niva Travel", None), (3, "Škoda", "Yeti", 1)]
+CATALOG = [(1, "Lada", "Niva", 2_000_000), (2, "Lada", "Niva Travel", None), (3, "Škoda", "X", 1)]
 REGIONS = [("Казань", "volga"), ("Самара", "volga"), ("Тула", "centre")]
 
 
@@ -14,13 +14,14 @@ def titled(*titles):
 
 
 def test_the_longest_catalog_name_that_begins_a_title_wins(plan):
-    ods = titled(" LADA,niva\ttravel 2020", "Lada Niva Traveller", "S\N{COMBINING CARON}koda Yeti", "Lada Nivas")
+    decomposed = "S\N{COMBINING CARON}koda X"
+    ods = titled(" LADA,niva\ttravel 2020", "Lada Niva Traveller", decomposed, "Lada Nivas")
     matches = plan("catalog_title_match", ods_listings=ods, car_catalog=CATALOG)
     assert_rows(matches.select("id", "model_id"), [(1, 2), (2, 1), (3, 3), (4, None)])
 
 
 def test_misspelt_names_are_matched_within_two_edits(plan):
-    ods = titled("Lada Niva, 2020", "Lada Nva, 2020", " LADA NVA ,", "Lada Nvia", "Lodo Nivo", ", 2020")
+    ods = titled("Lada Niva, 2020", "Lada Nva", " LADA NVA ,", "Lada Nvia", "Lodo Nivo", ", 2020")
     assert_rows(
         plan("fuzzy_title_match", ods_listings=ods, car_catalog=CATALOG),
         [("lada nva", 2, 1, 1), ("lada nvia", 1, 1, 2), ("lodo nivo", 1, None, None)],
@@ -28,8 +29,8 @@ def test_misspelt_names_are_matched_within_two_edits(plan):
 
 
 def test_the_cheapest_of_a_model_are_measured_against_all_of_it(plan):
-    ods = [listing(i, price) for i, price in enumerate([20] * 10 + [9], 1)] + [listing(12, model=None)]
-    cheapest = plan("cheapest_per_model", ods_listings=ods)
+    ods = [listing(i, price) for i, price in enumerate([20] * 10 + [9], 1)]
+    cheapest = plan("cheapest_per_model", ods_listings=[*ods, listing(12, model=None)])
     assert_rows(
         cheapest.select("id", "price_rank", "price_percentile", "deviation_from_avg"),
         [(11, 1, 0.0, -10.0), *[(i, 2, 0.1, 1.0) for i in range(1, 10)], (12, 1, 0.0, 0.0)],
@@ -63,7 +64,7 @@ def test_cities_roll_up_under_their_proper_spelling(plan):
 def test_sellers_are_compared_only_on_cars_that_both_offer(plan):
     offers = [(120, "dealer", 2020), (100, "dealer", 2020), (80, "owner", 2020), (1, "", 2020)]
     offers += [(900, "dealer", 2024)]
-    ods = [listing(i, price, seller_type=by, year=year) for i, (price, by, year) in enumerate(offers)]
+    ods = [listing(price, price, seller_type=seller, year=year) for price, seller, year in offers]
     premiums = [("dealer", 2, 1, 110.0, 100.0, 1.1), ("owner", 1, 1, 80.0, 100.0, 0.8)]
     assert_rows(plan("seller_premium", ods_listings=ods), premiums)
 
@@ -114,8 +115,8 @@ def test_coverage_counts_what_a_search_lacks(plan):
         (2, "Lada", "Niva", "volga", 2019, None, 5),
         (3, "Kia", "Rio", None, None, None, None),
     ]
-    coverage = plan("search_coverage", ods_listings=ods, saved_searches=searches, city_regions=REGIONS)
-    assert_rows(coverage, [(1, 3, 10, 40, 0), (2, 1, 10, 10, 4), (3, 0, None, None, 50)])
+    found = plan("search_coverage", ods_listings=ods, saved_searches=searches, city_regions=REGIONS)
+    assert_rows(found, [(1, 3, 10, 40, 0), (2, 1, 10, 10, 4), (3, 0, None, None, 50)])
 
 
 def test_regions_need_three_listings_to_show_a_gap(plan):
@@ -136,7 +137,7 @@ def test_a_token_price_is_no_typo(plan):
 def test_curation_counts_each_car_once_before_it_looks_for_outliers(plan):
     cars = [listing(i, 100, mileage_km=1000 * i) for i in range(1, 7)]
     copies = [listing(7, 104, mileage_km=1050, title="LADA NIVA"), listing(8, 108, mileage_km=1150)]
-    others = [listing(9, 900), listing(10, title="Unknown car"), listing(11, title="Lada Niva Travel")]
+    others = [listing(9, 900), listing(10, title="Unknown"), listing(11, title="Lada Niva Travel")]
     assert_rows(
         plan("curate_market", ods_listings=cars + copies + others, car_catalog=CATALOG),
         [
