@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the data folder. It works on all
-that the stage before it kept, and all but the last return the columns of `docs`.
+Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the data folder. It works on
+all that the stage before it kept, and all but the last return the columns of `docs`.
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """

@@ -99,7 +99,7 @@ def _grow(examples: Examples, wanted: np.ndarray, rows: np.ndarray) -> list[Thre
 def _best_threshold(
     name: str, above: bool, values: np.ndarray, wanted: np.ndarray
 ) -> tuple[tuple[float, float], Threshold]:
-    """The cut with the highest FOIL gain, with that gain and, to break ties, its relative margin."""
+    """The cut with the highest FOIL gain, with that gain and, to break ties, its margin."""
     order = np.argsort(-values if above else values)
     values, hits = values[order], np.cumsum(wanted[order])[:-1]
     precision = np.maximum(hits, 1) / np.arange(1, len(values))

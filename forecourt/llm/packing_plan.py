@@ -23,7 +23,7 @@ class Run(NamedTuple):
 
 
 def plan_packing(histogram: np.ndarray, max_patterns: int = 60_000) -> list[Run]:
-    """Places for `histogram[n]` pieces of each length n, up to the sequence length as last index."""
+    """Places for `histogram[n]` pieces of each length n; the last n is the sequence length."""
     patterns = enumerate_patterns(histogram, max_patterns)
     # Rounding the running total keeps the many small fractions from all rounding to nothing.
     repeats = np.diff(np.rint(np.cumsum(fit_repeats(patterns, histogram))), prepend=0).astype(int)
@@ -59,7 +59,7 @@ def enumerate_patterns(histogram: np.ndarray, max_patterns: int) -> np.ndarray:
 
 
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, iterations: int = 400) -> np.ndarray:
-    """Non-negative repeats of the patterns, with the least weighted squared misfit to the histogram.
+    """The non-negative repeats with the least weighted squared misfit to the histogram.
 
     A misfit weighs by its length, since short pieces are easily placed later, and relative to its
     count. The multiplicative update of Lee and Seung lowers it at every step.

@@ -137,7 +137,8 @@ class Lattice:
             reached = loss + self.best.item(node)
             for piece, source in zip(self.pieces[edges].tolist(), self.sources[edges].tolist()):
                 lost = reached - self.best.item(source) - self.scores.item(piece)
-                heapq.heappush(queue, (lost, next(newest_first), word, source, (word, piece, trail)))
+                longer = word, piece, trail
+                heapq.heappush(queue, (lost, next(newest_first), word, source, longer))
 
 
 def _unwind(trail: tuple | None, n_words: int) -> list[list[int]]:

@@ -107,7 +107,10 @@ def with_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
 
 
 def redact_secrets(
-    docs: DataFrame, scanner: SecretScanner, mark: str = "[REDACTED]", length_column: str | None = None
+    docs: DataFrame,
+    scanner: SecretScanner,
+    mark: str = "[REDACTED]",
+    length_column: str | None = None,
 ) -> DataFrame:
     """Replace each finding in `text` with `mark`, overlapping ones together.
 

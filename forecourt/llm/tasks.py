@@ -73,6 +73,7 @@ def expand(
     ship_library(df.sparkSession)
     added = StructType.fromDDL(returns)
     kinds = [to_arrow_type(field.dataType) for field in added]
+    names = [key, *added.names]
 
     def expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,6 +81,6 @@ def expand(
                 results = [function(**row) for row in batch[rows].drop_columns(key).to_pylist()]
                 owners = np.repeat(np.arange(len(results)), [len(result[0]) for result in results])
                 columns = map(pa.array, map(np.concatenate, zip(*results)), kinds)
-                yield pa.record_batch([batch[key][rows].take(owners), *columns], [key, *added.names])
+                yield pa.record_batch([batch[key][rows].take(owners), *columns], names)
 
     return df.mapInArrow(expanded, StructType([df.schema[key], *added]))

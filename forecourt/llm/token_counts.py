@@ -71,8 +71,8 @@ def truncated_to(budget: Column | int) -> Column:
 
 def _load(path: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(path)
-    splitter = tokenizer.pre_tokenizer
-    plain = isinstance(splitter, pre_tokenizers.ByteLevel) and isinstance(tokenizer.model, models.BPE)
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    plain = isinstance(splitter, pre_tokenizers.ByteLevel) and isinstance(model, models.BPE)
     if not plain or tokenizer.normalizer or splitter.add_prefix_space or not splitter.use_regex:
         raise ValueError(f"{path} is not a plain byte-level BPE")
     return tokenizer
@@ -150,7 +150,7 @@ class _PrefixCounter:
         return [count for count, byte in zip(counts, data + b" ") if byte & 0xC0 != 0x80]
 
     def _is_encoding(self, pair: int) -> bool:
-        """Whether two tokens, given as `first * size + second`, stay as they are; -1 is no token."""
+        """Whether the tokens of `first * size + second` stay as they are; -1 is no token."""
         tokens = [token for token in divmod(pair, self.size) if token >= 0]
         merged = self.tokenizer.model.tokenize("".join(map(self.tokenizer.id_to_token, tokens)))
         return [token.id for token in merged] == tokens

@@ -119,8 +119,8 @@ def quarantined_gaps(entries: DataFrame) -> DataFrame:
 def index_pages(entries: DataFrame) -> DataFrame:
     """One row per response or revisit of `read_warc`, with the size and digest of its full payload.
 
-    Returns `page_id`, `url`, `record_type`, `payload_bytes`, `payload_digest`, `refers_to` (the page
-    that a revisit repeats), `file` and `start`. A revisit whose response was lost has only the
+    Returns `page_id`, `url`, `record_type`, `payload_bytes`, `payload_digest`, `refers_to` (the
+    page that a revisit repeats), `file` and `start`. A revisit whose response was lost has only the
     digest that it claims.
     """
     headers = F.col("headers")

@@ -165,4 +165,5 @@ def _digest_agrees(labelled: str, block: bytes) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return claimed.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
+    base32 = base64.b32encode(digest).decode().lower()
+    return claimed.rstrip("=") in (base32.rstrip("="), digest.hex())

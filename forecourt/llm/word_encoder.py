@@ -42,13 +42,14 @@ class _WordEncoder:
         letters = filter(str.isalpha, map(chr, range(_END_OF_PLAIN_LETTERS)))
         inside = {letter: self._split(f"a{letter}a") for letter in letters}
         self.spelling = {ord(c): parts[0][1:-1] for c, parts in inside.items() if len(parts) == 1}
-        signs = [re.escape(sign) for sign in string.punctuation if self._split(f"a{sign}a")[0] == "a"]
+        signs = [re.escape(c) for c in string.punctuation if self._split(f"a{c}a")[0] == "a"]
         plain = "".join(map(chr, self.spelling))
         self.letters = re.compile(f"[{plain}]++(?={'|'.join(['$', *signs])})")
         self.words = Memo(self._encode_word, 160 << 20, lambda word: 120 + 3 * len(word))
 
     def encode_whole(self, text: bytes) -> bytes:
-        return array("I", self.tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
+        encoded = self.tokenizer.encode(text.decode(), add_special_tokens=False)
+        return array("I", encoded.ids).tobytes()
 
     def encode_by_word(self, text: bytes) -> bytes:
         return b"".join(map(self.words.__getitem__, text.split()))

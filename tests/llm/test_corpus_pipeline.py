@@ -5,12 +5,13 @@ from forecourt.llm.corpus import store
 from tests.llm.corpora import id_order, odd_docs, prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+LABELS = "doc_id long, quality int"
 
 
 def data_folder(spark, folder, docs, labels) -> str:
     rows = [(doc_id, text, None, "web", len(text or "")) for doc_id, text in docs]
     spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(labels, LABELS).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

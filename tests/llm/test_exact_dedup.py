@@ -7,7 +7,7 @@ from forecourt.llm import exact_dedup, plans
 from forecourt.llm.exact_dedup import MAX_FILTER_BYTES, drop_exact_copies, find_exact_copies
 from tests.llm.corpora import by_id, corpus, id_order, odd_docs
 
-CASES = [(1, "Same Text"), (5, "same text"), (3, "SAME TEXT"), (4, "same text "), (6, "É"), (7, "é")]
+CASES = [(1, "A Text"), (5, "a text"), (3, "A TEXT"), (4, "a text "), (6, "É"), (7, "é")]
 
 
 def brute_force(docs):

@@ -108,7 +108,8 @@ def test_no_documents_and_impossible_lengths(spark, path):
 
 def test_sample_corpus(spark, path, sample_dir, sample_docs):
     rows = plans.packed_sequences(spark, sample_dir).collect()
-    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in library_pieces(path, sample_docs, 2048)]
+    pieces = library_pieces(path, sample_docs, 2048)
+    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in pieces]
     assert by_id(row[:5] for row in rows) == by_id(expected)
     used = count_sequences([(row.sequence_id, row.offset, row.length) for row in rows], 2048)
     assert used <= sum(row.length for row in rows) / 2048 * 1.005

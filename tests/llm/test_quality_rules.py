@@ -76,7 +76,8 @@ def test_covering_recovers_planted_conjunctions(noise):
 
 def test_random_labels_teach_no_rule():
     chance = np.random.default_rng(6)
-    assert learn_rules({name: chance.random(3000) for name in "ab"}, chance.random(3000) < 0.2) == []
+    examples = {name: chance.random(3000) for name in "ab"}
+    assert learn_rules(examples, chance.random(3000) < 0.2) == []
 
 
 def test_odd_labels_and_empty_tables(spark):

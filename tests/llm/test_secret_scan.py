@@ -21,7 +21,11 @@ def scanner():
 
 def pattern_spans(text):
     assignment = r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    patterns = [("assign", assignment, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
+    patterns = [
+        ("assign", assignment, 6),
+        ("access", "(AKIA[A-Z0-9]+)", 20),
+        ("hex", "([0-9a-f]+)", 24),
+    ]
     found = [
         (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, least) in enumerate(patterns)
@@ -69,7 +73,8 @@ def test_digests_identifiers_and_long_words_are_no_secrets(scanner, text):
 
 def test_nearly_all_random_keys_are_found(scanner):
     chance = random.Random(1)
-    keys = ["".join(chance.choices(string.ascii_letters + string.digits, k=32)) for _ in range(1000)]
+    alphabet = string.ascii_letters + string.digits
+    keys = ["".join(chance.choices(alphabet, k=32)) for _ in range(1000)]
     assert sum(bool(scanner.spans(f"use {key} here")) for key in keys) >= 980
 
 

@@ -68,4 +68,5 @@ def test_sample_corpus(spark, sample_dir, sample_docs, count):
     for doc_id, n_bytes, n_tokens, over_limit, chars in rows:
         text = texts[doc_id]
         assert (n_bytes, n_tokens, over_limit) == (len(text.encode()), count(text), n_tokens > 1024)
-        assert count(text[:chars]) <= 1024 < count(text[: chars + 1]) if over_limit else not text[chars:]
+        assert count(text[:chars]) <= 1024
+        assert chars == len(text) or count(text[: chars + 1]) > 1024

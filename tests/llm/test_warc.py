@@ -65,7 +65,8 @@ def test_random_damage_costs_only_the_records_that_it_touches(pack):
     for _ in range(300):
         start = chance.randrange(len(whole))
         stop = start + chance.choice([0, 1, 300, 9000])
-        numbers, _ = read(whole[:start] + chance.randbytes(chance.choice([0, 1, 9000])) + whole[stop:])
+        noise = chance.randbytes(chance.choice([0, 1, 9000]))
+        numbers, _ = read(whole[:start] + noise + whole[stop:])
         spared = {n for n, end in enumerate(ends) if end <= start or end - len(parts[n]) >= stop}
         assert spared <= set(numbers) and numbers == sorted(set(numbers))
 
@@ -87,7 +88,8 @@ def test_odd_pages_come_back(spark, tmp_path, compress):
     files = warc.write_warc(rows, folder, min_revisit_bytes=1, compress=compress)
     assert sum(row.records for row in files.collect()) == len(pages)
     entries = warc.read_warc(spark, folder)
-    index = warc.index_pages(entries).select("page_id", "payload_bytes", "payload_digest", "refers_to")
+    columns = ["page_id", "payload_bytes", "payload_digest", "refers_to"]
+    index = warc.index_pages(entries).select(columns)
     assert by_id(index.collect()) == by_id(
         (page_id, len((html or "").encode()), f"sha1:{sha1(html)}", 2 if page_id == 3 else None)
         for page_id, _, html in pages
