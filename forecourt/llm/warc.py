@@ -6,6 +6,7 @@ shared mount.
 
 import gzip
 import io
+import logging
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -26,6 +27,9 @@ from forecourt.llm.warc_records import Gap, Record, format_record, labelled_sha1
 from forecourt.operators.joins import join_lookup
 from forecourt.session import ship_library
 from forecourt.sources import filesystem
+from forecourt.sources.scratch import materialize_and_measure
+
+log = logging.getLogger(__name__)
 
 _ENTRIES = (
     "file string, start long, end long, problem string, record_type string, "
@@ -121,11 +125,11 @@ def index_pages(entries: DataFrame) -> DataFrame:
 
     Returns `page_id`, `url`, `record_type`, `payload_bytes`, `payload_digest`, `refers_to` (the
     page that a revisit repeats), `file` and `start`. A revisit whose response was lost has only the
-    digest that it claims.
+    digest that it claims. Gaps are summed up in a warning.
     """
     headers = F.col("headers")
-    records = store(
-        entries.where(F.col("record_type").isin("response", "revisit")).select(
+    records, quarantined = materialize_and_measure(
+        entries.select(
             headers["page-id"].try_cast("long").alias("page_id"),
             headers["warc-target-uri"].alias("url"),
             "record_type",
@@ -137,8 +141,13 @@ def index_pages(entries: DataFrame) -> DataFrame:
             headers["warc-record-id"].alias("record_id"),
             headers["warc-refers-to"].alias("response_id"),
             headers["warc-payload-digest"].alias("claimed_digest"),
-        )
+            F.when(F.col("problem").isNotNull(), F.col("end") - F.col("start")).alias("gap"),
+        ),
+        gaps=F.count("gap"),
+        bytes=F.sum("gap"),
     )
+    if quarantined["gaps"]:
+        log.warning("Quarantined %(bytes)d damaged bytes in %(gaps)d gaps", quarantined)
     responses = records.where("record_type = 'response'")
     originals = responses.groupBy(F.col("record_id").alias("response_id")).agg(
         F.min("page_id").alias("refers_to"), F.min("payload_bytes").alias("payload_bytes")
@@ -149,7 +158,7 @@ def index_pages(entries: DataFrame) -> DataFrame:
         .drop("refers_to", "payload_bytes")
         .join(store(originals), "response_id", "left")
     )
-    return responses.unionByName(revisits).drop("record_id", "response_id", "claimed_digest")
+    return responses.unionByName(revisits).drop("record_id", "response_id", "claimed_digest", "gap")
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:

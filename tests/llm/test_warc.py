@@ -100,7 +100,7 @@ def test_odd_pages_come_back(spark, tmp_path, compress):
         warc.write_warc(rows, folder)
 
 
-def test_gaps_are_logged_and_a_revisit_outlives_its_response(spark, tmp_path):
+def test_gaps_are_logged_and_a_revisit_outlives_its_response(spark, tmp_path, caplog):
     pages = spark.createDataFrame([(1, "u", "lost"), (2, "v", "lost"), (3, "w", "kept")], PAGES)
     warc.write_warc(pages, f"{tmp_path}/out", compress=False)
     for file in tmp_path.glob("out/*.warc"):
@@ -111,6 +111,7 @@ def test_gaps_are_logged_and_a_revisit_outlives_its_response(spark, tmp_path):
     ]
     index = warc.index_pages(entries).select("page_id", "record_type", "payload_bytes")
     assert by_id(index.collect()) == [(2, "revisit", None), (3, "response", 4)]
+    assert "damaged bytes in 1 gaps" in caplog.text
 
 
 def test_no_pages(spark, tmp_path):
