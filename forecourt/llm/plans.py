@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import packing, sentence_pieces, token_counts, warc
-from forecourt.llm.corpus import tokenizer_file, whole_text, words_of
+from forecourt.llm.corpus import single_spaced, tokenizer_file, whole_text
 from forecourt.llm.decision_lists import Rule
 from forecourt.llm.exact_dedup import find_exact_copies
 from forecourt.llm.line_dedup import remove_repeated_lines
@@ -84,7 +84,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "n_words",
         "n_removed",
-        F.sha2(F.concat_ws(" ", words_of("text")), 256).alias("kept_sha256"),
+        F.sha2(single_spaced("text"), 256).alias("kept_sha256"),
     )
 
 

@@ -22,7 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.corpus import document_key, repeated_values, store, whole_text
+from forecourt.llm.corpus import document_key, join_findings, store, whole_text
 from forecourt.llm.tasks import expand
 from forecourt.sources.scratch import release
 
@@ -53,12 +53,12 @@ def remove_repeated_passages(
         .agg(F.min(place).alias("first"), F.count("*").alias("walks"))
         .where("walks > 1")
     )
-    later = paths.join(firsts, "digest").where(place != F.col("first"))
+    later = join_findings(paths, firsts, "digest").where(place != F.col("first"))
     repeats = store(later.groupBy("doc").agg(F.collect_set(F.array("start", "end")).alias("spans")))
     release(paths, firsts)
 
     rewritten = expand(
-        corpus.join(repeats, "doc", "left"),
+        join_findings(corpus, repeats, "doc", "left"),
         "doc",
         _without_spans,
         "text string, n_words long, n_removed long, spans array<struct<start: long, end: long>>",
@@ -69,21 +69,24 @@ def remove_repeated_passages(
 def _suspect_documents(corpus: DataFrame, k: int, m: int) -> DataFrame:
     """The stored documents that have a repeated minimizer, with its positions as `anchors`.
 
-    Equal windows choose the same minimizer, so every repeated window holds an anchor. Documents
-    that share an id pool their anchors, which only adds windows to look at.
+    Equal windows choose the same minimizer, so every window that occurs at two places holds an
+    anchor. Copies of a whole text cannot branch from each other, so they count as one place, and
+    only their first window is anchored to have their paths compared.
     """
-    owned = corpus.withColumn("owner", F.coalesce("doc.doc_id", "doc.text_hash"))
+    owned = corpus.withColumn("owner", F.col("doc.text_hash"))
     choose = partial(_minimizers, k=k, m=m)
     minimizers = store(expand(owned.drop("doc"), "owner", choose, "at int, minimizer long"))
-    repeated = repeated_values(minimizers, "minimizer")
+    place = F.col("owner").bitwiseXOR(F.col("at"))
+    is_anchor = (F.min(place) != F.max(place)) | (F.count_if(F.col("at") <= k - m) > 1)
+    repeated = store(minimizers.groupBy("minimizer").agg(is_anchor.alias("anchor")).where("anchor"))
     anchors = store(
-        minimizers.join(repeated, "minimizer", "left_semi")
+        join_findings(minimizers, repeated, "minimizer", "left_semi")
         .groupBy("owner")
         .agg(F.sort_array(F.collect_set("at")).alias("anchors"))
     )
     release(minimizers, repeated)
     walk = F.monotonically_increasing_id().alias("walk")
-    suspects = store(owned.join(anchors, "owner").select(walk, "doc", "text", "anchors"))
+    suspects = store(join_findings(owned, anchors, "owner").select(walk, "doc", "text", "anchors"))
     release(anchors)
     return suspects
 
@@ -107,11 +110,11 @@ def _compacted_paths(suspects: DataFrame, k: int, m: int) -> DataFrame:
     path_starts = F.collect_list(F.when(F.col("merges"), F.col("at")))
     path_ends = F.collect_list(F.when(F.col("parts"), F.col("at") + 1))
     cuts = (
-        edges.join(junctions.hint("merge"), "edge")
+        join_findings(edges, junctions, "edge")
         .groupBy("walk")
         .agg(F.concat(path_starts, path_ends).alias("cuts"))
     )
-    walks = suspects.join(cuts.hint("merge"), "walk", "left").select("doc", "text", "cuts")
+    walks = join_findings(suspects, cuts, "walk", "left").select("doc", "text", "cuts")
     paths = store(expand(walks, "doc", partial(_paths, k=k), "start int, end int, digest binary"))
     release(junctions)
     return paths
