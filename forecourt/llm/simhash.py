@@ -58,7 +58,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 def hamming_links(
     fingerprints: DataFrame, max_distance: int = 2, segments: int = 2, bucket_limit: int = 32
 ) -> DataFrame:
-    """Verified (`left`, `right`) links that connect all values of `fingerprint` within the distance.
+    """Verified (`left`, `right`) links that connect all close values of `fingerprint`.
 
     The values must be distinct. A probe fetches at most `bucket_limit` of them. Fuller buckets are
     left out of the tables, which hides a pair only if both ends lie in such buckets, and those are
@@ -71,7 +71,10 @@ def hamming_links(
     tables = [(_mask(span), _ball(span, radius)) for span, radius in zip(spans, radii)]
 
     entries = _keyed(fingerprints, "right", [(mask, 0) for mask, ball in tables if ball])
-    probes = _keyed(fingerprints, "left", [(mask, flip) for mask, ball in tables for flip in ball])
+    # A fingerprint grows into dozens of probes, so they are spread wider than their size suggests.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = fingerprints.repartition(tasks, "fingerprint")
+    probes = _keyed(spread, "left", [(mask, flip) for mask, ball in tables for flip in ball])
     bucket = ["mask", "key"]
     crowded = store(entries.groupBy(bucket).count().where(F.col("count") > bucket_limit))
     distance = F.bit_count(F.col("left").bitwiseXOR(F.col("right")))
@@ -105,7 +108,7 @@ def _keyed(fingerprints: DataFrame, name: str, moves: list[tuple[int, int]]) ->
     """For each (mask, flip), the `key` made of a fingerprint's masked bits after flipping some."""
     listed = ", ".join(f"named_struct('mask', {mask}L, 'flip', {flip}L)" for mask, flip in moves)
     moved = fingerprints.selectExpr("fingerprint", f"inline(array({listed}))")
-    return moved.selectExpr("mask", "(fingerprint ^ flip) & mask AS key", f"fingerprint AS `{name}`")
+    return moved.selectExpr("mask", "(fingerprint ^ flip) & mask AS key", f"fingerprint AS {name}")
 
 
 def _links_by_midpoint(fingerprints: DataFrame, max_distance: int) -> DataFrame:
