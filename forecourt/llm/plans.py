@@ -59,17 +59,16 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document in its three best ways, and check that each decodes to its text."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    encoded = sentence_pieces.with_segmentations(read_table(spark, data_dir), model, n_best=3)
-    ranked = encoded.select("doc_id", "text", F.posexplode("segmentations").alias("nth", "found"))
-    ids = F.col("found.ids")
+    encoded = sentence_pieces.with_segmentations(
+        read_table(spark, data_dir), tokenizer_file("piece_bpe_32k.model"), n_best=3, verify=True
+    )
+    # With an inner explode, Spark would encode each text a second time to skip empty results.
+    ranked = encoded.select("doc_id", F.posexplode_outer("segmentations").alias("nth", "found"))
     return ranked.select(
         "doc_id",
         (F.col("nth") + 1).alias("rank"),
-        "found.score",
-        F.size(ids).cast("long").alias("n_pieces"),
-        ids,
-        (sentence_pieces.decode_pieces(ids, model) == whole_text()).alias("round_trip"),
+        F.size("found.ids").cast("long").alias("n_pieces"),
+        "found.*",
     )
 
 

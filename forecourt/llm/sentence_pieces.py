@@ -34,22 +34,33 @@ _UNKNOWN_PENALTY = 10.0
 _LEXICON_PIECES = 3_000_000
 
 
-def with_segmentations(docs: DataFrame, model: str, n_best: int = 3) -> DataFrame:
+def with_segmentations(
+    docs: DataFrame, model: str, n_best: int = 3, verify: bool = False
+) -> DataFrame:
     """Add `segmentations`: the `score` and `ids` of the text's `n_best` best, the best first.
 
     `model` is a SentencePiece model file, and a score is the sum of `piece_scores`. For a BPE model
     the best path need not be the one that merging gives, though it decodes to the same text. Ties
     come in a fixed order. A short text may have fewer segmentations; a null or empty one has one,
     without ids. Every row is encoded on its own.
+
+    With `verify`, each is decoded on the spot, and `round_trip` tells whether the text came back.
     """
     if n_best < 1:
         raise ValueError("n_best must be positive")
-    encoded = map_slices(
-        whole_text(),
-        lambda texts: _codec(model).encode(texts.to_pylist(), n_best),
-        "array<struct<score: double, ids: array<int>>>",
-    )
-    return docs.withColumn("segmentations", encoded)
+
+    def segmented(batch: pa.Array) -> list[list[tuple]]:
+        codec, texts = _codec(model), batch.to_pylist()
+        found = codec.encode(texts, n_best)
+        spelt = [ids for paths in found for _, ids in paths] if verify else []
+        decoded = iter(codec.decode(pa.array(spelt, pa.list_(pa.int32()))))
+        return [
+            [(*path, next(decoded) == text if verify else None) for path in paths]
+            for text, paths in zip(texts, found)
+        ]
+
+    returns = "array<struct<score: double, ids: array<int>, round_trip: boolean>>"
+    return docs.withColumn("segmentations", map_slices(whole_text(), segmented, returns))
 
 
 def decode_pieces(ids: Column, model: str) -> Column:
