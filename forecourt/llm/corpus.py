@@ -2,6 +2,8 @@
 
 import os
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,10 @@ def words_of(text: Column | str) -> Column:
 
 
 def single_spaced(text: Column | str) -> Column:
-    """The words of a text joined by one space, without the cost of splitting it into them."""
-    return F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))", " "))
+    """The words of a text joined by one space. Most texts are so already, and skip the pattern."""
+    is_irregular = reduce(or_, [F.contains(text, F.lit(blank)) for blank in [*"\n\t\v\f\r", "  "]])
+    respaced = F.regexp_replace(text, r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))", " ")
+    return F.trim(F.coalesce(F.when(is_irregular, respaced), text))
 
 
 def document_key() -> Column:
@@ -55,7 +59,7 @@ def store(df: DataFrame) -> DataFrame:
 
 
 def join_findings(rows: DataFrame, findings: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join one row of findings per key. Those are hashed, so the many or wide `rows` need no sort."""
+    """Join one row of findings per key. Those are hashed, so many or wide `rows` need no sort."""
     return rows.join(findings.hint("shuffle_hash"), key, how)
 
 

@@ -20,8 +20,12 @@ from forecourt.llm.corpus import (
     store,
     whole_text,
 )
+from forecourt.operators.ordering import first_per_group
 from forecourt.sources.scratch import release
 
+# Where in its line a segment lies, as kept in the two lowest bits of its hash.
+_HEAD, _MIDDLE, _TAIL = range(3)
+
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
     """Remove each line that is within `max_edits` of an earlier line of the corpus.
@@ -46,13 +50,11 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int =
             F.any_value("segments").alias("segments"),
         )
     )
-    repeats = (
-        occurrences.join(distinct.where("copies > 1").select("digest", "first"), "digest")
-        .where("place != first")
-        .select("place")
-    )
+    copied = distinct.where("copies > 1").select("digest", "first")
+    repeats = join_findings(occurrences, copied, "digest").where("place != first").select("place")
     if max_edits:
-        repeats = repeats.union(_near_repeats(_suspect_lines(corpus, distinct), max_edits))
+        suspects = _suspect_lines(corpus, distinct, max_edits, min_words)
+        repeats = repeats.union(_near_repeats(suspects, max_edits))
     removals = store(
         repeats.groupBy("place.doc").agg(F.sort_array(F.collect_set("place.number")).alias("gone"))
     )
@@ -118,36 +120,58 @@ def _segments(line: Column, size: Column, max_edits: int, min_words: int) -> Col
 
     hashes = []
     for shorter_by in range(max_edits + 1):
-        width = (F.greatest(size - shorter_by, F.lit(min_words)) / (max_edits + 1)).cast("int")
-        segments = [(0, end_words(line, width)), (max_edits, end_words(line, -width))] + [
-            (number, end_words(end_words(line, width * (number + 1) + shift), -width))
+        width = _segment_width(size - shorter_by, max_edits, min_words)
+        segments = [(_HEAD, end_words(line, width)), (_TAIL, end_words(line, -width))] + [
+            (_MIDDLE, end_words(end_words(line, width * (number + 1) + shift), -width))
             for number in range(1, max_edits)
             for shift in range(-max_edits, max_edits + 1)
         ]
-        hashes += [F.xxhash64(F.lit(number), words) for number, words in segments]
+        hashes += [F.shiftleft(F.xxhash64(words), 2) + side for side, words in segments]
     return F.array_distinct(F.array(*hashes))
 
 
-def _suspect_lines(corpus: DataFrame, distinct: DataFrame) -> DataFrame:
+def _segment_width(size: Column, max_edits: int, min_words: int) -> Column:
+    return (F.greatest(size, F.lit(min_words)) / (max_edits + 1)).cast("int")
+
+
+def _suspect_lines(
+    corpus: DataFrame, distinct: DataFrame, max_edits: int, min_words: int
+) -> DataFrame:
     """The stored distinct lines that share a segment with another; no others can have a neighbour.
 
-    Each has its first `place`, its `words`, and a number `line` that rises with the place.
+    Each has its first `place`, its `words`, and a number `line` that rises with the place. If a
+    line shares only its head or only its tail, that is the segment that escapes, and its edits lie
+    between the words `edits_from` and `edits_before`.
     """
     segments = distinct.select("first", F.explode("segments").alias("segment"))
     shared = repeated_values(segments, "segment")
-    places = segments.join(shared, "segment", "left_semi").select("first.*").distinct()
+    side = F.col("segment").bitwiseAND(3)
+    places = (
+        join_findings(segments, shared, "segment", "left_semi")
+        .groupBy("first.doc", "first.number")
+        .agg(F.when(F.min(side) == F.max(side), F.min(side)).alias("only_side"))
+    )
     numbered = store(
         places.orderBy("doc", "number").withColumn("line", F.monotonically_increasing_id())
     )
-    wanted = numbered.groupBy("doc").agg(F.collect_list(F.struct("number", "line")).alias("wanted"))
-    suspects = store(
-        join_findings(corpus, wanted, "doc")
+    wanted = F.collect_list(F.struct("number", "line", "only_side")).alias("wanted")
+    fetched = (
+        join_findings(corpus, numbered.groupBy("doc").agg(wanted), "doc")
         .withColumn("lines", F.split("text", "\n"))
         .select("doc", "lines", F.inline("wanted"))
+        .withColumn("text", F.get("lines", F.col("number")))
+    )
+    size, only_side = F.size("words"), F.col("only_side")
+    intact = _segment_width(size - max_edits, max_edits, min_words)
+    suspects = store(
+        first_per_group(fetched, ["line"], ["line"])  # A repeated row brings its lines again.
+        .withColumn("words", F.split(single_spaced("text"), " "))
         .select(
             "line",
             F.struct("doc", "number").alias("place"),
-            F.split(single_spaced(F.get("lines", F.col("number"))), " ").alias("words"),
+            "words",
+            F.when(only_side == _HEAD, intact).otherwise(0).alias("edits_from"),
+            F.when(only_side == _TAIL, size - intact).otherwise(size).alias("edits_before"),
         )
     )
     release(shared, numbered)
@@ -164,7 +188,7 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
     words = (
         lines.withColumn("closed", F.explode(F.sequence(F.lit(0), F.lit(max_edits - 1))))
         .repartition("line", "closed")
-        .select("line", "closed", F.posexplode("words").alias("at", "word"))
+        .select("*", F.posexplode("words").alias("at", "word"))
     )
     position = F.col("at") - F.col("closed")
     here, moved_up = F.xxhash64(position, "word"), F.xxhash64(position - 1, "word")
@@ -177,6 +201,7 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
         "line",
         "closed",
         "at",
+        F.expr("at >= edits_from AND at < edits_before AS editable"),
         here.bitwiseXOR(F.xxhash64(position)).alias("hole"),
         F.bit_xor(here.bitwiseXOR(moved_up)).over(onwards).bitwiseXOR(moved_up).alias("gap"),
     )
@@ -192,7 +217,7 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
         levels.append(
             levels[-1]
             .join(deletions.hint("merge"), ["line", "closed"])
-            .where("at > last")
+            .where("editable AND at > last")
             .withColumn("closes", F.explode(F.array(F.lit(0), F.lit(1))))
             .select(
                 "line",
@@ -220,7 +245,7 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
         .where("shared")
     )
     pairs = store(
-        variants.join(earliest, "variant")
+        join_findings(variants, earliest, "variant")
         .select("line", F.get("firsts", max_edits - F.col("deleted")).alias("partner"))
         .where("partner < line")
         .distinct()

@@ -59,7 +59,7 @@ def test_each_kind_of_edit_and_the_odd_rows(spark):
         "read less",
     ]
     long_twin = (3, prose(5, 60_000) + " more")
-    docs = [(1, f"{footer}\n\nread more"), (2, "\n".join(lines)), long_twin, *odd_docs()]
+    docs = [(1, f"{footer}\n\nread more"), (2, "\n".join(lines)), long_twin] * 2 + odd_docs()
     result = remove_repeated_lines(corpus(spark, docs))
     changed = {2: "\n".join([lines[4], "", "read less"]), 3: ""}
     expected = [(doc_id, changed.get(doc_id, text or "")) for doc_id, text in docs]
