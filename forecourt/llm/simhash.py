@@ -48,11 +48,10 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Of each group of `find_near_copies`, exactly one row with the smallest id, unchanged."""
     later = _grouped(docs, shingle_words, max_distance).where("doc != first")
-    rows = docs.select(document_key(), F.struct("*").alias("original"))
-    distinct = first_per_group(rows, ["doc"], ["doc"])
-    # An anti join would be moved below the deduplication, and meet every repeat of a row.
-    marked = distinct.join(later.select("doc", "root").distinct(), "doc", "left")
-    return marked.where("root IS NULL").select("original.*")
+    rows = docs.select(document_key(), F.array(F.struct("*")).alias("rows"))
+    # A later document's empty entry sorts before its rows, so one shuffle drops them and repeats.
+    entries = rows.union(later.select("doc", F.array()))
+    return first_per_group(entries, ["doc"], [F.size("rows")]).select(F.inline("rows"))
 
 
 def hamming_links(
