@@ -8,16 +8,17 @@ whole digest, so a false alarm costs a shuffled row and never changes the result
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.corpus import store, whole_text
-from forecourt.llm.tasks import map_slices, map_values
+from forecourt.llm.tasks import map_slices
 from forecourt.operators.ordering import first_per_group
 from forecourt.sources.scratch import materialize_and_measure, release
 
@@ -37,7 +38,8 @@ def find_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     kept, even if its id is repeated or null. No more than `max_filter_bytes` are broadcast; if the
     repeated texts outgrow that, more unique rows are shuffled along with them.
     """
-    digests, may_repeat = _first_pass(docs, max_filter_bytes)
+    digests, probe = _first_pass(docs, max_filter_bytes)
+    may_repeat = map_slices(F.col("digest"), probe, "boolean")
     me = F.struct("doc_id", "row")
     unique = digests.where(~may_repeat).withColumns({"keeper": me, "group_size": F.lit(1)})
     suspects = store(digests.where(may_repeat))
@@ -55,26 +57,30 @@ def find_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
 
 def drop_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """The rows that `find_exact_copies` keeps, unchanged. Unique texts are not shuffled."""
-    digests, may_repeat = _first_pass(docs, max_filter_bytes)
+    digests, probe = _first_pass(docs, max_filter_bytes)
     release(digests)
-    rows = docs.select(F.struct("*").alias("original"), _digest().alias("digest"))
+    rows, text = docs.select(F.struct("*").alias("original")), whole_text("original.text")
+    may_repeat = map_slices(text, lambda texts: probe(_digests(texts)), "boolean")
+    digest = F.sha2(F.translate(text, ascii_uppercase, ascii_lowercase), 256)
+    suspects = rows.where(may_repeat).withColumn("digest", digest)
     order = [F.desc("original.doc_id"), F.desc("original.text")]
-    keepers = first_per_group(rows.where(may_repeat), ["digest"], order)
-    return rows.where(~may_repeat).unionByName(keepers).select("original.*")
+    keepers = first_per_group(suspects, ["digest"], order).drop("digest")
+    return rows.where(~may_repeat).union(keepers).select("original.*")
 
 
-def _digest() -> Column:
-    utf8 = whole_text().cast("binary")
-    return map_values(utf8, lambda text: hashlib.sha256(text.lower()).digest(), "binary")
+def _digests(texts: pa.Array) -> pa.Array:
+    utf8 = texts.cast(pa.binary()).to_pylist()
+    return pa.array([hashlib.sha256(text.lower()).digest() for text in utf8], pa.binary())
 
 
-def _first_pass(docs: DataFrame, max_filter_bytes: int) -> tuple[DataFrame, Column]:
-    """The stored digests, and a test of the column `digest` that every repeated one passes."""
+def _first_pass(
+    docs: DataFrame, max_filter_bytes: int
+) -> tuple[DataFrame, Callable[[pa.Array], np.ndarray]]:
+    """The stored digests, and a test of digests that every repeated one passes."""
     context = docs.sparkSession.sparkContext
+    digest = map_slices(whole_text(), _digests, "binary").alias("digest")
     row = F.monotonically_increasing_id().alias("row")
-    digests, totals = materialize_and_measure(
-        docs.select("doc_id", _digest().alias("digest"), row), rows=F.count("*")
-    )
+    digests, totals = materialize_and_measure(docs.select("doc_id", digest, row), rows=F.count("*"))
     shards = max(context.defaultParallelism, math.ceil(totals["rows"] / _HASHES_PER_SHARD))
     max_blocks = max(1, max_filter_bytes // 8 // shards)
     filters = dict(
@@ -94,7 +100,7 @@ def _first_pass(docs: DataFrame, max_filter_bytes: int) -> tuple[DataFrame, Colu
         block, bits = _bloom_slots(hashes, starts[shard + 1] - starts[shard])
         return blocks[starts[shard] + block] & bits == bits
 
-    return digests, map_slices(F.col("digest"), may_repeat, "boolean")
+    return digests, may_repeat
 
 
 def _split_digests(digests: pa.Array, shards: int) -> tuple[np.ndarray, np.ndarray]:

@@ -42,7 +42,7 @@ def test_dropping_keeps_one_unchanged_row_of_each_text(spark):
 def test_few_unique_rows_are_taken_for_repeats(spark):
     docs = spark.range(50_000).selectExpr("id AS doc_id", "string(id % 45000) AS text")
     digests, may_repeat = exact_dedup._first_pass(docs, MAX_FILTER_BYTES)
-    assert 10_000 <= digests.where(may_repeat).count() < 10_500
+    assert 10_000 <= may_repeat(digests.toArrow()["digest"]).sum() < 10_500
 
 
 def test_no_documents(spark):
