@@ -17,6 +17,9 @@ from forecourt.session import ship_library
 # Arrow batches are worked on in slices of about this many bytes of text, or items of lists.
 _SLICE_SIZE = 512 * 1024
 
+# A task holds several copies of a batch outside the heap, so Spark's usual 64 MB are too much.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4MB"
+
 
 class Memo(dict):
     """The results of a function by argument, forgotten all at once when they outgrow `capacity`.
@@ -37,6 +40,20 @@ class Memo(dict):
         return result
 
 
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The byte at which each word starts, and the one after its end."""
+    codes = np.frombuffer(b" %b " % text, np.uint8)
+    blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    changes = (blank[:-1] != blank[1:]).nonzero()[0]
+    return changes[::2], changes[1::2]
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and limit the session's Arrow batches unless the user has done so."""
+    ship_library(spark)
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_SIZE))
+
+
 def _slices(values: pa.Array) -> Iterator[slice]:
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
@@ -46,7 +63,7 @@ def _slices(values: pa.Array) -> Iterator[slice]:
 
 def map_slices(column: Column, convert: Callable[[pa.Array], Any], returns: str) -> Column:
     """Apply `convert`, which gives one result per value, to a column of texts or of lists."""
-    ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def converted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -67,10 +84,10 @@ def expand(
 ) -> DataFrame:
     """Turn each row into any number of rows, which carry its `key`.
 
-    `function` takes the other columns by name, `text` among them, and gives one array for each
-    column of `returns`.
+    `function` takes the other columns in order, `text` among them and lists as arrays. It gives one
+    array for each column of `returns`.
     """
-    ship_library(df.sparkSession)
+    _prepare(df.sparkSession)
     added = StructType.fromDDL(returns)
     kinds = [to_arrow_type(field.dataType) for field in added]
     names = [key, *added.names]
@@ -78,7 +95,8 @@ def expand(
     def expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in _slices(batch["text"]):
-                results = [function(**row) for row in batch[rows].drop_columns(key).to_pylist()]
+                given = batch[rows].drop_columns(key).columns
+                results = list(map(function, *(c.to_numpy(zero_copy_only=False) for c in given)))
                 owners = np.repeat(np.arange(len(results)), [len(result[0]) for result in results])
                 columns = map(pa.array, map(np.concatenate, zip(*results)), kinds)
                 yield pa.record_batch([batch[key][rows].take(owners), *columns], names)
