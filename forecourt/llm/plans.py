@@ -79,11 +79,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove passages of twenty words or more that occurred before, and digest what remains."""
+    # Line ends are by far the commonest other blank, and are replaced faster without a pattern.
+    kept = single_spaced(F.replace("text", F.lit("\n"), F.lit(" ")))
     return remove_repeated_passages(read_table(spark, data_dir), window_words=20).select(
         "doc_id",
         "n_words",
         "n_removed",
-        F.sha2(single_spaced("text"), 256).alias("kept_sha256"),
+        F.sha2(kept, 256).alias("kept_sha256"),
     )
 
 

@@ -13,8 +13,8 @@ and a repeated passage is a path that several walks share.
 """
 
 import hashlib
+from collections.abc import Iterable, Sequence
 from functools import cache, partial
-from itertools import pairwise
 
 import numpy as np
 import xxhash
@@ -23,9 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.corpus import document_key, join_findings, store, whole_text
-from forecourt.llm.tasks import expand
+from forecourt.llm.tasks import expand, word_bounds
 from forecourt.sources.scratch import release
 
+# Words of up to 16 bytes are hashed as two 64-bit halves. These keep a half's first 0 to 8 bytes.
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def remove_repeated_passages(
     docs: DataFrame, window_words: int = 20, minimizer_words: int = 8
@@ -47,13 +50,14 @@ def remove_repeated_passages(
     paths = _compacted_paths(suspects, window_words, min(minimizer_words, window_words))
     release(suspects)
 
-    place = F.struct("doc", "start")
+    place, debuts = F.struct("doc", "start"), paths.where("digest IS NOT NULL")
     firsts = store(
-        paths.groupBy("digest")
+        debuts.groupBy("digest")
         .agg(F.min(place).alias("first"), F.count("*").alias("walks"))
         .where("walks > 1")
     )
-    later = join_findings(paths, firsts, "digest").where(place != F.col("first"))
+    later = join_findings(debuts, firsts, "digest").where(place != F.col("first"))
+    later = later.select(paths.columns).union(paths.where("digest IS NULL"))
     repeats = store(later.groupBy("doc").agg(F.collect_set(F.array("start", "end")).alias("spans")))
     release(paths, firsts)
 
@@ -121,7 +125,18 @@ def _compacted_paths(suspects: DataFrame, k: int, m: int) -> DataFrame:
 
 
 def _word_hashes(text: bytes) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64)
+    starts, ends = word_bounds(text)
+    sizes = ends - starts
+    eight_from = np.ndarray(len(text) + 8, "<u8", text + bytes(16), strides=1)
+    hashes = sizes.astype(np.uint64) * _weights(1)
+    for half in (0, 8):
+        hashes += eight_from[starts + half] & _FIRST_BYTES.take(sizes - half, mode="clip")
+        hashes = (hashes ^ hashes >> 32) * _weights(1)
+        hashes ^= hashes >> 29
+    long = sizes > 16
+    slices = map(slice, starts[long].tolist(), ends[long].tolist())
+    hashes[long] = np.fromiter((xxhash.xxh3_64_intdigest(text[at]) for at in slices), np.uint64)
+    return hashes
 
 
 @cache
@@ -146,38 +161,50 @@ def _minimizers(text: bytes, k: int, m: int) -> tuple[np.ndarray, np.ndarray]:
     return chosen, runs[chosen]
 
 
-def _edges(text: bytes, anchors: list[int], k: int, m: int) -> tuple[np.ndarray, ...]:
+def _edges(text: bytes, anchors: np.ndarray, k: int, m: int) -> tuple[np.ndarray, ...]:
     """The windows that hold an anchor: position, hash, and hashes of the words on either side."""
     words = _word_hashes(text)
     windows = _window_hashes(words, k)
-    starts = np.arange(len(windows))
-    at = starts[np.searchsorted(anchors, starts) < np.searchsorted(anchors, starts + k - m + 1)]
+    anchored = np.cumsum(np.bincount(anchors + 1, minlength=len(words) + 1))
+    at = (anchored[k - m + 1 :][: len(windows)] > anchored[: len(windows)]).nonzero()[0]
     neighbours = np.concatenate([[0], words.astype(np.int32), [0]])
     return at, windows[at], neighbours[at], neighbours[at + k + 1]
 
 
-def _paths(text: bytes, cuts: list[int] | None, k: int) -> tuple[np.ndarray, ...]:
-    """Cut a walk before the given edges: each part's first word, end and digest."""
-    words = text.split()
-    bounds = np.array(sorted({0, max(len(words) - k + 1, 0), *(cuts or ())}))
-    digests = [
-        hashlib.blake2b(b" ".join(words[start : stop + k - 1]), digest_size=16).digest()
-        for start, stop in pairwise(bounds.tolist())
-    ]
-    return bounds[:-1], bounds[1:] + k - 1, np.array(digests, object)
-
+def _paths(text: bytes, cuts: np.ndarray | None, k: int) -> tuple[np.ndarray, ...]:
+    """Cut a walk before the given edges, and give each path's first word, end and digest.
 
-def _without_spans(text: bytes, spans: list[list[int]] | None) -> list[np.ndarray]:
-    """One row: what remains, the number of words, the number removed, and the merged spans."""
+    Paths that the walk itself has taken before need no comparing. They come merged, without digest.
+    """
+    spaced = b" ".join(text.split())
+    starts, ends = word_bounds(spaced)
+    bounds = np.unique([0, max(len(starts) - k + 1, 0), *([] if cuts is None else cuts.tolist())])
+    firsts, stops = bounds[:-1], bounds[1:] + k - 1
+    sources = map(slice, starts[firsts].tolist(), ends[stops - 1].tolist())
+    debuts, again = {}, []
+    for source, span in zip(sources, zip(firsts.tolist(), stops.tolist())):
+        if debuts.setdefault(spaced[source], span) != span:
+            again.append(span)
+    spans = np.array([*debuts.values(), *_merged(again)], np.int32).reshape(-1, 2)
+    digests = [hashlib.blake2b(words, digest_size=16).digest() for words in debuts]
+    return *spans.T, np.array(digests + [None] * (len(spans) - len(digests)), object)
+
+
+def _merged(spans: Iterable[Sequence[int]]) -> list[tuple[int, int]]:
+    """The spans in order, with those that overlap or touch joined."""
     merged: list[tuple[int, int]] = []
-    for start, end in sorted(spans or ()):
+    for start, end in sorted(spans):
         if merged and start <= merged[-1][1]:
-            start = merged.pop()[0]
-        merged.append((start, end))
+            merged[-1] = merged[-1][0], max(merged[-1][1], end)
+        else:
+            merged.append((start, end))
+    return merged
+
 
-    codes = np.frombuffer(b" " + text, np.uint8)
-    blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
-    offsets = np.append(np.flatnonzero(blank[:-1] & ~blank[1:]), len(text))
+def _without_spans(text: bytes, spans: np.ndarray | None) -> list[np.ndarray]:
+    """One row: what remains, the number of words, the number removed, and the merged spans."""
+    merged = [] if spans is None else _merged(span.tolist() for span in spans)
+    offsets = np.append(word_bounds(text)[0], len(text))
     marks = [0, *(offsets[word] for span in merged for word in span), len(text)]
     remaining = b"".join(text[start:end] for start, end in zip(marks[::2], marks[1::2]))
     row = remaining, len(offsets) - 1, sum(end - start for start, end in merged), merged
