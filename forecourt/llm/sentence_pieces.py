@@ -42,7 +42,8 @@ def with_segmentations(
     `model` is a SentencePiece model file, and a score is the sum of `piece_scores`. For a BPE model
     the best path need not be the one that merging gives, though it decodes to the same text. Ties
     come in a fixed order. A short text may have fewer segmentations; a null or empty one has one,
-    without ids. Every row is encoded on its own.
+    without ids. Characters without a piece are spelt in bytes, or else each run of them is one
+    <unk>. Every row is encoded on its own.
 
     With `verify`, each is decoded on the spot, and `round_trip` tells whether the text came back.
     """
@@ -135,7 +136,7 @@ class _Codec:
         self.added_prefix = " " if processor.normalize("a").startswith("▁") else ""
 
         known = "".join(re.escape(piece) for piece in ids if len(piece) == 1)
-        self.unknown = re.compile(f"[^{known}]")
+        self.unknown = re.compile(f"[^{known}]+")
         self.has_bytes = bool(byte_ids)
         crosses_words = any(" " in piece.lstrip(" ") for piece in ids)
         self.word = re.compile("(?s).+" if crosses_words else " *+[^ ]+| +")

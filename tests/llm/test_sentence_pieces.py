@@ -1,4 +1,6 @@
 import random
+import struct
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +24,26 @@ def library(model):
     return SentencePieceProcessor(model_file=model)
 
 
+def unigram_model(with_bytes: bool) -> bytes:
+    """The protocol buffer of a model whose pieces and scores are made up for the test."""
+    normal, unknown, control, byte = 1, 2, 3, 6
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text: str, kind: int, score: float = 0) -> bytes:
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    words, chance = ["▁information", "▁the", "▁a.", "▁form", "é"], random.Random(1)
+    texts = {word[i:j] for word in words for i, j in combinations(range(len(word) + 1), 2)}
+    fields = [piece("<unk>", unknown), piece("<s>", control), piece("</s>", control)]
+    fields += [piece(text, normal, chance.uniform(-9, -2)) for text in sorted(texts)]
+    if with_bytes:
+        byte_fallback = field(2, b"\x98\x02\x01")
+        fields += [*(piece(f"<0x{value:02X}>", byte) for value in range(256)), byte_fallback]
+    return b"".join(fields)
+
+
 def every_segmentation(library, normal):
     if not normal:
         yield []
@@ -46,6 +68,23 @@ def test_equals_ranking_every_segmentation(spark, model, library, n_best):
         assert len({tuple(path.ids) for path in found if path.ids in possible}) == len(best)
 
 
+@pytest.mark.parametrize("with_bytes", [True, False])
+def test_a_unigram_model_gives_the_n_best_of_the_library(spark, tmp_path, with_bytes):
+    (path := tmp_path / "unigram.model").write_bytes(unigram_model(with_bytes))
+    library, chance = SentencePieceProcessor(model_file=str(path)), random.Random(2)
+    docs = [(n, "".join(chance.choices(PARTS, k=n % 12))) for n in range(300)]
+    encoded = with_segmentations(corpus(spark, docs), str(path), n_best=5)
+    decoded = decode_pieces(F.col("segmentations")[0]["ids"], str(path))
+    scores = piece_scores(library)
+    for text, found, spelt in encoded.select("text", "segmentations", decoded).collect():
+        assert found[0].ids == library.encode(text) and spelt == library.decode(found[0].ids)
+        # Equal scores may come in another order, so the library is asked for more.
+        ranked = library.nbest_encode_as_ids(text, 50)
+        best = [scores[ids].sum() for ids in ranked[:5]]
+        assert [score for score, _, _ in found] == pytest.approx(best, abs=1e-4)
+        assert len({tuple(ids) for _, ids, _ in found if ids in ranked}) == len(best)
+
+
 def test_odd_rows_decode_to_their_text_here_and_in_the_library(spark, model, library):
     docs = [*odd_docs(), (1, "ab" * 10_000), (2, "<s> </s> <unk> <0x41>")]
     encoded = with_segmentations(corpus(spark, docs), model, 2)
