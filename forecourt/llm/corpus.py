@@ -1,11 +1,12 @@
 """What the corpus operators share: how a document is read and known, and how a step is stored."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.sources.scratch import materialize
@@ -43,29 +44,36 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def store(df: DataFrame) -> DataFrame:
-    """Write a step to the shared folder, and drop the shuffle files that it needed.
-
-    Besides outliving executors, this makes joins safe from hot keys: Spark splits the skewed
-    partitions of a join only if neither side comes straight from an aggregation on its key.
-    """
-    settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Drop the shuffle files of each query in the block as soon as it ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(df)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def join_findings(rows: DataFrame, findings: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join one row of findings per key. Those are hashed, so many or wide `rows` need no sort."""
-    return rows.join(findings.hint("shuffle_hash"), key, how)
+def store(df: DataFrame) -> DataFrame:
+    """Write a step to the shared folder, where it outlives executors, and free its shuffles."""
+    with freeing_shuffles(df.sparkSession):
+        return materialize(df)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def repeated_values(df: DataFrame, column: str) -> DataFrame:
-    """The stored values that occur more than once in a column."""
-    return store(df.groupBy(column).count().where("count > 1").select(column))
+def join_findings(
+    rows: DataFrame, findings: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join one row of findings per key. Those are hashed, so many or wide `rows` need no sort.
+
+    A key that many documents may share needs `groups.Groups` instead.
+    """
+    return rows.join(findings.hint("shuffle_hash"), key, how)
 
 
 def tokenizer_file(name: str) -> str:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.corpus import store, whole_text
+from forecourt.llm.groups import Groups, group_size
 from forecourt.llm.tasks import map_slices
 from forecourt.operators.ordering import first_per_group
 from forecourt.sources.scratch import materialize_and_measure, release
@@ -43,10 +44,8 @@ def find_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     me = F.struct("doc_id", "row")
     unique = digests.where(~may_repeat).withColumns({"keeper": me, "group_size": F.lit(1)})
     suspects = store(digests.where(may_repeat))
-    groups = suspects.groupBy("digest").agg(
-        F.max(me).alias("keeper"), F.count("*").alias("group_size")
-    )
-    return unique.unionByName(suspects.join(store(groups), "digest")).select(
+    groups = suspects.groupBy("digest").agg(F.max(me).alias("keeper"), group_size())
+    return unique.unionByName(Groups(groups, "digest").attach(suspects)).select(
         "doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",

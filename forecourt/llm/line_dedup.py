@@ -11,15 +11,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.corpus import (
-    document_key,
-    join_findings,
-    let,
-    repeated_values,
-    single_spaced,
-    store,
-    whole_text,
-)
+from forecourt.llm.corpus import document_key, join_findings, let, single_spaced, store, whole_text
+from forecourt.llm.groups import Groups, group_size
 from forecourt.operators.ordering import first_per_group
 from forecourt.sources.scratch import release
 
@@ -45,20 +38,18 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int =
     occurrences = store(_describe_lines(corpus, max_edits, min_words))
     distinct = store(
         occurrences.groupBy("digest").agg(
-            F.min("place").alias("first"),
-            F.count("*").alias("copies"),
-            F.any_value("segments").alias("segments"),
+            F.min("place").alias("first"), group_size(), F.any_value("segments").alias("segments")
         )
     )
-    copied = distinct.where("copies > 1").select("digest", "first")
-    repeats = join_findings(occurrences, copied, "digest").where("place != first").select("place")
+    copied = Groups(distinct.where("group_size > 1").drop("segments"), "digest")
+    repeats = copied.attach(occurrences.drop("segments")).where("place != first").select("place")
     if max_edits:
         suspects = _suspect_lines(corpus, distinct, max_edits, min_words)
         repeats = repeats.union(_near_repeats(suspects, max_edits))
     removals = store(
         repeats.groupBy("place.doc").agg(F.sort_array(F.collect_set("place.number")).alias("gone"))
     )
-    release(occurrences, distinct)
+    release(occurrences, distinct, copied.table)
 
     gone = F.coalesce("gone", F.array().cast("array<int>"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), gone)
@@ -144,10 +135,11 @@ def _suspect_lines(
     between the words `edits_from` and `edits_before`.
     """
     segments = distinct.select("first", F.explode("segments").alias("segment"))
-    shared = repeated_values(segments, "segment")
+    counted = segments.groupBy("segment").agg(group_size())
+    shared = Groups(counted.where("group_size > 1"), "segment")
     side = F.col("segment").bitwiseAND(3)
     places = (
-        join_findings(segments, shared, "segment", "left_semi")
+        shared.attach(segments, "semi")
         .groupBy("first.doc", "first.number")
         .agg(F.when(F.min(side) == F.max(side), F.min(side)).alias("only_side"))
     )
@@ -174,7 +166,7 @@ def _suspect_lines(
             F.when(only_side == _TAIL, size - intact).otherwise(size).alias("edits_before"),
         )
     )
-    release(shared, numbered)
+    release(shared.table, numbered)
     return suspects
 
 
@@ -239,22 +231,23 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     """
     variants = store(_variants(suspects, max_edits))
     firsts = [F.min(F.when(F.col("closed") <= n, F.col("line"))) for n in range(max_edits + 1)]
-    earliest = store(
-        variants.groupBy("variant")
-        .agg(F.array(*firsts).alias("firsts"), (F.min("line") < F.max("line")).alias("shared"))
-        .where("shared")
+    shared = F.min("line") < F.max("line")
+    by_variant = variants.groupBy("variant").agg(
+        F.array(*firsts).alias("firsts"), shared.alias("shared"), group_size()
     )
+    earliest = Groups(by_variant.where("shared"), "variant")
     pairs = store(
-        join_findings(variants, earliest, "variant")
+        earliest.attach(variants)
         .select("line", F.get("firsts", max_edits - F.col("deleted")).alias("partner"))
         .where("partner < line")
         .distinct()
     )
-    release(variants, earliest)
-    partners = suspects.selectExpr("line AS partner", "words AS partner_words")
+    release(variants, earliest.table)
+    words = suspects.selectExpr("line AS partner", "words AS partner_words")
+    partners = join_findings(words, pairs.groupBy("partner").agg(group_size()), "partner")
     return (
-        pairs.join(suspects, "line")
-        .join(partners, "partner")
+        Groups(partners, "partner")
+        .attach(pairs.join(suspects.select("line", "place", "words"), "line"))
         .where(within_edits(F.col("words"), F.col("partner_words"), max_edits))
         .select("place")
     )

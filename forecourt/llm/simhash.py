@@ -15,7 +15,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.corpus import document_key, store, whole_text
+from forecourt.llm.corpus import document_key, shuffle_tasks, store, whole_text
+from forecourt.llm.groups import Groups, group_size
 from forecourt.llm.tasks import map_values
 from forecourt.operators.graphs import connected_components
 from forecourt.operators.ordering import first_per_group
@@ -71,14 +72,15 @@ def hamming_links(
 
     entries = _keyed(fingerprints, "right", [(mask, 0) for mask, ball in tables if ball])
     # A fingerprint grows into dozens of probes, so they are spread wider than their size suggests.
-    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = fingerprints.repartition(tasks, "fingerprint")
+    spread = fingerprints.repartition(shuffle_tasks(fingerprints.sparkSession), "fingerprint")
     probes = _keyed(spread, "left", [(mask, flip) for mask, ball in tables for flip in ball])
     bucket = ["mask", "key"]
-    crowded = store(entries.groupBy(bucket).count().where(F.col("count") > bucket_limit))
+    counted = entries.groupBy(bucket).agg(group_size())
+    crowded = Groups(counted.where(F.col("group_size") > bucket_limit), *bucket)
     distance = F.bit_count(F.col("left").bitwiseXOR(F.col("right")))
-    fetched = probes.join(entries.join(crowded, bucket, "left_anti"), bucket)
-    crowd = entries.join(crowded, bucket, "left_semi").selectExpr("right AS fingerprint").distinct()
+    # Probes of a hot bucket would pile up in one task, only to find that it was left out.
+    fetched = probes.join(crowded.hot, bucket, "anti").join(crowded.attach(entries, "anti"), bucket)
+    crowd = crowded.attach(entries, "semi").selectExpr("right AS fingerprint").distinct()
     pairs = fetched.select("left", "right").union(_links_by_midpoint(store(crowd), max_distance))
     return pairs.where(distance.between(1, max_distance))
 
@@ -130,12 +132,12 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     if shingle_words < 1 or max_distance < 0:
         raise ValueError("shingle_words must be positive, and max_distance at least 0")
     prints = store(docs.select(document_key(), simhash("text", shingle_words).alias("fingerprint")))
-    distinct = store(prints.select("fingerprint").distinct())
-    roots = connected_components(hamming_links(distinct, max_distance))
-    members = store(
-        prints.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-            "doc", "fingerprint", F.coalesce("root", "fingerprint").alias("root")
-        )
-    )
-    release(prints, distinct)
-    return members.join(store(members.groupBy("root").agg(F.min("doc").alias("first"))), "root")
+    distinct = store(prints.groupBy("fingerprint").agg(group_size()))
+    roots = connected_components(hamming_links(distinct.select("fingerprint"), max_distance))
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    linked, root = Groups(rooted, "fingerprint"), F.coalesce("root", "fingerprint").alias("root")
+    members = store(linked.attach(prints, "left").select("doc", "fingerprint", root))
+    release(prints, distinct, linked.table)
+    by_root = members.groupBy("root").agg(F.min("doc").alias("first"), group_size())
+    firsts = Groups(by_root.where("group_size > 1"), "root")
+    return firsts.attach(members, "left").withColumn("first", F.coalesce("first", "doc"))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.corpus import document_key, join_findings, store, whole_text
+from forecourt.llm.groups import Groups, group_size
 from forecourt.llm.tasks import expand, word_bounds
 from forecourt.sources.scratch import release
 
@@ -51,15 +52,12 @@ def remove_repeated_passages(
     release(suspects)
 
     place, debuts = F.struct("doc", "start"), paths.where("digest IS NOT NULL")
-    firsts = store(
-        debuts.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.count("*").alias("walks"))
-        .where("walks > 1")
-    )
-    later = join_findings(debuts, firsts, "digest").where(place != F.col("first"))
+    by_digest = debuts.groupBy("digest").agg(F.min(place).alias("first"), group_size())
+    firsts = Groups(by_digest.where("group_size > 1"), "digest")
+    later = firsts.attach(debuts).where(place != F.col("first"))
     later = later.select(paths.columns).union(paths.where("digest IS NULL"))
     repeats = store(later.groupBy("doc").agg(F.collect_set(F.array("start", "end")).alias("spans")))
-    release(paths, firsts)
+    release(paths, firsts.table)
 
     rewritten = expand(
         join_findings(corpus, repeats, "doc", "left"),
@@ -82,16 +80,20 @@ def _suspect_documents(corpus: DataFrame, k: int, m: int) -> DataFrame:
     minimizers = store(expand(owned.drop("doc"), "owner", choose, "at int, minimizer long"))
     place = F.col("owner").bitwiseXOR(F.col("at"))
     is_anchor = (F.min(place) != F.max(place)) | (F.count_if(F.col("at") <= k - m) > 1)
-    repeated = store(minimizers.groupBy("minimizer").agg(is_anchor.alias("anchor")).where("anchor"))
-    anchors = store(
-        join_findings(minimizers, repeated, "minimizer", "left_semi")
+    by_minimizer = minimizers.groupBy("minimizer").agg(is_anchor.alias("anchor"), group_size())
+    repeated = Groups(by_minimizer.where("anchor"), "minimizer")
+    positions = F.sort_array(F.collect_set("at"))
+    copies = (F.count("*") / F.size(positions)).cast("long")  # Each copy brings every anchor.
+    by_text = (
+        repeated.attach(minimizers, "semi")
         .groupBy("owner")
-        .agg(F.sort_array(F.collect_set("at")).alias("anchors"))
+        .agg(positions.alias("anchors"), copies.alias("group_size"))
     )
-    release(minimizers, repeated)
+    anchors = Groups(by_text, "owner")
+    release(minimizers, repeated.table)
     walk = F.monotonically_increasing_id().alias("walk")
-    suspects = store(join_findings(owned, anchors, "owner").select(walk, "doc", "text", "anchors"))
-    release(anchors)
+    suspects = store(anchors.attach(owned).select(walk, "doc", "text", "anchors"))
+    release(anchors.table)
     return suspects
 
 
@@ -103,24 +105,22 @@ def _compacted_paths(suspects: DataFrame, k: int, m: int) -> DataFrame:
         partial(_edges, k=k, m=m),
         "at int, edge long, before int, after int",
     )
-    junctions = store(
-        edges.groupBy("edge")
-        .agg(
-            (F.min("before") != F.max("before")).alias("merges"),
-            (F.min("after") != F.max("after")).alias("parts"),
-        )
-        .where("merges OR parts")
+    by_edge = edges.groupBy("edge").agg(
+        (F.min("before") != F.max("before")).alias("merges"),
+        (F.min("after") != F.max("after")).alias("parts"),
+        group_size(),
     )
+    junctions = Groups(by_edge.where("merges OR parts"), "edge")
     path_starts = F.collect_list(F.when(F.col("merges"), F.col("at")))
     path_ends = F.collect_list(F.when(F.col("parts"), F.col("at") + 1))
     cuts = (
-        join_findings(edges, junctions, "edge")
+        junctions.attach(edges.drop("before", "after"))
         .groupBy("walk")
         .agg(F.concat(path_starts, path_ends).alias("cuts"))
     )
     walks = join_findings(suspects, cuts, "walk", "left").select("doc", "text", "cuts")
     paths = store(expand(walks, "doc", partial(_paths, k=k), "start int, end int, digest binary"))
-    release(junctions)
+    release(junctions.table)
     return paths
 
 
