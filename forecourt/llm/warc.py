@@ -17,12 +17,12 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forecourt.llm.corpus import store, whole_text
+from forecourt.llm.corpus import shuffle_tasks, store, whole_text
 from forecourt.llm.warc_records import Gap, Record, format_record, labelled_sha1, salvage
 from forecourt.operators.joins import join_lookup
 from forecourt.session import ship_library
@@ -86,33 +86,41 @@ def write_warc(
     return manifest
 
 
-def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 1 << 29) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, max_record_bytes: int = 1 << 29, split_bytes: int = 1 << 31
+) -> DataFrame:
     """Every intact record under `path`, and every stretch of bytes that had to be quarantined.
 
     Both have their `file`, `start` and `end`, and together they cover each file. A record has its
     `record_type`, `headers` by lower-case name, `payload`, and the `payload_digest` of the bytes
     read. A gap has only the `problem` that began it. Files are plain or gzipped record by record;
     a record or member beyond `max_record_bytes` is a gap too. Empty files give no rows.
+
+    A file beyond `split_bytes` is shared among tasks, at the cost of a first pass that finds where
+    it can be cut. The default spares archives of the customary gigabyte that pass.
     """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be positive")
     ship_library(spark)
     schema = to_arrow_schema(StructType.fromDDL(_ENTRIES))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for uri in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
-            system, location = _locate(uri)
-            with io.BufferedReader(system.open_input_file(location), _BATCH_BYTES) as file:
-                for entry in salvage(file, max_record_bytes):
-                    rows.append({"file": uri, **_describe(entry)})
-                    held += 1024 + len(rows[-1].get("payload", b""))
-                    if held > _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, held = [], 0
+        for stretch in chain.from_iterable(batch.to_pylist() for batch in batches):
+            for entry in _entries(**stretch, limit=max_record_bytes):
+                rows.append({"file": stretch["file"], **_describe(entry)})
+                held += 1024 + len(rows[-1].get("payload", b""))
+                if held > _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     # Spark lists the files and deals them out by size; their content is not loaded here.
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("_metadata.file_path").mapInArrow(read, _ENTRIES)
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    files = listed.selectExpr("_metadata.file_path AS file", "0L AS start", "length AS stop")
+    is_large = F.col("stop") > split_bytes
+    cut = _cut_between_records(files.where(is_large), split_bytes, max_record_bytes)
+    return files.where(~is_large).unionByName(cut).mapInArrow(read, _ENTRIES)
 
 
 def quarantined_gaps(entries: DataFrame) -> DataFrame:
@@ -156,9 +164,9 @@ def index_pages(entries: DataFrame) -> DataFrame:
         records.where("record_type = 'revisit'")
         .withColumn("payload_digest", F.col("claimed_digest"))
         .drop("refers_to", "payload_bytes")
-        .join(store(originals), "response_id", "left")
     )
-    return responses.unionByName(revisits).drop("record_id", "response_id", "claimed_digest", "gap")
+    resolved = join_lookup(revisits, originals, ["response_id"], "left")
+    return responses.unionByName(resolved).drop("record_id", "response_id", "claimed_digest", "gap")
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
@@ -166,6 +174,44 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
+def _entries(file: str, start: int, stop: int, limit: int) -> Iterator[Record | Gap]:
+    system, location = _locate(file)
+    with io.BufferedReader(system.open_input_file(location), _BATCH_BYTES) as opened:
+        yield from salvage(opened, limit, start, stop)
+
+
+def _cut_between_records(files: DataFrame, split_bytes: int, limit: int) -> DataFrame:
+    """Stretches from `start` to `stop` that cover each `file`, and cut no record or gap in two.
+
+    Each split is salvaged on its own to learn where its last record ends. A split that lies within
+    a record may take an archive in that payload for the file's own records. But an earlier split
+    then reaches further, so only the furthest end so far counts.
+    """
+
+    def reach(file: str, start: int, stop: int) -> int:
+        if start + split_bytes >= stop:
+            return stop
+        entries = _entries(file, start, start + split_bytes, limit)
+        return max((entry.end for entry in entries if isinstance(entry, Record)), default=0)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = [reach(**split) for split in batch.to_pylist()]
+            yield batch.set_column(2, "stop", pa.array(ends, pa.int64()))
+
+    tasks, in_file = shuffle_tasks(files.sparkSession), Window.partitionBy("file").orderBy("start")
+    starts = F.sequence("start", F.col("stop") - 1, F.lit(split_bytes))
+    return (
+        files.withColumn("start", F.explode(starts))
+        .repartition(tasks, "file", "start")
+        .mapInArrow(scan, "file string, start long, stop long")
+        .withColumn("stop", F.max("stop").over(in_file))
+        .withColumn("start", F.lag("stop", default=0).over(in_file))
+        .where("start < stop")
+        .repartition(tasks, "file", "start")
+    )
+
+
 def _write_archive(folder: str, name: str, records: Iterable[bytes]) -> int:
     system, location = _locate(folder)
     unfinished, written = f"{location}/_{uuid.uuid4().hex}.open", 0

@@ -56,20 +56,23 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def salvage(file: BinaryIO, max_record_bytes: int) -> Iterator[Record | Gap]:
+def salvage(
+    file: BinaryIO, max_record_bytes: int, start: int = 0, stop: int | None = None
+) -> Iterator[Record | Gap]:
     """The records of a seekable file, plain or gzipped, and the gaps that account for the rest.
 
     After a failed check, reading resumes at the next gzip member or version line that passes all
     checks. That search starts just after the damaged record's first byte, so a wrong length cannot
-    swallow the records behind it.
+    swallow the records behind it. Only what begins from `start` and before `stop` is read.
     """
-    size, at, gap = file.seek(0, io.SEEK_END), 0, None
-    while at < size:
+    size, at, gap = file.seek(0, io.SEEK_END), start, None
+    stop = size if stop is None else min(stop, size)
+    while at < stop:
         try:
             end, records = _read_at(file, at, size, max_record_bytes)
         except _Damaged as damage:
-            gap = gap or Gap(at, size, str(damage))
-            at = _next_restart(file, at + 1, size)
+            gap = gap or Gap(at, stop, str(damage))
+            at = _next_restart(file, at + 1, stop)
             continue
         if gap:
             yield gap._replace(end=at)
@@ -79,12 +82,12 @@ def salvage(file: BinaryIO, max_record_bytes: int) -> Iterator[Record | Gap]:
         yield gap
 
 
-def _next_restart(file: BinaryIO, start: int, size: int) -> int:
-    for at in range(start, size, _READ_BYTES):
+def _next_restart(file: BinaryIO, start: int, stop: int) -> int:
+    for at in range(start, stop, _READ_BYTES):
         file.seek(at)
         if found := _RESTART.search(file.read(_READ_BYTES + len(b"WARC/1.1\r\n"))):
             return at + found.start()
-    return size
+    return stop
 
 
 def _read_at(

@@ -72,7 +72,7 @@ def test_random_damage_costs_only_the_records_that_it_touches(pack):
 
 
 @pytest.mark.parametrize("compress", [True, False])
-def test_odd_pages_come_back(spark, tmp_path, compress):
+def test_odd_pages_come_back(spark, tmp_path, compress, either_join):
     nested, long = record(1).decode(), "é\x00\r\n\r\n" * 400_000
     pages = [
         (3, "https://a.example/x y\r\nWARC-Type: z", "same"),
@@ -114,6 +114,25 @@ def test_gaps_are_logged_and_a_revisit_outlives_its_response(spark, tmp_path, ca
     assert "damaged bytes in 1 gaps" in caplog.text
 
 
+@pytest.mark.parametrize("split_bytes", [97, 5000])
+def test_a_large_file_is_shared_among_tasks_and_reads_the_same(spark, tmp_path, split_bytes):
+    inner = b"".join(pack(record(n)) for n in range(4) for pack in (bytes, gzip.compress))
+    headers = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:outer>", "WARC-Date": "2024"}
+    nested, chance = format_record(headers, inner), random.Random(3)
+    parts = [inner, nested, gzip.compress(nested, 0), record(5)[:700], chance.randbytes(6000)]
+    content = b"".join([*parts, *chance.choices(parts, k=15), record(2)[:-9]])
+    (tmp_path / "large file.warc").write_bytes(content)
+    (tmp_path / "empty.warc").write_bytes(b"")
+
+    entries = warc.read_warc(spark, str(tmp_path), split_bytes=split_bytes)
+    found = entries.withColumn("task", F.spark_partition_id()).collect()
+    assert by_id((row.start, row.end, row.problem or row.payload) for row in found) == by_id(
+        entry if isinstance(entry, Gap) else (entry.start, entry.end, entry.payload)
+        for entry in salvage(io.BytesIO(content), 1 << 20)
+    )
+    assert len({row.task for row in found}) > 4
+
+
 def test_no_pages(spark, tmp_path):
     warc.write_warc(spark.createDataFrame([], PAGES), f"{tmp_path}/out")
     assert warc.index_pages(warc.read_warc(spark, f"{tmp_path}/out")).collect() == []
