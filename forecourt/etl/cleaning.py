@@ -94,14 +94,13 @@ def first_ids(fit: DataFrame) -> DataFrame:
 def quarantine_rows(judged: DataFrame, kept: DataFrame) -> DataFrame:
     """The judged rows whose `id` is not in `kept`, each with its reason and source listing id.
 
-    Faulty rows go straight through. Only the fit ones are compared with `kept`, and they do so in
-    the quarantine's few columns, without their raw record.
+    Rows meet `kept` in the quarantine's few columns, without their raw record. Faulty ones go
+    along, since leading them around the join would read and parse the whole batch again.
     """
     rows = judged.withColumn("listing_id", F.get_json_object("raw_json", "$.listing_id"))
-    rows = rows.select(*schemas.QUARANTINE.names)
+    dropped = rows.select(*schemas.QUARANTINE.names).join(kept.select("id"), "id", "left_anti")
     url_fault = F.when(F.col("url").isNull(), "missing_url").otherwise("duplicate_url")
-    passed_over = rows.where("reason IS NULL").join(kept.select("id"), "id", "left_anti")
-    return rows.where("reason IS NOT NULL").unionByName(passed_over.withColumn("reason", url_fault))
+    return dropped.withColumn("reason", F.coalesce("reason", url_fault))
 
 
 def rejected_rows(staging: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -85,6 +85,11 @@ def test_cleaning_shuffles_whole_rows_once_and_no_raw_record(spark, awkward_dir,
     assert not any("raw_json" in columns for columns in shuffles)
 
 
+def test_the_quarantine_reads_and_parses_the_batch_once(spark, awkward_dir, plan_of):
+    plan = plan_of(clean_batch(read_input(spark, awkward_dir, "staging_listings")).rejected)
+    assert len(re.findall("ReadSchema.*price_raw", plan)) == plan.count("as decimal(12,2)") == 1
+
+
 def test_a_merge_shuffles_the_ods_once_and_no_raw_record(spark, ods, awkward_dir, shuffles_of):
     shuffles = shuffles_of(merge_batch(ods, read_input(spark, awkward_dir, "staging_listings")))
     assert sum(bool(re.search(r"\b(old|created_at)#", columns)) for columns in shuffles) == 1
