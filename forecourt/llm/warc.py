@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forecourt.llm.corpus import shuffle_tasks, store, whole_text
+from forecourt.llm.corpus import join_findings, shuffle_tasks, store, whole_text
 from forecourt.llm.warc_records import Gap, Record, format_record, labelled_sha1, salvage
 from forecourt.operators.joins import join_lookup
 from forecourt.session import ship_library
@@ -157,14 +157,17 @@ def index_pages(entries: DataFrame) -> DataFrame:
     if quarantined["gaps"]:
         log.warning("Quarantined %(bytes)d damaged bytes in %(gaps)d gaps", quarantined)
     responses = records.where("record_type = 'response'")
-    originals = responses.groupBy(F.col("record_id").alias("response_id")).agg(
-        F.min("page_id").alias("refers_to"), F.min("payload_bytes").alias("payload_bytes")
-    )
     revisits = (
         records.where("record_type = 'revisit'")
         .withColumn("payload_digest", F.col("claimed_digest"))
         .drop("refers_to", "payload_bytes")
     )
+    wanted = revisits.selectExpr("response_id AS record_id").distinct()
+    originals = (
+        join_findings(responses, wanted, "record_id", "semi")
+        .groupBy(F.col("record_id").alias("response_id"))
+        .agg(F.min("page_id").alias("refers_to"), F.min("payload_bytes").alias("payload_bytes"))
+    )
     resolved = join_lookup(revisits, originals, ["response_id"], "left")
     return responses.unionByName(resolved).drop("record_id", "response_id", "claimed_digest", "gap")
 
