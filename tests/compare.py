@@ -3,20 +3,19 @@
 import json
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from forecourt.sources.inputs import INPUT_SCHEMAS
-
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view for each input table of the folder."""
+    """A DuckDB connection with a view for each table of the folder."""
     connection = duckdb.connect()
-    for name in INPUT_SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
