@@ -53,26 +53,25 @@ def daily_market_flow(observations: DataFrame) -> DataFrame:
 def rolling_model_prices(observations: DataFrame, days: int = 7) -> DataFrame:
     """Per model and observed day: the mean, exact median and distinct urls of the last `days` days.
 
-    Observations are counted per price, and per span of days that they stand for their url, before
-    they are repeated into the windows that hold them.
+    Each observation is repeated into the windows that hold it, and stands for its url until the
+    next one. They are first stored by model and price band, so that a task keeps totals for its
+    own share of the bands and not for all of them. An oversized share is split.
     """
     next_seen = F.lead("parsing_date").over(
         Window.partitionBy("url", *MODEL).orderBy("parsing_date")
     )
     span = F.least(F.datediff(next_seen, "parsing_date"), F.lit(days)).alias("span")
-    counts = observations.select(*MODEL, "parsing_date", "price_rub", span)
-    counts = materialize(counts.groupBy(*counts.columns).count())
-    in_windows = counts.selectExpr("*", f"explode(sequence(0, {days - 1})) AS age").selectExpr(
+    band = price_band(F.col("price_rub")).alias("band")
+    prices = observations.select(*MODEL, "parsing_date", "price_rub", span, band)
+    prices = materialize(prices.hint("rebalance", *MODEL, "band").drop("band"))
+    in_windows = prices.selectExpr("*", f"explode(sequence(0, {days - 1})) AS age").selectExpr(
         *MODEL,
         "date_add(parsing_date, age) AS feed_date",
         "price_rub",
-        "count",
-        "IF(age < span, count, 0) AS urls",
-        "IF(age = 0, count, 0) AS on_the_day",
-    )
-    windows = price_summary(
-        in_windows, [*MODEL, "feed_date"], weight="count", sums=["urls", "on_the_day"]
+        "IF(age < span, 1, 0) AS urls",
+        "IF(age = 0, 1, 0) AS on_the_day",
     )
+    windows = price_summary(in_windows, [*MODEL, "feed_date"], sums=["urls", "on_the_day"])
     change = F.col("avg_price") - F.max("avg_price").over(_week_before([*MODEL], "feed_date"))
     return windows.where("on_the_day > 0").select(
         *MODEL,

@@ -2,8 +2,9 @@
 
 Spark's `percentile` holds all of a group's distinct values in one task's memory. Here a first pass
 counts each group's rows per price band, which shows the bands that hold the wanted positions. A
-second pass counts rows per price and orders only those bands. If the list of them is small enough
-to broadcast, the rows of all other bands are not even shuffled.
+second pass counts rows per price and orders only those bands. The rows of other bands are dropped
+before they are counted: by the list of wanted bands, or by a filter of it if it is too large to
+broadcast.
 """
 
 from collections.abc import Mapping, Sequence
@@ -57,7 +58,8 @@ def price_quantiles(
     if bands.is_small:
         prices = bands.attach(rows).groupBy(*bands.table.columns, "price_rub").agg(held)
     else:
-        prices = rows.groupBy("band", "price_rub").agg(held).join(bands.table.hint("merge"), "band")
+        counts = bands.candidates(rows).groupBy("band", "price_rub").agg(held)
+        prices = counts.join(bands.table.hint("merge"), "band")
     so_far = F.sum("held").over(Window.partitionBy("band").orderBy("price_rub"))
     placed = prices.withColumn("cheaper", F.col("cheaper") + so_far - F.col("held"))
     quantiles = [_price_at(at).alias(name) for name, at in positions.items()]

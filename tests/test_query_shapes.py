@@ -4,13 +4,17 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.analytics import matching, reports, searches, sketches, valuation
+from forecourt.analytics import matching, reports, searches, sketches, trends, valuation
 from forecourt.etl.cleaning import clean_batch
 from forecourt.etl.history import daily_observations, usable_records
 from forecourt.etl.merge import merge_batch
+from forecourt.functions.money import price_band
 from forecourt.operators import ordering
+from forecourt.operators.joins import BROADCAST_LIMIT
+from forecourt.operators.quantiles import price_summary
 from forecourt.sources.inputs import read_input
 from tests.rows import frame, listing
 
@@ -112,6 +116,43 @@ def test_one_huge_search_sorts_only_its_own_shelves(spark, monkeypatch):
     assert set(sorted_rows) == {3}
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_each_task_totals_only_its_own_bands_of_the_rolling_windows(spark, monkeypatch):
+    held = []
+
+    def record_and_summarise(rows, by, **options):
+        bands = rows.select(F.spark_partition_id(), *by, price_band(F.col("price_rub")))
+        held.extend(bands.distinct().collect())
+        return price_summary(rows, by, **options)
+
+    monkeypatch.setattr(trends, "price_summary", record_and_summarise)
+    observations = spark.range(4000).selectExpr(
+        "string(id) AS url",
+        "'Lada' AS brand",
+        "'Niva' AS model",
+        "date_add(DATE '2024-03-01', int(id % 10)) AS parsing_date",
+        "CAST(1 + id * 50 AS decimal(12,2)) AS price_rub",
+    )
+    assert trends.rolling_model_prices(observations).count() == 10
+    assert len({row[0] for row in held}) > 1
+    assert len(held) == len({row[1:] for row in held})
+
+
+def test_medians_of_many_groups_shuffle_only_the_prices_near_them(spark, plan_of):
+    rows = spark.range(200 * 51).selectExpr(
+        "nullif(id % 200, 0) AS key", "CAST(id div 200 * 10000 AS decimal(12,2)) AS price_rub"
+    )
+    spark.conf.set(BROADCAST_LIMIT, "10000")
+    try:
+        medians = price_summary(rows, ["key"]).select("key", "median_price")
+    finally:
+        spark.conf.unset(BROADCAST_LIMIT)
+    assert dict(medians.collect()) == dict.fromkeys([None, *range(1, 200)], 250_000)
+    plan = plan_of(medians)
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan)
+    assert "SortMergeJoin" in plan and max(map(float, shuffled)) < 1000
+
+
 def test_ordinary_titles_are_matched_without_python(spark, plan_of, ods, awkward_dir):
     plan = plan_of(matching.match_titles(ods, read_input(spark, awkward_dir, "car_catalog")))
     assert re.search(r"Union.*\n(.*Project.*\n)+.*Filter.*\n.*Scan parquet", plan)
