consecutive_runs: load small delivered files together

Symptom: Loading many small CSV files took thousands of tasks, and every later read of that batch opened hundreds of tiny files again.
Evidence: 8,000 delivered files were stored by 1,970 tasks and then scanned five times with 493 tasks each, one scan only to list skipped files; the three runs took 260 CPU s.
Fix: Count a file's opening as 64 KB instead of 4 MB while a delivery is read, keep short files whole across Arrow batches, and list and count skipped files from the stored record counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1634 -> 1104 s, shuffle 1.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 5.17 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 6763 -> 4115 s, shuffle 12.24 -> 12.10 GB, spill 0.00 -> 0.00 GB, read 56.02 -> 34.21 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1652 -> 1312 s, shuffle 1.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 5.15 GB, longest task 11 -> 22 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -8,7 +8,8 @@ from functools import partial
 from time import sleep
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from forecourt.analytics import reports
 from forecourt.etl import quality
@@ -103,12 +104,14 @@ class DailyRun:
         """
         spark = self.warehouse.spark
         staged = stage_folder(spark, feed_folder)
-        stored, skipped = run_together(
+        listed = Observation()
+        skipped_files = staged.skipped.observe(listed, F.count("*").alias("files"))
+        stored, _ = run_together(
             spark,
             lambda: (staging or self.warehouse.staging).replace(staged.rows),
-            lambda: self.warehouse.store("skipped_files", staged.skipped).count(),
+            lambda: self.warehouse.store("skipped_files", skipped_files),
         )
-        if skipped:
+        if skipped := listed.get["files"]:
             log.warning("%d files lack a feed column; see the table skipped_files", skipped)
         return _report("Staging", quality.staging_price_profile(stored))[0]
 

@@ -10,7 +10,7 @@ from forecourt import schemas
 from forecourt.functions.clock import date_or_today
 from forecourt.functions.parsing import parse_date
 from forecourt.operators.joins import join_lookup
-from forecourt.operators.ordering import Order, in_sorted_ranges, with_preceding
+from forecourt.operators.ordering import in_sorted_ranges, with_preceding
 from forecourt.sources.csv_feed import read_pieces, read_written_feed, records_of
 from forecourt.sources.tables import no_rows
 
@@ -52,9 +52,8 @@ def as_staged(records: DataFrame) -> DataFrame:
     return records.withColumns(staged).withColumnsRenamed(RAW_NAMES)
 
 
-def _with_earlier(counts: DataFrame, order_by: Order) -> DataFrame:
-    """Add the total `size` of the `earlier` files or pieces."""
-    ranged = in_sorted_ranges(counts, order_by)
+def _with_earlier(ranged: DataFrame) -> DataFrame:
+    """Add the total `size` of the `earlier` files or pieces to a result of `in_sorted_ranges`."""
     return with_preceding(ranged, {"earlier": "size"}, order_by=["_slot"], band=F.col("_range"))
 
 
@@ -70,7 +69,8 @@ def _stage_written_feed(records: DataFrame) -> DataFrame:
     """Number the records file by file, from a first pass that only counts them."""
     lined = records.withColumn("line", F.monotonically_increasing_id())
     counts = lined.groupBy("file").agg(F.count("*").alias("size"), F.min("line").alias("first"))
-    starts = _with_earlier(counts, ["file"]).select("file", "size", "first", "earlier")
+    counts = in_sorted_ranges(counts, ["file"])
+    starts = _with_earlier(counts).select("file", "size", "first", "earlier")
     # One task reads a whole file, so its lines are consecutive. Should the second pass start them
     # elsewhere, the remainder still gives each id of the file exactly once.
     position = F.pmod(F.col("line") - F.col("first"), "size")
@@ -85,9 +85,10 @@ def stage_files(pieces: DataFrame) -> StagedFiles:
     piece is sorted, never the records themselves.
     """
     order = [F.substring_index("file", ".", 1).try_cast("long"), "file", "piece"]
-    starts = _with_earlier(pieces.select("file", "piece", "size"), order)
+    counts = in_sorted_ranges(pieces.select("file", "piece", "size", "lacking"), order)
+    starts = _with_earlier(counts)
     placed = join_lookup(pieces, starts.select("file", "piece", "earlier"), ["file", "piece"])
     records = as_staged(records_of(placed, "earlier"))
     rows = records.withColumn("id", F.col("earlier") + F.col("position") + 1)
-    skipped = pieces.where("size(lacking) > 0").select("file", "lacking").distinct()
+    skipped = counts.where("size(lacking) > 0").select("file", "lacking").distinct()
     return StagedFiles(rows.select(*schemas.STAGING.names), skipped)

@@ -9,6 +9,7 @@ two runs are then put together, and each record goes through `from_csv`.
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.joins import Lookup, join_lookup
 from forecourt.schemas import FEED, FEED_FIELDS
+from forecourt.session import default_setting
 from forecourt.sources import filesystem
 from forecourt.sources.scratch import materialize_and_measure
 from forecourt.sources.tables import Versions
@@ -25,6 +27,9 @@ from forecourt.sources.tables import Versions
 RECORDS_PER_FILE = 1_000_000
 # A prime, so that files with a regular number of lines per record still get cut between records.
 LINES_PER_PIECE = 8191
+# Spark adds 4 MB to each file's size when it fills tasks. A few small files would then take a task
+# and leave a stored file of their own, which every later scan has to open again.
+_FILE_OPEN_COST = "64k"
 
 FILE_OPTIONS = {"header": "true", "encoding": "UTF-8", "lineSep": "\n"}
 WRITING_OPTIONS = {
@@ -124,7 +129,8 @@ def read_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"The feed folder {folder} does not exist")
-    runs, totals = materialize_and_measure(_read_runs(spark, folder), open=F.count_if("open"))
+    with default_setting(spark, "spark.sql.files.openCostInBytes", _FILE_OPEN_COST):
+        runs, totals = materialize_and_measure(_read_runs(spark, folder), open=F.count_if("open"))
     pieces = _mend_runs(runs) if totals["open"] else _as_pieces(runs)
     starts = pieces.where("size > 0").groupBy("file")
     starts = starts.agg(F.min("piece").alias("start"), F.min_by("first", "piece").alias("header"))
@@ -232,14 +238,27 @@ def _read_runs(spark: SparkSession, folder: str) -> DataFrame:
     """
     run_lines = LINES_PER_PIECE
 
+    def run_starts(batch: pa.RecordBatch) -> np.ndarray:
+        """Lines are counted from the start of their block, so a short file is never cut."""
+        keys = np.array([batch["file"].dictionary_encode().indices, batch["block"]])
+        blocks = np.flatnonzero(np.diff(keys, prepend=-1, append=-1).any(axis=0))
+        return np.concatenate([np.arange(start, end, run_lines) for start, end in pairwise(blocks)])
+
+    def joined(batch: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
+        lines = pa.ListArray.from_arrays(bounds, batch["text"])
+        return batch.take(bounds[:-1]).set_column(3, "text", pc.binary_join(lines, b""))
+
     def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Neighbouring lines are joined where they are read, which a grouping would shuffle for."""
+        last_run = None  # It may go on in the next batch.
         for batch in batches:
-            files, blocks = batch["file"].dictionary_encode().indices, batch["block"]
-            keys = np.array([files, blocks, np.arange(len(batch)) // run_lines])
-            starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
-            lines = pa.ListArray.from_arrays(np.append(starts, len(batch)), batch["text"])
-            yield batch.take(starts).set_column(3, "text", pc.binary_join(lines, b""))
+            if last_run:
+                (batch,) = pa.Table.from_batches([last_run, batch]).combine_chunks().to_batches()
+            starts = run_starts(batch)
+            yield joined(batch, starts)
+            last_run = batch.slice(starts[-1])
+        if last_run:
+            yield joined(last_run, np.array([0, len(last_run)]))
 
     lines = spark.read.text(folder, lineSep="\n").selectExpr(
         "_metadata.file_name AS file",

@@ -14,6 +14,7 @@ from forecourt.etl.staging import stage_files, stage_folder
 from forecourt.plans.checks import feed_file_audit
 from forecourt.plans.sql import definition
 from forecourt.schemas import FEED_FIELDS
+from forecourt.session import default_setting
 from forecourt.sources import csv_feed, filesystem
 from forecourt.sources.csv_feed import read_feed, read_pieces, unpack_files, write_feed
 from tests.awkward import awkward_tables
@@ -133,6 +134,42 @@ def test_delivered_files_are_staged_in_order_by_their_own_headers(spark, tmp_pat
     assert staged_records(read_pieces(spark, str(folder))) == expected
 
 
+def test_small_files_share_one_stored_file_and_stay_whole(spark, tmp_path):
+    record = '1,u,"two\nlines"\n'
+    contents = ["", HEADER, *[f"{HEADER}\n{record * (i % 5)},,\n" for i in range(98)]]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_text(content)
+    with (
+        default_setting(spark, "spark.sql.files.minPartitionNum", "1"),
+        default_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"),
+    ):
+        pieces = read_pieces(spark, str(tmp_path))
+    stored = pieces.inputFiles()
+    assert len(stored) == len({Path(file).parent for file in stored})
+    assert pieces.count() == 99
+    assert staged_records(pieces) == [row for text in contents for row in read_with_python(text)]
+
+
+def test_reading_a_delivery_leaves_the_session_settings_as_they_were(spark, tmp_path):
+    (tmp_path / "1.csv").write_text(HEADER)
+    open_cost = "spark.sql.files.openCostInBytes"
+    with default_setting(spark, open_cost, "1m"):
+        read_pieces(spark, str(tmp_path))
+        assert spark.conf.get(open_cost) == "1m"
+    read_pieces(spark, str(tmp_path))
+    assert spark.conf.get(open_cost, None) is None
+
+
+def test_skipped_files_are_listed_without_reading_the_pieces_again(spark, tmp_path, monkeypatch):
+    (tmp_path / "1.csv").write_text(f"{HEADER}\n1,u\n")
+    (tmp_path / "2.csv").write_text(HEADER.replace("price,", "") + "\n1,u" * 5)
+    monkeypatch.setattr(csv_feed, "LINES_PER_PIECE", 2)
+    pieces = read_pieces(spark, str(tmp_path))
+    skipped = stage_files(pieces).skipped
+    assert skipped.collect() == [("2.csv", ["price"])]
+    assert set(skipped.inputFiles()).isdisjoint(pieces.inputFiles())
+
+
 @pytest.mark.usefixtures("either_join")
 def test_large_files_are_split_between_records(spark, tmp_path, monkeypatch):
     contents = []

@@ -83,6 +83,17 @@ def test_a_restart_finishes_a_failed_run_without_repeating_its_load(spark, run,
     assert spark.table(restarted.warehouse.staging.name).count() == 2
 
 
+@pytest.mark.parametrize("skipped", [0, 2])
+def test_a_load_warns_of_the_files_that_it_skips(run, tmp_path, caplog, skipped):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    for number in range(skipped):
+        (feed / f"{number}.csv").write_text("listing_id,url\n3,b\n")
+    with caplog.at_level("WARNING", "forecourt"):
+        assert run.load(str(feed))["row_count"] == 0
+    assert [int(line.split()[0]) for line in caplog.messages] == ([skipped] if skipped else [])
+
+
 def test_one_flaw_refuses_a_strict_refresh(spark, filled_run):
     # The flawed values are made up for the test.
     flaws = {
