@@ -276,10 +276,11 @@ class MergeTable(_ParquetTable):
     def look_up(self, rows: DataFrame) -> DataFrame:
         """The stored row of each key in `rows`, read from the buckets that can hold them."""
         keys = rows.select(self.key).distinct()
-        wanted = {f"{self.bucket}={n}" for (n,) in rows.select(self._bucket()).distinct().collect()}
-        paths = []
+        paths, wanted = [], None
         for version in self._live_versions():
             if stored := filesystem.list_names(self.spark, version, f"{self.bucket}="):
+                if wanted is None:
+                    wanted = self._bucket_folders(rows)
                 paths += [f"{version}/{name}" for name in stored if name in wanted]
             else:
                 paths.append(version)
@@ -308,6 +309,9 @@ class MergeTable(_ParquetTable):
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets))
 
+    def _bucket_folders(self, rows: DataFrame) -> set[str]:
+        return {f"{self.bucket}={n}" for (n,) in rows.select(self._bucket()).distinct().collect()}
+
     def _scan(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*paths) if paths else no_rows(self.spark, self.schema)

@@ -51,15 +51,15 @@ class PriceDropAlerts(FeedJob):
         self.alerts = RecordLog(spark, f"{folder}/alerts", PRICE_DROPS, "parsing_date")
 
     def outputs(self, feed: DataFrame) -> dict[str, Output]:
-        quotes = usable_records(feed, self.rules).select(*LAST_PRICES.names)
-        return {"alerts": Output(quotes, self._store)}
+        return {"alerts": Output(feed, self._store)}
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
     def _store(self, batch: DataFrame) -> None:
-        arrived = materialize(batch.distinct())
-        known = self.last_prices.look_up(arrived).withColumn("is_new", F.lit(False))
+        # The look-up needs only the urls, so the batch is parsed once and stored only as sorted.
+        arrived = usable_records(batch, self.rules).select(*LAST_PRICES.names).distinct()
+        known = materialize(self.last_prices.look_up(batch)).withColumn("is_new", F.lit(False))
         quotes = known.unionByName(arrived.withColumn("is_new", F.lit(True)))
         quotes = in_sorted_ranges(quotes, ["url", "is_new", "received_at", "record_id"])
         compared = with_preceding(

@@ -2,9 +2,11 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from forecourt import schemas
 from forecourt.streaming.alerts import OutlierAlerts, PriceDropAlerts
@@ -47,6 +49,22 @@ def deliver_with_crash(job, records: list[dict]) -> None:
     job.catch_up(read_feed_stream(job.spark, f"{job.folder}/inbox"))
 
 
+@pytest.fixture
+def writes(spark, monkeypatch, capsys) -> list:
+    """Each Parquet write's `path`, `plan` and `columns`, and the `count` of rows then there."""
+    made, write = [], DataFrameWriter.parquet
+
+    def write_and_record(writer, path):
+        write(writer, path)
+        rows = writer._df
+        rows.explain("formatted")
+        plan, count = capsys.readouterr().out, spark.read.schema(rows.schema).parquet(path).count()
+        made.append(SimpleNamespace(path=path, plan=plan, columns=rows.columns, count=count))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_record)
+    return made
+
+
 def test_each_record_is_staged_once(spark, tmp_path):
     job = StagingIngest(spark, str(tmp_path))
     deliver(job, [record(1), record(1), record(2, 30, url=None)])
@@ -88,6 +106,28 @@ def test_price_drops_are_measured_across_batches(spark, tmp_path):
     assert_rows(alerts, [(2, Decimal(2000), Decimal(1000)), (4, Decimal(1000), Decimal(950))])
 
 
+def test_price_drops_need_one_working_copy_of_a_batch(spark, tmp_path, writes):
+    job = PriceDropAlerts(spark, str(tmp_path))
+    deliver(job, [record(1, 4, price="2000"), record(2, 5, price="1000")])
+    steps = [write for write in writes if not write.path.startswith(job.folder)]
+    assert sum(step.count for step in steps if "price_rub" in step.columns) == 2
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_last_price_outlasts_odd_batches_and_compaction(spark, tmp_path):
+    job = PriceDropAlerts(spark, str(tmp_path), buckets=4)
+    job.last_prices.compact_after = 2
+    seesaw = [record(i, 5, price="1000" if i % 2 else "2000") for i in range(60)]
+    nameless = [record(60, url=None), record(61, url=None, price="5"), record(62, url="")]
+    deliver(job, [*seesaw, *seesaw, *nameless])
+    deliver(job, [record(63, 2, arrived=6, price="5000"), seesaw[0]])
+    deliver(job, [record(64, 7, price=None)])
+    deliver(job, [record(65, 8, price="900")] * 2)
+    expected = [*[(i, 2000, 1000) for i in range(1, 60, 2)], (65, 1000, 900)]
+    assert_rows(job.result().select("record_id", "old_price", "new_price"), expected)
+    assert_rows(job.last_prices.read().select("url", "record_id"), [("u1", 65)])
+
+
 def test_an_outlier_alerts_once(spark, tmp_path):
     job = OutlierAlerts(spark, str(tmp_path), priced(spark, [90, 90, 100, 110, 110]))
     deliver(job, [record(1, price="120"), record(2, price="125")])
