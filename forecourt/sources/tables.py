@@ -24,6 +24,8 @@ _COMPACTED = "_COMPACTED"
 _FOLDS_FROM = "_FOLDS_FROM_"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+Projection = Callable[[DataFrame], DataFrame]
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
@@ -130,9 +132,15 @@ def _day_folder(column: str, day: date | None) -> str:
     return f"{column}={day or _NULL_DAY}"
 
 
-def _write_by_day(rows: DataFrame, column: str, path: str) -> None:
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def _write_by_day(rows: DataFrame, column: str, path: str, finish: Projection = _unchanged) -> None:
     # Rebalancing gives each day few files, yet splits a day that is too large for one task.
-    rows.hint("rebalance", column).write.mode("append").partitionBy(column).parquet(path)
+    # The writer would sort by day itself, but only once the rows are finished and wider.
+    arranged = rows.hint("rebalance", column).sortWithinPartitions(column)
+    finish(arranged).write.mode("append").partitionBy(column).parquet(path)
 
 
 class DailyTable(_ParquetTable):
@@ -206,12 +214,15 @@ class AppendTable(_ParquetTable):
         # An anti join would be moved below the deduplication and meet every copy of a hot key.
         return distinct.join(known, self.key, "left").where("_known IS NULL").drop("_known")
 
-    def append(self, unseen: DataFrame) -> None:
-        """Add rows that derive from the result of `unseen`."""
+    def append(self, unseen: DataFrame, finish: Projection = _unchanged) -> None:
+        """Add rows that derive from the result of `unseen`.
+
+        `finish` may compute any column but the day. It runs after the last shuffle.
+        """
         if self.day:
-            _write_by_day(self._conformed(unseen), self.day, self.folder)
+            _write_by_day(unseen, self.day, self.folder, lambda rows: self._conformed(finish(rows)))
         else:
-            self._conformed(unseen).write.mode("append").parquet(self.folder)
+            self._conformed(finish(unseen)).write.mode("append").parquet(self.folder)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the days that `rows` touch."""

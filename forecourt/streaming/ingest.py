@@ -40,7 +40,7 @@ class StagingIngest(FeedJob):
         return self.staging.read().drop("received_on")
 
     def _store(self, batch: DataFrame) -> None:
-        self.staging.append(as_staged(self.staging.unseen(batch)))
+        self.staging.append(self.staging.unseen(batch), finish=as_staged)
 
 
 def _current_state(records: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streaming jobs under late records, redeliveries and crashes between storing and committing."""
 
+import json
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from types import SimpleNamespace
@@ -73,6 +75,20 @@ def test_each_record_is_staged_once(spark, tmp_path):
     assert_rows(staged, [(1, march(1), "u1"), (2, march(30), None), (3, None, "u1")])
 
 
+def test_raw_json_is_neither_shuffled_nor_sorted(spark, tmp_path, writes):
+    job = StagingIngest(spark, str(tmp_path))
+    blank = {**dict.fromkeys(record(2)), "record_id": 2}
+    deliver(job, [record(1), record(1, arrived=2), blank, blank])
+    deliver(job, [blank])
+    staged = sorted(job.result().select("record_id", "raw_json").collect())
+    assert [json.loads(row.raw_json) for row in staged] == [
+        {name: sent[name] for name in schemas.FEED_FIELDS} for sent in (record(1), blank)
+    ]
+    plans = "".join(write.plan for write in writes if write.path == job.staging.folder)
+    moved = re.findall(r"\) (?:Exchange|Sort)\nInput \[\d+\]: (.*)", plans)
+    assert moved and not any("raw_json" in columns for columns in moved)
+
+
 def test_a_late_record_moves_first_seen_but_not_the_state(spark, tmp_path):
     job = CurrentListings(spark, str(tmp_path))
     deliver(job, [record(1, 10, price="900", city=None), record(2, 11, price="")])
